@@ -39,7 +39,7 @@ def describe_columns(table: DataFrame) -> DataFrame:
 
 def earliest_readings(readings: DataFrame, source: WeatherSource = STANDARD_SOURCE, count: int = 5) -> DataFrame:
     """The first rows by date, unchanged, for confirming the units by eye."""
-    return readings.orderBy(source.date).limit(count)
+    return readings.orderBy(source.date, *readings.columns).limit(count)
 
 
 def map_weather(readings: DataFrame, source: WeatherSource = STANDARD_SOURCE) -> DataFrame:
