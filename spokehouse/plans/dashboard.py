@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import ridership, weather_impact
 from spokehouse.operators.selection import DEFAULT_SELECTION, Selection, select_slice
-from spokehouse.sources.tables import StoredTable
+from spokehouse.sources.tables import CachedTable, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ _CHART_FIGURES = {
 class Dashboard:
     """The answers for one selection, all from the version of the serving table that is current on creation."""
 
-    def __init__(self, serving: StoredTable, selection: Selection = DEFAULT_SELECTION):
+    def __init__(self, serving: StoredTable | CachedTable, selection: Selection = DEFAULT_SELECTION):
         self.selected = select_slice(serving.read(), selection)
         self.is_empty = self.selected.isEmpty()
         if self.is_empty:

@@ -10,6 +10,7 @@ from spokehouse import schemas
 from spokehouse.operators.summary import daily_summary
 from spokehouse.operators.trips import unify_trips, unparsed_trips
 from spokehouse.operators.weather import STANDARD_SOURCE, WeatherSource, weather_flags, with_weather
+from spokehouse.session import MANY_SKETCHES, using_settings
 from spokehouse.sources.raw_trips import RawTrips
 from spokehouse.sources.tables import StoredTable
 from spokehouse.sources.uniform import UniformStore
@@ -78,7 +79,8 @@ class Warehouse:
         tag = ""
         if raw is None:
             tag, raw = str(self.raw.stored.version()), self.raw.read()
-        written = self.summary.replace(publish_views(raw), tag, trips=F.sum("num_trips"))
+        with using_settings(raw.sparkSession, MANY_SKETCHES):
+            written = self.summary.replace(publish_views(raw), tag, trips=F.sum("num_trips"))
         return written["trips"] or 0, written["rows"]
 
     def build(self, store: UniformStore) -> StageCounts:

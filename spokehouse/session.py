@@ -1,17 +1,20 @@
 """A Spark session with settings that suit this workload. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task sees a few thousand day groups. Keeping their median sketches in a hash table spares it
+# from sorting all of its trips.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
+
 SETTINGS = {
+    **MANY_SKETCHES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task sees a few thousand day groups. Keeping their median sketches in a hash table
-    # spares it from sorting all of its trips.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +24,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("spokehouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the jobs and streams that start inside the block, then restore the session's own."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,12 +1,11 @@
 """A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
 TABLE_SCHEMAS = {
     "trip_archives": schemas.TRIP_ARCHIVES,
     "uniform_files": schemas.UNIFORM_FILES,
@@ -29,10 +28,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes every new file. By default one that is a week older than the newest would be ignored."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table with its declared schema as a stream of the files that appear."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only if it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -5,8 +5,10 @@ import uuid
 from collections.abc import Iterator
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.sources.dataset import file_stream
 from spokehouse.sources.tasks import Item, for_each_item, map_items, open_folder, qualify, spread
 
 _LISTING = "object_name string, size_bytes long"
@@ -36,6 +38,24 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     return map_items(spread(top_level), lambda items: list_folders(items, recursive=True), _LISTING)
 
 
+def relative_path(path: Column, folder_uri: str) -> Column:
+    """What follows the folder in the URI of a file under it."""
+    depth = len([part for part in folder_uri.split("/") if part])
+    return F.regexp_replace(path, f"^(?:[^/]++/++){{{depth}}}", "")
+
+
+def watch_objects(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the `object_name` and `modified_at` (in UTC) of the files that appear under a folder.
+
+    As in every file stream, names that start with a dot or an underscore count as unfinished.
+    """
+    uri = qualify(spark, folder)
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = file_stream(spark, schema, files_per_batch).load(uri, "binaryFile", recursiveFileLookup=True)
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.001' SECOND * unix_millis(modificationTime)")
+    return files.select(relative_path(F.col("path"), uri).alias("object_name"), in_utc.alias("modified_at"))
+
+
 def land_objects(objects: DataFrame, folder: str) -> None:
     """Write each row's `file_bytes` to the file `object_name` under the folder. A file appears only when whole."""
     uri = qualify(objects.sparkSession, folder)

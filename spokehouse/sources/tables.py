@@ -101,3 +101,26 @@ class StoredTable:
         writer = rows.to(self.schema).observe(observation, *aggregates).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._uri}/{folder}")
         return observation.get
+
+
+class CachedTable:
+    """Keeps a small stored table in executor memory between questions, until the table is rebuilt."""
+
+    def __init__(self, table: StoredTable):
+        self._table = table
+        self._version = 0
+        self._rows: DataFrame | None = None
+
+    def read(self) -> DataFrame:
+        """The current version of the table, from the cache if it has not changed since the last call."""
+        version = self._table.version()
+        if self._rows is None or version != self._version:
+            self.release()
+            self._version, self._rows = version, self._table.read().cache()
+        return self._rows
+
+    def release(self) -> None:
+        """Free the cached rows."""
+        if self._rows is not None:
+            self._rows.unpersist()
+            self._rows = None

@@ -17,13 +17,14 @@ from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
 from spokehouse.functions.numbers import parse_number
 from spokehouse.functions.text import empty_to_null
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
-from spokehouse.sources.dataset import ANY_FILE_AGE
-from spokehouse.sources.objects import land_objects, list_objects
+from spokehouse.sources.dataset import file_stream
+from spokehouse.sources.objects import land_objects, list_objects, relative_path
 from spokehouse.sources.tasks import Item, exists, for_each_item, open_folder, qualify, spread
 
 ROWS_PER_PART = 500_000
 
 _MARKER = "_SUCCESS"
+_PART_FILE = r"(?<=\.gz)/part-[^/]*\z"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITE_OPTIONS = _DIALECT | {
     "compression": "gzip",
@@ -119,8 +120,8 @@ class UniformStore:
         """The `output_name` of every complete output: a single file, or a folder that has its marker."""
         path = F.concat(F.lit(f"{OUTPUT_FOLDER}/"), "object_name")
         name = _output_name(F.regexp_replace(path, rf"/{_MARKER}\z", ""))
-        found = list_objects(self._spark, self._outputs_uri).select(name.alias("output_name"))
-        return found.where(F.col("output_name").rlike(r"(?is)^(?!.*\.csv\.gz/part-[^/]*\z).*\.csv\.gz\z"))
+        is_output = name.ilike("%.csv.gz") & ~path.rlike(_PART_FILE)
+        return list_objects(self._spark, self._outputs_uri).where(is_output).select(name.alias("output_name"))
 
     def publish(self, rows: DataFrame, outputs: DataFrame) -> None:
         """Write uniform `rows` to the output that their `output_name` names.
@@ -155,9 +156,7 @@ class UniformStore:
     def read_text(self) -> DataFrame:
         """All records as text, each with the `output_name` it was read from."""
         file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        depth = len([part for part in self._uri.split("/") if part])
-        in_store = rf"(?is)^(?:[^/]+/+){{{depth}}}(.*?\.csv\.gz)(?:/part-[^/]*)?\z"
-        output_name = _output_name(F.regexp_extract(file_path, in_store, 1))
+        output_name = _output_name(F.regexp_replace(relative_path(file_path, self._uri), _PART_FILE, ""))
         return self._scan().select(*_text_columns(), output_name.alias("output_name"))
 
     def read(self) -> DataFrame:
@@ -166,7 +165,5 @@ class UniformStore:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`read` as a stream of the files that appear."""
-        reader = self._spark.readStream.schema(UNIFORM_TEXT).options(**_READ_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _typed(reader.option("maxFileAge", ANY_FILE_AGE).csv(self._outputs_uri))
+        reader = file_stream(self._spark, UNIFORM_TEXT, files_per_batch)
+        return _typed(reader.options(**_READ_OPTIONS).csv(self._outputs_uri))

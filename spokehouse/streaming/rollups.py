@@ -4,10 +4,9 @@ Trips arrive months late, so there is no watermark and nothing is ever dropped.
 rollup is a few numbers per day and group, which grows with the calendar and not with the trips.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +15,17 @@ from spokehouse.operators.summary import daily_counts_and_means, system_days, tr
 from spokehouse.operators.trips import dated_trips, unify_trips
 from spokehouse.operators.weather import with_weather
 from spokehouse.schemas import SUMMARY_KEY
+from spokehouse.session import using_settings
 from spokehouse.sources.tables import StoredTable
 from spokehouse.streaming.batches import StreamOptions, start_batches
 
 _SYSTEM_DAY = ("trip_date", "system")
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _store_changes(table: StoredTable, changed: DataFrame, key: Sequence[str]) -> None:
@@ -50,18 +56,6 @@ def keep_ridership_trend(
     return start_batches(system_days(dated_trips(raw)), store, options, "update")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start inside the block keep their state in RocksDB and not on the heap."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def keep_distinct_rides(raw: DataFrame, rides: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Keep a `DISTINCT_RIDES` table current: each ride id counts once, and each trip without an id counts.
 
@@ -73,5 +67,5 @@ def keep_distinct_rides(raw: DataFrame, rides: StoredTable, options: StreamOptio
     anonymous = dated_trips(raw.where(~has_id))
     once_each = identified.select(*_SYSTEM_DAY).union(anonymous.select(*_SYSTEM_DAY))
     counts = once_each.groupBy(*_SYSTEM_DAY).agg(F.count("*").alias("num_rides"))
-    with _state_on_disk(raw.sparkSession):
+    with using_settings(raw.sparkSession, _STATE_ON_DISK):
         return start_batches(counts, lambda changed, _: _store_changes(rides, changed, _SYSTEM_DAY), options, "update")
