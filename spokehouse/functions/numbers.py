@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokehouse.functions.text import padded, strip
+from spokehouse.functions.text import padded
 
 _NUMBER = r"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d+)?|(?i:nan|infinity|inf))"
 
@@ -18,8 +18,9 @@ def is_number(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The double that the text states by the rule of `is_number`, else null."""
-    trimmed = F.regexp_replace(strip(text), "(?i)^[+-]nan", "nan")
-    return F.when(is_number(text), F.coalesce(text.try_cast("double"), trimmed.try_cast("double")))
+    # The cast can judge plain digits itself. Of other numbers, it takes neither the padding nor a sign before NaN.
+    bare = F.regexp_extract(text, padded(rf"(?:[+-](?=[nN]))?({_NUMBER})"), 1)
+    return F.when(text.rlike(r"^[-.0-9]+\z"), text).otherwise(bare).try_cast("double")
 
 
 def round_to_long(number: Column) -> Column:

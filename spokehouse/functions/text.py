@@ -41,11 +41,22 @@ def first_group(text: Column, pattern: str) -> Column:
     return empty_to_null(F.regexp_extract(text, pattern, 1))
 
 
+def _marker_pattern(markers: Sequence[str]) -> str:
+    return "(?i)" + padded("|".join(map(re.escape, markers)))
+
+
+def _sorts_before_markers(text: Column, markers: Sequence[str]) -> Column:
+    """Whether the first character alone shows that the text is filled. This spares most cells the pattern."""
+    first_initial = min("~", *(marker[:1].upper() for marker in markers))
+    return (text >= "!") & (text < first_initial)
+
+
 def is_null_marker(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Whether the trimmed text is one of the markers, in any case."""
-    return text.rlike("(?i)" + padded("|".join(map(re.escape, markers))))
+    return ~_sorts_before_markers(text, markers) & text.rlike(_marker_pattern(markers))
 
 
 def missing_to_null(text: Column, markers: Sequence[str] = NULL_MARKERS) -> Column:
     """Null for empty text and null markers. Any other text keeps its padding."""
-    return F.when((text != "") & ~is_null_marker(text, markers), text)
+    is_missing = text.rlike(rf"^(?:\z|{_marker_pattern(markers)})")
+    return F.when(_sorts_before_markers(text, markers) | ~is_missing, text)

@@ -21,6 +21,8 @@ RIDER_OF_USER_TYPE = {"subscriber": "member", "customer": "casual"}
 # The only bike type of the legacy era.
 LEGACY_BIKE = "classic_bike"
 
+BINDING_COLUMNS = ("layout", "positions", "system", "source_file")
+
 
 def field_positions(header_names: Column, wanted: Column) -> Column:
     """The position from 0 of each wanted name in a header: the last if it is repeated, null if it is absent."""
@@ -38,7 +40,7 @@ def recode_rider_type(user_type: Column) -> Column:
 
 
 def file_bindings(members: DataFrame, *keep: Column | str) -> DataFrame:
-    """What `to_uniform` needs to know about each member of a known layout, after the `keep` columns."""
+    """The `keep` columns of each member of a known layout, and the `BINDING_COLUMNS` that `to_uniform` needs."""
     legacy = [LEGACY_HEADERS.get(field) for field in TRIP_FIELDS]
     modern = [field if field in MODERN_HEADERS else None for field in TRIP_FIELDS]
     wanted = F.when(F.col("layout") == LEGACY, F.lit(legacy)).otherwise(F.lit(modern))
@@ -58,7 +60,7 @@ def to_uniform(bound: DataFrame, *keep: str, markers: Sequence[str] = NULL_MARKE
         "layout",
         "system",
         "source_file",
-        *(f"get(cells, positions[{i}]) AS {field}" for i, field in enumerate(TRIP_FIELDS)),
+        *(f"get(cells, get(positions, {i})) AS {field}" for i, field in enumerate(TRIP_FIELDS)),
     )
     values = {field: missing_to_null(F.col(field), markers) for field in TRIP_FIELDS}
     legacy_values = {"rideable_type": F.lit(LEGACY_BIKE), "member_casual": recode_rider_type(F.col("member_casual"))}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.manifest import find_archives
 from spokehouse.operators.members import with_layout
-from spokehouse.operators.records import file_bindings, to_uniform
+from spokehouse.operators.records import BINDING_COLUMNS, file_bindings, to_uniform
 from spokehouse.schemas import UNKNOWN
 from spokehouse.scratch import materialize, materialize_measured
-from spokehouse.sources.archives import RECORDS_PER_SLICE, OpenedArchives
+from spokehouse.sources.archives import OpenedArchives
+from spokehouse.sources.blocks import BLOCK_BYTES, block_records, join_blocks
 from spokehouse.sources.objects import list_objects
 from spokehouse.sources.uniform import UniformStore
 
@@ -20,25 +21,24 @@ log = logging.getLogger(__name__)
 class CheckedArchives:
     """Archives from `find_archives` that have been read through once and can be judged and published."""
 
-    def __init__(self, source_folder: str, archives: DataFrame, records_per_slice: int = RECORDS_PER_SLICE):
-        self._opened = OpenedArchives(source_folder, archives, records_per_slice)
-        self.slices = with_layout(self._opened.check()).withColumn("object_name", F.col("archive_name"))
+    def __init__(self, source_folder: str, archives: DataFrame, block_bytes: int = BLOCK_BYTES):
+        blocks = OpenedArchives(source_folder, archives).blocks(block_bytes)
+        self.blocks = with_layout(blocks).withColumn("object_name", F.col("archive_name"))
 
     def judge(self, archives: DataFrame) -> DataFrame:
         """Add each archive's `num_rows`, and a `message` if anything in it cannot be ingested."""
         unknown_layout = F.format_string("%s: unknown header: %s", "full_name", F.array_join("header_cells", ","))
         fault = F.coalesce("error", F.when(F.col("layout") == UNKNOWN, unknown_layout))
-        verdicts = self.slices.groupBy("object_name").agg(
+        verdicts = self.blocks.groupBy("object_name").agg(
             F.sum("num_rows").alias("num_rows"), F.min(fault).alias("message")
         )
         return archives.join(verdicts, "object_name", "left").fillna(0, ["num_rows"])
 
     def publish(self, chosen: DataFrame, store: UniformStore) -> None:
         """Write the outputs of judged archives, which must be free of faults and have distinct output names."""
-        slices = self.slices.join(chosen.select("object_name", "output_name"), "object_name")
-        place = ("archive_name", "locator", "bytes_before", "lines_before", "records_before", "num_rows")
-        bindings = file_bindings(slices, *place, "output_name")
-        records = self._opened.records(bindings, *bindings.columns[len(place) :])
+        blocks = join_blocks(self.blocks, chosen.select("object_name", "output_name"), "object_name")
+        bound = file_bindings(blocks, "output_name", "header_cells", "records_before", "num_rows", "text")
+        records = block_records(bound, "output_name", *BINDING_COLUMNS)
         store.publish(to_uniform(records, "output_name"), chosen)
 
 
@@ -57,7 +57,7 @@ def _report(judged: DataFrame) -> DataFrame:
 
 
 def ingest_archives(
-    spark: SparkSession, source_folder: str, output_folder: str, records_per_slice: int = RECORDS_PER_SLICE
+    spark: SparkSession, source_folder: str, output_folder: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Publish an output for every archive that has none yet, and report OK, SKIP or ERROR for each archive.
 
@@ -71,7 +71,7 @@ def ingest_archives(
     archives = materialize(
         find_archives(list_objects(spark, source_folder)).join(outputs.hint("merge"), "output_name", "left")
     )
-    checked = CheckedArchives(source_folder, archives.where(F.isnull("has_output")), records_per_slice)
+    checked = CheckedArchives(source_folder, archives.where(F.isnull("has_output")), block_bytes)
 
     tally = {status: F.count_if(F.col("status") == status) for status in ("OK", "SKIP", "ERROR")}
     report, counts = materialize_measured(_report(checked.judge(archives)), **tally)

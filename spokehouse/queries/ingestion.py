@@ -6,7 +6,8 @@ from spokehouse.operators import manifest
 from spokehouse.plans import ingest
 from spokehouse.queries import inputs
 from spokehouse.scratch import new_folder
-from spokehouse.sources.archives import OpenedArchives, without_failed_archives
+from spokehouse.sources.archives import OpenedArchives, failed_archives
+from spokehouse.sources.blocks import block_records, join_blocks
 from spokehouse.sources.dataset import read_table
 from spokehouse.sources.objects import list_objects
 from spokehouse.sources.uniform import UniformStore
@@ -49,9 +50,9 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all kept members of the readable archives, whatever their layout."""
-    opened = _opened(spark, data_dir)
-    records = opened.records(without_failed_archives(opened.check()), "archive_name", "full_name")
-    return records.withColumnRenamed("archive_name", "object_name")
+    blocks = _opened(spark, data_dir).blocks()
+    readable = join_blocks(blocks, failed_archives(blocks), "archive_name", "anti")
+    return block_records(readable, "archive_name", "full_name").withColumnRenamed("archive_name", "object_name")
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,7 +29,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, parquet_options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute the rows once and read them back.
 
     This cuts the lineage, pins results that depend on the state of a store, and gives the
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

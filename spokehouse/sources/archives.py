@@ -1,41 +1,37 @@
-"""ZIP archives in a folder as DataFrames of members and records.
+"""ZIP archives in a folder as DataFrames of members and of blocks of records.
 
 Only names and positions are shuffled. Each step deals out finer work than the one before
-(archives, nested ZIPs, members, slices of members), so one huge archive still uses the whole cluster.
+(archives, nested ZIPs, members, blocks), so one huge archive still uses the whole cluster.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spokehouse.operators.members import csv_members
 from spokehouse.scratch import materialize, materialize_measured
+from spokehouse.sources.blocks import BLOCK_BYTES, BLOCK_COLUMNS, BLOCKS_PER_BATCH
 from spokehouse.sources.tasks import map_items, qualify, spread
-from spokehouse.sources.zips import check_members, open_zips, read_slices
+from spokehouse.sources.zips import open_zips, read_members
 
-BYTES_PER_TASK = 64 << 20
-RECORDS_PER_SLICE = 500_000
+BYTES_PER_TASK = 128 << 20
 
 _ENTRIES = """archive_name string, container string, entry_name string, locator array<int>,
               member_bytes long, bytes_before long, unopened boolean, error string"""
-_SLICES = """archive_name string, full_name string, locator array<int>, bytes_before long, error string,
-             header_cells array<string>, lines_before long, records_before long, num_rows long"""
-_BLOCKS = "records_before long, records array<array<string>>"
+_BLOCKS = f"archive_name string, full_name string, error string, {BLOCK_COLUMNS}"
+_BLOCK_STORAGE = {"parquet.block.row.count.limit": BLOCKS_PER_BATCH, "parquet.enable.dictionary#text": False}
 
 
-def without_failed_archives(rows: DataFrame) -> DataFrame:
-    """Drop all rows of every archive that has a row with an `error`."""
-    return rows.join(rows.where(F.isnotnull("error")).select("archive_name"), "archive_name", "anti")
+def failed_archives(rows: DataFrame) -> DataFrame:
+    """The `archive_name` of every archive that has a row with an `error`."""
+    return rows.where("error IS NOT NULL").select("archive_name").distinct()
 
 
 class OpenedArchives:
     """The archives named by `archives.object_name` in a folder. Creating this lists their entries."""
 
-    def __init__(self, folder: str, archives: DataFrame, records_per_slice: int = RECORDS_PER_SLICE):
+    def __init__(self, folder: str, archives: DataFrame):
         spark = archives.sparkSession
         self._uri = uri = qualify(spark, folder)
-        self._records_per_slice = records_per_slice
-
         outer = archives.selectExpr(
             "object_name AS archive_name", "CAST(array() AS array<int>) AS locator", "true AS unopened"
         )
@@ -44,35 +40,26 @@ class OpenedArchives:
         self._entries, measured = materialize_measured(entries, size=F.sum("member_bytes"))
         self._tasks = spark.sparkContext.defaultParallelism + (measured["size"] or 0) // BYTES_PER_TASK
 
-    def _in_tasks(self, members: DataFrame, *split_by: str) -> DataFrame:
+    def _in_tasks(self, members: DataFrame) -> DataFrame:
         """Keep runs of small members of one ZIP together, and let large members go their own way."""
         parent_zip = F.expr("slice(locator, 1, size(locator) - 1)")
         run = F.floor(F.col("bytes_before") / BYTES_PER_TASK)
-        dealt = members.repartition(self._tasks, "archive_name", parent_zip, run, *split_by)
-        return dealt.sortWithinPartitions("archive_name", "locator", *split_by)
+        dealt = members.repartition(self._tasks, "archive_name", parent_zip, run)
+        return dealt.sortWithinPartitions("archive_name", "locator")
 
     def members(self) -> DataFrame:
         """The CSV members, as in `csv_members`, of the archives whose ZIPs all open."""
-        return csv_members(without_failed_archives(self._entries))
+        return csv_members(self._entries).join(failed_archives(self._entries), "archive_name", "anti")
 
-    def check(self) -> DataFrame:
-        """Read all kept members through, so that an archive can be judged before any of it is used.
+    def blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+        """Inflate every kept member once and store its text, so that an archive can be judged before it is used.
 
-        Gives one row per slice of a member, with `header_cells` and its `num_rows`, and one row
-        with an `error` for each unreadable ZIP or member.
+        Gives the `archive_name`, `full_name` and `BLOCK_COLUMNS` of each block, and one row with
+        an `error` for each unreadable ZIP or member.
         """
-        uri, records_per_slice = self._uri, self._records_per_slice
-        kept = csv_members(self._entries).where("kept").select("archive_name", "full_name", "locator", "bytes_before")
-        slices = map_items(self._in_tasks(kept), lambda items: check_members(uri, items, records_per_slice), _SLICES)
-        unreadable = self._entries.where(F.isnotnull("error")).select("archive_name", "error")
-        return materialize(slices.unionByName(unreadable, allowMissingColumns=True))
-
-    def records(self, slices: DataFrame, *keep: str) -> DataFrame:
-        """The records of slices from `check`: the `keep` columns, `record_no` within the member, and `cells`."""
         uri = self._uri
-        work = self._in_tasks(slices.where("num_rows > 0"), "records_before")
-        schema = StructType([*slices.select(*keep).schema, *StructType.fromDDL(_BLOCKS)])
-        blocks = map_items(work, lambda items: read_slices(uri, items), schema, batch_size=8)
-        return blocks.select(*keep, "records_before", F.posexplode("records").alias("index", "cells")).select(
-            *keep, (F.col("records_before") + F.col("index") + 1).alias("record_no"), "cells"
-        )
+        kept = csv_members(self._entries).where("kept").select("archive_name", "full_name", "locator", "bytes_before")
+        unreadable = self._entries.where("error IS NOT NULL").select("archive_name", "error")
+        work = self._in_tasks(kept.unionByName(unreadable, allowMissingColumns=True))
+        blocks = map_items(work, lambda items: read_members(uri, items, block_bytes), _BLOCKS, BLOCKS_PER_BATCH)
+        return materialize(blocks, _BLOCK_STORAGE)

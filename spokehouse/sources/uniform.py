@@ -9,6 +9,8 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,29 +19,29 @@ from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
 from spokehouse.functions.numbers import parse_number
 from spokehouse.functions.text import empty_to_null
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
+from spokehouse.sources.blocks import BLOCK_COLUMNS, BLOCKS_PER_BATCH, cut_blocks, split_cells
 from spokehouse.sources.dataset import file_stream
 from spokehouse.sources.objects import land_objects, list_objects, relative_path
-from spokehouse.sources.tasks import Item, exists, for_each_item, open_folder, qualify, spread
+from spokehouse.sources.tasks import Item, exists, for_each_item, map_items, open_folder, qualify, spread
 
 ROWS_PER_PART = 500_000
 
+# Gzip cannot be split, so Spark's reader would leave all of a single-file output to one task.
+# An output above this size is cut into blocks instead.
+LARGE_FILE_BYTES = 16 << 20
+
 _MARKER = "_SUCCESS"
-_PART_FILE = r"(?<=\.gz)/part-[^/]*\z"
+_PART_FILE = r"/part-(?<=\.gz/part-)[^/]*\z"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITE_OPTIONS = _DIALECT | {
     "compression": "gzip",
+    "zlib.compress.level": "TWO",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": ROWS_PER_PART,
 }
-_READ_OPTIONS = _DIALECT | {
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "columnPruning": False,
-    "ignoreCorruptFiles": False,
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "*.csv.gz",
-}
+_FIND_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz", "ignoreCorruptFiles": False}
+_READ_OPTIONS = _DIALECT | _FIND_OPTIONS | {"multiLine": True, "mode": "FAILFAST", "columnPruning": False}
 
 # Spark's readers silently skip paths with a part that starts with a dot or an underscore.
 # Such a part is stored behind this prefix.
@@ -51,7 +53,7 @@ def _stored_path(output_name: Column) -> Column:
 
 
 def _output_name(stored_path: Column) -> Column:
-    return F.regexp_replace(stored_path, f"/{_VISIBLE}", "/")
+    return F.replace(stored_path, F.lit(f"/{_VISIBLE}"), F.lit("/"))
 
 
 def _text_columns() -> list[Column]:
@@ -64,12 +66,36 @@ def _text_columns() -> list[Column]:
     return [*leading, without_cr.alias(UNIFORM_COLUMNS[-1])]
 
 
-def _typed(scan: DataFrame) -> DataFrame:
+def _typed(text: DataFrame) -> DataFrame:
     def number(name: str) -> Column:
         message = F.format_string(f"Not a number in {name}: '%s' (%s)", name, "source_file")
         return F.when(F.isnotnull(name), F.coalesce(parse_number(F.col(name)), F.raise_error(message)))
 
-    return scan.select(*_text_columns()).withColumns({name: number(name) for name in NUMBER_COLUMNS})
+    return text.withColumns({name: number(name) for name in NUMBER_COLUMNS})
+
+
+def _inflate(items: Iterator[Item]) -> Iterator[Item]:
+    for item in items:
+        files, path = open_folder(item["path"])
+        with files.open_input_stream(path, compression="gzip") as stream:
+            yield from (item | block for block in cut_blocks(stream) if block["num_rows"])
+
+
+def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = len(UNIFORM_COLUMNS)
+    for batch in batches:
+        for path, text in zip(batch["path"], batch["text"]):
+            records = split_cells(text.as_py(), width)
+            if records.value_lengths().unique().to_pylist() != [width]:
+                raise ValueError(f"Malformed record in {path}: it does not have {width} values.")
+            columns = (pc.list_element(records, position) for position in range(width))
+            yield pa.record_batch([pc.if_else(pc.equal(cells, ""), None, cells) for cells in columns], UNIFORM_COLUMNS)
+
+
+def _large_file_records(paths: DataFrame) -> DataFrame:
+    """The uniform text columns of the gzip files named by `path`, parsed by the whole cluster."""
+    blocks = map_items(paths, _inflate, f"path string, {BLOCK_COLUMNS}", BLOCKS_PER_BATCH)
+    return blocks.hint("rebalance", F.col("path"), F.col("records_before")).mapInArrow(_parse_blocks, UNIFORM_TEXT)
 
 
 def _publish_output(files: fs.FileSystem, root: str, run: str, output: Item) -> None:
@@ -148,22 +174,26 @@ class UniformStore:
         """Write raw trips to the outputs of their archives. Outputs of other archives stay as they are."""
         output_name = output_name_of(archive_of(F.col("source_file"))).alias("output_name")
         outputs = raw.groupBy("source_file").count().groupBy(output_name).agg(F.sum("count").alias("num_rows"))
-        self.publish(raw.select("*", output_name), outputs)
+        # Rebalancing gathers an archive's rows in few part files, and splits a large archive over tasks.
+        self.publish(raw.select("*", output_name).hint("rebalance", F.col("output_name")), outputs)
 
     def _scan(self) -> DataFrame:
         return self._spark.read.schema(UNIFORM_TEXT).options(**_READ_OPTIONS).csv(self._outputs_uri)
 
     def read_text(self) -> DataFrame:
         """All records as text, each with the `output_name` it was read from."""
-        file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        output_name = _output_name(F.regexp_replace(relative_path(file_path, self._uri), _PART_FILE, ""))
+        encoded = F.regexp_replace(relative_path(F.col("_metadata.file_path"), self._uri), _PART_FILE, "")
+        output_name = _output_name(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
         return self._scan().select(*_text_columns(), output_name.alias("output_name"))
 
-    def read(self) -> DataFrame:
+    def read(self, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
         """All records as typed raw trips. A record of the wrong width or a bad number fails the read."""
-        return _typed(self._scan())
+        is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~F.col("_metadata.file_path").rlike(_PART_FILE)
+        ordinary = self._scan().where(~is_large).select(*_text_columns())
+        large = self._spark.read.load(self._outputs_uri, "binaryFile", **_FIND_OPTIONS).where(is_large).select("path")
+        return _typed(ordinary.union(_large_file_records(large)))
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """`read` as a stream of the files that appear."""
         reader = file_stream(self._spark, UNIFORM_TEXT, files_per_batch)
-        return _typed(reader.options(**_READ_OPTIONS).csv(self._outputs_uri))
+        return _typed(reader.options(**_READ_OPTIONS).csv(self._outputs_uri).select(*_text_columns()))

@@ -12,16 +12,15 @@ import struct
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from itertools import groupby, islice
+from itertools import groupby
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from spokehouse.functions.names import JUNK_ENTRY
+from spokehouse.sources.blocks import cut_blocks
 from spokehouse.sources.tasks import Item, open_folder
 
 # A nested ZIP up to this size is held in memory. A larger one is read by seeking in its parent.
 IN_MEMORY_ZIP_BYTES = 64 << 20
-RECORDS_PER_BLOCK = 512
-MAX_CELL_CHARS = (1 << 31) - 1
 
 # What the standard library raises on content that it cannot read.
 _BAD_CONTENT = (
@@ -101,20 +100,6 @@ def _zip_at(uri: str, archive_name: str, locator: list[int]) -> Iterator[ZipFile
         yield current
 
 
-def _with_parent_zip(uri: str, members: Iterator[Item]) -> Iterator[tuple[Item, ZipFile]]:
-    """Pair each member with the open ZIP that holds it. Neighbours in the same ZIP share it."""
-    for place, neighbours in groupby(members, lambda member: (member["archive_name"], member["locator"][:-1])):
-        with _zip_at(uri, *place) as parent:
-            for member in neighbours:
-                yield member, parent
-
-
-def _lines(member: Item, parent: ZipFile) -> io.TextIOWrapper:
-    csv.field_size_limit(MAX_CELL_CHARS)
-    entry = parent.infolist()[member["locator"][-1]]
-    return io.TextIOWrapper(io.BufferedReader(parent.open(entry), 1 << 18), encoding="utf-8-sig", newline="")
-
-
 def _failure(name: str, error: Exception) -> Item:
     return {"error": f"{name}: {type(error).__name__}: {error}"}
 
@@ -153,43 +138,28 @@ def open_zips(uri: str, items: Iterator[Item], recursive: bool) -> Iterator[Item
             yield {"archive_name": item["archive_name"]} | _failure(name, error)
 
 
-def _slices(lines: io.TextIOWrapper, records_per_slice: int) -> list[Item]:
-    reader = csv.reader(lines)
-    header = next(reader, None)
-    records = filter(None, reader)
-    slices, records_before = [], 0
-    while True:
-        lines_before = reader.line_num
-        # Reading a slice means inflating all before it. Slices grow so that this stays a bounded overhead.
-        limit = max(records_per_slice, records_before // 4)
-        count = sum(map(bool, islice(records, limit)))
-        slices.append(
-            {"header_cells": header, "lines_before": lines_before, "records_before": records_before, "num_rows": count}
-        )
-        records_before += count
-        if count < limit:
-            return slices
-
-
-def check_members(uri: str, members: Iterator[Item], records_per_slice: int) -> Iterator[Item]:
-    """Read each member to its end. Give its header with each slice of its records, or its `error`."""
-    for member, parent in _with_parent_zip(uri, members):
-        try:
-            with _lines(member, parent) as lines:
-                findings = _slices(lines, records_per_slice)
-        except _BAD_CONTENT as error:
-            findings = [_failure(member["full_name"], error)]
-        for finding in findings:
-            yield member | finding
-
-
-def read_slices(uri: str, slices: Iterator[Item]) -> Iterator[Item]:
-    """Give each slice once per block of its `records`, with the number of `records_before` that block."""
-    for piece, parent in _with_parent_zip(uri, slices):
-        with _lines(piece, parent) as lines:
-            reader = csv.reader(islice(lines, piece["lines_before"], None))
-            records = islice(filter(None, reader), piece["num_rows"])
-            records_before = piece["records_before"]
-            while block := list(islice(records, RECORDS_PER_BLOCK)):
-                yield piece | {"records": block, "records_before": records_before}
-                records_before += len(block)
+def _member_blocks(member: Item, parent: ZipFile, block_bytes: int) -> Iterator[Item]:
+    try:
+        with parent.open(parent.infolist()[member["locator"][-1]]) as stream:
+            for block in cut_blocks(stream, block_bytes):
+                yield member | block
+    except _BAD_CONTENT as error:
+        yield member | _failure(member["full_name"], error)
+
+
+def read_members(uri: str, items: Iterator[Item], block_bytes: int) -> Iterator[Item]:
+    """Replace each member by its blocks, followed by an item with an `error` if it turns out to be damaged.
+
+    Neighbours in the same ZIP share one opening of it. Items that already have an `error` pass through.
+    """
+
+    def parent_of(item: Item) -> tuple[str, list[int]] | None:
+        return None if item["error"] else (item["archive_name"], item["locator"][:-1])
+
+    for place, neighbours in groupby(items, parent_of):
+        if place is None:
+            yield from neighbours
+            continue
+        with _zip_at(uri, *place) as parent:
+            for member in neighbours:
+                yield from _member_blocks(member, parent, block_bytes)

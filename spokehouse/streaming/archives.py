@@ -49,7 +49,7 @@ def ingest_arrivals(
         checked.publish(judged.join(holders, _CLAIM, "semi").where(F.isnull("message")), store)
 
         source_file = source_file_of(F.col("object_name"), F.col("full_name")).alias("source_file")
-        files = checked.slices.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
+        files = checked.blocks.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
         ledger.append(judged.drop("num_rows").join(files, "object_name", "left"), name)
 
     return start_batches(find_archives(arrivals), ingest, options)
