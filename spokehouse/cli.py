@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import schemas
 from spokehouse.operators.selection import Selection
-from spokehouse.operators.weather import WeatherSource, describe_columns, earliest_readings
+from spokehouse.operators.weather import WeatherSource, describe_columns, earliest_readings, weather_flags
 from spokehouse.plans.dashboard import ANSWERS, Dashboard
 from spokehouse.plans.full_run import run_all
 from spokehouse.plans.ingest import ingest_archives
 from spokehouse.plans.refresh import apply_deliveries, refresh_summary
 from spokehouse.plans.warehouse import Warehouse, publish_views
 from spokehouse.session import build_session
+from spokehouse.sources.dataset import file_stream
 from spokehouse.sources.objects import watch_objects
 from spokehouse.sources.tables import StoredTable
 from spokehouse.sources.uniform import UniformStore
+from spokehouse.streaming import rollups
 from spokehouse.streaming.archives import ingest_arrivals
 from spokehouse.streaming.batches import StreamOptions
-from spokehouse.streaming.loads import load_uniform_files
+from spokehouse.streaming.loads import load_uniform_files, merge_deliveries
 
 Args = argparse.Namespace
 
@@ -45,7 +47,8 @@ _PATHS = {
     "outputs": "folder that holds uniform/",
     "warehouse": "folder of the stored tables",
     "weather": "Parquet table of daily weather",
-    "deliveries": "Parquet table of late trips",
+    "trips": "folder of Parquet files of raw trips",
+    "deliveries": "folder of Parquet files of late trips",
     "data_dir": "folder of input tables",
     "checkpoint": "shared folder for the stream's progress",
 }
@@ -73,6 +76,10 @@ def _weather_source(args: Args) -> WeatherSource:
     return WeatherSource(**{field.name: getattr(args, field.name) for field in dataclasses.fields(WeatherSource)})
 
 
+def _stream_options(args: Args) -> StreamOptions:
+    return StreamOptions(args.checkpoint, args.interval)
+
+
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Write a uniform output for every archive that has none, and report on each archive."""
     _deliver(ingest_archives(spark, args.archives, args.outputs).orderBy("status", "object_name"), args)
@@ -126,6 +133,11 @@ def _refresh(spark: SparkSession, args: Args) -> None:
     refresh_summary(Warehouse(spark, args.warehouse))
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Rewrite the raw table without the rows that later deliveries have replaced."""
+    Warehouse(spark, args.warehouse).raw.compact()
+
+
 def _quarantine(spark: SparkSession, args: Args) -> None:
     """Replace the table of raw rows that cleaning drops."""
     Warehouse(spark, args.warehouse).set_aside_unparsed()
@@ -147,15 +159,42 @@ def _watch_archives(spark: SparkSession, args: Args) -> None:
     store = UniformStore(spark, args.outputs).create()
     ledger = StoredTable(spark, f"{args.outputs}/_ledger", schemas.ARCHIVE_LEDGER)
     arrivals = watch_objects(spark, args.archives, args.files_per_batch)
-    options = StreamOptions(args.checkpoint, args.interval)
-    ingest_arrivals(arrivals, args.archives, store, ledger, options).awaitTermination()
+    ingest_arrivals(arrivals, args.archives, store, ledger, _stream_options(args)).awaitTermination()
 
 
 def _watch_outputs(spark: SparkSession, args: Args) -> None:
     """Append uniform outputs to the raw table as they appear."""
     records = UniformStore(spark, args.outputs).read_stream(args.files_per_batch)
-    options = StreamOptions(args.checkpoint, args.interval)
-    load_uniform_files(records, Warehouse(spark, args.warehouse).raw, options).awaitTermination()
+    load_uniform_files(records, Warehouse(spark, args.warehouse).raw, _stream_options(args)).awaitTermination()
+
+
+def _watch_deliveries(spark: SparkSession, args: Args) -> None:
+    """Merge late deliveries into the raw table as they appear."""
+    deliveries = file_stream(spark, schemas.DELIVERIES, args.files_per_batch).parquet(args.deliveries)
+    merge_deliveries(deliveries, Warehouse(spark, args.warehouse).raw, _stream_options(args)).awaitTermination()
+
+
+def _trip_stream(spark: SparkSession, args: Args) -> DataFrame:
+    return file_stream(spark, schemas.RAW_TRIPS, args.files_per_batch).parquet(args.trips)
+
+
+def _live_serving(spark: SparkSession, args: Args) -> None:
+    """Keep daily counts and means current, with weather, as raw trips appear."""
+    weather = weather_flags(spark.read.parquet(args.weather), _weather_source(args))
+    serving = rollups.LiveTables(spark, args.warehouse).serving
+    rollups.keep_serving_table(_trip_stream(spark, args), weather, serving, _stream_options(args)).awaitTermination()
+
+
+def _live_trend(spark: SparkSession, args: Args) -> None:
+    """Keep each system's 28-day trend current as raw trips appear."""
+    raw, live = _trip_stream(spark, args), rollups.LiveTables(spark, args.warehouse)
+    rollups.keep_ridership_trend(raw, live.days, live.trend, _stream_options(args)).awaitTermination()
+
+
+def _live_rides(spark: SparkSession, args: Args) -> None:
+    """Keep the daily count of distinct rides current as raw trips appear."""
+    rides = rollups.LiveTables(spark, args.warehouse).rides
+    rollups.keep_distinct_rides(_trip_stream(spark, args), rides, _stream_options(args)).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -195,11 +234,16 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--rider-types", nargs="*")
     command("merge", _merge, ["warehouse", "deliveries"], result)
     command("refresh", _refresh, ["warehouse"])
+    command("compact", _compact, ["warehouse"])
     command("quarantine", _quarantine, ["warehouse"])
     command("export", _export, ["warehouse", "outputs"])
     command("sql", _sql, ["warehouse"], result).add_argument("statement")
     command("watch-archives", _watch_archives, ["archives", "outputs", "checkpoint"], stream)
     command("watch-outputs", _watch_outputs, ["outputs", "warehouse", "checkpoint"], stream)
+    command("watch-deliveries", _watch_deliveries, ["deliveries", "warehouse", "checkpoint"], stream)
+    command("live-serving", _live_serving, ["trips", "weather", "warehouse", "checkpoint"], stream, weather)
+    command("live-trend", _live_trend, ["trips", "warehouse", "checkpoint"], stream)
+    command("live-rides", _live_rides, ["trips", "warehouse", "checkpoint"], stream)
     query = command("query", _query, ["data_dir"], result)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     return parser

@@ -40,3 +40,8 @@ def nan_to_null(number: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """The part in percent of the whole; null if the whole is zero or null."""
     return F.try_divide(part, whole) * 100
+
+
+def total(values: Column | str) -> Column:
+    """The sum of the values, which is 0 and not null if there are none."""
+    return F.coalesce(F.sum(values), F.lit(0))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.text import padded
 
+DAY_SECONDS = 86_400
+
 # The accepted time formats: year-month-day hour:minute:second[.fraction]
 # and month/day/year hour:minute[:second].
 _ISO = r"(?!0000)\d\d\d\d-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(?:\.\d+)?"
@@ -36,10 +38,14 @@ def time_format(text: Column, parsed: Column) -> Column:
     )
 
 
+def wall_clock_seconds(time: Column) -> Column:
+    """The whole seconds from the start of the year 1 to the time."""
+    return (time - F.expr("TIMESTAMP_NTZ '0001-01-01'")).cast("long")
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """End minus start on the wall clock, with both first cut to whole seconds."""
-    origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return (end - origin).cast("long") - (start - origin).cast("long")
+    return wall_clock_seconds(end) - wall_clock_seconds(start)
 
 
 def month_start(date: Column | str) -> Column:

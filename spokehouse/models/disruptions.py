@@ -6,12 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percent
-from spokehouse.models.daily import fill_calendar, usable_weather, with_out_of_month_expected
+from spokehouse.models.daily import usable_weather, with_out_of_month_expected
 from spokehouse.scratch import materialize
 
 # A day looks disrupted if its trips are likelier at this share of the expected level than at the full level.
 DISRUPTED_LEVEL = 0.6
 
+# A system that has no trip for longer than this was not in service, or a trip is misdated.
+MAX_OUTAGE_DAYS = 366
+
+
+def _service_days(counts: DataFrame) -> DataFrame:
+    """Each system's days with trips, and as zeros the days of its outages up to the last trip of any system."""
+    after_last_trip = counts.select(F.date_add(F.max("trip_date"), 1)).scalar()
+    next_trip = F.lead("trip_date").over(Window.partitionBy("system").orderBy("trip_date"))
+    idle_days = F.datediff(F.coalesce("next_trip", after_last_trip), "trip_date") - 1
+    offsets = F.sequence(F.lit(0), F.when(idle_days <= MAX_OUTAGE_DAYS, idle_days).otherwise(0))
+    return (
+        counts.withColumn("next_trip", next_trip)
+        .withColumn("offsets", offsets)
+        .withColumn("offset", F.explode("offsets"))
+        .selectExpr("system", "date_add(trip_date, offset) AS trip_date", "IF(offset = 0, num_trips, 0) AS num_trips")
+    )
+
 
 def _candidate_stretches(days: DataFrame) -> DataFrame:
     """Within each run of days in or near a bad week, the stretch with the most evidence of a disruption."""
@@ -41,17 +58,12 @@ def disruption_episodes(
 ) -> DataFrame:
     """One row per system and episode, with its dates, the trips lost, and the shortfall in standard deviations.
 
-    A system is watched from its first trip to the last trip of any system, and days without trips
-    count as zero. Each month is judged by a fit that has not seen it, so a long slump cannot explain
-    itself away. An episode must be both unlikely (`min_sigmas`) and large (`min_drop_pct`).
+    Days without trips count as zero. Each month is judged by a fit that has not seen it, so a long
+    slump cannot explain itself away.
+    An episode must be both unlikely (`min_sigmas`) and large (`min_drop_pct`).
     """
     counts = materialize(trips.groupBy("system", "trip_date").agg(F.count("*").alias("num_trips")))
-    spans = (
-        counts.groupBy("system")
-        .agg(F.min("trip_date").alias("from_date"))
-        .withColumn("to_date", counts.select(F.max("trip_date")).scalar())
-    )
-    days = fill_calendar(counts, spans, ["system"]).join(usable_weather(weather), "trip_date", "left")
+    days = _service_days(counts).join(usable_weather(weather), "trip_date", "left")
 
     actual, expected = F.col("num_trips"), F.col("expected_trips")
     deviance = 2 * (expected - actual + F.when(actual > 0, actual * F.log(actual / expected)).otherwise(0))

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.models.daily import fill_calendar, usable_weather, with_expected_trips
 from spokehouse.models.scores import Evaluation, evaluate
 from spokehouse.schemas import RIDER_TYPES, SUMMARY_KEY
-from spokehouse.scratch import materialize
+from spokehouse.scratch import materialize_measured
 
-# A day's weight in the fit halves with each HALF_LIFE_DAYS of age.
+# A day's weight in the fit halves with each HALF_LIFE_DAYS of age, and is zero from HISTORY_DAYS on.
 HALF_LIFE_DAYS = 540
+HISTORY_DAYS = 10 * HALF_LIFE_DAYS
 
 # If the last LEVEL_DAYS ran above or below the fit, the forecast follows them. A shift of about
 # LEVEL_SHIFT is thought normal, which decides how many trips it takes to believe in one.
@@ -22,6 +23,14 @@ LEVEL_SHIFT = 0.03
 _INTERVAL_WIDTH = 1.645
 
 
+def _history(trips: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Trips per key on the days that carry weight, and the date of the last trip."""
+    counted = trips.groupBy(*key).agg(F.count("*").alias("num_trips"))
+    counts, measured = materialize_measured(counted, last_day=F.max(F.unix_date("trip_date")))
+    last_date = F.date_from_unix_date(F.lit(measured["last_day"]))
+    return counts.where(F.datediff(last_date, "trip_date") < HISTORY_DAYS), last_date
+
+
 def _forecast(days: DataFrame, series: Sequence[str]) -> DataFrame:
     """The days after `origin_date`, with their `horizon` and a `forecast` learned from the days up to it."""
     horizon = F.col("horizon")
@@ -45,12 +54,12 @@ def ridership_forecast(
     A day without usable weather (`has_weather` is false) is forecast from its season's usual weather.
     """
     series = ("system", "member_casual")
-    counts = materialize(trips.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("num_trips")))
+    counts, last_date = _history(trips, SUMMARY_KEY)
     spans = (
         counts.where(F.col("member_casual").isin(*rider_types))
         .groupBy(*series)
         .agg(F.min("trip_date").alias("from_date"))
-        .withColumn("origin_date", counts.select(F.max("trip_date")).scalar())
+        .withColumn("origin_date", last_date)
         .withColumn("to_date", F.date_add("origin_date", num_days))
     )
     days = fill_calendar(counts, spans, series).join(usable_weather(weather), "trip_date", "left")
@@ -74,10 +83,9 @@ def forecast_backtest(trips: DataFrame, weather: DataFrame, num_weeks: int = 26)
 
     The errors are mean absolute errors. The baseline repeats the count of seven days before.
     """
-    counts = materialize(trips.groupBy("trip_date").agg(F.count("*").alias("num_trips")))
-    last = F.max("trip_date")
-    first = F.least(F.min("trip_date"), F.date_sub(last, 7 * num_weeks))
-    span = counts.agg(first.alias("from_date"), last.alias("to_date"), last.alias("last_date"))
+    counts, last_date = _history(trips, ["trip_date"])
+    first_date = F.least(F.min("trip_date"), F.date_sub(last_date, 7 * num_weeks))
+    span = counts.agg(first_date.alias("from_date"), last_date.alias("to_date"))
     week_before = counts.select(F.date_add("trip_date", 7).alias("trip_date"), F.col("num_trips").alias("naive_trips"))
     replays = (
         fill_calendar(counts, span, [])
@@ -85,7 +93,7 @@ def forecast_backtest(trips: DataFrame, weather: DataFrame, num_weeks: int = 26)
         .fillna(0, ["naive_trips"])
         .join(usable_weather(weather), "trip_date", "left")
         .withColumn("weeks_back", F.explode(F.sequence(F.lit(1), F.lit(num_weeks))))
-        .withColumn("origin_date", F.date_sub("last_date", F.col("weeks_back") * 7))
+        .withColumn("origin_date", F.date_sub(last_date, F.col("weeks_back") * 7))
         .where(F.datediff("trip_date", "origin_date") <= 7)
     )
     return evaluate(

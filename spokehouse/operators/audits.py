@@ -1,18 +1,22 @@
 """Checks on raw and cleaned trips: what the cleaning drops, and which kept values deserve doubt."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_kind
-from spokehouse.functions.numbers import percent
-from spokehouse.functions.times import elapsed_seconds, month_start, time_format
+from spokehouse.functions.names import file_month, source_base_name
+from spokehouse.functions.numbers import percent, total
+from spokehouse.functions.times import DAY_SECONDS, elapsed_seconds, month_index, month_start, time_format
+from spokehouse.functions.weather import is_plausible_temperature
 from spokehouse.operators.joins import join_lookup
 from spokehouse.operators.summary import mean_minutes
 from spokehouse.operators.trips import dated_trips, with_duration, with_parsed_times, with_whole_numbers
-from spokehouse.schemas import COORDINATES
+from spokehouse.operators.weather import with_weather
+from spokehouse.schemas import COORDINATES, SUMMARY_KEY
 from spokehouse.scratch import materialize
 
-DAY_SECONDS = 86_400
+# The zone whose wall clock the trips are timed by.
+LOCAL_ZONE = "America/New_York"
 
 
 def time_format_census(raw: DataFrame) -> DataFrame:
@@ -129,3 +133,96 @@ def coverage_gaps(trips: DataFrame, weather: DataFrame) -> DataFrame:
         .withColumn("num_days", F.datediff("gap_end", "gap_start").cast("long") + 1)
         .where("num_days > 0")
     )
+
+
+def misfiled_trips(trips: DataFrame) -> DataFrame:
+    """The source files that hold trips of other months than the one they are named for.
+
+    Such trips make monthly file counts and daily counts disagree, and `max_months_late` shows how
+    far back a new delivery can change the summary.
+    """
+    months = trips.groupBy("source_file", month_index("trip_date").alias("trip_month")).count()
+    named_for = F.col("file_month").cast("int")
+    late_by = F.floor(named_for / 100) * 12 + named_for % 100 - F.col("trip_month")
+    return (
+        months.withColumn("file_month", file_month(source_base_name(F.col("source_file"))))
+        .withColumn("late_by", F.when((named_for % 100).between(1, 12), late_by))
+        .groupBy("source_file", "file_month")
+        .agg(
+            total("count").alias("num_trips"),
+            total(F.when(F.col("late_by") > 0, F.col("count"))).alias("num_late"),
+            total(F.when(F.col("late_by") < 0, F.col("count"))).alias("num_early"),
+            F.greatest(F.max("late_by"), F.lit(0)).alias("max_months_late"),
+        )
+        .where("num_late + num_early > 0")
+    )
+
+
+def clock_change_trips(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The trips during which the clocks changed, with `true_seconds` beside the `duration_seconds` in use.
+
+    A time in the repeated autumn hour is read as its first occurrence, unless the trip would then
+    end before it starts.
+    """
+    start, end = F.col("started_at"), F.col("ended_at")
+
+    def behind_utc(time: Column) -> Column:
+        return elapsed_seconds(time, F.convert_timezone(F.lit(zone), F.lit("UTC"), time))
+
+    end_clock = F.when(end < start, end + F.expr("INTERVAL 1 HOUR")).otherwise(end)
+    shift = F.greatest(behind_utc(end), behind_utc(end_clock)) - behind_utc(start)
+    return trips.where(shift != 0).select(
+        "system",
+        "source_file",
+        "ride_id",
+        start,
+        end,
+        "duration_seconds",
+        (elapsed_seconds(start, end) + shift).alias("true_seconds"),
+    )
+
+
+def median_rank_errors(trips: DataFrame, summary: DataFrame) -> DataFrame:
+    """For each summary row, by how many ranks its approximate median misses the lower middle duration.
+
+    Counting the trips on either side of each median takes one scan and no sort.
+    """
+    # Structs are equal if their fields are null alike, so the group without a rider type finds its row.
+    group = F.struct(*SUMMARY_KEY).alias("group")
+    medians = summary.select(group, F.col("median_trip_duration_minutes").alias("median"))
+    durations = trips.select(group, (F.col("duration_seconds") / 60).alias("minutes"))
+    middle = F.floor((F.count("*") + 1) / 2)
+    first_rank, last_rank = F.expr("count_if(minutes < median) + 1"), F.expr("count_if(minutes <= median)")
+    ranks_off = F.greatest(first_rank - middle, middle - last_rank, F.lit(0))
+    return (
+        join_lookup(durations, medians, ["group"])
+        .groupBy(*(F.col("group")[name].alias(name) for name in SUMMARY_KEY), "median")
+        .agg(F.count("*").alias("num_trips"), ranks_off.alias("ranks_off"))
+        .withColumnRenamed("median", "median_trip_duration_minutes")
+    )
+
+
+def weather_faults(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """One row per date with trips and `fault` of its weather, with the trips that the fault hides or repeats."""
+    readings = F.col("num_readings")
+    dates = weather.groupBy("w_date").agg(
+        F.count("*").alias("num_readings"),
+        F.count_distinct(F.struct("tavg_f", "tmax_f", "tmin_f", "prcp_in", "snow_in")).alias("versions"),
+        F.bool_or(F.isnull("tavg_f")).alias("no_temperature"),
+        F.bool_or(~is_plausible_temperature(F.col("tavg_f"))).alias("implausible_temperature"),
+        F.bool_or(F.isnull("prcp_in")).alias("no_precipitation"),
+    )
+    of_dates = {
+        "no_reading": readings == 0,
+        "repeated": readings > F.col("versions"),
+        "revised": F.col("versions") > 1,
+    }
+    faults = [*of_dates, "no_temperature", "implausible_temperature", "no_precipitation"]
+    return (
+        with_weather(trips.groupBy("trip_date").agg(F.count("*").alias("num_trips")), dates)
+        .fillna(0, ["num_readings"])
+        .withColumns(of_dates)
+        .unpivot(["trip_date", "num_readings", "num_trips"], faults, "fault", "applies")
+        .where("applies")
+        .select("trip_date", "fault", "num_readings", "num_trips")
+    )

@@ -23,3 +23,14 @@ def pending_archives(objects: DataFrame, outputs: DataFrame) -> DataFrame:
     """The archives whose `output_name` is not among the outputs. Times and content play no role."""
     pending = find_archives(objects).join(outputs, "output_name", "anti")
     return pending.select("object_name", "output_name", "size_bytes")
+
+
+def stale_outputs(objects: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The archives that were modified after their output. Ingestion goes by names, so it never reads them again."""
+    written = outputs.select("output_name", F.col("modified_at").alias("output_modified_at"))
+    return (
+        find_archives(objects)
+        .join(written, "output_name")
+        .where("modified_at > output_modified_at")
+        .select("object_name", "output_name", "modified_at", "output_modified_at")
+    )

@@ -2,31 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.names import file_chunk, file_month, source_base_name
-from spokehouse.functions.numbers import percent
+from spokehouse.functions.numbers import percent, total
 from spokehouse.functions.text import empty_to_null
 from spokehouse.operators.joins import side_by_side
 from spokehouse.operators.selection import select_slice
 from spokehouse.operators.trips import BOTH_TIMES_PARSED, with_parsed_times
 from spokehouse.operators.weather import with_weather
-
-
-def _total(values: Column | str) -> Column:
-    return F.coalesce(F.sum(values), F.lit(0))
-
-
-def stage_row_counts(raw: DataFrame, summary: DataFrame) -> DataFrame:
-    """One row with the size of each stage. `summary_trips` equals `unified_rows` if the summary is current."""
-    trips = with_parsed_times(raw).selectExpr(
-        "count(*) AS raw_rows",
-        f"count_if({BOTH_TIMES_PARSED}) AS unified_rows",
-        f"count_if(NOT ({BOTH_TIMES_PARSED})) AS parse_loss",
+from spokehouse.schemas import SUMMARY_KEY
+
+
+def stage_row_counts(raw: DataFrame) -> DataFrame:
+    """One row with the size of each stage, from one scan in which dropped rows form groups without a date."""
+    trip_date = F.when(F.expr(BOTH_TIMES_PARSED), F.to_date("start_time"))
+    groups = with_parsed_times(raw).withColumn("trip_date", trip_date).groupBy(*SUMMARY_KEY).count()
+    raw_rows, parse_loss = total("count"), total(F.when(F.isnull("trip_date"), F.col("count")))
+    return groups.agg(
+        raw_rows.alias("raw_rows"),
+        (raw_rows - parse_loss).alias("unified_rows"),
+        parse_loss.alias("parse_loss"),
+        F.count("trip_date").alias("summary_rows"),
+        total(F.when(F.isnotnull("trip_date"), F.col("count"))).alias("summary_trips"),
     )
-    groups = summary.agg(F.count("*").alias("summary_rows"), _total("num_trips").alias("summary_trips"))
-    return side_by_side(trips, groups)
 
 
 def weather_join_audit(summary: DataFrame, serving: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def reconcile_totals(summary: DataFrame, serving: DataFrame, weather: DataFrame)
     unknown = F.isnull("member_casual")
     surplus = F.col("num_trips") * (F.col("readings") - 1)
     explained = with_weather(summary, weather.groupBy("w_date").agg(F.count("*").alias("readings"))).agg(
-        _total("num_trips").alias("summary_trips"),
-        _total(F.when(unknown, F.col("num_trips"))).alias("unknown_rider_trips"),
-        _total(F.when(~unknown, surplus)).alias("repeated_weather_trips"),
+        total("num_trips").alias("summary_trips"),
+        total(F.when(unknown, F.col("num_trips"))).alias("unknown_rider_trips"),
+        total(F.when(~unknown, surplus)).alias("repeated_weather_trips"),
     )
-    shown = select_slice(serving).agg(_total("num_trips").alias("selection_trips"))
+    shown = select_slice(serving).agg(total("num_trips").alias("selection_trips"))
     return side_by_side(explained, shown).select(
         "summary_trips",
         "selection_trips",
@@ -127,8 +127,8 @@ def explain_reconciliation_gap(chunks: DataFrame) -> DataFrame:
         .agg(
             F.sum("our_count").alias("our_count"),
             F.sum("control_count").alias("control_count"),
-            _total(F.when(F.col("status") == "missing", shortfall)).alias("missing_rows"),
-            _total(F.when(F.col("status") == "short", shortfall)).alias("short_rows"),
+            total(F.when(F.col("status") == "missing", shortfall)).alias("missing_rows"),
+            total(F.when(F.col("status") == "short", shortfall)).alias("short_rows"),
             F.sum(F.greatest("difference", F.lit(0))).alias("surplus_rows"),
             F.coalesce(last_shortfall, F.lit(0)).alias("last_chunk_shortfall"),
         )

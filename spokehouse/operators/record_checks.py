@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import is_number
+from spokehouse.functions.numbers import is_number, total
 from spokehouse.functions.text import is_null_marker, strip
 from spokehouse.operators.records import field_positions, records_of
 from spokehouse.schemas import LEGACY, LEGACY_HEADERS, MODERN_HEADERS, NUMBER_COLUMNS, UNKNOWN
@@ -30,7 +30,7 @@ def header_drift(records: DataFrame, members: DataFrame) -> DataFrame:
     return (
         issues.join(sizes, "entry_id", "left")
         .groupBy("layout", "field_name", "issue")
-        .agg(F.count("*").alias("num_files"), F.coalesce(F.sum("count"), F.lit(0)).alias("num_records"))
+        .agg(F.count("*").alias("num_files"), total("count").alias("num_records"))
     )
 
 

@@ -40,8 +40,8 @@ def kpis_by_slice(selected: DataFrame) -> DataFrame:
 
 
 def daily_totals(selected: DataFrame) -> DataFrame:
-    """Trips per date, in date order. Dates without rows are not filled in."""
-    return selected.groupBy("trip_date").agg(F.sum("num_trips").alias("num_trips")).orderBy("trip_date")
+    """Trips per date. Dates without rows are not filled in."""
+    return selected.groupBy("trip_date").agg(F.sum("num_trips").alias("num_trips"))
 
 
 def rolling_daily_trips(selected: DataFrame, length: int = 28, min_length: int = 7) -> DataFrame:
@@ -78,26 +78,22 @@ def monthly_totals(selected: DataFrame) -> DataFrame:
     return months.agg(F.sum("num_trips").alias("num_trips"))
 
 
-def _against_season(selected: DataFrame) -> DataFrame:
-    return (
-        monthly_totals(selected)
-        .withColumn("expected", F.avg("num_trips").over(Window.partitionBy("month_num")))
-        .withColumn("pct_diff", percent(F.col("num_trips") - F.col("expected"), "expected"))
-    )
-
-
 def seasonal_baseline(selected: DataFrame) -> DataFrame:
     """Each month's trips against the mean of that month of the year, itself included.
 
     Incomplete months are not scaled, and absent months do not count as zero.
     """
-    return _against_season(selected).orderBy("month_start")
+    return (
+        monthly_totals(selected)
+        .withColumn("expected", F.avg("num_trips").over(Window.partitionBy("month_num")))
+        .withColumn("pct_diff", percent(F.col("num_trips") - F.col("expected"), "expected"))
+    )
 
 
 def best_and_worst_month(selected: DataFrame) -> DataFrame:
     """The months furthest above and below their seasonal baseline."""
     return (
-        _extremes(_against_season(selected).drop("month_num"), "pct_diff", "month_start")
+        _extremes(seasonal_baseline(selected).drop("month_num"), "pct_diff", "month_start")
         .selectExpr("stack(2, 'best', highest, 'worst', lowest) AS (extreme, month)")
         .select("extreme", "month.*")
     )

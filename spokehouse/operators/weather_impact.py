@@ -56,7 +56,6 @@ def rider_share_by_band(selected: DataFrame) -> DataFrame:
         .groupBy("temp_band", "band_order", "member_casual")
         .agg(_trips())
         .withColumn("pct", percent("num_trips", F.sum("num_trips").over(Window.partitionBy("band_order"))))
-        .orderBy("band_order", "member_casual")
     )
 
 
@@ -81,7 +80,6 @@ def avg_trips_by_day_type(selected: DataFrame) -> DataFrame:
         .groupBy("day_type", "member_casual")
         .agg(_trips(), _days())
         .withColumn("avg_trips", F.col("num_trips") / F.col("num_days"))
-        .orderBy("day_type", "member_casual")
     )
 
 

@@ -27,6 +27,9 @@ ANSWERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "best_and_worst": ridership.best_and_worst_month,
 }
 
+# An answer is sorted by those of these columns that it has. Day types are in display order by name.
+_DISPLAY_ORDER = ("extreme", "trip_date", "month_start", "band_order", "day_type", "system", "member_casual")
+
 # The label, rider type and figure of each chart's rows in the long form.
 _CHART_FIGURES = {
     "trend": ("string(trip_date)", "NULL", "rolling_28d"),
@@ -46,19 +49,24 @@ class Dashboard:
         if self.is_empty:
             log.warning("No data for %s", selection)
 
-    def answer(self, name: str) -> DataFrame:
-        """The full data of one of the `ANSWERS`; no rows if the selection is empty."""
+    def _rows(self, name: str) -> DataFrame:
         rows = ANSWERS[name](self.selected)
         return rows.where(F.lit(False)) if self.is_empty else rows
 
+    def answer(self, name: str) -> DataFrame:
+        """The full data of one of the `ANSWERS` in display order; no rows if the selection is empty."""
+        rows = self._rows(name)
+        order = [column for column in _DISPLAY_ORDER if column in rows.columns]
+        return rows.orderBy(*order) if order else rows
+
     def figures(self) -> DataFrame:
         """The headline and chart figures in one table: `panel`, `label`, `member_casual` and `figure`."""
         headline = (
-            self.answer("kpis")
+            self._rows("kpis")
             .unpivot([], None, "label", "figure")
             .selectExpr("'kpis' AS panel", "label", "string(NULL) AS member_casual", "figure")
         )
-        charts = (self.answer(name).selectExpr(f"'{name}'", *columns) for name, columns in _CHART_FIGURES.items())
+        charts = (self._rows(name).selectExpr(f"'{name}'", *columns) for name, columns in _CHART_FIGURES.items())
         return reduce(DataFrame.union, charts, headline)
 
     def export(self, folder: str) -> None:

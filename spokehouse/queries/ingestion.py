@@ -17,6 +17,10 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.find_archives(read_table(spark, data_dir, "trip_archives"))
 
 
+def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "uniform_files").selectExpr("file_name AS output_name", "modified_at")
+
+
 def _opened(spark: SparkSession, data_dir: str) -> OpenedArchives:
     return OpenedArchives(inputs.archive_folder(spark, data_dir), _archives(spark, data_dir))
 
@@ -38,8 +42,12 @@ def tag_system(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archives that a rerun still has to process, because their output does not exist."""
-    outputs = read_table(spark, data_dir, "uniform_files").selectExpr("file_name AS output_name")
-    return manifest.pending_archives(read_table(spark, data_dir, "trip_archives"), outputs)
+    return manifest.pending_archives(read_table(spark, data_dir, "trip_archives"), _outputs(spark, data_dir))
+
+
+def stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives that a rerun skips although they changed after their output was written."""
+    return manifest.stale_outputs(read_table(spark, data_dir, "trip_archives"), _outputs(spark, data_dir))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

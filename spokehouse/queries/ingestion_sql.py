@@ -23,4 +23,11 @@ FROM archives
 WHERE output_name NOT IN (SELECT file_name FROM uniform_files)
 """
 
+STALE_OUTPUTS = f"""{_WITH_ARCHIVES}
+SELECT object_name, output_name, delivered.modified_at, written.modified_at AS output_modified_at
+FROM archives
+JOIN trip_archives AS delivered USING (object_name)
+JOIN uniform_files AS written ON file_name = output_name AND written.modified_at < delivered.modified_at
+"""
+
 UNIFORM_CSV_SINK = r"""SELECT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END AS "\0" FROM raw_trips"""

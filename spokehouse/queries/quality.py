@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import audits, reconcile
-from spokehouse.operators.summary import daily_counts_and_means
+from spokehouse.operators.summary import daily_counts_and_means, daily_summary
 from spokehouse.operators.weather import with_weather
 from spokehouse.queries import inputs
 from spokehouse.schemas import SUMMARY_KEY
@@ -21,7 +21,7 @@ def _summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows at each stage, and how many the time parsing loses."""
-    return reconcile.stage_row_counts(inputs.raw(spark, data_dir), _summary_counts(spark, data_dir))
+    return reconcile.stage_row_counts(inputs.raw(spark, data_dir))
 
 
 def weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,24 @@ def source_era_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides that were delivered more than once."""
     return audits.repeated_rides(inputs.raw(spark, data_dir))
+
+
+def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source files that hold trips of other months than their own."""
+    return audits.misfiled_trips(inputs.trips(spark, data_dir))
+
+
+def clock_change_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips during which the clocks changed, with the time that they really took."""
+    return audits.clock_change_trips(inputs.trips(spark, data_dir))
+
+
+def median_rank_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many ranks each approximate median of the daily summary misses the exact one."""
+    trips = inputs.trips(spark, data_dir)
+    return audits.median_rank_errors(trips, daily_summary(trips))
+
+
+def weather_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates whose weather is missing, repeated or implausible, and the trips that this touches."""
+    return audits.weather_faults(inputs.trips(spark, data_dir), inputs.weather(spark, data_dir))

@@ -134,3 +134,28 @@ WHERE ride_id IS NOT NULL
 GROUP BY ALL
 HAVING num_rows > 1
 """
+
+MISFILED_TRIPS = f"""{WITH_TRIPS}, filed AS (
+    SELECT source_file,
+        regexp_extract(regexp_split_to_array(source_file, '/|::')[-1], '[0-9]{{6}}') AS file_month,
+        date_diff('month', trip_date, try_strptime(file_month, '%Y%m')::DATE) AS late_by
+    FROM trips
+)
+SELECT source_file, file_month, count(*) AS num_trips, count(*) FILTER (late_by > 0) AS num_late,
+    count(*) FILTER (late_by < 0) AS num_early, greatest(max(late_by), 0) AS max_months_late
+FROM filed
+GROUP BY ALL
+HAVING bool_or(late_by <> 0)
+"""
+
+WEATHER_FAULTS = f"""{WITH_SERVING}, faults(trip_date, fault) AS (
+    SELECT trip_date, 'no_reading' FROM trips ANTI JOIN weather ON w_date = trip_date
+    UNION SELECT w_date, 'repeated' FROM (FROM weather EXCEPT ALL SELECT DISTINCT * FROM weather)
+    UNION SELECT w_date, 'revised' FROM (SELECT DISTINCT * FROM weather) GROUP BY w_date HAVING count(*) > 1
+    UNION SELECT w_date, 'no_temperature' FROM weather WHERE tavg_f IS NULL
+    UNION SELECT w_date, 'implausible_temperature' FROM weather WHERE tavg_f <= -100 OR tavg_f > 200
+    UNION SELECT w_date, 'no_precipitation' FROM weather WHERE prcp_in IS NULL
+)
+SELECT trip_date, fault, (SELECT count(*) FROM weather WHERE w_date = trip_date) AS num_readings, num_trips
+FROM faults JOIN (SELECT trip_date, count(*) AS num_trips FROM trips GROUP BY ALL) USING (trip_date)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators import sketches, stations, summary
+from spokehouse.operators import sketches, stations, summary, supply
 from spokehouse.queries import inputs
 from spokehouse.schemas import SUMMARY_KEY
 
@@ -62,3 +62,13 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that each station has had, linked through shared names."""
     return stations.station_identity(inputs.raw(spark, data_dir))
+
+
+def peak_bikes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most bikes on the road at once, per system and day."""
+    return supply.peak_bikes_in_use(inputs.trips(spark, data_dir))
+
+
+def same_station_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's growth comes from the stations of the year before, and how much from others."""
+    return supply.same_station_growth(inputs.trips(spark, data_dir), station_identity(spark, data_dir))

@@ -1,7 +1,6 @@
 """Queries that run a streaming job over all available input and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.operators.deliveries import file_versions
@@ -19,14 +18,14 @@ def _until_done(spark: SparkSession) -> StreamOptions:
     return StreamOptions(checkpoint=new_folder(spark, "stream"))
 
 
-def _new_table(spark: SparkSession, schema: StructType) -> StoredTable:
-    return StoredTable(spark, new_folder(spark, "table"), schema)
+def _live_tables(spark: SparkSession) -> rollups.LiveTables:
+    return rollups.LiveTables(spark, new_folder(spark, "warehouse"))
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest archives as they land, and count the published records of each source file."""
     store = UniformStore(spark, new_folder(spark, "outputs")).create()
-    ledger = _new_table(spark, schemas.ARCHIVE_LEDGER)
+    ledger = StoredTable(spark, new_folder(spark, "ledger"), schemas.ARCHIVE_LEDGER)
     arrivals, landing = stream_table(spark, data_dir, "trip_archives"), new_folder(spark, "archives")
     archives.ingest_arrivals(arrivals, landing, store, ledger, _until_done(spark)).awaitTermination()
     return archives.published_files(ledger.read_or_empty())
@@ -49,21 +48,20 @@ def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the serving table's counts and means current while trips arrive out of order."""
-    raw, serving = stream_table(spark, data_dir, "raw_trips"), _new_table(spark, schemas.LIVE_SERVING)
+    raw, serving = stream_table(spark, data_dir, "raw_trips"), _live_tables(spark).serving
     rollups.keep_serving_table(raw, inputs.weather(spark, data_dir), serving, _until_done(spark)).awaitTermination()
     return serving.read_or_empty()
 
 
 def stream_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each ride once per day and system, although files repeat rides months apart."""
-    raw, rides = stream_table(spark, data_dir, "raw_trips"), _new_table(spark, schemas.DISTINCT_RIDES)
+    raw, rides = stream_table(spark, data_dir, "raw_trips"), _live_tables(spark).rides
     rollups.keep_distinct_rides(raw, rides, _until_done(spark)).awaitTermination()
     return rides.read_or_empty()
 
 
 def stream_ridership_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each system's trips over every window of 28 calendar days current."""
-    raw = stream_table(spark, data_dir, "raw_trips")
-    days, trend = _new_table(spark, schemas.SYSTEM_DAYS), _new_table(spark, schemas.RIDERSHIP_TREND)
-    rollups.keep_ridership_trend(raw, days, trend, _until_done(spark)).awaitTermination()
-    return trend.read_or_empty()
+    raw, live = stream_table(spark, data_dir, "raw_trips"), _live_tables(spark)
+    rollups.keep_ridership_trend(raw, live.days, live.trend, _until_done(spark)).awaitTermination()
+    return live.trend.read_or_empty()

@@ -1,7 +1,9 @@
 """Queries that build or update warehouse tables and return what is stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.functions.numbers import total
 from spokehouse.plans.full_run import run_all
 from spokehouse.plans.refresh import apply_deliveries
 from spokehouse.plans.warehouse import SUMMARY_VIEW, publish_views
@@ -9,6 +11,7 @@ from spokehouse.queries import inputs
 from spokehouse.schemas import UNIFORM_COLUMNS
 from spokehouse.scratch import new_folder
 from spokehouse.sources.dataset import read_table
+from spokehouse.sources.tables import CachedTable
 from spokehouse.sources.uniform import UniformStore
 
 
@@ -44,6 +47,19 @@ def daily_summary_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.served_warehouse(spark, data_dir).serving.read()
 
 
+def materialize_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the summary and the serving table, and give the rows and trips that each holds afterwards."""
+    warehouse = inputs.served_warehouse(spark, data_dir)
+    sizes = (F.count("*").alias("num_rows"), total("num_trips").alias("num_trips"))
+    summary = warehouse.summary.read().select(F.lit("summary").alias("stored_table"), *sizes)
+    return summary.union(warehouse.serving.read().select(F.lit("serving"), *sizes))
+
+
+def serving_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored serving table, cached so that further questions on the result do not read it again."""
+    return CachedTable(inputs.served_warehouse(spark, data_dir).serving).read()
+
+
 def archives_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the ZIP archives to the stored serving table."""
     warehouse = inputs.empty_warehouse(spark)

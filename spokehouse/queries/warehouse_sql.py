@@ -8,6 +8,14 @@ PUBLISHED_VIEWS = DAILY_SUMMARY
 
 DAILY_SUMMARY_WITH_WEATHER = f"{WITH_SERVING} SELECT * FROM serving"
 
+SERVING_TABLE_SCAN = DAILY_SUMMARY_WITH_WEATHER
+
+MATERIALIZE_SUMMARY = f"""{WITH_SERVING}
+SELECT 'summary' AS stored_table, count(*) AS num_rows, coalesce(sum(num_trips), 0)::BIGINT AS num_trips FROM summary
+UNION ALL
+SELECT 'serving', count(*), coalesce(sum(num_trips), 0)::BIGINT FROM serving
+"""
+
 MERGE_LATE_DELIVERIES = f"{WITH_MERGED} SELECT * FROM merged"
 
 REFRESH_DAILY_SUMMARY = f"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from spokehouse.sources.dataset import file_stream
 from spokehouse.sources.tasks import Item, for_each_item, map_items, open_folder, qualify, spread
 
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 _LISTING = "object_name string, size_bytes long"
 
 
@@ -50,8 +52,7 @@ def watch_objects(spark: SparkSession, folder: str, files_per_batch: int | None
     As in every file stream, names that start with a dot or an underscore count as unfinished.
     """
     uri = qualify(spark, folder)
-    schema = "path string, modificationTime timestamp, length long, content binary"
-    files = file_stream(spark, schema, files_per_batch).load(uri, "binaryFile", recursiveFileLookup=True)
+    files = file_stream(spark, BINARY_FILES, files_per_batch).load(uri, "binaryFile", recursiveFileLookup=True)
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.001' SECOND * unix_millis(modificationTime)")
     return files.select(relative_path(F.col("path"), uri).alias("object_name"), in_utc.alias("modified_at"))
 

@@ -16,7 +16,7 @@ Item = dict[str, Any]
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The URI that Spark means by a path, so that tasks and Spark's readers agree on it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 

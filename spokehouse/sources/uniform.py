@@ -7,13 +7,15 @@ and loaded in parallel. Outputs that are single files are recognised and loaded
 import gzip
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
 from spokehouse.functions.numbers import parse_number
@@ -21,9 +23,11 @@ from spokehouse.functions.text import empty_to_null
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
 from spokehouse.sources.blocks import BLOCK_COLUMNS, BLOCKS_PER_BATCH, cut_blocks, split_cells
 from spokehouse.sources.dataset import file_stream
-from spokehouse.sources.objects import land_objects, list_objects, relative_path
+from spokehouse.sources.objects import BINARY_FILES, land_objects, list_objects, relative_path
 from spokehouse.sources.tasks import Item, exists, for_each_item, map_items, open_folder, qualify, spread
 
+Reader = Callable[[StructType | str], DataFrameReader | DataStreamReader]
+
 ROWS_PER_PART = 500_000
 
 # Gzip cannot be split, so Spark's reader would leave all of a single-file output to one task.
@@ -95,7 +99,7 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _large_file_records(paths: DataFrame) -> DataFrame:
     """The uniform text columns of the gzip files named by `path`, parsed by the whole cluster."""
     blocks = map_items(paths, _inflate, f"path string, {BLOCK_COLUMNS}", BLOCKS_PER_BATCH)
-    return blocks.hint("rebalance", F.col("path"), F.col("records_before")).mapInArrow(_parse_blocks, UNIFORM_TEXT)
+    return blocks.repartition("path", "records_before").mapInArrow(_parse_blocks, UNIFORM_TEXT)
 
 
 def _publish_output(files: fs.FileSystem, root: str, run: str, output: Item) -> None:
@@ -177,23 +181,25 @@ class UniformStore:
         # Rebalancing gathers an archive's rows in few part files, and splits a large archive over tasks.
         self.publish(raw.select("*", output_name).hint("rebalance", F.col("output_name")), outputs)
 
-    def _scan(self) -> DataFrame:
-        return self._spark.read.schema(UNIFORM_TEXT).options(**_READ_OPTIONS).csv(self._outputs_uri)
+    def _csv(self, reader: Reader) -> DataFrame:
+        return reader(UNIFORM_TEXT).load(self._outputs_uri, "csv", **_READ_OPTIONS)
+
+    def _trips(self, reader: Reader, large_file_bytes: int) -> DataFrame:
+        is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~F.col("_metadata.file_path").rlike(_PART_FILE)
+        ordinary = self._csv(reader).where(~is_large).select(*_text_columns())
+        large = reader(BINARY_FILES).load(self._outputs_uri, "binaryFile", **_FIND_OPTIONS).where(is_large)
+        return _typed(ordinary.union(_large_file_records(large.select("path"))))
 
     def read_text(self) -> DataFrame:
         """All records as text, each with the `output_name` it was read from."""
         encoded = F.regexp_replace(relative_path(F.col("_metadata.file_path"), self._uri), _PART_FILE, "")
         output_name = _output_name(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
-        return self._scan().select(*_text_columns(), output_name.alias("output_name"))
+        return self._csv(self._spark.read.schema).select(*_text_columns(), output_name.alias("output_name"))
 
     def read(self, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
         """All records as typed raw trips. A record of the wrong width or a bad number fails the read."""
-        is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~F.col("_metadata.file_path").rlike(_PART_FILE)
-        ordinary = self._scan().where(~is_large).select(*_text_columns())
-        large = self._spark.read.load(self._outputs_uri, "binaryFile", **_FIND_OPTIONS).where(is_large).select("path")
-        return _typed(ordinary.union(_large_file_records(large)))
+        return self._trips(lambda schema: self._spark.read.schema(schema), large_file_bytes)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, files_per_batch: int | None = None, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
         """`read` as a stream of the files that appear."""
-        reader = file_stream(self._spark, UNIFORM_TEXT, files_per_batch)
-        return _typed(reader.options(**_READ_OPTIONS).csv(self._outputs_uri).select(*_text_columns()))
+        return self._trips(lambda schema: file_stream(self._spark, schema, files_per_batch), large_file_bytes)

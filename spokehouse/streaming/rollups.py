@@ -6,15 +6,15 @@ rollup is a few numbers per day and group, which grows with the calendar and not
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse import schemas
 from spokehouse.operators.joins import upsert
 from spokehouse.operators.summary import daily_counts_and_means, system_days, trailing_windows
-from spokehouse.operators.trips import dated_trips, unify_trips
+from spokehouse.operators.trips import dated_trips, unify_trips, with_source_era
 from spokehouse.operators.weather import with_weather
-from spokehouse.schemas import SUMMARY_KEY
 from spokehouse.session import using_settings
 from spokehouse.sources.tables import StoredTable
 from spokehouse.streaming.batches import StreamOptions, start_batches
@@ -28,6 +28,16 @@ _STATE_ON_DISK = {
 }
 
 
+class LiveTables:
+    """The stored tables under one folder that the live rollups keep current."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.serving = StoredTable(spark, f"{folder}/live_serving", schemas.LIVE_SERVING)
+        self.days = StoredTable(spark, f"{folder}/system_days", schemas.SYSTEM_DAYS)
+        self.trend = StoredTable(spark, f"{folder}/ridership_trend", schemas.RIDERSHIP_TREND)
+        self.rides = StoredTable(spark, f"{folder}/distinct_rides", schemas.DISTINCT_RIDES)
+
+
 def _store_changes(table: StoredTable, changed: DataFrame, key: Sequence[str]) -> None:
     """Upsert groups with their running totals, so that storing a replayed batch again changes nothing."""
     table.replace(upsert(table.read_or_empty(), changed, key))
@@ -39,7 +49,7 @@ def keep_serving_table(
     """Keep a `LIVE_SERVING` table's counts and means current. `weather` is a static `weather_flags` table."""
 
     def store(changed: DataFrame, _: str) -> None:
-        _store_changes(serving, with_weather(changed, weather), SUMMARY_KEY)
+        _store_changes(serving, with_weather(changed, weather), schemas.SUMMARY_KEY)
 
     return start_batches(daily_counts_and_means(unify_trips(raw)), store, options, "update")
 
@@ -56,16 +66,37 @@ def keep_ridership_trend(
     return start_batches(system_days(dated_trips(raw)), store, options, "update")
 
 
+def _ride_sightings(raw: DataFrame) -> DataFrame:
+    """For each ride that a batch touches, the `num_rides` that it adds: none if an earlier batch had it.
+
+    This is an aggregation and not `dropDuplicates`, because only an aggregation folds the copies of
+    a ride together before the shuffle. A batch's trips without an id form one new group per day.
+    """
+    has_id, batch_time = F.isnotnull("ride_id"), F.col("batch_time")
+    is_new = F.min(batch_time) == F.max(batch_time)
+    return (
+        with_source_era(dated_trips(raw))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_SYSTEM_DAY, "ride_id", F.when(~has_id, batch_time).alias("anonymous_batch"))
+        .agg(F.when(has_id, is_new.cast("long")).otherwise(F.count("*")).alias("num_rides"))
+        .select(*_SYSTEM_DAY, "num_rides")
+    )
+
+
 def keep_distinct_rides(raw: DataFrame, rides: StoredTable, options: StreamOptions) -> StreamingQuery:
     """Keep a `DISTINCT_RIDES` table current: each ride id counts once, and each trip without an id counts.
 
-    A copy can come at any later time, so this stream does remember every id, spread by hash over
-    the state partitions.
+    A copy can come at any later time, so this stream does remember every id, on disk and spread
+    by hash over the state partitions.
     """
-    has_id = F.coalesce(F.col("ride_id") != "", F.lit(False))
-    identified = dated_trips(raw.where(has_id)).select(*_SYSTEM_DAY, "ride_id").dropDuplicates()
-    anonymous = dated_trips(raw.where(~has_id))
-    once_each = identified.select(*_SYSTEM_DAY).union(anonymous.select(*_SYSTEM_DAY))
-    counts = once_each.groupBy(*_SYSTEM_DAY).agg(F.count("*").alias("num_rides"))
+
+    def add(sightings: DataFrame, name: str) -> None:
+        if rides.has(name):
+            # The table has this replayed batch already, but the state moves on only if it is computed.
+            sightings.write.format("noop").mode("append").save()
+            return
+        totals = sightings.union(rides.read_or_empty()).groupBy(*_SYSTEM_DAY)
+        rides.replace(totals.agg(F.sum("num_rides").alias("num_rides")), name)
+
     with using_settings(raw.sparkSession, _STATE_ON_DISK):
-        return start_batches(counts, lambda changed, _: _store_changes(rides, changed, _SYSTEM_DAY), options, "update")
+        return start_batches(_ride_sightings(raw), add, options, "update")
