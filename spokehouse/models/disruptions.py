@@ -1,8 +1,6 @@
 """Stretches of days on which a system lost more trips than season, growth and weather explain."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percent
@@ -30,19 +28,16 @@ def _service_days(counts: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_stretches(days: DataFrame) -> DataFrame:
-    """Within each run of days in or near a bad week, the stretch with the most evidence of a disruption."""
-    log_likelihood_ratio = F.col("num_trips") * math.log(DISRUPTED_LEVEL) + F.col("expected") * (1 - DISRUPTED_LEVEL)
-    in_order = Window.partitionBy("system").orderBy("trip_date")
-    runs = (
-        days.withColumn("evidence", log_likelihood_ratio)
-        .withColumn("week_evidence", F.sum("evidence").over(in_order.rowsBetween(-3, 3)))
-        .where("evidence > 0 OR week_evidence > 0")
-        .withColumn("run", F.date_sub("trip_date", F.row_number().over(in_order)))
-    )
-    # The best stretch that ends on a day starts where the run's running total was lowest.
+def _evidence(level: Column) -> Column:
+    """The log of how much likelier a day's trips are at this share of the expected level than at all of it."""
+    return F.col("num_trips") * F.log(level) + F.col("expected") * (1 - level)
+
+
+def _best_stretch(runs: DataFrame) -> DataFrame:
+    """The consecutive days of each run with the highest total `evidence`."""
     run = Window.partitionBy("system", "run")
     so_far = run.orderBy("trip_date")
+    # The best stretch that ends on a day starts where the running total was lowest.
     total_before = F.col("total") - F.col("evidence")
     return (
         runs.withColumn("total", F.sum("evidence").over(so_far))
@@ -53,14 +48,32 @@ def _candidate_stretches(days: DataFrame) -> DataFrame:
     )
 
 
+def _candidate_stretches(days: DataFrame) -> DataFrame:
+    """Within each run of days in or near a bad week, the stretch with the most evidence of a disruption.
+
+    A stretch is found at `DISRUPTED_LEVEL` and then trimmed at its own level, so that a merely
+    quiet day beside a deep slump does not become part of it.
+    """
+    in_order = Window.partitionBy("system").orderBy("trip_date")
+    runs = (
+        days.withColumn("evidence", _evidence(F.lit(DISRUPTED_LEVEL)))
+        .withColumn("week_evidence", F.sum("evidence").over(in_order.rowsBetween(-3, 3)))
+        .where("evidence > 0 OR week_evidence > 0")
+        .withColumn("run", F.date_sub("trip_date", F.row_number().over(in_order)))
+    )
+    actual, expected = (F.sum(name).over(Window.partitionBy("system", "run")) for name in ("num_trips", "expected"))
+    own_level = (actual + DISRUPTED_LEVEL) / (expected + 1)
+    return _best_stretch(_best_stretch(runs).withColumn("evidence", _evidence(own_level)))
+
+
 def disruption_episodes(
     trips: DataFrame, weather: DataFrame, min_sigmas: float = 4.5, min_drop_pct: float = 25.0
 ) -> DataFrame:
     """One row per system and episode, with its dates, the trips lost, and the shortfall in standard deviations.
 
     Days without trips count as zero. Each month is judged by a fit that has not seen it, so a long
-    slump cannot explain itself away.
-    An episode must be both unlikely (`min_sigmas`) and large (`min_drop_pct`).
+    slump cannot explain itself away. An episode must be both unlikely (`min_sigmas`) and large
+    (`min_drop_pct`).
     """
     counts = materialize(trips.groupBy("system", "trip_date").agg(F.count("*").alias("num_trips")))
     days = _service_days(counts).join(usable_weather(weather), "trip_date", "left")

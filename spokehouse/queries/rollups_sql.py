@@ -1,4 +1,4 @@
-"""DuckDB SQL for the rollups, and for the exact values that the sketches estimate."""
+"""DuckDB SQL for the rollups."""
 
 from spokehouse.queries.inputs_sql import WITH_TRIPS, strip
 
@@ -39,22 +39,6 @@ SELECT *, billed_minutes * CASE member_casual WHEN 'member' THEN 20 WHEN 'casual
 FROM billed
 """
 
-SORTED_YEARLY_DURATIONS = f"""{WITH_TRIPS}
-SELECT year(trip_date) AS trip_year, system, member_casual, list_sort(list(duration_seconds)) AS durations
-FROM trips
-GROUP BY ALL
-"""
-
-EXACT_ACTIVE_FLEET = f"""{WITH_TRIPS}
-SELECT system, month_start, count(*) // 2 AS num_trips, count(DISTINCT bikeid) AS active_bikes,
-    count(DISTINCT station) AS active_stations
-FROM (
-    SELECT *, date_trunc('month', trip_date)::DATE AS month_start, unnest([start_station_id, end_station_id]) AS station
-    FROM trips
-)
-GROUP BY GROUPING SETS ((system, month_start), (system))
-"""
-
 _WITH_ROUTES = f"""{WITH_TRIPS}, routes AS (
     SELECT start_station_id, end_station_id, count(*) AS num_trips, avg(duration_seconds) / 60 AS avg_duration_min,
         avg(distance_km_straight_line) AS avg_distance_km

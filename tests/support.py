@@ -6,11 +6,14 @@ import io
 import math
 import warnings
 import zipfile
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse.schemas import LEGACY_HEADERS, MODERN_HEADERS, UNIFORM_COLUMNS
@@ -107,6 +110,11 @@ def rows_of(result):
     return [tuple(row) for row in result.collect()]
 
 
+def values_of(result, name):
+    """The sorted values of a column without nulls."""
+    return sorted(row[0] for row in result.select(name).collect())
+
+
 def _order(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)], [v is None for v in row]
@@ -126,3 +134,23 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"\n got    {got}\n wanted {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner, method, after=False, when=lambda *args, **kwargs: True):
+    """Expect the block to be cut short just before, or just `after`, a call of the method that meets `when`."""
+    original = getattr(owner, method)
+
+    def stopping(*args, **kwargs):
+        if not when(*args, **kwargs):
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
