@@ -37,7 +37,7 @@ class CheckedArchives:
     def publish(self, chosen: DataFrame, store: UniformStore) -> None:
         """Write the outputs of judged archives, which must be free of faults and have distinct output names."""
         blocks = join_blocks(self.blocks, chosen.select("object_name", "output_name"), "object_name")
-        bound = file_bindings(blocks, "output_name", "header_cells", "records_before", "num_rows", "text")
+        bound = file_bindings(blocks, "output_name", "records_before", "num_rows", "text")
         records = block_records(bound, "output_name", *BINDING_COLUMNS)
         store.publish(to_uniform(records, "output_name"), chosen)
 

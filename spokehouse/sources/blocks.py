@@ -5,14 +5,11 @@ then spreads the blocks over the cluster, where they are split into cells.
 """
 
 import codecs
-import csv
-import io
 from collections.abc import Iterator
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -33,20 +30,60 @@ MAX_RECORD_BYTES = 128 << 20
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
 
+def _is_break(chars: np.ndarray) -> np.ndarray:
+    return (chars == _LF) | (chars == _CR)
+
+
+def _is_separator(chars: np.ndarray) -> np.ndarray:
+    return _is_break(chars) | (chars == _COMMA)
+
+
+def _quote_marks(chars: np.ndarray) -> np.ndarray:
+    """The offsets of the quotes that open and close quoted text in turn. A doubled quote closes and reopens it.
+
+    Quotes amid an unquoted cell are plain text and are left out.
+    """
+    quotes = np.flatnonzero(chars == _QUOTE)
+    starts_run = chars[quotes - 1] != _QUOTE
+    run_of_quote = np.cumsum(starts_run) - 1
+    # Only a run of odd length changes whether quoted text is open. After a separator it opens or
+    # closes. Anywhere else it closes or is plain text, so that nothing is open after it.
+    is_odd, after_separator = np.bincount(run_of_quote) % 2 == 1, _is_separator(chars[quotes[starts_run] - 1])
+    flips = np.cumsum(is_odd & after_separator)
+    leaves_open = (flips - np.maximum.accumulate(np.where(is_odd & ~after_separator, flips, 0))) % 2 == 1
+    return quotes[(after_separator | np.r_[False, leaves_open][:-1])[run_of_quote]]
+
+
+def _unquoted(is_wanted: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The offsets of the wanted characters that lie outside quoted text."""
+    offsets = np.flatnonzero(is_wanted)
+    return offsets[np.searchsorted(marks, offsets) % 2 == 0]
+
+
 def _record_ends(text: bytes) -> np.ndarray:
     """The offset of the line break that ends each non-blank record."""
     chars = np.frombuffer(b"\n" + text, np.uint8)
-    is_break = (chars == _LF) | (chars == _CR)
-    line_ends = np.flatnonzero(is_break[1:] & ~is_break[:-1])
+    ends = _unquoted(_is_break(chars), _quote_marks(chars))[1:] - 1
+    return ends[~_is_break(chars[ends])]
+
+
+def split_cells(text: bytes) -> pa.ListArray:
+    """The cells of each non-blank record of a block, without their quoting.
+
+    The CSV readers of Spark and Arrow need records of one width, which delivered files do not keep to.
+    """
+    chars = np.frombuffer(b"\n" + text + b"\n", np.uint8)
+    marks = _quote_marks(chars)
+    separators = np.r_[_unquoted(_is_separator(chars[:-1]), marks), len(chars) - 1]
+    reopens = (np.arange(len(marks)) % 2 == 0) & (chars[marks - 1] == _QUOTE)
+    content = np.delete(chars, np.r_[separators, marks[~reopens]])
+    cell_ends = (separators - np.arange(len(separators)) - np.searchsorted(marks[~reopens], separators))[1:]
 
-    # A run of quotes matters only if its length is odd. After a comma or a line break it opens or
-    # closes a quoted cell. Anywhere else it closes one or is plain text, so no quoted cell is open after it.
-    run_starts, run_ends = np.flatnonzero(np.diff(chars == _QUOTE, append=False)).reshape(-1, 2).T
-    runs = run_starts[(run_ends - run_starts) % 2 == 1]
-    flips = is_break[runs] | (chars[runs] == _COMMA)
-    num_flips = np.cumsum(flips)
-    is_open = (num_flips - np.maximum.accumulate(np.where(flips, 0, num_flips))) % 2 == 1
-    return line_ends[~np.r_[False, is_open][np.searchsorted(runs, line_ends)]]
+    ends_line = _is_break(chars[separators])
+    is_cell = ~(ends_line[:-1] & ends_line[1:] & (np.diff(separators) == 1))
+    offsets = np.r_[0, cell_ends[is_cell]].astype(np.int32)
+    cells = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+    return pa.ListArray.from_arrays(np.flatnonzero(np.r_[True, ends_line[1:][is_cell]]), cells)
 
 
 def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes, np.ndarray]]:
@@ -59,22 +96,17 @@ def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes,
             yield text[: ends[-1]], ends
             text = text[ends[-1] :]
         if len(text) > MAX_RECORD_BYTES:
-            raise csv.Error(f"A record is longer than {MAX_RECORD_BYTES} bytes. Is a quote left open?")
+            raise ValueError(f"A record is longer than {MAX_RECORD_BYTES} bytes. Is a quote left open?")
         if not more:
             break
     if text:
         yield text, np.array([len(text)] if text.strip(b"\r\n") else [], int)
 
 
-def _ragged_cells(text: bytes) -> list[list[str]]:
-    csv.field_size_limit(2 * MAX_RECORD_BYTES)
-    return list(filter(None, csv.reader(io.StringIO(text.decode(), newline=""))))
-
-
 def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Item]:
     """Cut a stream of UTF-8 CSV into items with the `BLOCK_COLUMNS`. Its first line is the header.
 
-    Only an empty stream gives no block. Invalid UTF-8 raises a `ValueError`.
+    Only an empty stream gives no block. Invalid UTF-8 or an endless record raises a `ValueError`.
     """
     header, records_before = None, 0
     for text, ends in _whole_records(stream, block_bytes):
@@ -83,30 +115,13 @@ def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Ite
         if header is None and text[0] in (_CR, _LF):
             header = []
         elif header is None:
-            header, text, num_rows = _ragged_cells(text[: ends[0]])[0], text[ends[0] :], num_rows - 1
+            header, text, num_rows = split_cells(text[: ends[0]])[0].as_py(), text[ends[0] :], num_rows - 1
         elif not num_rows:
             continue
         yield {"header_cells": header, "records_before": records_before, "num_rows": num_rows, "text": text}
         records_before += num_rows
 
 
-def split_cells(text: bytes, width: int) -> pa.ListArray:
-    """The cells of each record of a block. Arrow reads the usual block, in which all have `width` cells."""
-    names = [str(position) for position in range(max(width, 1))]
-    try:
-        table = arrow_csv.read_csv(
-            pa.BufferReader(text),
-            arrow_csv.ReadOptions(column_names=names, block_size=len(text) + 1, use_threads=False),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
-        )
-    except pa.ArrowInvalid:
-        return pa.array(_ragged_cells(text), pa.list_(pa.string()))
-    by_column = pa.concat_arrays([chunk for column in table.columns for chunk in column.chunks])
-    by_record = by_column.take(np.arange(len(by_column)).reshape(len(names), -1).T.ravel())
-    return pa.ListArray.from_arrays(np.arange(0, len(by_record) + 1, len(names)), by_record)
-
-
 def join_blocks(blocks: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """`join_lookup` for blocks, of which far fewer fit into a task than of ordinary rows."""
     return join_lookup(blocks, lookup, [on], how, rows_per_task=BLOCKS_PER_TASK)
@@ -115,13 +130,13 @@ def join_blocks(blocks: DataFrame, lookup: DataFrame, on: str, how: str = "inner
 def block_records(blocks: DataFrame, *keep: str) -> DataFrame:
     """One row per record of the blocks: the `keep` columns, `record_no` within the stream, and `cells`."""
     carried = [*keep, "records_before"]
-    work = blocks.where("num_rows > 0").selectExpr(*carried, "size(header_cells) AS width", "text")
+    work = blocks.where("num_rows > 0").select(*carried, "text")
     schema = StructType([*work.schema[: len(carried)], StructField("records", ArrayType(ArrayType(StringType())))])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, (text, width) in enumerate(zip(batch["text"], batch["width"])):
-                records = split_cells(text.as_py(), width.as_py())
+            for row, text in enumerate(batch["text"]):
+                records = split_cells(text.as_py())
                 block = batch.select(carried).slice(row, 1)
                 yield block.append_column("records", pa.ListArray.from_arrays([0, len(records)], records))
 

@@ -89,7 +89,7 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     width = len(UNIFORM_COLUMNS)
     for batch in batches:
         for path, text in zip(batch["path"], batch["text"]):
-            records = split_cells(text.as_py(), width)
+            records = split_cells(text.as_py())
             if records.value_lengths().unique().to_pylist() != [width]:
                 raise ValueError(f"Malformed record in {path}: it does not have {width} values.")
             columns = (pc.list_element(records, position) for position in range(width))

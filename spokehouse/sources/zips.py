@@ -4,7 +4,6 @@ An entry is addressed by its archive and a `locator`, the index of the entry in
 outside in, because a ZIP may list one name twice.
 """
 
-import csv
 import io
 import lzma
 import re
@@ -29,7 +28,6 @@ _BAD_CONTENT = (
     OSError,
     RuntimeError,
     ValueError,
-    csv.Error,
     lzma.LZMAError,
     struct.error,
     zlib.error,

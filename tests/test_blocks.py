@@ -21,8 +21,7 @@ def _assert_read_like_one_piece(content, block_bytes):
     pieces, records = list(blocks.cut_blocks(io.BytesIO(content), block_bytes)), []
     for piece in pieces:
         assert (piece["header_cells"], piece["records_before"]) == (expected[0], len(records))
-        if piece["num_rows"]:
-            records += blocks.split_cells(piece["text"], len(expected[0])).to_pylist()
+        records += blocks.split_cells(piece["text"]).to_pylist()
         assert piece["records_before"] + piece["num_rows"] == len(records)
     assert bool(pieces) == bool(expected)
     assert records == [record for record in expected[1:] if record]
@@ -54,6 +53,6 @@ def test_invalid_utf8_in_a_late_block_is_noticed():
 def test_an_unclosed_quote_does_not_fill_the_memory(monkeypatch):
     monkeypatch.setattr(blocks, "MAX_RECORD_BYTES", 1 << 20)
     stream = io.BytesIO(b'"open' + b"1,2\n" * (4 << 20))
-    with pytest.raises(csv.Error, match="quote"):
+    with pytest.raises(ValueError, match="quote"):
         list(blocks.cut_blocks(stream))
     assert stream.tell() < 3 << 20
