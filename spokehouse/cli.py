@@ -90,6 +90,13 @@ def _build(spark: SparkSession, args: Args) -> None:
     Warehouse(spark, args.warehouse).build(UniformStore(spark, args.outputs))
 
 
+def _adopt(spark: SparkSession, args: Args) -> None:
+    """Start the warehouse from existing raw trips without copying them, and build the daily summary."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.raw.adopt(args.trips)
+    warehouse.summarize()
+
+
 def _inspect_weather(spark: SparkSession, args: Args) -> None:
     """Show a weather table's columns and earliest rows."""
     readings = spark.read.parquet(args.weather)
@@ -225,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, ["archives", "outputs", "warehouse", "weather"], weather, result)
     command("ingest", _ingest, ["archives", "outputs"], result)
     command("build", _build, ["outputs", "warehouse"])
+    command("adopt", _adopt, ["trips", "warehouse"])
     command("inspect-weather", _inspect_weather, ["weather"], weather)
     command("add-weather", _add_weather, ["warehouse", "weather"], weather)
     dashboard = command("dashboard", _dashboard, ["warehouse"], result)

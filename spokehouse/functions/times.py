@@ -1,4 +1,4 @@
-"""Wall-clock times. Nothing here passes through a time zone, so the session's zone is irrelevant."""
+"""Wall-clock times. Nothing here depends on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,12 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
     return wall_clock_seconds(end) - wall_clock_seconds(start)
 
 
+def seconds_behind_utc(time: Column, zone: str) -> Column:
+    """How far the zone's clock is behind UTC when it shows the time; in a repeated hour, the first time it does."""
+    shown = elapsed_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(shown), zone)) - shown
+
+
 def month_start(date: Column | str) -> Column:
     """The first day of the date's month, named `month_start`."""
     return F.trunc(date, "month").alias("month_start")

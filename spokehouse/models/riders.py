@@ -12,6 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.numbers import total
 from spokehouse.models.scores import Evaluation, evaluate, is_holdout_day
 from spokehouse.operators.joins import join_lookup
 from spokehouse.schemas import RIDER_TYPES
@@ -54,6 +55,19 @@ _TERM_SIZE = 0.2
 _STATION_SIZE = 0.5
 
 
+def _binned(trips: DataFrame) -> DataFrame:
+    """All that the later steps need of the trips: the label `casual` for training, or else the `trip` to score."""
+    rider = F.col("member_casual")
+    is_training = rider.isNotNull() & ~is_holdout_day("trip_date")
+    return trips.where(rider.isNull() | rider.isin(*RIDER_TYPES)).select(
+        *_STATION,
+        *(F.expr(rule).alias(name) for name, rule in _BINS.items()),
+        rider,
+        F.when(is_training, (rider == "casual").cast("int")).alias("casual"),
+        F.when(~is_training, F.struct("source_file", "ride_id", "started_at", "ended_at")).alias("trip"),
+    )
+
+
 def _regression_log_odds(training: DataFrame, num_trips: int, num_casual: int) -> Column:
     """Fit the regression on counts per bin, and give its log-odds as an expression over the bins."""
     if num_casual in (0, num_trips):
@@ -85,13 +99,8 @@ def infer_rider_type(trips: DataFrame) -> Evaluation:
 
     The errors are mean squares on the held-out trips. The baseline always predicts the training share.
     """
-    binned = trips.selectExpr("*", *(f"{rule} AS {name}" for name, rule in _BINS.items()))
-    is_casual, is_labelled = F.col("member_casual") == "casual", F.col("member_casual").isin(*RIDER_TYPES)
-    is_holdout = is_holdout_day("trip_date")
-
-    labelled = binned.where(is_labelled & ~is_holdout).select(*_STATION, *_BINS, is_casual.cast("int").alias("casual"))
-    training, totals = materialize_measured(labelled, trips=F.count("*"), casual=F.count_if(F.col("casual") == 1))
-    num_trips, num_casual = totals["trips"], totals["casual"]
+    binned, totals = materialize_measured(_binned(trips), trips=F.count("casual"), casual=total("casual"))
+    training, num_trips, num_casual = binned.where("casual IS NOT NULL"), totals["trips"], totals["casual"]
     log_odds = _regression_log_odds(training, num_trips, num_casual)
 
     # One Newton step from zero, damped so that a station with few trips stays near zero.
@@ -99,18 +108,14 @@ def infer_rider_type(trips: DataFrame) -> Evaluation:
     correction = F.sum(F.col("casual") - p) / (F.sum(p * (1 - p)) + _STATION_SIZE**-2)
     stations = training.withColumn("p", _probability(log_odds)).groupBy(*_STATION).agg(correction.alias("correction"))
 
-    wanted = binned.where(F.isnull("member_casual") | (is_labelled & is_holdout))
-    scored = join_lookup(wanted, stations, _STATION, "left").select(
+    scored = join_lookup(binned.where("casual IS NULL"), stations, _STATION, "left").select(
         "system",
-        "source_file",
-        "ride_id",
-        "started_at",
-        "ended_at",
+        "trip.*",
         "start_station_id",
         "member_casual",
         _probability(log_odds + F.coalesce("correction", F.lit(0.0))).alias("p_casual"),
     )
-    label = is_casual.cast("double")
+    label = (F.col("member_casual") == "casual").cast("double")
     return evaluate(
         "Rider type, mean squared error on held-out trips",
         scored,

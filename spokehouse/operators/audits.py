@@ -1,12 +1,19 @@
 """Checks on raw and cleaned trips: what the cleaning drops, and which kept values deserve doubt."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_kind
 from spokehouse.functions.names import file_month, source_base_name
 from spokehouse.functions.numbers import percent, total
-from spokehouse.functions.times import DAY_SECONDS, elapsed_seconds, month_index, month_start, time_format
+from spokehouse.functions.times import (
+    DAY_SECONDS,
+    elapsed_seconds,
+    month_index,
+    month_start,
+    seconds_behind_utc,
+    time_format,
+)
 from spokehouse.functions.weather import is_plausible_temperature
 from spokehouse.operators.joins import join_lookup
 from spokehouse.operators.summary import mean_minutes
@@ -165,12 +172,8 @@ def clock_change_trips(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     end before it starts.
     """
     start, end = F.col("started_at"), F.col("ended_at")
-
-    def behind_utc(time: Column) -> Column:
-        return elapsed_seconds(time, F.convert_timezone(F.lit(zone), F.lit("UTC"), time))
-
-    end_clock = F.when(end < start, end + F.expr("INTERVAL 1 HOUR")).otherwise(end)
-    shift = F.greatest(behind_utc(end), behind_utc(end_clock)) - behind_utc(start)
+    if_repeated = F.when(end < start, seconds_behind_utc(end + F.expr("INTERVAL 1 HOUR"), zone))
+    shift = F.greatest(seconds_behind_utc(end, zone), if_repeated) - seconds_behind_utc(start, zone)
     return trips.where(shift != 0).select(
         "system",
         "source_file",

@@ -71,16 +71,11 @@ class Warehouse:
         log.info("Loaded %d raw trips", raw_rows)
         return raw_rows
 
-    def summarize(self, raw: DataFrame | None = None) -> tuple[int, int]:
-        """Publish the views and replace the stored summary. Returns the cleaned and the summary row count.
-
-        The trips come from the raw table, unless `raw` gives trips that are stored elsewhere.
-        """
-        tag = ""
-        if raw is None:
-            tag, raw = str(self.raw.stored.version()), self.raw.read()
+    def summarize(self) -> tuple[int, int]:
+        """Publish the views and replace the stored summary. Returns the cleaned and the summary row count."""
+        raw_version, raw = self.raw.stored.version(), self.raw.read()
         with using_settings(raw.sparkSession, MANY_SKETCHES):
-            written = self.summary.replace(publish_views(raw), tag, trips=F.sum("num_trips"))
+            written = self.summary.replace(publish_views(raw), str(raw_version), trips=F.sum("num_trips"))
         return written["trips"] or 0, written["rows"]
 
     def build(self, store: UniformStore) -> StageCounts:
@@ -98,8 +93,8 @@ class Warehouse:
         log.log(logging.INFO if match.rows_match else logging.WARNING, "%s", match)
         return match
 
-    def set_aside_unparsed(self, raw: DataFrame | None = None) -> int:
-        """Replace the quarantine table with the rows that cleaning drops, from the raw table or from `raw`."""
-        dropped = self.quarantine.replace(unparsed_trips(self.raw.read() if raw is None else raw))["rows"]
+    def set_aside_unparsed(self) -> int:
+        """Replace the quarantine table with the rows that cleaning drops."""
+        dropped = self.quarantine.replace(unparsed_trips(self.raw.read()))["rows"]
         log.info("Set aside %d rows with an unparsed time", dropped)
         return dropped

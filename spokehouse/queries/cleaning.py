@@ -18,8 +18,8 @@ def trips_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw trips that cleaning drops, and return them with the reason."""
-    warehouse = inputs.empty_warehouse(spark)
-    warehouse.set_aside_unparsed(inputs.raw(spark, data_dir))
+    warehouse = inputs.loaded_warehouse(spark, data_dir)
+    warehouse.set_aside_unparsed()
     return warehouse.quarantine.read()
 
 

@@ -8,7 +8,7 @@ from spokehouse.operators.trips import unify_trips
 from spokehouse.operators.weather import weather_flags, with_weather
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.scratch import new_folder
-from spokehouse.sources.dataset import read_table
+from spokehouse.sources.dataset import read_table, table_path
 from spokehouse.sources.objects import land_objects
 from spokehouse.sources.uniform import UniformStore
 
@@ -62,9 +62,16 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose raw table starts as `raw_trips`."""
+    warehouse = empty_warehouse(spark)
+    warehouse.raw.adopt(table_path(data_dir, "raw_trips"))
+    return warehouse
+
+
 def served_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with the stored summary and serving table of `raw_trips`."""
-    warehouse = empty_warehouse(spark)
-    warehouse.summarize(raw(spark, data_dir))
+    warehouse = loaded_warehouse(spark, data_dir)
+    warehouse.summarize()
     warehouse.add_weather(readings(spark, data_dir))
     return warehouse

@@ -40,8 +40,7 @@ def stream_uniform_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply deliveries to the stored raw table as they stream in, and list the version held of each file."""
-    raw = inputs.empty_warehouse(spark).raw
-    raw.load(inputs.raw(spark, data_dir))
+    raw = inputs.loaded_warehouse(spark, data_dir).raw
     loads.merge_deliveries(stream_table(spark, data_dir, "late_trips"), raw, _until_done(spark)).awaitTermination()
     return file_versions(raw.read())
 

@@ -37,8 +37,8 @@ def published_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of counts, means and a median per date, system and rider type."""
-    warehouse = inputs.empty_warehouse(spark)
-    warehouse.summarize(inputs.raw(spark, data_dir))
+    warehouse = inputs.loaded_warehouse(spark, data_dir)
+    warehouse.summarize()
     return warehouse.summary.read()
 
 
@@ -70,15 +70,13 @@ def archives_to_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw table after late and corrected files have replaced their earlier versions."""
-    raw = inputs.empty_warehouse(spark).raw
-    raw.load(inputs.raw(spark, data_dir))
+    raw = inputs.loaded_warehouse(spark, data_dir).raw
     raw.merge(read_table(spark, data_dir, "late_trips"))
     return raw.read().select(*UNIFORM_COLUMNS, "delivery_id")
 
 
 def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary brought up to date with the late deliveries, beside each row's earlier count."""
-    warehouse = inputs.empty_warehouse(spark)
-    warehouse.raw.load(inputs.raw(spark, data_dir))
+    warehouse = inputs.loaded_warehouse(spark, data_dir)
     warehouse.summarize()
     return apply_deliveries(warehouse, read_table(spark, data_dir, "late_trips"))

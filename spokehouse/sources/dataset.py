@@ -18,14 +18,19 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with whatever schema its files have."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
@@ -37,4 +42,4 @@ def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table with its declared schema as a stream of the files that appear."""
     # A stream takes a single file only if it is named by a pattern.
-    return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return file_stream(spark, TABLE_SCHEMAS[name], files_per_batch).parquet(table_path(data_dir, "{" + name + "}"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.sources.dataset import file_stream
-from spokehouse.sources.tasks import Item, for_each_item, map_items, open_folder, qualify, spread
+from spokehouse.sources.tasks import Item, for_each_item, map_items, open_folder, qualify, spread, write_bytes
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
@@ -70,11 +70,8 @@ def land_objects(objects: DataFrame, folder: str) -> None:
                 continue
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"Object name {name!r} is not a plain relative path.")
-            parent = posixpath.dirname(f"{root}/{name}")
-            partial = f"{parent}/.{uuid.uuid4().hex}.partial"
-            files.create_dir(parent)
-            with files.open_output_stream(partial, compression=None) as stream:
-                stream.write(item["file_bytes"])
+            partial = posixpath.join(root, posixpath.dirname(name), f".{uuid.uuid4().hex}.partial")
+            write_bytes(files, partial, item["file_bytes"])
             files.move(partial, f"{root}/{name}")
 
     for_each_item(objects.select("object_name", "file_bytes"), write)

@@ -28,6 +28,10 @@ class RawTrips:
         """Replace the table, earlier deliveries included, and return the number of rows."""
         return self.stored.replace(_as_loaded(raw))["rows"]
 
+    def adopt(self, location: str) -> None:
+        """`load` an existing Parquet table of raw trips where it lies. It is only ever read."""
+        self.stored.adopt(location)
+
     def load_batch(self, raw: DataFrame, batch: str) -> None:
         """Append loaded rows, unless the batch of that name was appended before."""
         if not self.stored.has(batch):

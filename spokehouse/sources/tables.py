@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.tasks import exists, open_folder, qualify
+from spokehouse.sources.tasks import exists, open_folder, qualify, read_bytes, write_bytes
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(replace|append)\.([\w-]*)\.\w+")
+_FOLDER_NAME = re.compile(r"(\d+)\.(replace|adopt|append)\.([\w-]*)\.\w+")
 
 
 @dataclass(frozen=True, order=True)
@@ -24,7 +24,7 @@ class Write:
     """One write to a table. The `tag` is the writer's note of what the write covers."""
 
     number: int
-    replaces: bool
+    mode: str
     tag: str
     folder: str
 
@@ -41,7 +41,7 @@ class StoredTable:
     def _attempts(self) -> list[Write]:
         listing = self._files.get_file_info(fs.FileSelector(self._root, allow_not_found=True))
         names = filter(None, (_FOLDER_NAME.fullmatch(info.base_name) for info in listing))
-        return sorted(Write(int(name[1]), name[2] == "replace", name[3], name[0]) for name in names)
+        return sorted(Write(int(name[1]), name[2], name[3], name[0]) for name in names)
 
     def writes(self) -> list[Write]:
         """The finished writes that make up the table now, oldest first."""
@@ -49,7 +49,7 @@ class StoredTable:
         for write in reversed(self._attempts()):
             if exists(self._files, f"{self._root}/{write.folder}/_SUCCESS"):
                 current.append(write)
-                if write.replaces:
+                if write.mode != "append":
                     break
         return current[::-1]
 
@@ -81,7 +81,18 @@ class StoredTable:
         """The rows of the given writes."""
         if not writes:
             return self._spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
-        return self._spark.read.schema(self.schema).parquet(*(f"{self._uri}/{write.folder}" for write in writes))
+        return self._spark.read.schema(self.schema).parquet(*map(self._location, writes))
+
+    def _location(self, write: Write) -> str:
+        if write.mode != "adopt":
+            return f"{self._uri}/{write.folder}"
+        return read_bytes(self._files, f"{self._root}/{write.folder}/_LOCATION").decode()
+
+    def adopt(self, location: str) -> None:
+        """Make the Parquet data at a location the whole table, without copying it. It must not change afterwards."""
+        folder = f"{self._root}/{self._next_folder('adopt', '')}"
+        write_bytes(self._files, f"{folder}/_LOCATION", qualify(self._spark, location).encode())
+        write_bytes(self._files, f"{folder}/_SUCCESS", b"")
 
     def replace(self, rows: DataFrame, tag: str = "", **measures: Column) -> dict[str, Any]:
         """Make the rows the whole table. Returns their count as `rows`, and the aggregates in `measures`."""
@@ -91,12 +102,15 @@ class StoredTable:
         """Add the rows to the table. Returns what `replace` does."""
         return self._write(rows, "append", tag, measures)
 
-    def _write(self, rows: DataFrame, mode: str, tag: str, measures: dict[str, Column]) -> dict[str, Any]:
+    def _next_folder(self, mode: str, tag: str) -> str:
         number = max((write.number for write in self._attempts()), default=0) + 1
         folder = f"{number:08d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"A tag may hold letters, digits, '_' and '-' only: {tag!r}")
-        observation = Observation()
+        return folder
+
+    def _write(self, rows: DataFrame, mode: str, tag: str, measures: dict[str, Column]) -> dict[str, Any]:
+        folder, observation = self._next_folder(mode, tag), Observation()
         aggregates = (value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items())
         writer = rows.to(self.schema).observe(observation, *aggregates).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._uri}/{folder}")

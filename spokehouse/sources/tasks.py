@@ -1,5 +1,6 @@
 """File access from inside Spark tasks, for the few things that Spark's readers cannot do."""
 
+import posixpath
 import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -34,6 +35,19 @@ def exists(files: fs.FileSystem, path: str) -> bool:
     return files.get_file_info(path).type != fs.FileType.NotFound
 
 
+def read_bytes(files: fs.FileSystem, path: str) -> bytes:
+    """The content of a small file."""
+    with files.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def write_bytes(files: fs.FileSystem, path: str, content: bytes) -> None:
+    """Write a file, making its folder if need be."""
+    files.create_dir(posixpath.dirname(path))
+    with files.open_output_stream(path, compression=None) as stream:
+        stream.write(content)
+
+
 def spread(items: DataFrame) -> DataFrame:
     """Deal work items out over all cores. Their rows are small, so Spark would pack them into few tasks."""
     return items.repartition(items.sparkSession.sparkContext.defaultParallelism)

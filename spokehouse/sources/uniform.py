@@ -9,8 +9,6 @@ import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 
-import pyarrow as pa
-from pyarrow import compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +19,10 @@ from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
 from spokehouse.functions.numbers import parse_number
 from spokehouse.functions.text import empty_to_null
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
-from spokehouse.sources.blocks import BLOCK_COLUMNS, BLOCKS_PER_BATCH, cut_blocks, split_cells
 from spokehouse.sources.dataset import file_stream
+from spokehouse.sources.gzips import read_large_gzips
 from spokehouse.sources.objects import BINARY_FILES, land_objects, list_objects, relative_path
-from spokehouse.sources.tasks import Item, exists, for_each_item, map_items, open_folder, qualify, spread
+from spokehouse.sources.tasks import Item, exists, for_each_item, open_folder, qualify, read_bytes, spread, write_bytes
 
 Reader = Callable[[StructType | str], DataFrameReader | DataStreamReader]
 
@@ -47,13 +45,13 @@ _WRITE_OPTIONS = _DIALECT | {
 _FIND_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz", "ignoreCorruptFiles": False}
 _READ_OPTIONS = _DIALECT | _FIND_OPTIONS | {"multiLine": True, "mode": "FAILFAST", "columnPruning": False}
 
-# Spark's readers silently skip paths with a part that starts with a dot or an underscore.
-# Such a part is stored behind this prefix.
+# Spark's readers silently skip paths with a part that starts with a dot or an underscore. Such a part
+# is stored behind this prefix. So are empty parts and folders named like an output, which would collide.
 _VISIBLE = "visible~"
 
 
 def _stored_path(output_name: Column) -> Column:
-    return F.regexp_replace(output_name, f"/(?=[._]|{_VISIBLE})", f"/{_VISIBLE}")
+    return F.regexp_replace(output_name, rf"/(?=[._/]|[^/]*\.gz/|{_VISIBLE})", f"/{_VISIBLE}")
 
 
 def _output_name(stored_path: Column) -> Column:
@@ -78,47 +76,17 @@ def _typed(text: DataFrame) -> DataFrame:
     return text.withColumns({name: number(name) for name in NUMBER_COLUMNS})
 
 
-def _inflate(items: Iterator[Item]) -> Iterator[Item]:
-    for item in items:
-        files, path = open_folder(item["path"])
-        with files.open_input_stream(path, compression="gzip") as stream:
-            yield from (item | block for block in cut_blocks(stream) if block["num_rows"])
-
-
-def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    width = len(UNIFORM_COLUMNS)
-    for batch in batches:
-        for path, text in zip(batch["path"], batch["text"]):
-            records = split_cells(text.as_py())
-            if records.value_lengths().unique().to_pylist() != [width]:
-                raise ValueError(f"Malformed record in {path}: it does not have {width} values.")
-            columns = (pc.list_element(records, position) for position in range(width))
-            yield pa.record_batch([pc.if_else(pc.equal(cells, ""), None, cells) for cells in columns], UNIFORM_COLUMNS)
-
-
-def _large_file_records(paths: DataFrame) -> DataFrame:
-    """The uniform text columns of the gzip files named by `path`, parsed by the whole cluster."""
-    blocks = map_items(paths, _inflate, f"path string, {BLOCK_COLUMNS}", BLOCKS_PER_BATCH)
-    return blocks.repartition("path", "records_before").mapInArrow(_parse_blocks, UNIFORM_TEXT)
-
-
 def _publish_output(files: fs.FileSystem, root: str, run: str, output: Item) -> None:
     """Move one staged output into place. The marker names the run, which makes a retry harmless."""
     staged, target = f"{root}/_staging/{run}/key={output['key']}", f"{root}/{output['path']}"
-    is_taken = exists(files, target)
-    if is_taken and exists(files, f"{target}/{_MARKER}"):
-        with files.open_input_stream(f"{target}/{_MARKER}") as marker:
-            if marker.read() == run.encode():
-                return
+    if exists(files, f"{target}/{_MARKER}") and read_bytes(files, f"{target}/{_MARKER}") == run.encode():
+        return
     if output["is_empty"]:
-        files.create_dir(staged)
-        with files.open_output_stream(f"{staged}/part-00000.csv.gz", compression=None) as part:
-            part.write(gzip.compress(",".join(UNIFORM_COLUMNS).encode() + b"\n"))
+        write_bytes(files, f"{staged}/part-00000.csv.gz", gzip.compress(",".join(UNIFORM_COLUMNS).encode() + b"\n"))
     elif not exists(files, staged):
         raise FileNotFoundError(f"No rows were staged for {output['path']}.")
-    with files.open_output_stream(f"{staged}/{_MARKER}") as marker:
-        marker.write(run.encode())
-    if is_taken:
+    write_bytes(files, f"{staged}/{_MARKER}", run.encode())
+    if exists(files, target):
         _move(files, target, f"{root}/_superseded/{run}/{output['path']}")
     _move(files, staged, target)
 
@@ -188,7 +156,7 @@ class UniformStore:
         is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~F.col("_metadata.file_path").rlike(_PART_FILE)
         ordinary = self._csv(reader).where(~is_large).select(*_text_columns())
         large = reader(BINARY_FILES).load(self._outputs_uri, "binaryFile", **_FIND_OPTIONS).where(is_large)
-        return _typed(ordinary.union(_large_file_records(large.select("path"))))
+        return _typed(ordinary.union(read_large_gzips(large.select("path"), UNIFORM_COLUMNS)))
 
     def read_text(self) -> DataFrame:
         """All records as text, each with the `output_name` it was read from."""

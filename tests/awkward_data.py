@@ -157,9 +157,8 @@ def _unpacked(rng):
                 if (archive, name[-4:]) == ("bad.zip", ".CSV") or ("bad" in archive and name.startswith("__")):
                     header = rng.choice([UNKNOWN_HEADER, [], [None]])
                 entry_id = len(entries)
-                entries.append(
-                    dict(entry_id=entry_id, archive_name=archive, container=container, entry_name=name, header_cells=header)
-                )
+                place = {"archive_name": archive, "container": container, "entry_name": name}
+                entries.append({"entry_id": entry_id, **place, "header_cells": header})
                 for _ in range(rng.choice([0, 2, 6])):
                     cells = _record(rng, header or ["x"], [*CELLS, None])
                     records.append({"record_id": len(records), "entry_id": entry_id, "cells": cells})
@@ -228,9 +227,10 @@ def tables():
     rng = random.Random(7)
     raw = [_trip(rng) for _ in range(1500)]
     raw += [*raw[:100], raw_trip(start_station_name="long " * 40_000)]
-    versions = [(3, datetime.datetime(2023, 1, 2)), (2, datetime.datetime(2023, 1, 2)), (9, datetime.datetime(2023, 1, 1))]
+    versions = [(number, datetime.datetime(2023, 1, day)) for number, day in ((3, 2), (2, 2), (9, 1))]
+    late_files = [*FILES[:3], "new.zip::n.csv"]
     late = [
-        _trip(rng) | {"source_file": rng.choice([*FILES[:3], "new.zip::n.csv"]), "delivery_id": number, "delivered_at": time}
+        _trip(rng) | {"source_file": rng.choice(late_files), "delivery_id": number, "delivered_at": time}
         for number, time in rng.choices(versions, k=150)
     ]
     control = [

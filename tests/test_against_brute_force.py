@@ -45,8 +45,8 @@ def test_ingest_archives(spark, data_dir):
 def test_ingest_report(spark, data_dir):
     existing = [row["file_name"] for row in table_rows(data_dir, "uniform_files")]
     expected = [
-        (archive.name, archive.output, status, len(archive.trips) if status == "OK" else None, status == "ERROR" or None)
-        for archive, status in brute_force.statuses(brute_force.archives(data_dir), existing)
+        (one.name, one.output, status, len(one.trips) if status == "OK" else None, status == "ERROR" or None)
+        for one, status in brute_force.statuses(brute_force.archives(data_dir), existing)
     ]
     report = ingestion.ingest_report(spark, data_dir)
     assert_same_rows(report.withColumn("message", report.message != ""), expected)

@@ -47,6 +47,16 @@ def test_batch_commands(spark, tmp_path, run):
     assert UniformStore(spark, str(tmp_path / "exported")).read().count() == 4
 
 
+def test_adopted_trips_are_neither_copied_nor_changed(spark, tmp_path, run):
+    warehouse, original = Warehouse(spark, str(tmp_path / "house")), (tmp_path / "trips/0.parquet").read_bytes()
+    run("adopt @trips @house")
+    assert values_of(warehouse.summary.read(), "num_trips") == [3]
+    assert not list((tmp_path / "house/raw_trips").rglob("*.parquet"))
+    run("merge @house @late")
+    assert values_of(warehouse.raw.read(), "delivery_id") == [1] * 4
+    assert [path.read_bytes() for path in (tmp_path / "trips").iterdir()] == [original]
+
+
 def test_streaming_commands(spark, tmp_path, run):
     warehouse, live = Warehouse(spark, str(tmp_path / "house")), LiveTables(spark, str(tmp_path / "house"))
     run("watch-archives @archives @outputs @progress/archives")

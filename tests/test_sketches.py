@@ -63,7 +63,8 @@ def test_daily_medians_and_their_audit(trips):
 
 def test_active_fleet(trips):
     groups = defaultdict(list)
-    for system, day, *ids in trips.select("system", "trip_date", "bikeid", "start_station_id", "end_station_id").collect():
+    uses = trips.select("system", "trip_date", "bikeid", "start_station_id", "end_station_id")
+    for system, day, *ids in uses.collect():
         groups[system, day.replace(day=1)].append(ids)
         groups[system, None].append(ids)
     for row in active_fleet(trips).collect():

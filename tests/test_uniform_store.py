@@ -52,3 +52,12 @@ def test_an_export_replaces_only_the_outputs_of_its_archives(spark, tmp_path):
     store.export(frame(spark, RAW_TRIPS, [new, new]))
     assert values_of(store.read(), "ride_id") == ["a1", "b2", "b2"]
     assert values_of(store.outputs(), "output_name") == ["uniform/a.csv.gz", "uniform/b.csv.gz"]
+
+
+def test_odd_archive_names_neither_collide_nor_leave_the_store(spark, tmp_path):
+    stems = ["a/b", "a//b", "/a/b", "a/./b", "../../up", "", "x", "x.csv.gz/y"]
+    store = UniformStore(spark, str(tmp_path / "store")).create()
+    store.export(frame(spark, RAW_TRIPS, [raw_trip(source_file=f"{stem}.zip::t.csv") for stem in stems]))
+    expected = sorted(f"uniform/{stem}.csv.gz" for stem in stems)
+    assert values_of(store.outputs(), "output_name") == values_of(store.read_text(), "output_name") == expected
+    assert [path.name for path in tmp_path.iterdir()] == ["store"]
