@@ -10,6 +10,7 @@ from spokehouse.operators.members import with_layout
 from spokehouse.operators.records import BINDING_COLUMNS, file_bindings, to_uniform
 from spokehouse.schemas import UNKNOWN
 from spokehouse.scratch import materialize, materialize_measured
+from spokehouse.session import SMALL_BATCHES, using_settings
 from spokehouse.sources.archives import OpenedArchives
 from spokehouse.sources.blocks import BLOCK_BYTES, block_records, join_blocks
 from spokehouse.sources.objects import list_objects
@@ -19,11 +20,17 @@ log = logging.getLogger(__name__)
 
 
 class CheckedArchives:
-    """Archives from `find_archives` that have been read through once and can be judged and published."""
+    """Archives from `find_archives`, read through once, to be judged and published inside a `with` block."""
 
     def __init__(self, source_folder: str, archives: DataFrame, block_bytes: int = BLOCK_BYTES):
-        blocks = OpenedArchives(source_folder, archives).blocks(block_bytes)
-        self.blocks = with_layout(blocks).withColumn("object_name", F.col("archive_name"))
+        self._opened = OpenedArchives(source_folder, archives)
+        self.blocks = with_layout(self._opened.blocks(block_bytes)).withColumn("object_name", F.col("archive_name"))
+
+    def __enter__(self) -> "CheckedArchives":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._opened.discard_blocks()
 
     def judge(self, archives: DataFrame) -> DataFrame:
         """Add each archive's `num_rows`, and a `message` if anything in it cannot be ingested."""
@@ -39,7 +46,8 @@ class CheckedArchives:
         blocks = join_blocks(self.blocks, chosen.select("object_name", "output_name"), "object_name")
         bound = file_bindings(blocks, "output_name", "records_before", "num_rows", "text")
         records = block_records(bound, "output_name", *BINDING_COLUMNS)
-        store.publish(to_uniform(records, "output_name"), chosen)
+        with using_settings(chosen.sparkSession, SMALL_BATCHES):
+            store.publish(to_uniform(records, "output_name"), chosen)
 
 
 def _report(judged: DataFrame) -> DataFrame:
@@ -71,11 +79,10 @@ def ingest_archives(
     archives = materialize(
         find_archives(list_objects(spark, source_folder)).join(outputs.hint("merge"), "output_name", "left")
     )
-    checked = CheckedArchives(source_folder, archives.where(F.isnull("has_output")), block_bytes)
-
     tally = {status: F.count_if(F.col("status") == status) for status in ("OK", "SKIP", "ERROR")}
-    report, counts = materialize_measured(_report(checked.judge(archives)), **tally)
-    if counts["OK"]:
-        checked.publish(report.where("status = 'OK'"), store)
+    with CheckedArchives(source_folder, archives.where(F.isnull("has_output")), block_bytes) as checked:
+        report, counts = materialize_measured(_report(checked.judge(archives)), **tally)
+        if counts["OK"]:
+            checked.publish(report.where("status = 'OK'"), store)
     log.info("Archives: %(OK)d OK, %(SKIP)d SKIP, %(ERROR)d ERROR", counts)
     return report

@@ -10,7 +10,7 @@ from spokehouse import schemas
 from spokehouse.operators.summary import daily_summary
 from spokehouse.operators.trips import unify_trips, unparsed_trips
 from spokehouse.operators.weather import STANDARD_SOURCE, WeatherSource, weather_flags, with_weather
-from spokehouse.session import MANY_SKETCHES, using_settings
+from spokehouse.session import MANY_SKETCHES, SMALL_BATCHES, using_settings
 from spokehouse.sources.raw_trips import RawTrips
 from spokehouse.sources.tables import StoredTable
 from spokehouse.sources.uniform import UniformStore
@@ -67,7 +67,9 @@ class Warehouse:
 
     def load(self, store: UniformStore) -> int:
         """Replace the raw table with all uniform outputs. If any record is malformed, the table stays as it was."""
-        raw_rows = self.raw.load(store.read())
+        records = store.read()
+        with using_settings(records.sparkSession, SMALL_BATCHES):
+            raw_rows = self.raw.load(records)
         log.info("Loaded %d raw trips", raw_rows)
         return raw_rows
 

@@ -97,8 +97,8 @@ PEAK_BIKES_IN_USE = f"""{WITH_TRIPS}, spans AS (
     SELECT system, out_at AS moment FROM spans UNION SELECT system, back_at::DATE::TIMESTAMP FROM spans
 ), counted AS (
     SELECT system, moment, count(*) AS in_use
-    FROM moments JOIN spans USING (system)
-    WHERE out_at <= moment AND moment < back_at
+    FROM moments JOIN (SELECT *, unnest(list_distinct([out_at::DATE, back_at::DATE])) AS day FROM spans) USING (system)
+    WHERE day = moment::DATE AND out_at <= moment AND moment < back_at
     GROUP BY ALL
 )
 SELECT system, moment::DATE AS use_date, in_use AS peak_bikes, moment AS peak_at

@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 # from sorting all of its trips.
 MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384"}
 
+# Blocks of text are large rows. Spark's default batches of them would take each task several hundred megabytes.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 SETTINGS = {
     **MANY_SKETCHES,
+    **SMALL_BATCHES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.members import csv_members
-from spokehouse.scratch import materialize, materialize_measured
+from spokehouse.scratch import materialize_measured, new_folder
 from spokehouse.sources.blocks import BLOCK_BYTES, BLOCK_COLUMNS, BLOCKS_PER_BATCH
-from spokehouse.sources.tasks import map_items, qualify, spread
+from spokehouse.sources.tasks import map_items, open_folder, qualify, spread
 from spokehouse.sources.zips import open_zips, read_members
 
 BYTES_PER_TASK = 128 << 20
@@ -32,6 +32,7 @@ class OpenedArchives:
     def __init__(self, folder: str, archives: DataFrame):
         spark = archives.sparkSession
         self._uri = uri = qualify(spark, folder)
+        self._own_folder = qualify(spark, new_folder(spark, "blocks"))
         outer = archives.selectExpr(
             "object_name AS archive_name", "CAST(array() AS array<int>) AS locator", "true AS unopened"
         )
@@ -62,4 +63,10 @@ class OpenedArchives:
         unreadable = self._entries.where("error IS NOT NULL").select("archive_name", "error")
         work = self._in_tasks(kept.unionByName(unreadable, allowMissingColumns=True))
         blocks = map_items(work, lambda items: read_members(uri, items, block_bytes), _BLOCKS, BLOCKS_PER_BATCH)
-        return materialize(blocks, _BLOCK_STORAGE)
+        blocks.write.options(**_BLOCK_STORAGE).parquet(self._own_folder)
+        return blocks.sparkSession.read.schema(_BLOCKS).parquet(self._own_folder)
+
+    def discard_blocks(self) -> None:
+        """Delete the scratch folder that `blocks` made, which is larger than the archives themselves."""
+        files, path = open_folder(self._own_folder)
+        files.delete_dir(path)

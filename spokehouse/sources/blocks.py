@@ -21,7 +21,7 @@ BLOCK_BYTES = 256 << 10
 BLOCK_COLUMNS = "header_cells array<string>, records_before long, num_rows long, text binary"
 
 # Blocks are large values. Few of them per Arrow batch and Parquet row group keep a task's memory flat.
-BLOCKS_PER_BATCH = 32
+BLOCKS_PER_BATCH = 16
 BLOCKS_PER_TASK = 256
 
 # A quote that is never closed would otherwise pull the rest of a file into memory.

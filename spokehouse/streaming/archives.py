@@ -42,15 +42,18 @@ def ingest_arrivals(
             return
         if "file_bytes" in batch.columns:
             land_objects(batch, source_folder)
-        archives = batch.groupBy("object_name", "output_name", "system").agg(F.min("modified_at").alias("modified_at"))
-        checked = CheckedArchives(source_folder, archives)
-        judged = materialize(checked.judge(archives))
-        holders = _first_claims(_claims(judged).union(_claims(ledger.read_or_empty())))
-        checked.publish(judged.join(holders, _CLAIM, "semi").where(F.isnull("message")), store)
-
-        source_file = source_file_of(F.col("object_name"), F.col("full_name")).alias("source_file")
-        files = checked.blocks.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
-        ledger.append(judged.drop("num_rows").join(files, "object_name", "left"), name)
+        # Every use of a batch reads all of its columns again, the bytes included.
+        archives = materialize(
+            batch.groupBy("object_name", "output_name", "system").agg(F.min("modified_at").alias("modified_at"))
+        )
+        with CheckedArchives(source_folder, archives) as checked:
+            judged = materialize(checked.judge(archives))
+            holders = _first_claims(_claims(judged).union(_claims(ledger.read_or_empty())))
+            checked.publish(judged.join(holders, _CLAIM, "semi").where(F.isnull("message")), store)
+
+            source_file = source_file_of(F.col("object_name"), F.col("full_name")).alias("source_file")
+            files = checked.blocks.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
+            ledger.append(judged.drop("num_rows").join(files, "object_name", "left"), name)
 
     return start_batches(find_archives(arrivals), ingest, options)
 

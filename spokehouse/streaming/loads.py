@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.plans.warehouse import publish_trips_view
+from spokehouse.session import SMALL_BATCHES, using_settings
 from spokehouse.sources.raw_trips import RawTrips
 from spokehouse.streaming.batches import StreamOptions, start_batches
 
@@ -16,7 +17,8 @@ def load_uniform_files(records: DataFrame, raw: RawTrips, options: StreamOptions
         publish_trips_view(raw.read())
 
     publish_trips_view(raw.read())
-    return start_batches(records, load, options)
+    with using_settings(records.sparkSession, SMALL_BATCHES):
+        return start_batches(records, load, options)
 
 
 def merge_deliveries(deliveries: DataFrame, raw: RawTrips, options: StreamOptions) -> StreamingQuery:

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, which no wall-clock result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

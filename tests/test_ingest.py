@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from spokehouse.plans.full_run import run_all
 from spokehouse.plans.ingest import ingest_archives
@@ -57,6 +58,33 @@ def test_rows_staged_before_a_stop_are_not_published(spark, tmp_path):
     assert _published_rides(spark, store) == ["A", "A"]
 
 
+def test_tasks_that_are_lost_after_doing_their_work_repeat_nothing(spark, tmp_path, monkeypatch):
+    frame_type = type(spark.range(1))
+    map_in_arrow = frame_type.mapInArrow
+
+    def losing_first_attempts(rows, work, schema):
+        def attempt(batches):
+            yield from work(batches)
+            assert TaskContext.get().attemptNumber() > 0
+
+        return map_in_arrow(rows, attempt, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", losing_first_attempts)
+    store = write_files(tmp_path, {"a.zip": _archive("A", "A"), "b/c.zip": _archive("C"), "none.zip": _archive()})
+    assert values_of(ingest_archives(spark, store, store), "num_rows") == [0, 1, 2]
+    assert _published_rides(spark, store) == ["A", "A", "C"]
+    assert not (tmp_path / "_superseded").exists()
+
+
+def test_no_copy_of_the_records_is_left_behind(spark, tmp_path):
+    store = write_files(tmp_path, {"a.zip": _archive("A")})
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("blocks-*"))
+    report = ingest_archives(spark, store, store)
+    assert set(scratch.glob("blocks-*")) == before and not list((tmp_path / "_staging").iterdir())
+    assert _statuses(report) == {"a.zip": "OK"}
+
+
 def test_an_output_folder_without_its_marker_counts_as_absent(spark, tmp_path):
     store = write_files(tmp_path, {"a.zip": _archive("A"), "uniform/a.csv.gz/part-0.csv.gz": b"cut off"})
     assert _statuses(ingest_archives(spark, store, store)) == {"a.zip": "OK"}
