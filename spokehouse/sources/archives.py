@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.members import csv_members
 from spokehouse.scratch import materialize_measured, new_folder
-from spokehouse.sources.blocks import BLOCK_BYTES, BLOCK_COLUMNS, BLOCKS_PER_BATCH
+from spokehouse.sources.blocks import BLOCK_BYTES, BLOCK_COLUMNS, BLOCKS_PER_BATCH, BLOCKS_PER_TASK
 from spokehouse.sources.tasks import map_items, open_folder, qualify, spread
 from spokehouse.sources.zips import open_zips, read_members
 
@@ -18,7 +18,11 @@ BYTES_PER_TASK = 128 << 20
 _ENTRIES = """archive_name string, container string, entry_name string, locator array<int>,
               member_bytes long, bytes_before long, unopened boolean, error string"""
 _BLOCKS = f"archive_name string, full_name string, error string, {BLOCK_COLUMNS}"
-_BLOCK_STORAGE = {"parquet.block.row.count.limit": BLOCKS_PER_BATCH, "parquet.enable.dictionary#text": False}
+_BLOCK_STORAGE = {
+    "maxRecordsPerFile": BLOCKS_PER_TASK,
+    "parquet.block.row.count.limit": BLOCKS_PER_BATCH,
+    "parquet.enable.dictionary#text": False,
+}
 
 
 def failed_archives(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,15 @@ _WRITE_OPTIONS = _DIALECT | {
     "maxRecordsPerFile": ROWS_PER_PART,
 }
 _FIND_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz", "ignoreCorruptFiles": False}
-_READ_OPTIONS = _DIALECT | _FIND_OPTIONS | {"multiLine": True, "mode": "FAILFAST", "columnPruning": False}
+_READ_OPTIONS = {
+    **_DIALECT,
+    **_FIND_OPTIONS,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    # The default is NUL, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 # Spark's readers silently skip paths with a part that starts with a dot or an underscore. Such a part
 # is stored behind this prefix. So are empty parts and folders named like an output, which would collide.
@@ -58,13 +66,19 @@ def _output_name(stored_path: Column) -> Column:
     return F.replace(stored_path, F.lit(f"/{_VISIBLE}"), F.lit("/"))
 
 
+def _is_part_file() -> Column:
+    return F.col("_metadata.file_name").startswith("part-") & F.col("_metadata.file_path").rlike(_PART_FILE)
+
+
 def _text_columns() -> list[Column]:
     """The uniform columns of a CSV scan, less the CR that a CRLF line end leaves on the last of them.
 
-    Letting Spark detect the line end would instead alter line breaks inside quoted values.
+    Letting Spark detect the line end would instead alter line breaks inside quoted values. Part
+    files end their lines with LF and are read exactly; elsewhere a `source_file` cannot end in CR.
     """
     *leading, last = map(F.col, UNIFORM_COLUMNS)
-    without_cr = F.when(last.endswith("\r"), empty_to_null(F.left(last, F.length(last) - 1))).otherwise(last)
+    has_line_end = last.endswith("\r") & ~_is_part_file()
+    without_cr = F.when(has_line_end, empty_to_null(F.left(last, F.length(last) - 1))).otherwise(last)
     return [*leading, without_cr.alias(UNIFORM_COLUMNS[-1])]
 
 
@@ -153,7 +167,7 @@ class UniformStore:
         return reader(UNIFORM_TEXT).load(self._outputs_uri, "csv", **_READ_OPTIONS)
 
     def _trips(self, reader: Reader, large_file_bytes: int) -> DataFrame:
-        is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~F.col("_metadata.file_path").rlike(_PART_FILE)
+        is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~_is_part_file()
         ordinary = self._csv(reader).where(~is_large).select(*_text_columns())
         large = reader(BINARY_FILES).load(self._outputs_uri, "binaryFile", **_FIND_OPTIONS).where(is_large)
         return _typed(ordinary.union(read_large_gzips(large.select("path"), UNIFORM_COLUMNS)))

@@ -1,6 +1,7 @@
 """Loading and exporting uniform outputs. The malformed files are made up."""
 
 import gzip
+import random
 
 import pytest
 
@@ -45,6 +46,30 @@ def test_files_read_in_blocks_give_the_same_rows(spark, data_dir, large_file_byt
     assert_same_rows(store.read(large_file_bytes), expected)
 
 
+@pytest.fixture(scope="module")
+def scrambled_trips():
+    """Trips whose first, last and middle values are made-up runs of the characters that trouble CSV."""
+    rng = random.Random(11)
+
+    def text():
+        return "".join(rng.choices(['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "a"], k=rng.randint(1, 5)))
+
+    return [raw_trip(ride_id=text(), end_station_name=text(), source_file=f"a.zip::{text()}") for _ in range(3000)]
+
+
+@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 0], ids=["whole", "in blocks"])
+def test_any_text_is_loaded_as_written(spark, tmp_path, scrambled_trips, large_file_bytes):
+    ingested = [trip | {"source_file": f"{trip['source_file']}.csv"} for trip in scrambled_trips]
+    store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz": uniform_gzip(*ingested)}))
+    assert_same_rows(store.read(large_file_bytes), [tuple(trip.values()) for trip in ingested])
+
+
+def test_any_text_survives_an_export(spark, tmp_path, scrambled_trips):
+    store = UniformStore(spark, str(tmp_path)).create()
+    store.export(frame(spark, RAW_TRIPS, scrambled_trips))
+    assert_same_rows(store.read(), [tuple(trip.values()) for trip in scrambled_trips])
+
+
 def test_an_export_replaces_only_the_outputs_of_its_archives(spark, tmp_path):
     store = UniformStore(spark, str(tmp_path)).create()
     kept, old, new = (raw_trip(ride_id=ride, source_file=f"{ride[0]}.zip::t.csv") for ride in ("a1", "b1", "b2"))
