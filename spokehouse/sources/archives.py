@@ -7,6 +7,7 @@ Only names and positions are shuffled. Each step deals out finer work than the o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.numbers import total
 from spokehouse.operators.members import csv_members
 from spokehouse.scratch import materialize_measured, new_folder
 from spokehouse.sources.blocks import BLOCK_BYTES, BLOCK_COLUMNS, BLOCKS_PER_BATCH, BLOCKS_PER_TASK
@@ -42,8 +43,10 @@ class OpenedArchives:
         )
         top_level = map_items(spread(outer), lambda items: open_zips(uri, items, recursive=False), _ENTRIES)
         entries = map_items(spread(top_level), lambda items: open_zips(uri, items, recursive=True), _ENTRIES)
-        self._entries, measured = materialize_measured(entries, size=F.sum("member_bytes"))
-        self._tasks = spark.sparkContext.defaultParallelism + (measured["size"] or 0) // BYTES_PER_TASK
+        # A member is inflated by one task, however large it is.
+        task_share = F.least(F.zeroifnull("member_bytes") / BYTES_PER_TASK, F.lit(1.0))
+        self._entries, measured = materialize_measured(entries, tasks=total(task_share))
+        self._tasks = spark.sparkContext.defaultParallelism + int(measured["tasks"])
 
     def _in_tasks(self, members: DataFrame) -> DataFrame:
         """Keep runs of small members of one ZIP together, and let large members go their own way."""

@@ -1,6 +1,8 @@
 """The cleaning rules on values whose outcome is worked out by hand."""
 
 import math
+import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -45,6 +47,28 @@ def test_times(spark):
     _assert_maps(spark, parse_time, accepted | dict.fromkeys(rejected))
 
 
+def _time_by_the_rules(text):
+    iso = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(?:\.(\d+))?", text.strip())
+    us = re.fullmatch(r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?):(\d\d?)(?::(\d\d?))?", text.strip())
+    with suppress(ValueError):
+        if iso:
+            return datetime(*map(int, iso.groups()[:6]), int((iso[7] or "").ljust(6, "0")[:6]))
+        if us:
+            return datetime(*(int(field or 0) for field in us.group(3, 1, 2, 4, 5, 6)))
+    return None
+
+
+def test_times_with_made_up_typos(spark):
+    texts = {
+        text[:position] + typo + text[position + replaced :]
+        for text in ("2020-02-29 23:59:59", "1000-10-10 20:00:00.000050", "10/10/1582 3:04", "2/28/2100 00:50:50")
+        for position in range(len(text) + 1)
+        for typo in ("", *"0123469-/:.+TZ \t\n\x01")
+        for replaced in (0, 1, 2)
+    }
+    _assert_maps(spark, parse_time, {text: _time_by_the_rules(text) for text in texts})
+
+
 def test_rounding(spark):
     cases = {1966.0: 1966, 2.5: 3, -2.5: -3, 0.49999999999999994: 0, math.nan: None, 1e30: None, None: None}
     _assert_maps(spark, round_to_long, cases, "double")

@@ -3,6 +3,7 @@
 import gzip
 import zipfile
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -112,6 +113,21 @@ def test_a_nested_zip_too_large_for_memory_is_read_in_place(tmp_path, monkeypatc
     assert sum(block["num_rows"] for block in zips.read_members(uri, [member], 64)) == 2
 
 
+def test_a_damaged_archive_gives_an_error_or_intact_records_and_never_an_exception(tmp_path):
+    intact = zip_bytes(("\xe9.csv", modern_csv("A")), ("m.zip", _archive("A")), method=zipfile.ZIP_STORED)
+    uri, archive = f"file:{tmp_path}", {"archive_name": "a.zip", "locator": [], "unopened": True, "error": None}
+    outcomes = set()
+    for position, flipped in product(range(len(intact)), (0x01, 0x0C, 0xFF)):
+        damaged = bytearray(intact)
+        damaged[position] ^= flipped
+        write_files(tmp_path, {"a.zip": damaged})
+        entries = (entry | {"full_name": entry.get("entry_name")} for entry in zips.open_zips(uri, [archive], True))
+        members = [entry for entry in entries if entry["error"] or entry["full_name"].endswith(".csv")]
+        for item in zips.read_members(uri, members, 1000):
+            outcomes.add("error" if item["error"] else item["text"].strip())
+    assert {"error", modern_csv("A").split(b"\r\n")[1]} == outcomes
+
+
 def test_a_failing_store_fails_the_task_and_not_the_archive(tmp_path):
     with pytest.raises(zips.StoreUnavailable):
         list(zips.open_zips(f"file:{tmp_path}", [{"archive_name": "gone.zip", "locator": [], "unopened": True}], True))
