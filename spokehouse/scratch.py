@@ -5,10 +5,16 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# The folders handed out inside the innermost open `Scratch`, or None outside of any.
+_made: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,7 +31,10 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,3 +54,36 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+class Scratch:
+    """The span of a job or micro-batch. Leaving the `with` block deletes the folders that were made inside it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _made.get()
+        _made.set(self._folders)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _made.set(self._outer)
+        for folder in self._folders:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    @contextmanager
+    def keeping(self) -> Iterator[None]:
+        """Leave the folders made in this block, which hold the job's result, to the enclosing scope."""
+        token = _made.set(self._outer)
+        try:
+            yield
+        finally:
+            _made.reset(token)
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """`materialize` a result so that it can still be read when the steps that led to it are gone."""
+        with self.keeping():
+            return materialize(result)
