@@ -45,3 +45,8 @@ def percent(part: Column | str, whole: Column | str) -> Column:
 def total(values: Column | str) -> Column:
     """The sum of the values, which is 0 and not null if there are none."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def varies(values: Column | str) -> Column:
+    """Whether a group has two different values. Its variance cannot tell, as merging partitions leaves rounding noise."""
+    return F.min(values) < F.max(values)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import percent
+from spokehouse.functions.numbers import percent, varies
 from spokehouse.functions.times import is_weekend
 from spokehouse.functions.weather import is_plausible_temperature
 from spokehouse.models.poisson import fit_means
@@ -53,7 +53,8 @@ def _solve_least_squares(moments: pa.Table) -> pa.Table:
     among_terms, with_outcome = covariance[:-1, :-1], covariance[:-1, -1]
 
     spread, coefficients = np.sqrt(np.diag(among_terms)), None
-    if spread.all() and np.linalg.eigvalsh(among_terms / np.outer(spread, spread))[0] > 1e-11:
+    all_vary = all(moments["varying"][0].as_py()) and spread.all()
+    if all_vary and np.linalg.eigvalsh(among_terms / np.outer(spread, spread))[0] > 1e-11:
         slopes = np.linalg.solve(among_terms, with_outcome)
         coefficients = [means[-1] - slopes @ means[:-1], *slopes]
     solution = pa.array([coefficients], pa.list_(pa.float64()))
@@ -77,6 +78,7 @@ def weather_effects(trips: DataFrame, weather: DataFrame) -> DataFrame:
     variables = [F.col(name).cast("double") for name in (*_SLOPES, "num_trips")]
     moments = points.groupBy("member_casual").agg(
         F.count("*").alias("num_points"),
+        F.array(*map(varies, variables[:-1])).alias("varying"),
         F.array(*map(F.avg, variables)).alias("means"),
         F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(variables, 2))).alias("covariances"),
     )

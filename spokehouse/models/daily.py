@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,9 @@ _DAYS_PER_GROWTH_RATE = 365
 # Not a multiple of 12, so that a fold never holds the same month of neighbouring years.
 MONTH_FOLDS = 13
 
+# An idle run of more than this many usual waits between two days with trips is a pause and not a lack of demand.
+PAUSE_WAITS = 28
+
 
 def usable_weather(weather: DataFrame) -> DataFrame:
     """One row per `trip_date` that has a plausible temperature and known precipitation, averaging repeats."""
@@ -67,6 +70,18 @@ def fill_calendar(counts: DataFrame, spans: DataFrame, series: Sequence[str]) ->
     return dates.join(counts, [*series, "trip_date"], "left").fillna(0, ["num_trips"])
 
 
+def with_idle_runs(dates: DataFrame, series: Sequence[str], last_date: Column) -> DataFrame:
+    """Add to each `trip_date` of a series the `idle_days` that follow it, up to `last_date`, and whether they are a pause.
+
+    A pause (`is_pause`) is an outage, or the gap beside a misdated trip. It says nothing about demand.
+    """
+    own = Window.partitionBy(*series)
+    next_date = F.coalesce(F.lead("trip_date").over(own.orderBy("trip_date")), F.date_add(last_date, 1))
+    waited = dates.withColumn("idle_days", F.datediff(next_date, "trip_date") - 1)
+    usual_wait = F.percentile_approx("idle_days", 0.5).over(own) + 1
+    return waited.withColumn("is_pause", F.col("idle_days") > PAUSE_WAITS * usual_wait)
+
+
 def _matrix(days: pa.Table, name: str) -> np.ndarray:
     return days[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(days), -1)
 
@@ -82,7 +97,7 @@ def _growth_terms(years: np.ndarray, training: np.ndarray) -> tuple[np.ndarray,
 def _fit_series(days: pa.Table) -> pa.Table:
     days = days.sort_by("trip_date")
     weights, has_weather = days["weight"].to_numpy(), days["tavg_f"].is_valid().to_numpy()
-    growth, growth_sizes = _growth_terms(days["trip_date"].cast(pa.int32()).to_numpy() / 365.25, weights > 0)
+    growth, growth_sizes = _growth_terms(days["clock"].to_numpy() / 365.25, weights > 0)
     calendar, weather = _matrix(days, "calendar"), _matrix(days, "weather")
 
     # A day without readings gets the weather that is usual for its season on the training days.
@@ -92,15 +107,16 @@ def _fit_series(days: pa.Table) -> pa.Table:
 
     sizes = np.array([*growth_sizes, *_CALENDAR_TERMS.values(), *_WEATHER_TERMS.values()])
     expected, dispersion = fit_robust_means(design, days["num_trips"].to_numpy(), weights, sizes**-2)
-    fitted = days.drop_columns(["calendar", "weather"]).append_column("expected", pa.array(expected))
+    fitted = days.drop_columns(["calendar", "weather", "clock"]).append_column("expected", pa.array(expected))
     return fitted.append_column("dispersion", pa.array(np.full(len(days), dispersion)))
 
 
-def with_expected_trips(days: DataFrame, series: Sequence[str], weight: Column) -> DataFrame:
+def with_expected_trips(days: DataFrame, series: Sequence[str], weight: Column, clock: Column | None = None) -> DataFrame:
     """Fit each series and add its days' `expected` trips, which are positive, and its `dispersion`.
 
     `days` has `trip_date`, `num_trips` and the columns of `usable_weather`, which may be null. A
-    day of `weight` 0 is predicted without having any influence on the fit.
+    day of `weight` 0 is predicted without having any influence on the fit. Growth follows the `clock`,
+    a count of days that may stand still during a pause, and by default the calendar.
     """
 
     def terms(sizes: dict[str, float]) -> Column:
@@ -109,11 +125,12 @@ def with_expected_trips(days: DataFrame, series: Sequence[str], weight: Column)
     weighted = days.withColumn("weight", weight.cast("double"))
     schema = StructType(list(weighted.schema)).add("expected", "double").add("dispersion", "double")
     described = weighted.withColumns({"calendar": terms(_CALENDAR_TERMS), "weather": terms(_WEATHER_TERMS)})
+    described = described.withColumn("clock", F.unix_date("trip_date") if clock is None else clock)
     return described.groupBy(*series).applyInArrow(_fit_series, schema).drop("weight")
 
 
-def with_out_of_month_expected(days: DataFrame, series: Sequence[str]) -> DataFrame:
+def with_out_of_month_expected(days: DataFrame, series: Sequence[str], clock: Column | None = None) -> DataFrame:
     """`with_expected_trips`, where each month is predicted by a fit that has not seen it."""
     held_out = month_index("trip_date") % MONTH_FOLDS == F.col("fold")
     folds = days.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(MONTH_FOLDS - 1))))
-    return with_expected_trips(folds, [*series, "fold"], ~held_out).where(held_out).drop("fold")
+    return with_expected_trips(folds, [*series, "fold"], ~held_out, clock).where(held_out).drop("fold")

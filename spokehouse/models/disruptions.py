@@ -4,28 +4,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import percent
-from spokehouse.models.daily import usable_weather, with_out_of_month_expected
-from spokehouse.scratch import materialize
+from spokehouse.models.daily import usable_weather, with_idle_runs, with_out_of_month_expected
+from spokehouse.scratch import materialize_measured
 
 # A day looks disrupted if its trips are likelier at this share of the expected level than at the full level.
 DISRUPTED_LEVEL = 0.6
 
-# A system that has no trip for longer than this was not in service, or a trip is misdated.
-MAX_OUTAGE_DAYS = 366
 
+def _expected_days(counts: DataFrame, weather: DataFrame, last_date: Column) -> DataFrame:
+    """Every date from each system's first trip to `last_date`, with its weather, trips and `expected` trips.
 
-def _service_days(counts: DataFrame) -> DataFrame:
-    """Each system's days with trips, and as zeros the days of its outages up to the last trip of any system."""
-    after_last_trip = counts.select(F.date_add(F.max("trip_date"), 1)).scalar()
-    next_trip = F.lead("trip_date").over(Window.partitionBy("system").orderBy("trip_date"))
-    idle_days = F.datediff(F.coalesce("next_trip", after_last_trip), "trip_date") - 1
-    offsets = F.sequence(F.lit(0), F.when(idle_days <= MAX_OUTAGE_DAYS, idle_days).otherwise(0))
-    return (
-        counts.withColumn("next_trip", next_trip)
-        .withColumn("offsets", offsets)
-        .withColumn("offset", F.explode("offsets"))
-        .selectExpr("system", "date_add(trip_date, offset) AS trip_date", "IF(offset = 0, num_trips, 0) AS num_trips")
+    The days of a pause name the date that service `paused_after`. They are kept out of the fit, and are expected
+    to be like the mean of the year in service before.
+    """
+    days = (
+        with_idle_runs(counts, ["system"], last_date)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .selectExpr(
+            "system",
+            "date_add(trip_date, later) AS trip_date",
+            "IF(later = 0, num_trips, 0) AS num_trips",
+            "IF(is_pause AND later > 0, trip_date, NULL) AS paused_after",
+        )
+        .join(usable_weather(weather), "trip_date", "left")
     )
+    in_order = Window.partitionBy("system").orderBy("trip_date")
+    fitted = with_out_of_month_expected(days.where("paused_after IS NULL"), ["system"], clock=F.row_number().over(in_order))
+    fitted = fitted.withColumn("usual", F.avg("expected").over(in_order.rowsBetween(-364, 0)))
+    usual, dispersion = (F.last(name, ignorenulls=True).over(in_order) for name in ("usual", "dispersion"))
+    every_day = fitted.unionByName(days.where("paused_after IS NOT NULL"), allowMissingColumns=True)
+    return every_day.withColumns({"expected": F.coalesce("expected", usual), "dispersion": dispersion})
 
 
 def _evidence(level: Column) -> Column:
@@ -71,18 +79,20 @@ def disruption_episodes(
 ) -> DataFrame:
     """One row per system and episode, with its dates, the trips lost, and the shortfall in standard deviations.
 
-    Days without trips count as zero. Each month is judged by a fit that has not seen it, so a long
-    slump cannot explain itself away. An episode must be both unlikely (`min_sigmas`) and large
-    (`min_drop_pct`).
+    Days without trips count as zero, and every pause is an episode, however long. Any other episode must be both
+    unlikely (`min_sigmas`) and large (`min_drop_pct`). Each month is judged by a fit that has not seen it, so a long
+    slump cannot explain itself away. On an episode's `days_without_weather`, a storm cannot be ruled out.
     """
-    counts = materialize(trips.groupBy("system", "trip_date").agg(F.count("*").alias("num_trips")))
-    days = _service_days(counts).join(usable_weather(weather), "trip_date", "left")
+    counted = trips.groupBy("system", "trip_date").agg(F.count("*").alias("num_trips"))
+    counts, measured = materialize_measured(counted, last_day=F.max(F.unix_date("trip_date")))
+    days = _expected_days(counts, weather, F.date_from_unix_date(F.lit(measured["last_day"])))
 
-    actual, expected = F.col("num_trips"), F.col("expected_trips")
+    is_pause, actual, expected = F.isnotnull("paused_after"), F.col("num_trips"), F.col("expected_trips")
     deviance = 2 * (expected - actual + F.when(actual > 0, actual * F.log(actual / expected)).otherwise(0))
     return (
-        _candidate_stretches(with_out_of_month_expected(days, ["system"]))
-        .groupBy("system", "run")
+        _candidate_stretches(days.where(~is_pause))
+        .unionByName(days.where(is_pause), allowMissingColumns=True)
+        .groupBy("system", "run", "paused_after")
         .agg(
             F.min("trip_date").alias("episode_start"),
             F.max("trip_date").alias("episode_end"),
@@ -96,8 +106,6 @@ def disruption_episodes(
         .withColumn("lost_trips", expected - actual)
         .withColumn("drop_pct", percent("lost_trips", expected))
         .withColumn("sigmas", F.sqrt(deviance / F.col("dispersion")))
-        .where((F.col("sigmas") >= min_sigmas) & (F.col("drop_pct") >= min_drop_pct))
-        # Without any reading, a storm cannot be ruled out unless the system stood still.
-        .where("days_without_weather < num_days OR num_trips = 0")
-        .drop("run", "dispersion")
+        .where(is_pause | (F.col("sigmas") >= min_sigmas) & (F.col("drop_pct") >= min_drop_pct))
+        .drop("run", "paused_after", "dispersion")
     )

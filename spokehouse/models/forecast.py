@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.models.daily import fill_calendar, usable_weather, with_expected_trips
+from spokehouse.models.daily import usable_weather, with_expected_trips, with_idle_runs
 from spokehouse.models.scores import Evaluation, evaluate
-from spokehouse.schemas import RIDER_TYPES, SUMMARY_KEY
+from spokehouse.schemas import SUMMARY_KEY
 from spokehouse.scratch import materialize_measured
 
-# A day's weight in the fit halves with each HALF_LIFE_DAYS of age, and is zero from HISTORY_DAYS on.
+# A day's weight in the fit halves with each HALF_LIFE_DAYS in service since.
 HALF_LIFE_DAYS = 540
-HISTORY_DAYS = 10 * HALF_LIFE_DAYS
 
 # If the last LEVEL_DAYS ran above or below the fit, the forecast follows them. A shift of about
 # LEVEL_SHIFT is thought normal, which decides how many trips it takes to believe in one.
@@ -23,19 +22,34 @@ LEVEL_SHIFT = 0.03
 _INTERVAL_WIDTH = 1.645
 
 
-def _history(trips: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Trips per key on the days that carry weight, and the date of the last trip."""
-    counted = trips.groupBy(*key).agg(F.count("*").alias("num_trips"))
+def _history(trips: DataFrame, *key: Column | str) -> tuple[DataFrame, Column]:
+    """Trips per date and key, and the date of the last trip."""
+    counted = trips.groupBy("trip_date", *key).agg(F.count("*").alias("num_trips"))
     counts, measured = materialize_measured(counted, last_day=F.max(F.unix_date("trip_date")))
-    last_date = F.date_from_unix_date(F.lit(measured["last_day"]))
-    return counts.where(F.datediff(last_date, "trip_date") < HISTORY_DAYS), last_date
+    return counts, F.date_from_unix_date(F.lit(measured["last_day"]))
 
 
-def _forecast(days: DataFrame, series: Sequence[str]) -> DataFrame:
-    """The days after `origin_date`, with their `horizon` and a `forecast` learned from the days up to it."""
+def _calendar(counts: DataFrame, origins: Column, num_days: int) -> DataFrame:
+    """For each `origin_date` in an array: all days in service up to it, and the `num_days` after it.
+
+    The `horizon` counts them, from 1 on the day after the origin. It stands still during a pause, so neither an
+    outage nor a misdated trip makes the history before it any older.
+    """
+    dates = counts.select("trip_date").distinct().withColumn("origin_date", F.explode(origins))
+    known = with_idle_runs(dates.where("trip_date <= origin_date"), ["origin_date"], F.col("origin_date"))
+    past = known.selectExpr("origin_date", "explode(sequence(trip_date, trip_date + IF(is_pause, 0, idle_days))) AS trip_date")
+    latest_first = Window.partitionBy("origin_date").orderBy(F.desc("trip_date"))
+    ahead = dates.select("origin_date").distinct().withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(num_days))))
+    ahead = ahead.withColumn("trip_date", F.date_add("origin_date", "horizon"))
+    return past.withColumn("horizon", 1 - F.row_number().over(latest_first)).unionByName(ahead)
+
+
+def _forecast(days: DataFrame, weather: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The days with a positive `horizon`, and a `forecast` learned from all the others."""
     horizon = F.col("horizon")
     weight = F.when(horizon <= 0, F.pow(F.lit(2.0), horizon / HALF_LIFE_DAYS)).otherwise(0)
-    fitted = with_expected_trips(days.withColumn("horizon", F.datediff("trip_date", "origin_date")), series, weight)
+    days = days.fillna(0, ["num_trips"]).join(usable_weather(weather), "trip_date", "left")
+    fitted = with_expected_trips(days, series, weight, clock=horizon)
 
     prior_trips = F.col("dispersion") / LEVEL_SHIFT**2
     actual, expected = (
@@ -46,26 +60,19 @@ def _forecast(days: DataFrame, series: Sequence[str]) -> DataFrame:
     return fitted.withColumn("forecast", F.col("expected") * level).where(horizon > 0)
 
 
-def ridership_forecast(
-    trips: DataFrame, weather: DataFrame, num_days: int = 14, rider_types: Sequence[str] = RIDER_TYPES
-) -> DataFrame:
-    """Forecast each system and rider type for the days after the last trip, with a 90% range.
+def ridership_forecast(trips: DataFrame, weather: DataFrame, num_days: int = 14) -> DataFrame:
+    """Forecast each system and rider type that occurs, null included, for the days after the last trip, with a 90% range.
 
     A day without usable weather (`has_weather` is false) is forecast from its season's usual weather.
     """
-    series = ("system", "member_casual")
-    counts, last_date = _history(trips, SUMMARY_KEY)
-    spans = (
-        counts.where(F.col("member_casual").isin(*rider_types))
-        .groupBy(*series)
-        .agg(F.min("trip_date").alias("from_date"))
-        .withColumn("origin_date", last_date)
-        .withColumn("to_date", F.date_add("origin_date", num_days))
-    )
-    days = fill_calendar(counts, spans, series).join(usable_weather(weather), "trip_date", "left")
+    # As a struct, the key matches itself in a join even if it holds a null.
+    counts, last_date = _history(trips, F.struct("system", "member_casual").alias("series"))
+    starts = counts.groupBy("series").agg(F.min("trip_date").alias("from_date"), F.max(last_date).alias("origin_date"))
+    days = starts.join(_calendar(counts, F.array(last_date), num_days), "origin_date").where("trip_date >= from_date")
+    days = days.join(counts, ["series", "trip_date"], "left").select("*", "series.*").drop("series")
     forecast = F.col("forecast")
     margin = _INTERVAL_WIDTH * F.sqrt(forecast * F.col("dispersion") + (forecast * LEVEL_SHIFT) ** 2)
-    return _forecast(days, series).select(
+    return _forecast(days, weather, ["system", "member_casual"]).select(
         *SUMMARY_KEY,
         "horizon",
         "forecast",
@@ -83,22 +90,14 @@ def forecast_backtest(trips: DataFrame, weather: DataFrame, num_weeks: int = 26)
 
     The errors are mean absolute errors. The baseline repeats the count of seven days before.
     """
-    counts, last_date = _history(trips, ["trip_date"])
-    first_date = F.least(F.min("trip_date"), F.date_sub(last_date, 7 * num_weeks))
-    span = counts.agg(first_date.alias("from_date"), last_date.alias("to_date"))
+    counts, last_date = _history(trips)
+    origins = F.array(*(F.date_sub(last_date, 7 * weeks) for weeks in range(1, num_weeks + 1)))
     week_before = counts.select(F.date_add("trip_date", 7).alias("trip_date"), F.col("num_trips").alias("naive_trips"))
-    replays = (
-        fill_calendar(counts, span, [])
-        .join(week_before, "trip_date", "left")
-        .fillna(0, ["naive_trips"])
-        .join(usable_weather(weather), "trip_date", "left")
-        .withColumn("weeks_back", F.explode(F.sequence(F.lit(1), F.lit(num_weeks))))
-        .withColumn("origin_date", F.date_sub(last_date, F.col("weeks_back") * 7))
-        .where(F.datediff("trip_date", "origin_date") <= 7)
-    )
+    replays = _calendar(counts, origins, 7).join(counts, "trip_date", "left").join(week_before, "trip_date", "left")
+    forecasts = _forecast(replays.fillna(0, ["naive_trips"]), weather, ["origin_date"])
     return evaluate(
         "Seven-day forecast, mean absolute error",
-        _forecast(replays, ["origin_date"]).withColumnRenamed("trip_date", "target_date"),
+        forecasts.withColumnRenamed("trip_date", "target_date"),
         columns=["origin_date", "horizon", "target_date", "num_trips", "naive_trips", "forecast"],
         error=F.abs(F.col("num_trips") - F.col("forecast")),
         baseline_error=F.abs(F.col("num_trips") - F.col("naive_trips")),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numbers import percent
+from spokehouse.functions.numbers import percent, varies
 from spokehouse.functions.times import is_weekend
 from spokehouse.functions.weather import BAND_LABELS, DAY_TYPES, band_label, band_order, day_type
 from spokehouse.operators.weather import with_weather
@@ -45,6 +45,7 @@ def temperature_correlation(selected: DataFrame) -> DataFrame:
     """Pearson's r over the `temperature_points` of each rider type; null if a side never varies."""
     # `corr` raises on a constant column in ANSI mode.
     r = F.try_divide(F.covar_pop("tavg_f", "num_trips"), F.stddev_pop("tavg_f") * F.stddev_pop("num_trips"))
+    r = F.when(varies("tavg_f") & varies("num_trips"), r)
     points = _known_riders(temperature_points(selected))
     return points.groupBy("member_casual").agg(F.count("*").alias("num_points"), r.alias("r"))
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.models import baselines, demand, disruptions, forecast, riders
-from spokehouse.operators.weather import weather_flags
+from spokehouse.operators.weather import weather_flags, with_weather
+from spokehouse.operators.weather_impact import temperature_correlation
 from spokehouse.queries import inputs, models
-from tests.support import assert_same_rows
+from spokehouse.session import using_settings
+from tests.support import assert_same_rows, rows_of
 
 FIRST_DAY, NUM_DAYS, DAYS_AHEAD = date(2020, 1, 1), 900, 14
-LAST_DAY = FIRST_DAY + timedelta(NUM_DAYS - 1)
+LAST_DAY, DAY = FIRST_DAY + timedelta(NUM_DAYS - 1), timedelta(1)
 SERIES = {("NYC", "member"): 60, ("NYC", "casual"): 25, ("JC", "member"): 8, ("JC", None): 1}
 
 
@@ -89,6 +92,15 @@ def test_no_weather_effects_without_a_unique_fit(trips, weather, is_snowy):
     assert baselines.weather_effects(trips, weather.withColumn("is_snowy", F.expr(is_snowy))).isEmpty()
 
 
+@pytest.mark.parametrize("degrees", [31.3, 31.9, 63.7])
+def test_a_constant_temperature_explains_nothing_however_it_is_partitioned(spark, trips, days, degrees):
+    constant = weather_flags(spark.createDataFrame(days.assign(tavg=degrees)))
+    serving = with_weather(trips.groupBy(*trips.columns).agg(F.count("*").alias("num_trips")), constant)
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(temperature_correlation(serving).select("r")) == [(None,), (None,)]
+        assert rows_of(baselines.weather_effects(trips, constant)) == []
+
+
 @pytest.mark.parametrize(("model", "bound"), [(demand.weather_demand_model, 0.9), (forecast.forecast_backtest, 1.0)])
 def test_daily_models_beat_their_baselines(spark, datasets, trips, weather, model, bound):
     sample = model(inputs.trips(spark, datasets["sf0.01"]), inputs.weather(spark, datasets["sf0.01"]))
@@ -135,7 +147,7 @@ def test_a_replayed_forecast_knows_nothing_of_its_future(trips, weather):
 def test_the_forecast_follows_the_coming_weather_despite_a_misdated_trip(spark, days, trips, weather):
     misdated = spark.createDataFrame([(date(1021, 5, 1), "NYC", "member")], trips.schema)
     result = forecast.ridership_forecast(trips.union(misdated), weather).toPandas().sort_values("trip_date")
-    assert len(result) == 3 * DAYS_AHEAD
+    assert len(result) == len(SERIES) * DAYS_AHEAD
     assert (result.forecast_low <= result.forecast).all() and (result.forecast < result.forecast_high).all()
     members = result[(result.system == "NYC") & (result.member_casual == "member")]
     assert list(members.horizon[~members.has_weather]) == [3]
@@ -143,12 +155,42 @@ def test_the_forecast_follows_the_coming_weather_despite_a_misdated_trip(spark,
     assert list(members.forecast[members.has_weather]) == pytest.approx(list(truth[members.has_weather]), rel=0.1)
 
 
-def test_a_slump_and_an_outage_are_found_and_bad_weather_is_not(spark, trips, weather):
+def test_a_trip_dated_decades_ahead_costs_the_forecast_no_series_and_no_history(spark, trips, weather):
+    misdated = spark.createDataFrame([(LAST_DAY.replace(year=2091), "NYC", "member")], trips.schema)
+    plain, disturbed = (
+        dict(rows_of(forecast.ridership_forecast(given, weather.limit(0)).groupBy(F.struct(*trips.columns[1:])).sum("forecast")))
+        for given in (trips, trips.union(misdated))
+    )
+    assert set(plain) == set(SERIES) and disturbed == pytest.approx(plain, rel=0.1)
+
+
+def test_an_outage_of_over_a_year_is_one_episode(trips, weather):
+    first, last = date(2020, 11, 1), date(2021, 12, 5)
+    is_lost = (F.col("system") == "NYC") & F.col("trip_date").between(first, last)
+    (episode,) = disruptions.disruption_episodes(trips.where(~is_lost), weather).collect()
+    assert (episode.episode_start, episode.episode_end, episode.days_without_trips) == (first, last, 400)
+    assert episode.lost_trips == pytest.approx(trips.where(is_lost).count(), rel=0.25)
+
+
+def test_the_gap_beside_a_misdated_trip_is_reported_and_distorts_nothing_else(spark, trips, weather):
+    misdated = spark.createDataFrame([(date(1970, 1, 1), "NYC", "member")], trips.schema)
+    (episode,) = disruptions.disruption_episodes(trips.union(misdated), weather).collect()
+    assert (episode.episode_start.year, episode.episode_end) == (1970, FIRST_DAY - timedelta(1))
+
+
+def test_a_slump_without_any_weather_reading_is_reported(trips, weather):
+    slump = "system = 'NYC' AND member_casual = 'member' AND trip_date BETWEEN '2021-07-05' AND '2021-07-18'"
+    (episode,) = disruptions.disruption_episodes(
+        trips.where(f"NOT ({slump})"), weather.where("w_date NOT BETWEEN '2021-07-05' AND '2021-07-18'")
+    ).collect()
+    assert episode.days_without_weather == episode.num_days >= 12
+
+
+def test_a_slump_and_an_outage_are_found_and_bad_weather_is_not(trips, weather):
     assert disruptions.disruption_episodes(trips, weather).isEmpty()
     slump = "system = 'NYC' AND member_casual = 'member' AND trip_date BETWEEN '2021-03-10' AND '2021-04-20'"
     outage = f"system = 'JC' AND trip_date > '{LAST_DAY - timedelta(6)}'"
-    misdated = spark.createDataFrame([(date(1970, 1, 1), "NYC", "member")], trips.schema)
-    disrupted = trips.where(f"NOT ({slump}) AND NOT ({outage})").union(misdated)
+    disrupted = trips.where(f"NOT ({slump}) AND NOT ({outage})")
     found = disruptions.disruption_episodes(disrupted, weather).orderBy("system").collect()
     assert [(episode.system, episode.days_without_trips) for episode in found] == [("JC", 6), ("NYC", 0)]
     assert found[0].episode_end == LAST_DAY
@@ -184,6 +226,10 @@ def test_odd_and_empty_input(spark, datasets, query, rule):
 
 
 def test_episodes_in_odd_and_empty_input(spark, datasets):
-    idle_months = models.disruption_episodes(spark, datasets["awkward"]).collect()
-    assert idle_months and all(episode.days_without_trips == episode.num_days > 100 for episode in idle_months)
+    active = sorted(rows_of(inputs.trips(spark, datasets["awkward"]).select("system", "trip_date").distinct()))
+    idle_runs = [(a, first, last) for (a, first), (b, last) in pairwise(active) if a == b and (last - first).days > 30]
+    episodes = models.disruption_episodes(spark, datasets["awkward"]).collect()
+    assert idle_runs and all(episode.days_without_trips > 0.9 * episode.num_days for episode in episodes)
+    for system, before, after in idle_runs:
+        assert any(e.system == system and e.episode_start <= before + DAY and e.episode_end >= after - DAY for e in episodes)
     assert models.disruption_episodes(spark, datasets["empty"]).isEmpty()
