@@ -7,34 +7,50 @@ from spokehouse.functions.numbers import percent, total
 from spokehouse.functions.times import DAY_SECONDS, month_start, wall_clock_seconds
 
 
-def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
-    """The most trips under way at once per system and date, and the first second at which that was so.
-
-    This bounds the fleet from below even where trips have no bike id. A trip is under way from its
-    start to just before its end, in whole seconds; one of more than a day is a lost bike and does
-    not count. Trips are reduced to net changes per second, so a date has at most 86,400 rows to sum.
-    """
+def _daily_swings(trips: DataFrame) -> DataFrame:
+    """Per system and date with a start or an end: the `net` change in trips under way, and the highest `rise` and when."""
     spans = trips.select(
         "system",
         wall_clock_seconds(F.col("started_at")).alias("start"),
         wall_clock_seconds(F.col("ended_at")).alias("end"),
-    ).where(f"end - start BETWEEN 1 AND {DAY_SECONDS}")
-    # A trip that reaches midnight starts anew there, which lets every date be summed on its own.
-    midnight = f"end - end % {DAY_SECONDS}"
+    )
     changes = (
-        spans.selectExpr("system", f"stack(3, start, 1, end, -1, {midnight}, int({midnight} > start)) AS (at, change)")
-        .where("change != 0")
+        spans.where("end > start")
+        .selectExpr("system", "stack(2, start, 1, end, -1) AS (at, change)")
         .groupBy("system", "at")
         .agg(F.sum("change").alias("change"))
-        .selectExpr("system", "change", "timestampadd(SECOND, at, TIMESTAMP_NTZ '0001-01-01') AS at")
-        .withColumn("use_date", F.to_date("at"))
+        .selectExpr("system", "change", f"int(at div {DAY_SECONDS}) AS day", f"at % {DAY_SECONDS} AS second")
+    )
+    so_far = Window.partitionBy("system", "day").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    highest = F.max(F.expr("struct(rise, -second AS earliness)"))
+    at_midnight = F.when(F.min("second") > 0, F.expr("struct(0L AS rise, 0L AS earliness)"))
+    return (
+        changes.withColumn("rise", F.sum("change").over(so_far))
+        .groupBy("system", "day")
+        .agg(F.sum("change").alias("net"), F.greatest(highest, at_midnight).alias("peak"))
+        .selectExpr("system", "day", "net", "peak.rise", "-peak.earliness AS second")
     )
-    so_far = Window.partitionBy("system", "use_date").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def peak_bikes_in_use(trips: DataFrame) -> DataFrame:
+    """The most trips under way at once per system and date, and the first second at which that was so.
+
+    This bounds the fleet from below even where trips have no bike id. A trip is under way from its
+    start to just before its end, in whole seconds, however many days that takes. Trips are reduced to net
+    changes per second, each date is summed on its own, and only its balance is carried on to the next.
+    """
+    in_order = Window.partitionBy("system").orderBy("day")
     return (
-        changes.withColumn("in_use", F.sum("change").over(so_far))
-        .where("in_use > 0")
-        .groupBy("system", "use_date")
-        .agg(F.max("in_use").alias("peak_bikes"), F.min_by("at", F.struct(-F.col("in_use"), "at")).alias("peak_at"))
+        _daily_swings(trips)
+        .withColumns({"closing": F.sum("net").over(in_order), "next_day": F.lead("day").over(in_order)})
+        .withColumn("later", F.explode(F.expr("sequence(0, IF(closing > 0, next_day - day - 1, 0))")))
+        .selectExpr(
+            "system",
+            "date_add(DATE '0001-01-01', day + later) AS use_date",
+            "closing + IF(later = 0, rise - net, 0) AS peak_bikes",
+            "CAST(use_date AS timestamp_ntz) + INTERVAL 1 SECOND * IF(later = 0, second, 0) AS peak_at",
+        )
+        .where("peak_bikes > 0")
     )
 
 
@@ -42,10 +58,11 @@ def same_station_growth(trips: DataFrame, identities: DataFrame) -> DataFrame:
     """Split each month's change over the year before into the same stations, added ones and dropped ones.
 
     Trips count at their start, under the `canonical_id` from `station_identity`, so that a station
-    that got a new id is not taken for a new station. Months without trips a year before are left out.
+    that got a new id is not taken for a new station. Trips without a start station are a part of their own, so
+    the parts add up to the whole change. Months without trips a year before are left out.
     """
     by_id = trips.groupBy("system", month_start("trip_date"), F.col("start_station_id").alias("station_id")).count()
-    both_years = by_id.join(identities, "station_id").selectExpr(
+    both_years = by_id.join(identities, "station_id", "left").selectExpr(
         "system",
         "canonical_id",
         "stack(2, month_start, count, 0L, add_months(month_start, 12), 0L, count) AS (month_start, now, before)",
@@ -53,8 +70,8 @@ def same_station_growth(trips: DataFrame, identities: DataFrame) -> DataFrame:
     stations = both_years.groupBy("system", "month_start", "canonical_id").agg(
         F.sum("now").alias("now"), F.sum("before").alias("before")
     )
-    now, before = F.col("now"), F.col("before")
-    in_both = (now > 0) & (before > 0)
+    now, before, is_known = F.col("now"), F.col("before"), F.isnotnull("canonical_id")
+    in_both = is_known & (now > 0) & (before > 0)
     same_change = total(F.when(in_both, now - before))
     return (
         stations.groupBy("system", "month_start")
@@ -62,8 +79,9 @@ def same_station_growth(trips: DataFrame, identities: DataFrame) -> DataFrame:
             total(now).alias("num_trips"),
             total(before).alias("prior_year_trips"),
             same_change.alias("same_station_change"),
-            total(F.when(before == 0, now)).alias("added_station_trips"),
-            total(F.when(now == 0, before)).alias("dropped_station_trips"),
+            total(F.when(is_known & (before == 0), now)).alias("added_station_trips"),
+            total(F.when(is_known & (now == 0), before)).alias("dropped_station_trips"),
+            total(F.when(~is_known, now - before)).alias("unknown_station_change"),
             percent(same_change, total(F.when(in_both, before))).alias("same_station_growth_pct"),
         )
         .where("num_trips > 0 AND prior_year_trips > 0")

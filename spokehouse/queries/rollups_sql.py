@@ -92,13 +92,15 @@ SELECT station_id, min(id) AS canonical_id, count(DISTINCT id) AS num_ids FROM r
 PEAK_BIKES_IN_USE = f"""{WITH_TRIPS}, spans AS (
     SELECT system, date_trunc('second', started_at) AS out_at, date_trunc('second', ended_at) AS back_at
     FROM trips
-    WHERE back_at > out_at AND back_at <= out_at + INTERVAL 1 DAY
+    WHERE back_at > out_at
+), span_days AS (
+    SELECT *, unnest(generate_series(out_at::DATE, back_at::DATE, INTERVAL 1 DAY)) AS day FROM spans
 ), moments AS (
-    SELECT system, out_at AS moment FROM spans UNION SELECT system, back_at::DATE::TIMESTAMP FROM spans
+    SELECT system, out_at AS moment FROM spans UNION SELECT system, day FROM span_days
 ), counted AS (
     SELECT system, moment, count(*) AS in_use
-    FROM moments JOIN (SELECT *, unnest(list_distinct([out_at::DATE, back_at::DATE])) AS day FROM spans) USING (system)
-    WHERE day = moment::DATE AND out_at <= moment AND moment < back_at
+    FROM moments JOIN span_days USING (system)
+    WHERE day::DATE = moment::DATE AND out_at <= moment AND moment < back_at
     GROUP BY ALL
 )
 SELECT system, moment::DATE AS use_date, in_use AS peak_bikes, moment AS peak_at
@@ -108,15 +110,16 @@ QUALIFY row_number() OVER (PARTITION BY system, use_date ORDER BY in_use DESC, m
 
 SAME_STATION_GROWTH = f"""{WITH_TRIPS}, stations AS (
     SELECT system, date_trunc('month', trip_date)::DATE AS month_start, canonical_id, count(*) AS now
-    FROM trips JOIN ({STATION_IDENTITY}) ON station_id = start_station_id
+    FROM trips LEFT JOIN ({STATION_IDENTITY}) ON station_id = start_station_id
     GROUP BY ALL
 ), year_before AS (
     SELECT system, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, canonical_id, now AS earlier FROM stations
 )
 SELECT system, month_start, sum(now)::BIGINT AS num_trips, sum(earlier)::BIGINT AS prior_year_trips,
     coalesce(sum(now - earlier), 0)::BIGINT AS same_station_change,
-    coalesce(sum(now) FILTER (earlier IS NULL), 0)::BIGINT AS added_station_trips,
-    coalesce(sum(earlier) FILTER (now IS NULL), 0)::BIGINT AS dropped_station_trips,
+    coalesce(sum(now) FILTER (earlier IS NULL AND canonical_id IS NOT NULL), 0)::BIGINT AS added_station_trips,
+    coalesce(sum(earlier) FILTER (now IS NULL AND canonical_id IS NOT NULL), 0)::BIGINT AS dropped_station_trips,
+    coalesce(sum(coalesce(now, -earlier)) FILTER (canonical_id IS NULL), 0)::BIGINT AS unknown_station_change,
     sum(now - earlier) / sum(earlier) FILTER (now IS NOT NULL) * 100 AS same_station_growth_pct
 FROM stations FULL JOIN year_before USING (system, month_start, canonical_id)
 GROUP BY system, month_start

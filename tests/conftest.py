@@ -25,18 +25,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Datasets(dict):
+    """Folders of input tables by name. Any name that it lacks is a sample in `TEST_DATA_DIR`, or skips the test."""
+
+    def __missing__(self, name):
+        samples = os.environ.get("TEST_DATA_DIR")
+        if not samples or not Path(samples, name).is_dir():
+            pytest.skip(f"TEST_DATA_DIR does not name a folder with the sample {name}.")
+        return str(Path(samples, name))
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
-    """Folders of input tables by name: the shared samples, made-up awkward rows, and no rows at all."""
-    shared = Path(os.environ["TEST_DATA_DIR"])
+    """The shared samples, made-up `awkward` rows, and `empty` tables."""
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     for name, rows in awkward_data.tables().items():
         write_table(awkward / f"{name}.parquet", TABLE_SCHEMAS[name], rows)
         write_table(empty / f"{name}.parquet", TABLE_SCHEMAS[name], [])
-    folders = {scale: shared / scale for scale in ("sf0.001", "sf0.01", "sf0.1")} | {"awkward": awkward, "empty": empty}
-    return {name: str(folder) for name, folder in folders.items()}
+    return Datasets(awkward=str(awkward), empty=str(empty))
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "empty"])
+@pytest.fixture(params=["sf0.01", "odd", "awkward", "empty"])
 def data_dir(request, datasets):
     return datasets[request.param]
