@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import schemas
+from spokehouse.operators.manifest import archive_manifest
 from spokehouse.operators.selection import Selection
 from spokehouse.operators.weather import WeatherSource, describe_columns, earliest_readings, weather_flags
 from spokehouse.plans.dashboard import ANSWERS, Dashboard
@@ -20,7 +21,7 @@ from spokehouse.plans.refresh import apply_deliveries, refresh_summary
 from spokehouse.plans.warehouse import Warehouse, publish_views
 from spokehouse.session import build_session
 from spokehouse.sources.dataset import file_stream
-from spokehouse.sources.objects import watch_objects
+from spokehouse.sources.objects import list_objects, watch_objects
 from spokehouse.sources.tables import StoredTable
 from spokehouse.sources.uniform import UniformStore
 from spokehouse.streaming import rollups
@@ -80,6 +81,11 @@ def _stream_options(args: Args) -> StreamOptions:
     return StreamOptions(args.checkpoint, args.interval)
 
 
+def _manifest(spark: SparkSession, args: Args) -> None:
+    """List the archives in a folder, without opening them."""
+    _deliver(archive_manifest(list_objects(spark, args.archives)).orderBy("name_order"), args)
+
+
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Write a uniform output for every archive that has none, and report on each archive."""
     _deliver(ingest_archives(spark, args.archives, args.outputs).orderBy("status", "object_name"), args)
@@ -230,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("run", _run, ["archives", "outputs", "warehouse", "weather"], weather, result)
+    command("manifest", _manifest, ["archives"], result)
     command("ingest", _ingest, ["archives", "outputs"], result)
     command("build", _build, ["outputs", "warehouse"])
     command("adopt", _adopt, ["trips", "warehouse"])

@@ -15,9 +15,15 @@ def _versions(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("delivery_id")).select("source_file", "delivered_at", "delivery_id")
 
 
+def newest_versions(delivered: DataFrame) -> DataFrame:
+    """One row per delivered `source_file`, with the `delivered_at` and `delivery_id` of its newest version."""
+    newest = _versions(delivered).distinct().groupBy("source_file").agg(F.max(_version()).alias("newest"))
+    return newest.select("source_file", "newest.*")
+
+
 def current_rows(rows: DataFrame, delivered: DataFrame) -> DataFrame:
     """Keep the rows of each file's newest version in `delivered`, and all rows of other files."""
-    newest = _versions(delivered).distinct().groupBy("source_file").agg(F.max(_version()).alias("newest"))
+    newest = newest_versions(delivered).select("source_file", _version().alias("newest"))
     marked = join_lookup(rows, newest, ["source_file"], "left")
     return marked.where(F.isnull("newest") | (_version() == F.col("newest"))).selectExpr(*rows.columns)
 

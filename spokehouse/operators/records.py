@@ -39,18 +39,22 @@ def recode_rider_type(user_type: Column) -> Column:
     )
 
 
-def file_bindings(members: DataFrame, *keep: Column | str) -> DataFrame:
-    """The `keep` columns of each member of a known layout, and the `BINDING_COLUMNS` that `to_uniform` needs."""
+def bindings() -> list[Column]:
+    """The `BINDING_COLUMNS` that `to_uniform` needs, for a member with its layout."""
     legacy = [LEGACY_HEADERS.get(field) for field in TRIP_FIELDS]
     modern = [field if field in MODERN_HEADERS else None for field in TRIP_FIELDS]
     wanted = F.when(F.col("layout") == LEGACY, F.lit(legacy)).otherwise(F.lit(modern))
-    return members.where(F.col("layout") != UNKNOWN).select(
-        *keep,
-        "layout",
+    return [
+        F.col("layout"),
         field_positions(F.col("header_names"), wanted).alias("positions"),
         system_of(F.col("archive_name")).alias("system"),
         source_file_of(F.col("archive_name"), F.col("full_name")).alias("source_file"),
-    )
+    ]
+
+
+def file_bindings(members: DataFrame, *keep: Column | str) -> DataFrame:
+    """The `keep` columns and the `bindings` of each member of a known layout."""
+    return members.where(F.col("layout") != UNKNOWN).select(*keep, *bindings())
 
 
 def to_uniform(bound: DataFrame, *keep: str, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:

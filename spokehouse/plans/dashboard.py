@@ -27,6 +27,9 @@ ANSWERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "best_and_worst": ridership.best_and_worst_month,
 }
 
+# A selection has a row per date, system and rider type. Up to this many are answered without any shuffle.
+ROWS_PER_TASK = 500_000
+
 # An answer is sorted by those of these columns that it has. Day types are in display order by name.
 _DISPLAY_ORDER = ("extreme", "trip_date", "month_start", "band_order", "day_type", "system", "member_casual")
 
@@ -41,14 +44,23 @@ _CHART_FIGURES = {
 
 
 class Dashboard:
-    """The answers for one selection, all from the version of the serving table that is current on creation."""
+    """The answers for one selection, all from the version of the serving table that is current on creation.
+
+    The selection is read once and stays in executor memory until `release`.
+    """
 
     def __init__(self, serving: StoredTable | CachedTable, selection: Selection = DEFAULT_SELECTION):
-        self.selected = select_slice(serving.read(), selection)
-        self.is_empty = self.selected.isEmpty()
+        self._cached = select_slice(serving.read(), selection).persist()
+        num_rows = self._cached.count()
+        self.selected = self._cached.coalesce(1) if num_rows <= ROWS_PER_TASK else self._cached
+        self.is_empty = not num_rows
         if self.is_empty:
             log.warning("No data for %s", selection)
 
+    def release(self) -> None:
+        """Free the cached selection."""
+        self._cached.unpersist()
+
     def _rows(self, name: str) -> DataFrame:
         rows = ANSWERS[name](self.selected)
         return rows.where(F.lit(False)) if self.is_empty else rows

@@ -2,52 +2,59 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.numbers import total
 from spokehouse.operators.manifest import find_archives
 from spokehouse.operators.members import with_layout
-from spokehouse.operators.records import BINDING_COLUMNS, file_bindings, to_uniform
+from spokehouse.operators.records import bindings, to_uniform
 from spokehouse.schemas import UNKNOWN
-from spokehouse.scratch import materialize, materialize_measured
+from spokehouse.scratch import Scratch, materialize, materialize_measured
 from spokehouse.session import SMALL_BATCHES, using_settings
-from spokehouse.sources.archives import OpenedArchives
-from spokehouse.sources.blocks import BLOCK_BYTES, block_records, join_blocks
+from spokehouse.sources.archives import BYTES_PER_TASK, OpenedArchives
 from spokehouse.sources.objects import list_objects
 from spokehouse.sources.uniform import UniformStore
 
 log = logging.getLogger(__name__)
 
+_OUTCOME = "object_name string, full_name string, num_rows long, message string"
 
-class CheckedArchives:
-    """Archives from `find_archives`, read through once, to be judged and published inside a `with` block."""
 
-    def __init__(self, source_folder: str, archives: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._opened = OpenedArchives(source_folder, archives)
-        self.blocks = with_layout(self._opened.blocks(block_bytes)).withColumn("object_name", F.col("archive_name"))
+def _records_and_notes(blocks: DataFrame) -> DataFrame:
+    """Uniform rows whose `draft` is their archive, and a `note` with the `_OUTCOME` of each member."""
+    unknown_layout = F.format_string("%s: unknown header: %s", "full_name", F.array_join("header_cells", ","))
+    fault = F.coalesce("error", F.when(F.col("layout") == UNKNOWN, unknown_layout))
+    outcome = F.struct(F.col("archive_name").alias("object_name"), "full_name", "num_rows", fault.alias("message"))
+    is_outcome = F.size("records") == 0
+    wanted = with_layout(blocks).where(is_outcome | (F.col("layout") != UNKNOWN))
+    note = F.when(is_outcome, F.to_json(outcome)).alias("note")
+    bound = wanted.select(F.col("archive_name").alias("draft"), note, "records", *bindings())
+    return to_uniform(bound.withColumn("cells", F.explode_outer("records")), "draft", "note")
 
-    def __enter__(self) -> "CheckedArchives":
-        return self
 
-    def __exit__(self, *_: object) -> None:
-        self._opened.discard_blocks()
+class StagedArchives:
+    """Archives from `find_archives`, read once and written to a store, where they wait to be judged and committed.
+
+    `members` has the `object_name`, `full_name`, `num_rows` and any error `message` of each member that was read.
+    """
+
+    def __init__(self, source_folder: str, archives: DataFrame, store: UniformStore, bytes_per_task: int = BYTES_PER_TASK):
+        spark, self._run = archives.sparkSession, store.new_run()
+        with Scratch(spark), using_settings(spark, SMALL_BATCHES):
+            self._run.stage(_records_and_notes(OpenedArchives(source_folder, archives, bytes_per_task).blocks()))
+        self.members = self._run.notes().select(F.from_json("note", _OUTCOME).alias("outcome")).select("outcome.*")
 
     def judge(self, archives: DataFrame) -> DataFrame:
         """Add each archive's `num_rows`, and a `message` if anything in it cannot be ingested."""
-        unknown_layout = F.format_string("%s: unknown header: %s", "full_name", F.array_join("header_cells", ","))
-        fault = F.coalesce("error", F.when(F.col("layout") == UNKNOWN, unknown_layout))
-        verdicts = self.blocks.groupBy("object_name").agg(
-            F.sum("num_rows").alias("num_rows"), F.min(fault).alias("message")
-        )
-        return archives.join(verdicts, "object_name", "left").fillna(0, ["num_rows"])
-
-    def publish(self, chosen: DataFrame, store: UniformStore) -> None:
-        """Write the outputs of judged archives, which must be free of faults and have distinct output names."""
-        blocks = join_blocks(self.blocks, chosen.select("object_name", "output_name"), "object_name")
-        bound = file_bindings(blocks, "output_name", "records_before", "num_rows", "text")
-        records = block_records(bound, "output_name", *BINDING_COLUMNS)
-        with using_settings(chosen.sparkSession, SMALL_BATCHES):
-            store.publish(to_uniform(records, "output_name"), chosen)
+        own = [F.max(name).alias(name) for name in archives.columns if name != "object_name"]
+        stacked = archives.unionByName(self.members, allowMissingColumns=True).groupBy("object_name")
+        return stacked.agg(*own, total("num_rows").alias("num_rows"), F.min("message").alias("message"))
+
+    def commit(self, judged: DataFrame, is_chosen: Column) -> None:
+        """Publish the chosen archives, which must be free of faults and have distinct outputs, and drop the others."""
+        output_name = F.when(is_chosen, F.col("output_name")).alias("output_name")
+        self._run.commit(judged.select(F.col("object_name").alias("draft"), output_name, "num_rows"))
 
 
 def _report(judged: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def _report(judged: DataFrame) -> DataFrame:
 
 
 def ingest_archives(
-    spark: SparkSession, source_folder: str, output_folder: str, block_bytes: int = BLOCK_BYTES
+    spark: SparkSession, source_folder: str, output_folder: str, bytes_per_task: int = BYTES_PER_TASK
 ) -> DataFrame:
     """Publish an output for every archive that has none yet, and report OK, SKIP or ERROR for each archive.
 
@@ -74,15 +81,12 @@ def ingest_archives(
     The two folders may be the same.
     """
     store = UniformStore(spark, output_folder).create()
-    outputs = store.outputs().withColumn("has_output", F.lit(True))
-    # Spark cannot know the size of a listing, and would take it for small enough to broadcast.
-    archives = materialize(
-        find_archives(list_objects(spark, source_folder)).join(outputs.hint("merge"), "output_name", "left")
-    )
     tally = {status: F.count_if(F.col("status") == status) for status in ("OK", "SKIP", "ERROR")}
-    with CheckedArchives(source_folder, archives.where(F.isnull("has_output")), block_bytes) as checked:
-        report, counts = materialize_measured(_report(checked.judge(archives)), **tally)
-        if counts["OK"]:
-            checked.publish(report.where("status = 'OK'"), store)
+    with Scratch(spark) as scratch:
+        archives = materialize(store.mark_finished(find_archives(list_objects(spark, source_folder))))
+        staged = StagedArchives(source_folder, archives.where("NOT has_output"), store, bytes_per_task)
+        with scratch.keeping():
+            report, counts = materialize_measured(_report(staged.judge(archives)), **tally)
+    staged.commit(report, F.col("status") == "OK")
     log.info("Archives: %(OK)d OK, %(SKIP)d SKIP, %(ERROR)d ERROR", counts)
     return report

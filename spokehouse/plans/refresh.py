@@ -1,9 +1,8 @@
 """Incremental refresh of the daily summary after the raw table has taken in new or corrected files.
 
-Raw times are text, so Parquet statistics cannot tell where a date's trips are. The table `file_days`
-does: it lists the dates and source files in each data file, and is extended as the raw table grows.
-Both it and the summary are tagged with the version of the raw table that they reflect, which is
-how a run that was stopped midway is finished by the next.
+Only the new rows are indexed, and only the data files that hold an affected date are read. The index and the
+summary are tagged with the version of the raw table that they reflect, which is how a run that was stopped
+midway is finished by the next.
 """
 
 import logging
@@ -11,59 +10,36 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import parse_time
 from spokehouse.operators.summary import daily_summary
 from spokehouse.operators.trips import unify_trips
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.schemas import SUMMARY_KEY
-from spokehouse.scratch import materialize_measured
-from spokehouse.sources.tables import StoredTable, Write
+from spokehouse.scratch import Scratch, materialize_measured
+from spokehouse.session import MANY_SKETCHES, using_settings
+from spokehouse.sources.tables import unseen_writes
 
 log = logging.getLogger(__name__)
 
-# With more data files to read than this, scanning the whole raw table beats naming each of them.
-MAX_NAMED_FILES = 50_000
 
-
-def _unseen(derived: StoredTable, raw_writes: list[Write]) -> list[Write]:
-    """The writes to the raw table that a table derived from it does not reflect yet."""
-    reflected = max((int(write.tag or 0) for write in derived.writes()), default=0)
-    return [write for write in raw_writes if write.number > reflected]
-
-
-def _current_file_days(warehouse: Warehouse, raw_writes: list[Write]) -> DataFrame:
-    table = warehouse.file_days
-    if unseen := _unseen(table, raw_writes):
-        found = warehouse.raw.stored.read_writes(unseen).select(
-            F.col("_metadata.file_name").alias("data_file"),
-            "source_file",
-            F.to_date(parse_time(F.col("started_at"))).alias("trip_date"),
-        )
-        write = table.replace if unseen == raw_writes else table.append
-        write(found.distinct(), str(unseen[-1].number))
-    return table.read()
-
-
-def refresh_summary(warehouse: Warehouse, max_named_files: int = MAX_NAMED_FILES) -> None:
+def refresh_summary(warehouse: Warehouse) -> None:
     """Recompute the summary rows of every date that a changed source file has or had trips on."""
     raw_writes = warehouse.raw.stored.writes()
-    unseen = _unseen(warehouse.summary, raw_writes)
+    unseen = unseen_writes(warehouse.summary.writes(), raw_writes)
     if not unseen:
         return
     if unseen == raw_writes:
         warehouse.summarize()
         return
 
-    file_days = _current_file_days(warehouse, raw_writes)
+    file_days = warehouse.index(raw_writes)
     changed_files = warehouse.raw.stored.read_writes(unseen).select("source_file").distinct()
     affected = file_days.join(changed_files, "source_file", "semi").select("trip_date").distinct()
-    dates, measured = materialize_measured(affected, dates=F.count("trip_date"))
-
-    needed = file_days.join(dates, "trip_date", "semi").select("data_file").distinct().take(max_named_files + 1)
-    raw = warehouse.raw.read([row.data_file for row in needed] if len(needed) <= max_named_files else None)
-    recomputed = daily_summary(unify_trips(raw).join(dates, "trip_date", "semi"))
-    untouched = warehouse.summary.read().join(dates, "trip_date", "anti")
-    warehouse.summary.replace(untouched.unionByName(recomputed), str(unseen[-1].number))
+    with Scratch(affected.sparkSession), using_settings(affected.sparkSession, MANY_SKETCHES):
+        dates, measured = materialize_measured(affected, dates=F.count("trip_date"))
+        raw = warehouse.raw.read(file_days.join(dates, "trip_date", "semi"))
+        recomputed = daily_summary(unify_trips(raw).join(dates, "trip_date", "semi"))
+        untouched = warehouse.summary.read().join(dates, "trip_date", "anti")
+        warehouse.summary.replace(untouched.unionByName(recomputed), str(unseen[-1].number))
     log.info("Refreshed the summary of %d dates", measured["dates"])
 
 

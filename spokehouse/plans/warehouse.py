@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
+from spokehouse.functions.times import parse_time
 from spokehouse.operators.summary import daily_summary
 from spokehouse.operators.trips import unify_trips, unparsed_trips
 from spokehouse.operators.weather import STANDARD_SOURCE, WeatherSource, weather_flags, with_weather
-from spokehouse.session import MANY_SKETCHES, SMALL_BATCHES, using_settings
+from spokehouse.scratch import Scratch
+from spokehouse.session import MANY_SKETCHES, SMALL_BATCHES, set_defaults, using_settings
 from spokehouse.sources.raw_trips import RawTrips
-from spokehouse.sources.tables import StoredTable
+from spokehouse.sources.tables import StoredTable, Write, unseen_writes
 from spokehouse.sources.uniform import UniformStore
 
 log = logging.getLogger(__name__)
@@ -49,7 +51,11 @@ def publish_trips_view(raw: DataFrame) -> DataFrame:
 
 
 def publish_views(raw: DataFrame) -> DataFrame:
-    """Create or replace the SQL views of cleaned trips and of the daily summary, and return the summary."""
+    """Create or replace the SQL views of cleaned trips and of the daily summary, and return the summary.
+
+    The views live as long as the session, so the session gets the `MANY_SKETCHES` settings that it has not set itself.
+    """
+    set_defaults(raw.sparkSession, MANY_SKETCHES)
     summary = daily_summary(publish_trips_view(raw))
     summary.createOrReplaceTempView(SUMMARY_VIEW)
     return summary
@@ -59,6 +65,7 @@ class Warehouse:
     """The stored tables under one folder, and the jobs that build them in full."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self.raw = RawTrips(spark, f"{folder}/raw_trips")
         self.summary = StoredTable(spark, f"{folder}/daily_summary", schemas.DAILY_SUMMARY)
         self.serving = StoredTable(spark, f"{folder}/daily_summary_with_weather", schemas.SERVING)
@@ -67,17 +74,36 @@ class Warehouse:
 
     def load(self, store: UniformStore) -> int:
         """Replace the raw table with all uniform outputs. If any record is malformed, the table stays as it was."""
-        records = store.read()
-        with using_settings(records.sparkSession, SMALL_BATCHES):
-            raw_rows = self.raw.load(records)
+        with Scratch(self._spark), using_settings(self._spark, SMALL_BATCHES):
+            raw_rows = self.raw.load(store.read())
         log.info("Loaded %d raw trips", raw_rows)
         return raw_rows
 
-    def summarize(self) -> tuple[int, int]:
-        """Publish the views and replace the stored summary. Returns the cleaned and the summary row count."""
-        raw_version, raw = self.raw.stored.version(), self.raw.read()
-        with using_settings(raw.sparkSession, MANY_SKETCHES):
-            written = self.summary.replace(publish_views(raw), str(raw_version), trips=F.sum("num_trips"))
+    def index(self, raw_writes: list[Write]) -> DataFrame:
+        """Extend `file_days` to these writes of the raw table, and return it.
+
+        Raw times are text, so Parquet statistics cannot tell where a date's trips are. This table does: it
+        lists the source files and dates in each data file.
+        """
+        if unseen := unseen_writes(self.file_days.writes(), raw_writes):
+            found = self.raw.stored.read_writes(unseen).select(
+                F.col("_metadata.file_name").alias("data_file"),
+                "source_file",
+                F.to_date(parse_time(F.col("started_at"))).alias("trip_date"),
+            )
+            write = self.file_days.replace if unseen == raw_writes else self.file_days.append
+            write(found.distinct(), str(unseen[-1].number))
+        return self.file_days.read_or_empty()
+
+    def summarize(self, indexed: bool = True) -> tuple[int, int]:
+        """Publish the views and replace the stored summary. Returns the cleaned and the summary row count.
+
+        A warehouse that will never be refreshed need not be `indexed`.
+        """
+        raw_writes, raw_version, raw = self.raw.stored.writes(), self.raw.stored.version(), self.raw.read()
+        if indexed:
+            self.index(raw_writes)
+        written = self.summary.replace(publish_views(raw), str(raw_version), trips=F.sum("num_trips"))
         return written["trips"] or 0, written["rows"]
 
     def build(self, store: UniformStore) -> StageCounts:

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.operators import manifest
 from spokehouse.plans import ingest
 from spokehouse.queries import inputs
-from spokehouse.scratch import new_folder
-from spokehouse.sources.archives import OpenedArchives, failed_archives
-from spokehouse.sources.blocks import block_records, join_blocks
+from spokehouse.scratch import Scratch, new_folder
+from spokehouse.sources.archives import OpenedArchives
 from spokehouse.sources.dataset import read_table
-from spokehouse.sources.objects import list_objects
+from spokehouse.sources.tasks import spread
 from spokehouse.sources.uniform import UniformStore
 
 
@@ -22,12 +21,12 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _opened(spark: SparkSession, data_dir: str) -> OpenedArchives:
-    return OpenedArchives(inputs.archive_folder(spark, data_dir), _archives(spark, data_dir))
+    return OpenedArchives(inputs.archive_folder(spark, data_dir), spread(_archives(spark, data_dir)))
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archives found by listing the store, each with its system, output name and place in name order."""
-    return manifest.archive_manifest(list_objects(spark, inputs.archive_folder(spark, data_dir)))
+    """The archives among the objects, each with its system, output name and place in name order. No content is read."""
+    return manifest.archive_manifest(read_table(spark, data_dir, "trip_archives"))
 
 
 def archive_output_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +57,14 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all kept members of the readable archives, whatever their layout."""
-    blocks = _opened(spark, data_dir).blocks()
-    readable = join_blocks(blocks, failed_archives(blocks), "archive_name", "anti")
-    return block_records(readable, "archive_name", "full_name").withColumnRenamed("archive_name", "object_name")
+    return _opened(spark, data_dir).records().withColumnRenamed("archive_name", "object_name")
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all archives into an empty store, and read the published outputs back."""
     outputs = new_folder(spark, "outputs")
-    ingest.ingest_archives(spark, inputs.archive_folder(spark, data_dir), outputs)
+    with Scratch(spark):
+        ingest.ingest_archives(spark, inputs.archive_folder(spark, data_dir), outputs)
     return UniformStore(spark, outputs).read_text()
 
 

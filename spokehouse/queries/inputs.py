@@ -72,6 +72,6 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def served_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with the stored summary and serving table of `raw_trips`."""
     warehouse = loaded_warehouse(spark, data_dir)
-    warehouse.summarize()
+    warehouse.summarize(indexed=False)
     warehouse.add_weather(readings(spark, data_dir))
     return warehouse

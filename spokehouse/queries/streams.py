@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import schemas
 from spokehouse.operators.deliveries import file_versions
-from spokehouse.plans.warehouse import TRIPS_VIEW
+from spokehouse.plans.warehouse import publish_trips_view
 from spokehouse.queries import inputs
 from spokehouse.scratch import new_folder
 from spokehouse.sources.dataset import stream_table
@@ -32,10 +32,11 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_uniform_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load uniform files as they appear, and return the cleaned trips."""
+    """Load uniform files as they appear, then publish the view of cleaned trips and return them."""
     records = UniformStore(spark, inputs.output_folder(spark, data_dir)).read_stream()
-    loads.load_uniform_files(records, inputs.empty_warehouse(spark).raw, _until_done(spark)).awaitTermination()
-    return spark.table(TRIPS_VIEW)
+    raw = inputs.empty_warehouse(spark).raw
+    loads.load_uniform_files(records, raw, _until_done(spark)).awaitTermination()
+    return publish_trips_view(raw.read())
 
 
 def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

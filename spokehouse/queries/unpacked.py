@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.text import missing_to_null
 from spokehouse.operators import members, record_checks, records
-from spokehouse.schemas import LEGACY, LEGACY_HEADERS, MODERN
+from spokehouse.schemas import LEGACY, LEGACY_HEADERS, MODERN, UNKNOWN
+from spokehouse.scratch import materialize_measured
 from spokehouse.sources.dataset import read_table
 
 log = logging.getLogger(__name__)
@@ -92,10 +93,9 @@ def project_modern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both layouts in the uniform columns, less the archives that are held back, which are logged."""
-    headed = _members(spark, data_dir)
-    held_back, first = members.held_back_archives(headed).agg(F.count("*"), F.min("archive_name")).first()
-    if held_back:
-        log.warning("Held back %d archives, such as %s; held_back_archives lists them all", held_back, first)
+    headed, measured = materialize_measured(_members(spark, data_dir), unknown=F.count_if(F.col("layout") == UNKNOWN))
+    if measured["unknown"]:
+        log.warning("Held back the archives of %(unknown)d files with an unknown header; see held_back_archives", measured)
     return records.uniform_trips(_records(spark, data_dir), headed)
 
 

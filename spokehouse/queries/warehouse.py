@@ -38,7 +38,7 @@ def published_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row of counts, means and a median per date, system and rider type."""
     warehouse = inputs.loaded_warehouse(spark, data_dir)
-    warehouse.summarize()
+    warehouse.summarize(indexed=False)
     return warehouse.summary.read()
 
 

@@ -111,6 +111,7 @@ SERVING = _struct(
     is_snowy=BooleanType(),
 )
 LIVE_SERVING = _struct(*(field for field in SERVING if field.name != "median_trip_duration_minutes"))
+FILE_VERSIONS = _struct(source_file=_TEXT, delivered_at=_WALL_CLOCK, delivery_id=_LONG)
 FILE_DAYS = _struct(data_file=_TEXT, source_file=_TEXT, trip_date=_DATE)
 SYSTEM_DAYS = _struct(system=_TEXT, trip_date=_DATE, num_trips=_LONG, casual_trips=_LONG)
 RIDERSHIP_TREND = _struct(

@@ -1,79 +1,90 @@
 """ZIP archives in a folder as DataFrames of members and of blocks of records.
 
-Only names and positions are shuffled. Each step deals out finer work than the one before
-(archives, nested ZIPs, members, blocks), so one huge archive still uses the whole cluster.
+Each step deals out finer work than the one before (archives, nested ZIPs, members, and the blocks of huge
+members), so one huge archive still uses the whole cluster.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numbers import total
+from spokehouse.operators.joins import join_lookup
 from spokehouse.operators.members import csv_members
 from spokehouse.scratch import materialize_measured, new_folder
-from spokehouse.sources.blocks import BLOCK_BYTES, BLOCK_COLUMNS, BLOCKS_PER_BATCH, BLOCKS_PER_TASK
-from spokehouse.sources.tasks import map_items, open_folder, qualify, spread
-from spokehouse.sources.zips import open_zips, read_members
+from spokehouse.sources.blocks import BLOCK_BYTES, BlockReader, block_records, split_cells
+from spokehouse.sources.tasks import Item, map_items, open_folder, qualify, spread
+from spokehouse.sources.zips import list_archives, open_nested, read_members
 
 BYTES_PER_TASK = 128 << 20
 
-_ENTRIES = """archive_name string, container string, entry_name string, locator array<int>,
+_ENTRIES = """archive_name string, container string, entry_name string, zip_uri string, position int,
               member_bytes long, bytes_before long, unopened boolean, error string"""
-_BLOCKS = f"archive_name string, full_name string, error string, {BLOCK_COLUMNS}"
-_BLOCK_STORAGE = {
-    "maxRecordsPerFile": BLOCKS_PER_TASK,
-    "parquet.block.row.count.limit": BLOCKS_PER_BATCH,
-    "parquet.enable.dictionary#text": False,
-}
 
 
-def failed_archives(rows: DataFrame) -> DataFrame:
-    """The `archive_name` of every archive that has a row with an `error`."""
+def _failed(rows: DataFrame) -> DataFrame:
     return rows.where("error IS NOT NULL").select("archive_name").distinct()
 
 
 class OpenedArchives:
-    """The archives named by `archives.object_name` in a folder. Creating this lists their entries."""
+    """The archives named by `archives.object_name` in a folder.
+
+    Creating this lists their entries and copies nested ZIPs to a scratch folder. `bytes_per_task` only divides the work.
+    """
 
-    def __init__(self, folder: str, archives: DataFrame):
+    def __init__(self, folder: str, archives: DataFrame, bytes_per_task: int = BYTES_PER_TASK):
         spark = archives.sparkSession
-        self._uri = uri = qualify(spark, folder)
-        self._own_folder = qualify(spark, new_folder(spark, "blocks"))
-        outer = archives.selectExpr(
-            "object_name AS archive_name", "CAST(array() AS array<int>) AS locator", "true AS unopened"
-        )
-        top_level = map_items(spread(outer), lambda items: open_zips(uri, items, recursive=False), _ENTRIES)
-        entries = map_items(spread(top_level), lambda items: open_zips(uri, items, recursive=True), _ENTRIES)
+        uri, scratch_uri = qualify(spark, folder), qualify(spark, new_folder(spark, "nested"))
+        files, scratch = open_folder(scratch_uri)
+        files.create_dir(scratch)
+        names = archives.selectExpr("object_name AS archive_name")
+        top_level = map_items(names, lambda items: list_archives(uri, items), _ENTRIES)
+        dealt = spread(top_level).sortWithinPartitions("unopened", "zip_uri")
+        entries = map_items(dealt, lambda items: open_nested(scratch_uri, items), _ENTRIES)
+
+        self._bytes_per_task, self._is_large = bytes_per_task, F.zeroifnull("member_bytes") > bytes_per_task
         # A member is inflated by one task, however large it is.
-        task_share = F.least(F.zeroifnull("member_bytes") / BYTES_PER_TASK, F.lit(1.0))
-        self._entries, measured = materialize_measured(entries, tasks=total(task_share))
-        self._tasks = spark.sparkContext.defaultParallelism + int(measured["tasks"])
+        task_share = F.least(F.zeroifnull("member_bytes") / bytes_per_task, F.lit(1.0))
+        self._entries, measured = materialize_measured(entries, tasks=total(task_share), large=F.count_if(self._is_large))
+        self._tasks, self._has_large = spark.sparkContext.defaultParallelism + int(measured["tasks"]), measured["large"]
 
     def _in_tasks(self, members: DataFrame) -> DataFrame:
         """Keep runs of small members of one ZIP together, and let large members go their own way."""
-        parent_zip = F.expr("slice(locator, 1, size(locator) - 1)")
-        run = F.floor(F.col("bytes_before") / BYTES_PER_TASK)
-        dealt = members.repartition(self._tasks, "archive_name", parent_zip, run)
-        return dealt.sortWithinPartitions("archive_name", "locator")
+        run = F.floor(F.col("bytes_before") / self._bytes_per_task)
+        return members.repartition(self._tasks, "zip_uri", run).sortWithinPartitions("zip_uri", "position")
+
+    def _to_read(self) -> DataFrame:
+        kept = csv_members(self._entries).where("kept").drop("container", "entry_name")
+        return kept.unionByName(self._entries.where("error IS NOT NULL").select("archive_name", "error"), True)
+
+    def _read(self, members: DataFrame) -> DataFrame:
+        block_bytes = min(BLOCK_BYTES, self._bytes_per_task)
+        columns = "full_name string, archive_name string, error string"
+        reader = BlockReader(lambda items: read_members(items, block_bytes), columns, split_cells, "array<string>")
+        small, large = (self._in_tasks(members.where(chosen)) for chosen in (~self._is_large, self._is_large))
+        return reader.read(small, large if self._has_large else None)
 
     def members(self) -> DataFrame:
         """The CSV members, as in `csv_members`, of the archives whose ZIPs all open."""
-        return csv_members(self._entries).join(failed_archives(self._entries), "archive_name", "anti")
+        return csv_members(self._entries).join(_failed(self._entries), "archive_name", "anti")
 
-    def blocks(self, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """Inflate every kept member once and store its text, so that an archive can be judged before it is used.
+    def blocks(self) -> DataFrame:
+        """The blocks of every kept member, with `archive_name`, `full_name` and `records` of cells.
 
-        Gives the `archive_name`, `full_name` and `BLOCK_COLUMNS` of each block, and one row with
-        an `error` for each unreadable ZIP or member.
+        A row without records is the outcome of a whole member, or of an unreadable ZIP: its `num_rows` or `error`.
         """
-        uri = self._uri
-        kept = csv_members(self._entries).where("kept").select("archive_name", "full_name", "locator", "bytes_before")
-        unreadable = self._entries.where("error IS NOT NULL").select("archive_name", "error")
-        work = self._in_tasks(kept.unionByName(unreadable, allowMissingColumns=True))
-        blocks = map_items(work, lambda items: read_members(uri, items, block_bytes), _BLOCKS, BLOCKS_PER_BATCH)
-        blocks.write.options(**_BLOCK_STORAGE).parquet(self._own_folder)
-        return blocks.sparkSession.read.schema(_BLOCKS).parquet(self._own_folder)
-
-    def discard_blocks(self) -> None:
-        """Delete the scratch folder that `blocks` made, which is larger than the archives themselves."""
-        files, path = open_folder(self._own_folder)
-        files.delete_dir(path)
+        return self._read(self._to_read())
+
+    def records(self) -> DataFrame:
+        """The `archive_name`, `full_name`, `record_no` and `cells` of the archives that can be read to their end.
+
+        A first pass finds the others. That is cheaper than storing all text until it has been judged.
+        """
+
+        def damaged(items: Iterator[Item]) -> Iterator[Item]:
+            return (item for item in read_members(items, BLOCK_BYTES) if item["error"])
+
+        errors = map_items(self._in_tasks(self._to_read()), damaged, "archive_name string, error string")
+        readable = join_lookup(self._to_read(), _failed(errors), ["archive_name"], "anti")
+        return block_records(self._read(readable), "archive_name", "full_name").withColumnRenamed("record", "cells")

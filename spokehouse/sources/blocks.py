@@ -1,31 +1,29 @@
 """Parallel parsing of CSV text that can only be read from its start, such as a ZIP member or a gzip file.
 
-The one task that inflates a stream does no more than cut it into blocks of whole records. Spark
-then spreads the blocks over the cluster, where they are split into cells.
+The one task that inflates a stream cuts it into blocks of whole records. The blocks of a large stream are
+spread over the cluster before they are split up, and those of a small one stay where they are.
 """
 
 import codecs
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import islice
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spokehouse.operators.joins import join_lookup
-from spokehouse.sources.tasks import Item
+from spokehouse.sources.tasks import Item, items_of, map_items
 
 BLOCK_BYTES = 256 << 10
-BLOCK_COLUMNS = "header_cells array<string>, records_before long, num_rows long, text binary"
+BLOCK_COLUMNS = "header_cells array<string>, records_before long, num_rows long"
 
-# Blocks are large values. Few of them per Arrow batch and Parquet row group keep a task's memory flat.
+# Blocks are large values. Few of them per Arrow batch keep a task's memory flat.
 BLOCKS_PER_BATCH = 16
-BLOCKS_PER_TASK = 256
-
-# A quote that is never closed would otherwise pull the rest of a file into memory.
-MAX_RECORD_BYTES = 128 << 20
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 
@@ -67,6 +65,14 @@ def _record_ends(text: bytes) -> np.ndarray:
     return ends[~_is_break(chars[ends])]
 
 
+def split_records(text: bytes) -> pa.StringArray:
+    """The non-blank records of a block as they were written, for Spark's CSV parser to take apart."""
+    chars = np.frombuffer(b"\n" + text + b"\n", np.uint8)
+    breaks = np.r_[_unquoted(_is_break(chars[:-1]), _quote_marks(chars)), len(chars) - 1]
+    offsets = np.unique(breaks - np.arange(len(breaks))).astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(np.delete(chars, breaks)))
+
+
 def split_cells(text: bytes) -> pa.ListArray:
     """The cells of each non-blank record of a block, without their quoting.
 
@@ -95,8 +101,6 @@ def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes,
         if len(ends := _record_ends(text)):
             yield text[: ends[-1]], ends
             text = text[ends[-1] :]
-        if len(text) > MAX_RECORD_BYTES:
-            raise ValueError(f"A record is longer than {MAX_RECORD_BYTES} bytes. Is a quote left open?")
         if not more:
             break
     if text:
@@ -104,9 +108,9 @@ def _whole_records(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[bytes,
 
 
 def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Item]:
-    """Cut a stream of UTF-8 CSV into items with the `BLOCK_COLUMNS`. Its first line is the header.
+    """Cut a stream of UTF-8 CSV into items with the `BLOCK_COLUMNS` and their `text`. Its first line is the header.
 
-    Only an empty stream gives no block. Invalid UTF-8 or an endless record raises a `ValueError`.
+    Only an empty stream gives no block. A record is held whole, however long. Invalid UTF-8 raises a `ValueError`.
     """
     header, records_before = None, 0
     for text, ends in _whole_records(stream, block_bytes):
@@ -122,26 +126,38 @@ def cut_blocks(stream: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[Ite
         records_before += num_rows
 
 
-def join_blocks(blocks: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """`join_lookup` for blocks, of which far fewer fit into a task than of ordinary rows."""
-    return join_lookup(blocks, lookup, [on], how, rows_per_task=BLOCKS_PER_TASK)
+@dataclass(frozen=True)
+class BlockReader:
+    """Reads streams into blocks that have `columns`, the `BLOCK_COLUMNS` and an array of `records`.
+
+    `cut` replaces work items that name streams by blocks, and `split` makes records of `record_type` from a text.
+    """
+
+    cut: Callable[[Iterator[Item]], Iterator[Item]]
+    columns: str
+    split: Callable[[bytes], pa.Array]
+    record_type: str
+
+    def read(self, small: DataFrame, large: DataFrame | None = None) -> DataFrame:
+        """The blocks of two tables of streams. Which table names a stream decides only where its blocks are split."""
+        described = f"{self.columns}, {BLOCK_COLUMNS}"
+        schema, arrow_schema = f"{described}, records array<{self.record_type}>", to_arrow_schema(StructType.fromDDL(described))
+
+        def with_records(blocks: Iterable[Item]) -> Iterator[pa.RecordBatch]:
+            while chunk := list(islice(blocks, BLOCKS_PER_BATCH)):
+                records = [self.split(block.get("text") or b"") for block in chunk]
+                nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)]), pa.concat_arrays(records))
+                yield pa.RecordBatch.from_pylist(chunk, arrow_schema).append_column("records", nested)
+
+        in_place = small.mapInArrow(lambda batches: with_records(self.cut(items_of(batches))), schema)
+        if large is None:
+            return in_place
+        blocks = map_items(large, self.cut, f"{described}, text binary", BLOCKS_PER_BATCH)
+        dealt = blocks.repartition(blocks.columns[0], "records_before")
+        return in_place.union(dealt.mapInArrow(lambda batches: with_records(items_of(batches)), schema))
 
 
 def block_records(blocks: DataFrame, *keep: str) -> DataFrame:
-    """One row per record of the blocks: the `keep` columns, `record_no` within the stream, and `cells`."""
-    carried = [*keep, "records_before"]
-    work = blocks.where("num_rows > 0").select(*carried, "text")
-    schema = StructType([*work.schema[: len(carried)], StructField("records", ArrayType(ArrayType(StringType())))])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, text in enumerate(batch["text"]):
-                records = split_cells(text.as_py())
-                block = batch.select(carried).slice(row, 1)
-                yield block.append_column("records", pa.ListArray.from_arrays([0, len(records)], records))
-
-    return (
-        work.mapInArrow(split, schema)
-        .select(*carried, F.posexplode("records").alias("index", "cells"))
-        .selectExpr(*keep, "records_before + index + 1 AS record_no", "cells")
-    )
+    """One row per record of the blocks: the `keep` columns, `record_no` within the stream, and the `record`."""
+    exploded = blocks.select(*keep, "records_before", F.posexplode("records").alias("index", "record"))
+    return exploded.selectExpr(*keep, "records_before + index + 1 AS record_no", "record")

@@ -1,37 +1,65 @@
-"""Reading gzip CSV files that are too large to leave to one task each."""
+"""Reading a table of gzip CSV files strictly, with Spark's CSV parser.
 
-from collections.abc import Iterator, Sequence
+Spark's file reader would pass over hidden names, replace invalid UTF-8 without a word, and leave all of a
+gzip file to one task. So tasks inflate the files and hand each record to `from_csv`.
+"""
 
-import pyarrow as pa
-from pyarrow import compute as pc
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
 
-from spokehouse.sources.blocks import BLOCK_COLUMNS, BLOCKS_PER_BATCH, cut_blocks, split_cells
-from spokehouse.sources.tasks import Item, map_items, open_folder
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from spokehouse.functions.numbers import total
+from spokehouse.scratch import materialize_measured
+from spokehouse.sources.blocks import BlockReader, block_records, cut_blocks, split_records
+from spokehouse.sources.tasks import Item, open_folder, spread
+
+BYTES_PER_TASK = 32 << 20
+
+_STRICT = {
+    "mode": "FAILFAST",
+    "escape": '"',
+    # The default is NUL, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
+
+
+def _escaped(record: Column) -> Column:
+    """A record without U+FFFF, which `from_csv` would take for its end."""
+    return F.replace(F.replace(record, F.lit("\ufffe"), F.lit("\ufffe0")), F.lit("\uffff"), F.lit("\ufffe1"))
+
+
+def _unescaped(value: Column) -> Column:
+    return F.replace(F.replace(value, F.lit("\ufffe1"), F.lit("\uffff")), F.lit("\ufffe0"), F.lit("\ufffe"))
 
 
 def _inflate(items: Iterator[Item]) -> Iterator[Item]:
     for item in items:
-        files, path = open_folder(item["path"])
-        with files.open_input_stream(path, compression="gzip") as stream:
-            yield from (item | block for block in cut_blocks(stream) if block["num_rows"])
+        files, path = open_folder(item["uri"])
+        try:
+            with files.open_input_stream(path, compression="gzip") as stream:
+                yield from (item | block for block in cut_blocks(stream))
+        except (OSError, ValueError) as error:
+            raise OSError(f"Cannot read {item['uri']}: {error}") from error
 
 
-def read_large_gzips(paths: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The records after the header of each file in `paths.path`, as text columns with the given names.
+def read_gzips(files: DataFrame, schema: StructType, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """The records after the header of each file (`uri`, `label`, `size_bytes`) as text columns, beside its `label`.
 
-    Empty values are null. A record of another width fails the read.
+    Blank lines are no records and empty values are null. Invalid UTF-8, a file that is cut off or a record of
+    another width fails the read. The records of a file above `bytes_per_task` are parsed by many tasks.
     """
+    is_large, measured = F.col("size_bytes") > bytes_per_task, {"large": True, "tasks": 1}
+    if not files.isStreaming:
+        task_share = F.least(F.col("size_bytes") / bytes_per_task, F.lit(1.0))
+        files, measured = materialize_measured(files, large=F.count_if(is_large), tasks=total(task_share))
+    small, large = (spread(files.where(chosen), int(measured["tasks"])) for chosen in (~is_large, is_large))
+    reader = BlockReader(_inflate, "label string", split_records, "string")
+    blocks = reader.read(small, large if measured["large"] else None)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, text in zip(batch["path"], batch["text"]):
-                records = split_cells(text.as_py())
-                if records.value_lengths().unique().to_pylist() != [len(names)]:
-                    raise ValueError(f"Malformed record in {path}: it does not have {len(names)} values.")
-                columns = (pc.list_element(records, position) for position in range(len(names)))
-                yield pa.record_batch([pc.if_else(pc.equal(cells, ""), None, cells) for cells in columns], names)
-
-    blocks = map_items(paths, _inflate, f"path string, {BLOCK_COLUMNS}", BLOCKS_PER_BATCH)
-    schema = ", ".join(f"{name} string" for name in names)
-    return blocks.repartition("path", "records_before").select("path", "text").mapInArrow(parse, schema)
+    # After a blank first line, the header comes as the first record.
+    records = block_records(blocks.withColumn("has_header", F.size("header_cells") > 0), "label", "has_header")
+    parsed = F.from_csv(_escaped(F.col("record")), schema.toDDL(), _STRICT).alias("parsed")
+    values = (_unescaped(F.col("parsed")[name]).alias(name) for name in schema.names)
+    return records.where("has_header OR record_no > 1").select(parsed, "label").select(*values, "label")

@@ -1,7 +1,6 @@
 """Folders of objects: listing them, and landing objects that arrive as table rows."""
 
-import posixpath
-import uuid
+import os
 from collections.abc import Iterator
 
 from pyarrow import fs
@@ -9,31 +8,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.sources.dataset import file_stream
-from spokehouse.sources.tasks import Item, for_each_item, map_items, open_folder, qualify, spread, write_bytes
+from spokehouse.sources.tasks import Item, for_each_item, map_items, open_folder, qualify, spread, write_whole
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 _LISTING = "object_name string, size_bytes long"
 
 
+def _children(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, int | None]]:
+    """The path and size of each file in a folder. Subfolders have no size, or with `recursive` give way to their files.
+
+    A mounted folder is read page by page. For other stores, Arrow only offers a whole listing.
+    """
+    if not isinstance(files, fs.LocalFileSystem):
+        listing = files.get_file_info(fs.FileSelector(folder, recursive=recursive))
+        yield from ((info.path, info.size if info.is_file else None) for info in listing if info.is_file or not recursive)
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            if entry.is_file():
+                yield entry.path, entry.stat().st_size
+            elif entry.is_dir():
+                yield from _children(files, entry.path, recursive) if recursive else [(entry.path, None)]
+
+
 def list_objects(spark: SparkSession, folder: str) -> DataFrame:
     """`object_name` (the relative path) and `size_bytes` of every file under a folder. None is opened.
 
     Tasks share out the top-level folders. Unlike Spark's file index, this lists names that start
     with a dot or an underscore too.
     """
-    uri = qualify(spark, folder)
+    files, root = open_folder(qualify(spark, folder))
 
     def list_folders(items: Iterator[Item], recursive: bool) -> Iterator[Item]:
         """Replace each item without a size, which is a folder, by what it holds."""
-        files, root = open_folder(uri)
         for item in items:
             if item["size_bytes"] is not None:
                 yield item
                 continue
-            for info in files.get_file_info(fs.FileSelector(f"{root}/{item['object_name']}", recursive=recursive)):
-                if info.is_file or (info.type == fs.FileType.Directory and not recursive):
-                    yield {"object_name": info.path[len(root) + 1 :], "size_bytes": info.size if info.is_file else None}
+            for path, size in _children(files, f"{root}/{item['object_name']}", recursive):
+                yield {"object_name": path[len(root) + 1 :], "size_bytes": size}
 
     start = spark.range(1, numPartitions=1).selectExpr("'' AS object_name", "bigint(NULL) AS size_bytes")
     top_level = map_items(start, lambda items: list_folders(items, recursive=False), _LISTING)
@@ -70,8 +84,6 @@ def land_objects(objects: DataFrame, folder: str) -> None:
                 continue
             if {"", ".", ".."} & set(name.split("/")):
                 raise ValueError(f"Object name {name!r} is not a plain relative path.")
-            partial = posixpath.join(root, posixpath.dirname(name), f".{uuid.uuid4().hex}.partial")
-            write_bytes(files, partial, item["file_bytes"])
-            files.move(partial, f"{root}/{name}")
+            write_whole(files, f"{root}/{name}", item["file_bytes"])
 
     for_each_item(objects.select("object_name", "file_bytes"), write)

@@ -1,18 +1,32 @@
 """The stored raw trip table: loaded rows, plus late deliveries that replace whole source files.
 
-A delivery is appended and hides the older rows of its file when the table is read. Merging
-therefore costs what the deliveries weigh, and the history is not rewritten.
+A delivery is appended and hides the older rows of its file when the table is read. A side table holds the
+version of each delivered file, so a merge reads neither the history nor the rows of earlier deliveries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.operators.deliveries import current_rows, newer_deliveries
-from spokehouse.schemas import DELIVERIES
-from spokehouse.sources.tables import StoredTable
+from spokehouse.operators.deliveries import current_rows, newer_deliveries, newest_versions
+from spokehouse.schemas import DELIVERIES, FILE_VERSIONS
+from spokehouse.scratch import Scratch
+from spokehouse.sources.tables import StoredTable, Write, unseen_writes
 
 _DELIVERED = "delivered-"
 
+# Data files are picked by this many hashes of their names, which bounds the filter whatever their number.
+_FILE_HASHES = 1 << 20
+
+
+def _delivered(writes: list[Write]) -> list[Write]:
+    return [write for write in writes if write.tag.startswith(_DELIVERED)]
+
+
+def _in_data_files(wanted: DataFrame) -> Column:
+    """A filter that lets a scan open each `data_file`, and rarely another. A join would open them all."""
+    hashes = wanted.selectExpr(f"pmod(hash(data_file), {_FILE_HASHES})").distinct().toArrow()[0].to_pylist()
+    return F.expr(f"pmod(hash(_metadata.file_name), {_FILE_HASHES}) IN ({', '.join(map(str, [-1, *hashes]))})")
+
 
 def _as_loaded(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("bigint(NULL) AS delivery_id", "CAST(NULL AS timestamp_ntz) AS delivered_at", "*")
@@ -23,6 +37,7 @@ class RawTrips:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.stored = StoredTable(spark, folder, DELIVERIES)
+        self._versions = StoredTable(spark, f"{folder}/versions", FILE_VERSIONS)
 
     def load(self, raw: DataFrame) -> int:
         """Replace the table, earlier deliveries included, and return the number of rows."""
@@ -39,24 +54,34 @@ class RawTrips:
 
     def merge(self, deliveries: DataFrame) -> int:
         """Apply whole deliveries in one step, and return the number of rows that were news."""
-        return self.stored.append(newer_deliveries(deliveries, self._delivered()), _DELIVERED)["rows"]
+        return self._merge(deliveries, _DELIVERED, partial=False)
 
     def merge_batch(self, pieces: DataFrame, batch: str) -> None:
         """Apply rows of deliveries that may go on in other batches, unless this batch was applied before."""
         if not self.stored.has(_DELIVERED + batch):
-            self.stored.append(newer_deliveries(pieces, self._delivered(), partial=True), _DELIVERED + batch)
-
-    def _delivered(self) -> DataFrame:
-        return self.stored.read_writes([write for write in self.stored.writes() if write.tag.startswith(_DELIVERED)])
-
-    def read(self, data_files: list[str] | None = None) -> DataFrame:
-        """The current rows. With `data_files`, only the Parquet files of these names are opened."""
-        writes = self.stored.writes()
+            self._merge(pieces, _DELIVERED + batch, partial=True)
+
+    def _merge(self, deliveries: DataFrame, tag: str, partial: bool) -> int:
+        noted, writes = self._versions.writes(), self.stored.writes()
+        if _delivered(unseen_writes(noted, writes)):
+            self._versions.replace(newest_versions(self._held(noted, writes)), str(writes[-1].number))
+        with Scratch(deliveries.sparkSession):
+            news = newer_deliveries(deliveries, self._held(self._versions.writes(), writes), partial)
+            return self.stored.append(news, tag)["rows"]
+
+    def _held(self, noted: list[Write], writes: list[Write]) -> DataFrame:
+        """The versions in the side table, unless a full write has outdated it, and those of the writes since."""
+        unseen = unseen_writes(noted, writes)
+        fresh = self.stored.read_writes(_delivered(unseen)).select(*FILE_VERSIONS.names)
+        return fresh if unseen == writes else fresh.union(self._versions.read_writes(noted))
+
+    def read(self, data_files: DataFrame | None = None) -> DataFrame:
+        """The current rows. With a table of `data_files`, other Parquet files may be left unopened."""
+        noted, writes = self._versions.writes(), self.stored.writes()
         rows = self.stored.read_writes(writes)
         if writes and data_files is not None:
-            rows = rows.where(F.col("_metadata.file_name").isin(data_files))
-        delivered = [write for write in writes if write.tag.startswith(_DELIVERED)]
-        return current_rows(rows, self.stored.read_writes(delivered)) if delivered else rows
+            rows = rows.where(_in_data_files(data_files))
+        return current_rows(rows, self._held(noted, writes)) if _delivered(writes) else rows
 
     def compact(self) -> int:
         """Rewrite the table as its current rows alone. Streams that write to it must have ended cleanly."""

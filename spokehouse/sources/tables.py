@@ -1,32 +1,31 @@
 """Stored Parquet tables that change all at once or not at all.
 
-Every write goes to a new numbered folder and counts once Spark has put `_SUCCESS` in it. Nothing is
+Every write goes to a new folder and counts once the table's record of writes names it. No data is
 overwritten, so a stopped job leaves the table as it was and a reader keeps the version it started on.
 """
 
-import re
+import json
 import uuid
-from dataclasses import dataclass
-from typing import Any
+from contextlib import suppress
+from typing import Any, NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokehouse.sources.tasks import exists, open_folder, qualify, read_bytes, write_bytes
+from spokehouse.sources.tasks import open_folder, qualify, read_bytes, write_bytes
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(replace|adopt|append)\.([\w-]*)\.\w+")
+# The record goes to these two files in turn, so that the older survives if writing the newer is cut short.
+_RECORDS = ("_writes.even.json", "_writes.odd.json")
 
 
-@dataclass(frozen=True, order=True)
-class Write:
-    """One write to a table. The `tag` is the writer's note of what the write covers."""
+class Write(NamedTuple):
+    """One write to a table. The `tag` is the writer's note of what it covers, and `place` its folder or a URI."""
 
     number: int
-    mode: str
     tag: str
-    folder: str
+    place: str
 
 
 class StoredTable:
@@ -38,20 +37,13 @@ class StoredTable:
         self._uri = qualify(spark, folder)
         self._files, self._root = open_folder(self._uri)
 
-    def _attempts(self) -> list[Write]:
-        listing = self._files.get_file_info(fs.FileSelector(self._root, allow_not_found=True))
-        names = filter(None, (_FOLDER_NAME.fullmatch(info.base_name) for info in listing))
-        return sorted(Write(int(name[1]), name[2], name[3], name[0]) for name in names)
-
     def writes(self) -> list[Write]:
         """The finished writes that make up the table now, oldest first."""
-        current = []
-        for write in reversed(self._attempts()):
-            if exists(self._files, f"{self._root}/{write.folder}/_SUCCESS"):
-                current.append(write)
-                if write.mode != "append":
-                    break
-        return current[::-1]
+        records = []
+        for name in _RECORDS:
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                records.append(list(map(Write._make, json.loads(read_bytes(self._files, f"{self._root}/{name}")))))
+        return max(records, key=lambda writes: writes[-1].number, default=[])
 
     def version(self) -> int:
         """The number of the latest finished write, or 0 if there is none."""
@@ -62,9 +54,11 @@ class StoredTable:
         return any(write.tag == tag for write in self.writes())
 
     def superseded(self) -> list[str]:
-        """Folders from before the current version, which a retention job may delete once readers are done."""
-        oldest = min((write.number for write in self.writes()), default=0)
-        return [f"{self._uri}/{write.folder}" for write in self._attempts() if write.number < oldest]
+        """Folders of replaced or failed writes, which a retention job may delete once readers are done."""
+        writes = self.writes()
+        names = {info.base_name for info in self._files.get_file_info(fs.FileSelector(self._root, allow_not_found=True))}
+        unused = names - {write.place for write in writes}
+        return sorted(f"{self._uri}/{name}" for name in unused if writes and name < f"{writes[-1].number + 1:08d}")
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the result."""
@@ -84,39 +78,38 @@ class StoredTable:
         return self._spark.read.schema(self.schema).parquet(*map(self._location, writes))
 
     def _location(self, write: Write) -> str:
-        if write.mode != "adopt":
-            return f"{self._uri}/{write.folder}"
-        return read_bytes(self._files, f"{self._root}/{write.folder}/_LOCATION").decode()
+        return write.place if "/" in write.place else f"{self._uri}/{write.place}"
+
+    def _record(self, writes: list[Write]) -> None:
+        write_bytes(self._files, f"{self._root}/{_RECORDS[writes[-1].number % 2]}", json.dumps(writes).encode())
 
     def adopt(self, location: str) -> None:
         """Make the Parquet data at a location the whole table, without copying it. It must not change afterwards."""
-        folder = f"{self._root}/{self._next_folder('adopt', '')}"
-        write_bytes(self._files, f"{folder}/_LOCATION", qualify(self._spark, location).encode())
-        write_bytes(self._files, f"{folder}/_SUCCESS", b"")
+        self._record([Write(self.version() + 1, "", qualify(self._spark, location))])
 
     def replace(self, rows: DataFrame, tag: str = "", **measures: Column) -> dict[str, Any]:
         """Make the rows the whole table. Returns their count as `rows`, and the aggregates in `measures`."""
-        return self._write(rows, "replace", tag, measures)
+        return self._write(rows, [], tag, measures)
 
     def append(self, rows: DataFrame, tag: str = "", **measures: Column) -> dict[str, Any]:
         """Add the rows to the table. Returns what `replace` does."""
-        return self._write(rows, "append", tag, measures)
+        return self._write(rows, self.writes(), tag, measures)
 
-    def _next_folder(self, mode: str, tag: str) -> str:
-        number = max((write.number for write in self._attempts()), default=0) + 1
-        folder = f"{number:08d}.{mode}.{tag}.{uuid.uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(folder):
-            raise ValueError(f"A tag may hold letters, digits, '_' and '-' only: {tag!r}")
-        return folder
-
-    def _write(self, rows: DataFrame, mode: str, tag: str, measures: dict[str, Column]) -> dict[str, Any]:
-        folder, observation = self._next_folder(mode, tag), Observation()
+    def _write(self, rows: DataFrame, kept: list[Write], tag: str, measures: dict[str, Column]) -> dict[str, Any]:
+        number, observation = self.version() + 1, Observation()
+        write = Write(number, tag, f"{number:08d}.{uuid.uuid4().hex[:8]}")
         aggregates = (value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items())
-        writer = rows.to(self.schema).observe(observation, *aggregates).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._uri}/{folder}")
+        rows.to(self.schema).observe(observation, *aggregates).write.parquet(self._location(write))
+        self._record([*kept, write])
         return observation.get
 
 
+def unseen_writes(derived: list[Write], source: list[Write]) -> list[Write]:
+    """The writes to a source that a table does not reflect yet, if it tags its own with the source's version."""
+    reflected = int(derived[-1].tag or 0) if derived else 0
+    return [write for write in source if write.number > reflected]
+
+
 class CachedTable:
     """Keeps a small stored table in executor memory between questions, until the table is rebuilt."""
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from typing import Any
@@ -48,9 +49,21 @@ def write_bytes(files: fs.FileSystem, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def spread(items: DataFrame) -> DataFrame:
-    """Deal work items out over all cores. Their rows are small, so Spark would pack them into few tasks."""
-    return items.repartition(items.sparkSession.sparkContext.defaultParallelism)
+def write_whole(files: fs.FileSystem, path: str, content: bytes) -> None:
+    """`write_bytes`, such that the file appears only when it is complete."""
+    partial = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.partial")
+    write_bytes(files, partial, content)
+    files.move(partial, path)
+
+
+def spread(items: DataFrame, tasks: int = 1) -> DataFrame:
+    """Deal work items over at least `tasks` tasks and all cores. Spark would pack their small rows into few tasks."""
+    return items.repartition(max(tasks, items.sparkSession.sparkContext.defaultParallelism))
+
+
+def items_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Item]:
+    """The rows of Arrow batches, one by one."""
+    return (item for batch in batches for item in batch.to_pylist())
 
 
 def map_items(
@@ -61,7 +74,7 @@ def map_items(
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(work(item for batch in batches for item in batch.to_pylist()))
+        results = iter(work(items_of(batches)))
         while chunk := list(islice(results, batch_size)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

@@ -1,39 +1,43 @@
 """The store of uniform outputs: gzip CSV with the 19 uniform columns, one output per archive.
 
-An output that this library writes is a folder of part files, so that a large archive is written
-and loaded in parallel. Outputs that are single files are recognised and loaded all the same.
+This library writes an output as part files, so that a large archive is written and loaded in parallel. The
+parts stay where their run put them, under `uniform-parts/`. The output `uniform/x.csv.gz` exists from the moment
+that the marker `uniform/x.csv.gz.commit` names their folder. No folder is ever renamed, so a bucket will do.
+
+Outputs from elsewhere count too, unless a marker replaces them: single files, and folders that hold `_SUCCESS`.
 """
 
 import gzip
-import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
 from spokehouse.functions.numbers import parse_number
-from spokehouse.functions.text import empty_to_null
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
-from spokehouse.sources.dataset import file_stream
-from spokehouse.sources.gzips import read_large_gzips
-from spokehouse.sources.objects import BINARY_FILES, land_objects, list_objects, relative_path
-from spokehouse.sources.tasks import Item, exists, for_each_item, open_folder, qualify, read_bytes, spread, write_bytes
-
-Reader = Callable[[StructType | str], DataFrameReader | DataStreamReader]
-
+from spokehouse.sources.gzips import BYTES_PER_TASK, read_gzips
+from spokehouse.sources.objects import land_objects, list_objects, watch_objects
+from spokehouse.sources.tasks import (
+    Item,
+    exists,
+    for_each_item,
+    map_items,
+    open_folder,
+    qualify,
+    read_bytes,
+    spread,
+    write_bytes,
+    write_whole,
+)
+
+PARTS_FOLDER = "uniform-parts"
 ROWS_PER_PART = 500_000
 
-# Gzip cannot be split, so Spark's reader would leave all of a single-file output to one task.
-# An output above this size is cut into blocks instead.
-LARGE_FILE_BYTES = 16 << 20
-
-_MARKER = "_SUCCESS"
-_PART_FILE = r"/part-(?<=\.gz/part-)[^/]*\z"
+_MARKER, _SUCCESS = ".commit", "/_SUCCESS"
+_NOTES = "notes"
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _WRITE_OPTIONS = _DIALECT | {
     "compression": "gzip",
@@ -42,44 +46,42 @@ _WRITE_OPTIONS = _DIALECT | {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": ROWS_PER_PART,
 }
-_FIND_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv.gz", "ignoreCorruptFiles": False}
-_READ_OPTIONS = {
-    **_DIALECT,
-    **_FIND_OPTIONS,
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "columnPruning": False,
-    # The default is NUL, which the reader would then drop from quoted values.
-    "charToEscapeQuoteEscaping": '"',
-}
 
-# Spark's readers silently skip paths with a part that starts with a dot or an underscore. Such a part
-# is stored behind this prefix. So are empty parts and folders named like an output, which would collide.
+# Spark's file streams skip paths with a part that starts with a dot or an underscore. Such a part is
+# stored behind this prefix. So are empty parts and folders named like an output, which would collide.
 _VISIBLE = "visible~"
 
 
 def _stored_path(output_name: Column) -> Column:
-    return F.regexp_replace(output_name, rf"/(?=[._/]|[^/]*\.gz/|{_VISIBLE})", f"/{_VISIBLE}")
-
+    return F.regexp_replace(output_name, rf"/(?=[._/]|[^/]*(?:\.gz|\{_MARKER})/|{_VISIBLE})", f"/{_VISIBLE}")
 
-def _output_name(stored_path: Column) -> Column:
-    return F.replace(stored_path, F.lit(f"/{_VISIBLE}"), F.lit("/"))
 
+def _marker() -> Column:
+    return F.concat(_stored_path(F.col("output_name")), F.lit(_MARKER)).alias("marker")
 
-def _is_part_file() -> Column:
-    return F.col("_metadata.file_name").startswith("part-") & F.col("_metadata.file_path").rlike(_PART_FILE)
 
+def _finished(listing: DataFrame) -> DataFrame:
+    """The `path` of each file under `uniform/` that shows an output to be complete, and the `output_name`."""
+    path = F.concat(F.lit(f"{OUTPUT_FOLDER}/"), "object_name")
+    name = F.replace(F.regexp_replace(path, rf"(?:\{_MARKER}|{_SUCCESS})\z", ""), F.lit(f"/{_VISIBLE}"), F.lit("/"))
+    is_output = name.rlike(r"(?i:\.csv)\.gz\z") & ~path.rlike(r"\.gz/(?:part-[^/]*\z|_temporary/)")
+    return listing.where(is_output).select(name.alias("output_name"), path.alias("path"))
 
-def _text_columns() -> list[Column]:
-    """The uniform columns of a CSV scan, less the CR that a CRLF line end leaves on the last of them.
 
-    Letting Spark detect the line end would instead alter line breaks inside quoted values. Part
-    files end their lines with LF and are read exactly; elsewhere a `source_file` cannot end in CR.
-    """
-    *leading, last = map(F.col, UNIFORM_COLUMNS)
-    has_line_end = last.endswith("\r") & ~_is_part_file()
-    without_cr = F.when(has_line_end, empty_to_null(F.left(last, F.length(last) - 1))).otherwise(last)
-    return [*leading, without_cr.alias(UNIFORM_COLUMNS[-1])]
+def _data_files(files: fs.FileSystem, root: str, output: Item) -> list[fs.FileInfo]:
+    """The files that hold the records of a `_finished` output; none if it has been replaced."""
+    path, marker = f"{root}/{output['path']}", f"{root}/{output['marker']}"
+    if path == marker:
+        path = f"{root}/{read_bytes(files, marker).decode()}"
+    elif exists(files, marker):
+        return []
+    place = files.get_file_info(path.removesuffix(_SUCCESS))
+    if place.is_file:
+        return [place]
+    parts = [info for info in files.get_file_info(fs.FileSelector(place.path)) if info.base_name.startswith("part-")]
+    if not parts:
+        raise FileNotFoundError(f"The output {output['output_name']} has no parts in {place.path}.")
+    return parts
 
 
 def _typed(text: DataFrame) -> DataFrame:
@@ -87,31 +89,57 @@ def _typed(text: DataFrame) -> DataFrame:
         message = F.format_string(f"Not a number in {name}: '%s' (%s)", name, "source_file")
         return F.when(F.isnotnull(name), F.coalesce(parse_number(F.col(name)), F.raise_error(message)))
 
-    return text.withColumns({name: number(name) for name in NUMBER_COLUMNS})
+    return text.select(*UNIFORM_COLUMNS).withColumns({name: number(name) for name in NUMBER_COLUMNS})
 
 
-def _publish_output(files: fs.FileSystem, root: str, run: str, output: Item) -> None:
-    """Move one staged output into place. The marker names the run, which makes a retry harmless."""
-    staged, target = f"{root}/_staging/{run}/key={output['key']}", f"{root}/{output['path']}"
-    if exists(files, f"{target}/{_MARKER}") and read_bytes(files, f"{target}/{_MARKER}") == run.encode():
-        return
-    if output["is_empty"]:
-        write_bytes(files, f"{staged}/part-00000.csv.gz", gzip.compress(",".join(UNIFORM_COLUMNS).encode() + b"\n"))
-    elif not exists(files, staged):
-        raise FileNotFoundError(f"No rows were staged for {output['path']}.")
-    write_bytes(files, f"{staged}/{_MARKER}", run.encode())
-    if exists(files, target):
-        _move(files, target, f"{root}/_superseded/{run}/{output['path']}")
-    _move(files, staged, target)
+class Run:
+    """One attempt at writing outputs. Readers see none of its rows until it has committed them."""
+
+    def __init__(self, spark: SparkSession, store_uri: str):
+        self._spark, self._folder = spark, f"{PARTS_FOLDER}/{uuid.uuid4().hex}"
+        self._uri = f"{store_uri}/{self._folder}"
+        self._files, self._root = open_folder(store_uri)
+
+    def stage(self, rows: DataFrame) -> None:
+        """Write uniform rows as the parts of their `draft`, which is any name.
+
+        A row with a `note` is no record. Its note is set aside, so that one pass gives records and a report.
+        """
+        key = F.when(F.isnull("note"), F.md5("draft")).otherwise(_NOTES).alias("key")
+        first, *others = UNIFORM_COLUMNS
+        staged = rows.select(key, F.coalesce("note", first).alias(first), *others)
+        staged.write.partitionBy("key").options(**_WRITE_OPTIONS).csv(self._uri)
+
+    def notes(self) -> DataFrame:
+        """Each staged `note`."""
+        if not exists(self._files, f"{self._root}/{self._folder}/key={_NOTES}"):
+            return self._spark.range(0).selectExpr("string(NULL) AS note")
+        notes = self._spark.read.schema(UNIFORM_TEXT).options(**_DIALECT).csv(f"{self._uri}/key={_NOTES}")
+        return notes.select(F.col(UNIFORM_COLUMNS[0]).alias("note"))
+
+    def commit(self, drafts: DataFrame) -> None:
+        """Make each `draft` of `num_rows` rows the output `output_name`, or throw it away if that is null.
+
+        An output without rows gets just the header. The parts of an output that is replaced are left in place.
+        """
+        files, root, folder = self._files, self._root, self._folder
+        header = gzip.compress(",".join(UNIFORM_COLUMNS).encode() + b"\n")
 
+        def settle(items: Iterator[Item]) -> None:
+            for draft in items:
+                parts = f"{folder}/key={draft['key']}"
+                if draft["marker"]:
+                    if not draft["num_rows"]:
+                        write_bytes(files, f"{root}/{parts}/part-00000.csv.gz", header)
+                    write_whole(files, f"{root}/{draft['marker']}", parts.encode())
+                elif exists(files, f"{root}/{parts}"):
+                    files.delete_dir(f"{root}/{parts}")
 
-def _move(files: fs.FileSystem, source: str, target: str) -> None:
-    files.create_dir(posixpath.dirname(target))
-    files.move(source, target)
+        for_each_item(spread(drafts.select(F.md5("draft").alias("key"), _marker(), "num_rows")), settle)
 
 
 class UniformStore:
-    """The outputs under `uniform/` in a folder. Publishing needs a file system that renames folders atomically."""
+    """The outputs under `uniform/` in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -128,60 +156,60 @@ class UniformStore:
         """Add finished outputs that arrive as rows with a `file_name` and `file_bytes`."""
         land_objects(outputs.withColumn("object_name", _stored_path(F.col("file_name"))), self._uri)
 
+    def _listed(self) -> DataFrame:
+        return _finished(list_objects(self._spark, self._outputs_uri))
+
     def outputs(self) -> DataFrame:
-        """The `output_name` of every complete output: a single file, or a folder that has its marker."""
-        path = F.concat(F.lit(f"{OUTPUT_FOLDER}/"), "object_name")
-        name = _output_name(F.regexp_replace(path, rf"/{_MARKER}\z", ""))
-        is_output = name.ilike("%.csv.gz") & ~path.rlike(_PART_FILE)
-        return list_objects(self._spark, self._outputs_uri).where(is_output).select(name.alias("output_name"))
-
-    def publish(self, rows: DataFrame, outputs: DataFrame) -> None:
-        """Write uniform `rows` to the output that their `output_name` names.
-
-        `outputs` has one row per output with its `output_name` and `num_rows`; one without rows
-        gets just the header. Each output is staged and then renamed into place, so it is never
-        seen half written. An output that it replaces is kept under `_superseded/`.
-        """
-        run = uuid.uuid4().hex
-        files, root = open_folder(self._uri)
-        key = F.md5("output_name").alias("key")
-        staged = rows.select(key, *UNIFORM_COLUMNS).write.partitionBy("key").options(**_WRITE_OPTIONS)
-        staged.csv(f"{self._uri}/_staging/{run}")
+        """The `output_name` of every complete output. These and no others are read."""
+        return self._listed().select("output_name").distinct()
 
-        def publish_all(items: Iterator[Item]) -> None:
-            for output in items:
-                _publish_output(files, root, run, output)
+    def mark_finished(self, archives: DataFrame) -> DataFrame:
+        """Add `has_output` to archives, which says whether their `output_name` is among the `outputs`."""
+        stacked = archives.unionByName(self._listed(), allowMissingColumns=True)
+        dealt = stacked.repartition(self._spark.sparkContext.defaultParallelism, "output_name")
+        has_output = F.count("path").over(Window.partitionBy("output_name")) > 0
+        return dealt.withColumn("has_output", has_output).where(F.isnull("path")).drop("path")
 
-        path, is_empty = _stored_path(F.col("output_name")), F.col("num_rows") == 0
-        for_each_item(spread(outputs.select(key, path.alias("path"), is_empty.alias("is_empty"))), publish_all)
-        files.delete_dir(f"{root}/_staging/{run}")
+    def new_run(self) -> Run:
+        """Start writing outputs."""
+        return Run(self._spark, self._uri)
 
     def export(self, raw: DataFrame) -> None:
         """Write raw trips to the outputs of their archives. Outputs of other archives stay as they are."""
-        output_name = output_name_of(archive_of(F.col("source_file"))).alias("output_name")
-        outputs = raw.groupBy("source_file").count().groupBy(output_name).agg(F.sum("count").alias("num_rows"))
+        draft, run = output_name_of(archive_of(F.col("source_file"))).alias("draft"), self.new_run()
         # Rebalancing gathers an archive's rows in few part files, and splits a large archive over tasks.
-        self.publish(raw.select("*", output_name).hint("rebalance", F.col("output_name")), outputs)
+        run.stage(raw.select("*", draft, F.lit(None).alias("note")).hint("rebalance", F.col("draft")))
+        drafts = raw.groupBy("source_file").count().groupBy(draft).agg(F.sum("count").alias("num_rows"))
+        run.commit(drafts.withColumn("output_name", F.col("draft")))
+
+    def _text(self, outputs: DataFrame, bytes_per_task: int) -> DataFrame:
+        uri, (files, root) = self._uri, open_folder(self._uri)
 
-    def _csv(self, reader: Reader) -> DataFrame:
-        return reader(UNIFORM_TEXT).load(self._outputs_uri, "csv", **_READ_OPTIONS)
+        def locate(items: Iterator[Item]) -> Iterator[Item]:
+            for output in items:
+                for info in _data_files(files, root, output):
+                    yield {"uri": uri + info.path[len(root) :], "label": output["output_name"], "size_bytes": info.size}
 
-    def _trips(self, reader: Reader, large_file_bytes: int) -> DataFrame:
-        is_large = (F.col("_metadata.file_size") > large_file_bytes) & ~_is_part_file()
-        ordinary = self._csv(reader).where(~is_large).select(*_text_columns())
-        large = reader(BINARY_FILES).load(self._outputs_uri, "binaryFile", **_FIND_OPTIONS).where(is_large)
-        return _typed(ordinary.union(read_large_gzips(large.select("path"), UNIFORM_COLUMNS)))
+        located = map_items(outputs.select("*", _marker()), locate, "uri string, label string, size_bytes long")
+        return read_gzips(located, UNIFORM_TEXT, bytes_per_task).withColumnRenamed("label", "output_name")
 
     def read_text(self) -> DataFrame:
         """All records as text, each with the `output_name` it was read from."""
-        encoded = F.regexp_replace(relative_path(F.col("_metadata.file_path"), self._uri), _PART_FILE, "")
-        output_name = _output_name(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
-        return self._csv(self._spark.read.schema).select(*_text_columns(), output_name.alias("output_name"))
+        return self._text(self._listed(), BYTES_PER_TASK)
+
+    def read(self, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+        """All records as typed raw trips. An unreadable output, a malformed record or a bad number fails the read."""
+        return _typed(self._text(self._listed(), bytes_per_task))
 
-    def read(self, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-        """All records as typed raw trips. A record of the wrong width or a bad number fails the read."""
-        return self._trips(lambda schema: self._spark.read.schema(schema), large_file_bytes)
+    def read_stream(self, files_per_batch: int | None = None, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+        """`read` as a stream of the outputs that appear. Those with a hidden name first get a marker that it can see."""
+        hidden = self._listed().where(F.col("path").rlike("/[._]"))
+        files, root = open_folder(self._uri)
+
+        def announce(items: Iterator[Item]) -> None:
+            for output in items:
+                if not exists(files, marker := f"{root}/{output['marker']}"):
+                    write_whole(files, marker, output["path"].encode())
 
-    def read_stream(self, files_per_batch: int | None = None, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-        """`read` as a stream of the files that appear."""
-        return self._trips(lambda schema: file_stream(self._spark, schema, files_per_batch), large_file_bytes)
+        for_each_item(hidden.select("path", _marker()), announce)
+        return _typed(self._text(_finished(watch_objects(self._spark, self._outputs_uri, files_per_batch)), bytes_per_task))

@@ -1,25 +1,25 @@
-"""The task side of reading archives: opening nested ZIPs in place and streaming their CSV members.
+"""The task side of reading archives: listing ZIPs, copying out nested ones, and streaming CSV members.
 
-An entry is addressed by its archive and a `locator`, the index of the entry in each ZIP from the
-outside in, because a ZIP may list one name twice.
+An entry is addressed by the `zip_uri` of the file that lists it and by its `position` there, because a ZIP
+may list one name twice. A nested ZIP is inflated once into a shared folder and is then a file like any other.
 """
 
 import io
 import lzma
 import re
 import struct
+import uuid
 import zlib
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from itertools import groupby
-from zipfile import BadZipFile, ZipFile, ZipInfo
+from zipfile import BadZipFile, ZipFile
 
 from spokehouse.functions.names import JUNK_ENTRY
 from spokehouse.sources.blocks import cut_blocks
 from spokehouse.sources.tasks import Item, open_folder
 
-# A nested ZIP up to this size is held in memory. A larger one is read by seeking in its parent.
-IN_MEMORY_ZIP_BYTES = 64 << 20
+_BUFFER_BYTES = 1 << 20
 
 # What the standard library raises on content that it cannot read.
 _BAD_CONTENT = (
@@ -38,23 +38,24 @@ class StoreUnavailable(Exception):
     """The store failed to deliver bytes. This fails the task, so that Spark retries it, and not the archive."""
 
 
+@contextmanager
+def _reaching(uri: str) -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        raise StoreUnavailable(f"Cannot reach {uri}: {error}") from error
+
+
 class _StoredFile(io.RawIOBase):
     """A seekable view of a stored file that keeps failures of the store apart from bad content."""
 
-    def __init__(self, uri: str, name: str):
-        self._name, self._position, self._file = name, 0, None
-        with self._reaching_store():
-            files, root = open_folder(uri)
-            self._file = files.open_input_file(f"{root}/{name}")
+    def __init__(self, uri: str):
+        self._uri, self._position, self._file = uri, 0, None
+        with _reaching(uri):
+            files, path = open_folder(uri)
+            self._file = files.open_input_file(path)
             self._size = self._file.size()
 
-    @contextmanager
-    def _reaching_store(self) -> Iterator[None]:
-        try:
-            yield
-        except OSError as error:
-            raise StoreUnavailable(f"Cannot read {self._name}: {error}") from error
-
     def readable(self) -> bool:
         return True
 
@@ -69,7 +70,7 @@ class _StoredFile(io.RawIOBase):
         return position
 
     def readinto(self, buffer: memoryview) -> int:
-        with self._reaching_store():
+        with _reaching(self._uri):
             data = self._file.read_at(len(buffer), self._position) if self._position < self._size else b""
         buffer[: len(data)] = data
         self._position += len(data)
@@ -82,82 +83,102 @@ class _StoredFile(io.RawIOBase):
 
 
 @contextmanager
-def _nested_zip(parent: ZipFile, entry: ZipInfo) -> Iterator[ZipFile]:
-    small = entry.file_size <= IN_MEMORY_ZIP_BYTES
-    with io.BytesIO(parent.read(entry)) if small else parent.open(entry) as stream, ZipFile(stream) as nested:
-        yield nested
+def _open_zip(uri: str) -> Iterator[ZipFile]:
+    with io.BufferedReader(_StoredFile(uri), _BUFFER_BYTES) as stream, ZipFile(stream) as zipped:
+        yield zipped
 
 
-@contextmanager
-def _zip_at(uri: str, archive_name: str, locator: list[int]) -> Iterator[ZipFile]:
-    with ExitStack() as opened:
-        stream = opened.enter_context(io.BufferedReader(_StoredFile(uri, archive_name), 1 << 20))
-        current = opened.enter_context(ZipFile(stream))
-        for index in locator:
-            current = opened.enter_context(_nested_zip(current, current.infolist()[index]))
-        yield current
-
-
-def _failure(name: str, error: Exception) -> Item:
-    return {"error": f"{name}: {type(error).__name__}: {error}"}
-
-
-def _entries(zipped: ZipFile, item: Item, recursive: bool) -> Iterator[Item]:
-    container = f"{item['container']}{item['entry_name']}/" if item["locator"] else ""
-    bytes_before = 0
-    for index, info in enumerate(zipped.infolist()):
-        entry = item | {
-            "container": container,
-            "entry_name": info.filename,
-            "locator": [*item["locator"], index],
-            "member_bytes": info.file_size,
-            "bytes_before": bytes_before,
-            "unopened": info.filename.lower().endswith(".zip") and not re.search(JUNK_ENTRY, info.filename),
-        }
-        bytes_before += info.file_size
-        if entry["unopened"] and recursive:
-            with _nested_zip(zipped, info) as nested:
-                yield from _entries(nested, entry, recursive)
-        else:
-            yield entry
-
-
-def open_zips(uri: str, items: Iterator[Item], recursive: bool) -> Iterator[Item]:
-    """Replace each item that is an `unopened` ZIP by its entries, or by an item with an `error`."""
+def _copy_out(parent: ZipFile, position: int, scratch_uri: str) -> str:
+    """Inflate an entry into a new file, a buffer at a time. Each attempt of a task has a file of its own."""
+    uri = f"{scratch_uri}/{uuid.uuid4().hex}.zip"
+    with _reaching(uri):
+        files, path = open_folder(uri)
+        copy = files.open_output_stream(path, compression=None)
+    try:
+        with parent.open(parent.infolist()[position]) as stream:
+            while content := stream.read(_BUFFER_BYTES):
+                with _reaching(uri):
+                    copy.write(content)
+    finally:
+        with _reaching(uri):
+            copy.close()
+    return uri
+
+
+def _failure(item: Item, name: str, error: Exception) -> Item:
+    return {"archive_name": item["archive_name"], "error": f"{name}: {type(error).__name__}: {error}"}
+
+
+def _entries(archive_name: str, container: str, zip_uri: str, scratch_uri: str | None) -> Iterator[Item]:
+    """The entries of a ZIP. Without a folder to copy them to, nested ZIPs are left `unopened`."""
+    with _open_zip(zip_uri) as zipped:
+        bytes_before = 0
+        for position, info in enumerate(zipped.infolist()):
+            entry = {
+                "archive_name": archive_name,
+                "container": container,
+                "entry_name": info.filename,
+                "zip_uri": zip_uri,
+                "position": position,
+                "member_bytes": info.file_size,
+                "bytes_before": bytes_before,
+                "unopened": info.filename.lower().endswith(".zip") and not re.search(JUNK_ENTRY, info.filename),
+                "error": None,
+            }
+            bytes_before += info.file_size
+            yield from _nested_entries(zipped, entry, scratch_uri) if entry["unopened"] and scratch_uri else [entry]
+
+
+def _nested_entries(parent: ZipFile, entry: Item, scratch_uri: str) -> Iterator[Item]:
+    copy = _copy_out(parent, entry["position"], scratch_uri)
+    return _entries(entry["archive_name"], f"{entry['container']}{entry['entry_name']}/", copy, scratch_uri)
+
+
+def list_archives(folder_uri: str, items: Iterator[Item]) -> Iterator[Item]:
+    """Replace each `archive_name` by its top-level entries, or by an item with an `error`."""
     for item in items:
-        if not item["unopened"]:
-            yield item
-            continue
         try:
-            with _zip_at(uri, item["archive_name"], item["locator"]) as zipped:
-                yield from _entries(zipped, item, recursive)
+            yield from _entries(item["archive_name"], "", f"{folder_uri}/{item['archive_name']}", None)
         except _BAD_CONTENT as error:
-            name = item["entry_name"] if item["locator"] else item["archive_name"]
-            yield {"archive_name": item["archive_name"]} | _failure(name, error)
+            yield _failure(item, item["archive_name"], error)
+
+
+def open_nested(scratch_uri: str, items: Iterator[Item]) -> Iterator[Item]:
+    """Replace each entry that is an `unopened` ZIP by its entries at any depth, or by an item with an `error`."""
+    for zip_uri, neighbours in groupby(items, lambda item: item["zip_uri"] if item.get("unopened") else None):
+        if zip_uri is None:
+            yield from neighbours
+            continue
+        with _open_zip(zip_uri) as parent:
+            for entry in neighbours:
+                try:
+                    yield from _nested_entries(parent, entry, scratch_uri)
+                except _BAD_CONTENT as error:
+                    yield _failure(entry, entry["entry_name"], error)
 
 
 def _member_blocks(member: Item, parent: ZipFile, block_bytes: int) -> Iterator[Item]:
+    outcome = member | {"num_rows": 0}
     try:
-        with parent.open(parent.infolist()[member["locator"][-1]]) as stream:
+        with parent.open(parent.infolist()[member["position"]]) as stream:
             for block in cut_blocks(stream, block_bytes):
-                yield member | block
+                outcome |= {"header_cells": block["header_cells"], "num_rows": outcome["num_rows"] + block["num_rows"]}
+                if block["num_rows"]:
+                    yield member | block
     except _BAD_CONTENT as error:
-        yield member | _failure(member["full_name"], error)
+        outcome |= _failure(member, member["full_name"], error)
+    yield outcome
 
 
-def read_members(uri: str, items: Iterator[Item], block_bytes: int) -> Iterator[Item]:
-    """Replace each member by its blocks, followed by an item with an `error` if it turns out to be damaged.
+def read_members(items: Iterator[Item], block_bytes: int) -> Iterator[Item]:
+    """Replace each member by its blocks, and then its outcome: an item without text, with all its rows or an `error`.
 
     Neighbours in the same ZIP share one opening of it. Items that already have an `error` pass through.
     """
-
-    def parent_of(item: Item) -> tuple[str, list[int]] | None:
-        return None if item["error"] else (item["archive_name"], item["locator"][:-1])
-
-    for place, neighbours in groupby(items, parent_of):
-        if place is None:
+    for zip_uri, neighbours in groupby(items, lambda item: None if item["error"] else item["zip_uri"]):
+        if zip_uri is None:
             yield from neighbours
             continue
-        with _zip_at(uri, *place) as parent:
+        with _open_zip(zip_uri) as parent:
             for member in neighbours:
                 yield from _member_blocks(member, parent, block_bytes)

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.names import source_file_of
 from spokehouse.operators.manifest import find_archives
-from spokehouse.plans.ingest import CheckedArchives
+from spokehouse.plans.ingest import StagedArchives
 from spokehouse.scratch import materialize
 from spokehouse.sources.objects import land_objects
 from spokehouse.sources.tables import StoredTable
+from spokehouse.sources.tasks import spread
 from spokehouse.sources.uniform import UniformStore
 from spokehouse.streaming.batches import StreamOptions, start_batches
 
@@ -43,17 +44,16 @@ def ingest_arrivals(
         if "file_bytes" in batch.columns:
             land_objects(batch, source_folder)
         # Every use of a batch reads all of its columns again, the bytes included.
-        archives = materialize(
-            batch.groupBy("object_name", "output_name", "system").agg(F.min("modified_at").alias("modified_at"))
-        )
-        with CheckedArchives(source_folder, archives) as checked:
-            judged = materialize(checked.judge(archives))
-            holders = _first_claims(_claims(judged).union(_claims(ledger.read_or_empty())))
-            checked.publish(judged.join(holders, _CLAIM, "semi").where(F.isnull("message")), store)
-
-            source_file = source_file_of(F.col("object_name"), F.col("full_name")).alias("source_file")
-            files = checked.blocks.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
-            ledger.append(judged.drop("num_rows").join(files, "object_name", "left"), name)
+        arrived = batch.groupBy("object_name", "output_name", "system").agg(F.min("modified_at").alias("modified_at"))
+        archives = materialize(arrived)
+        staged = StagedArchives(source_folder, spread(archives), store)
+        judged = materialize(staged.judge(archives))
+        holders = _first_claims(_claims(judged).union(_claims(ledger.read_or_empty()))).withColumn("holds", F.lit(True))
+        staged.commit(judged.join(holders, _CLAIM, "left"), F.col("holds") & F.isnull("message"))
+
+        source_file = source_file_of(F.col("object_name"), F.col("full_name")).alias("source_file")
+        files = staged.members.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
+        ledger.append(judged.drop("num_rows").join(files, "object_name", "left"), name)
 
     return start_batches(find_archives(arrivals), ingest, options)
 

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.scratch import Scratch
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -25,12 +27,14 @@ def start_batches(
     """Call `handle(batch, name)` for each micro-batch.
 
     A batch that is replayed after a stop has the same name as before, and no batch of another
-    stream has that name. That lets a handler apply each batch exactly once.
+    stream has that name. That lets a handler apply each batch exactly once. The scratch folders of a
+    batch are deleted when it ends.
     """
 
     def named(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        with Scratch(batch.sparkSession):
+            handle(batch, f"{stream_id}-{number}")
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", options.checkpoint)

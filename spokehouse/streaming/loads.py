@@ -3,22 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.plans.warehouse import publish_trips_view
 from spokehouse.session import SMALL_BATCHES, using_settings
 from spokehouse.sources.raw_trips import RawTrips
 from spokehouse.streaming.batches import StreamOptions, start_batches
 
 
 def load_uniform_files(records: DataFrame, raw: RawTrips, options: StreamOptions) -> StreamingQuery:
-    """Append a `UniformStore.read_stream` to the raw table, each file once, and keep the trips view current."""
-
-    def load(batch: DataFrame, name: str) -> None:
-        raw.load_batch(batch, name)
-        publish_trips_view(raw.read())
-
-    publish_trips_view(raw.read())
+    """Append a `UniformStore.read_stream` to the raw table, each file once."""
     with using_settings(records.sparkSession, SMALL_BATCHES):
-        return start_batches(records, load, options)
+        return start_batches(records, raw.load_batch, options)
 
 
 def merge_deliveries(deliveries: DataFrame, raw: RawTrips, options: StreamOptions) -> StreamingQuery:

@@ -23,6 +23,8 @@ def _assert_read_like_one_piece(content, block_bytes):
         assert (piece["header_cells"], piece["records_before"]) == (expected[0], len(records))
         records += blocks.split_cells(piece["text"]).to_pylist()
         assert piece["records_before"] + piece["num_rows"] == len(records)
+        apart = [next(csv.reader(io.StringIO(line, newline=""))) for line in blocks.split_records(piece["text"]).to_pylist()]
+        assert apart == records[piece["records_before"] :]
     assert bool(pieces) == bool(expected)
     assert records == [record for record in expected[1:] if record]
 
@@ -50,9 +52,6 @@ def test_invalid_utf8_in_a_late_block_is_noticed():
         list(blocks.cut_blocks(io.BytesIO(b"id\n" + b"1\n" * 100 + b"caf\xe9"), 16))
 
 
-def test_an_unclosed_quote_does_not_fill_the_memory(monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_RECORD_BYTES", 1 << 20)
-    stream = io.BytesIO(b'"open' + b"1,2\n" * (4 << 20))
-    with pytest.raises(ValueError, match="quote"):
-        list(blocks.cut_blocks(stream))
-    assert stream.tell() < 3 << 20
+def test_a_record_may_be_of_any_length():
+    (piece,) = (piece for piece in blocks.cut_blocks(io.BytesIO(b'id\n"' + b"x" * (130 << 20) + b'"')) if piece["num_rows"])
+    assert piece["num_rows"] == 1 and len(piece["text"]) > 130 << 20

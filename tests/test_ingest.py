@@ -1,24 +1,26 @@
 """Ingestion across reruns, stops and large inputs. All archives, the broken ones too, are made up."""
 
 import gzip
+import random
 import zipfile
 from collections import Counter
 from itertools import product
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark import TaskContext
 
+from spokehouse.operators.manifest import archive_manifest
 from spokehouse.plans.full_run import run_all
 from spokehouse.plans.ingest import ingest_archives
 from spokehouse.plans.warehouse import StageCounts, Warehouse
-from spokehouse.schemas import UNIFORM_COLUMNS, WEATHER_DAILY
+from spokehouse.schemas import RAW_TRIPS, UNIFORM_COLUMNS, WEATHER_DAILY
 from spokehouse.sources import uniform, zips
 from spokehouse.sources.archives import OpenedArchives
-from spokehouse.sources.blocks import block_records
-from spokehouse.sources.objects import land_objects
+from spokehouse.sources.objects import land_objects, list_objects
 from spokehouse.sources.uniform import UniformStore
-from tests.support import frame, modern_csv, rows_of, stop_at, values_of, write_files, zip_bytes
+from tests.support import frame, modern_csv, raw_trip, rows_of, stop_at, values_of, write_files, zip_bytes
 
 
 def _archive(*ride_ids):
@@ -41,7 +43,7 @@ def test_a_rerun_skips_what_is_done_and_retries_what_failed(spark, tmp_path):
     store = write_files(tmp_path, {"a.zip": _archive("A"), "b.zip": b"broken", "none.zip": _archive()})
     assert _statuses(ingest_archives(spark, store, store)) == {"a.zip": "OK", "b.zip": "ERROR", "none.zip": "OK"}
     first_outputs = _snapshot(tmp_path / "uniform")
-    (header_only,) = (tmp_path / "uniform/none.csv.gz").glob("part-*")
+    (header_only,) = (tmp_path / (tmp_path / "uniform/none.csv.gz.commit").read_text()).glob("part-*")
     assert gzip.decompress(header_only.read_bytes()).decode().split() == [",".join(UNIFORM_COLUMNS)]
 
     write_files(tmp_path, {"a.zip": _archive("CHANGED"), "b.zip": _archive("B")})
@@ -74,16 +76,42 @@ def test_tasks_that_are_lost_after_doing_their_work_repeat_nothing(spark, tmp_pa
     store = write_files(tmp_path, {"a.zip": _archive("A", "A"), "b/c.zip": _archive("C"), "none.zip": _archive()})
     assert values_of(ingest_archives(spark, store, store), "num_rows") == [0, 1, 2]
     assert _published_rides(spark, store) == ["A", "A", "C"]
-    assert not (tmp_path / "_superseded").exists()
 
 
 def test_no_copy_of_the_records_is_left_behind(spark, tmp_path):
-    store = write_files(tmp_path, {"a.zip": _archive("A")})
+    half_good = zip_bytes(("a.csv", modern_csv("B")), ("b.csv", b"Trip Duration\r\n1\r\n"))
+    store = write_files(tmp_path, {"a.zip": zip_bytes(("m.zip", _archive("A"))), "b.zip": half_good})
     scratch = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(scratch.glob("blocks-*"))
+    before = set(scratch.iterdir())
     report = ingest_archives(spark, store, store)
-    assert set(scratch.glob("blocks-*")) == before and not list((tmp_path / "_staging").iterdir())
-    assert _statuses(report) == {"a.zip": "OK"}
+    assert {path.name for path in set(scratch.iterdir()) - before} == {Path(report.inputFiles()[0]).parent.name}
+    assert len(list(tmp_path.glob("uniform-parts/*/key=[0-9a-f]*"))) == 1
+    assert _statuses(report) == {"a.zip": "OK", "b.zip": "ERROR"}
+
+
+def test_a_store_that_cannot_move_folders_will_do(spark, tmp_path, monkeypatch):
+    class Bucket:
+        def __getattr__(self, name):
+            return getattr(fs.LocalFileSystem(), name)
+
+        def move(self, source, target):
+            assert Path(source).is_file()
+            fs.LocalFileSystem().move(source, target)
+
+    open_folder = uniform.open_folder
+    monkeypatch.setattr(uniform, "open_folder", lambda uri: (Bucket(), open_folder(uri)[1]))
+    store = write_files(tmp_path, {"a.zip": _archive("A"), "b.zip": _archive("B")})
+    with stop_at(uniform.Run, "commit"):
+        ingest_archives(spark, store, store)
+    assert _statuses(ingest_archives(spark, store, store)) == {"a.zip": "OK", "b.zip": "OK"}
+    UniformStore(spark, store).export(frame(spark, RAW_TRIPS, [raw_trip(ride_id="EXPORTED")]))
+    assert _published_rides(spark, store) == ["B", "EXPORTED"]
+
+
+def test_a_folder_is_listed_with_hidden_names_and_subfolders(spark, tmp_path):
+    store = write_files(tmp_path, {"_b.zip": b"1", "x/y z/JC-a.ZIP": b"12", "uniform/c.zip": b"", "index.html": b""})
+    expected = [("_b.zip", "NYC", "uniform/_b.csv.gz", 1, 1), ("x/y z/JC-a.ZIP", "JC", "uniform/x/y z/JC-a.csv.gz", 2, 2)]
+    assert sorted(rows_of(archive_manifest(list_objects(spark, store)))) == expected
 
 
 def test_an_output_folder_without_its_marker_counts_as_absent(spark, tmp_path):
@@ -95,42 +123,55 @@ def test_an_output_folder_without_its_marker_counts_as_absent(spark, tmp_path):
 def test_a_member_of_many_blocks_keeps_its_records_and_their_order(spark, tmp_path):
     rides = [f'R{number}, "x"\r\n' for number in range(3000)]
     store = write_files(tmp_path, {"a.zip": zip_bytes(("m.zip", _archive(*rides)))})
-    blocks = OpenedArchives(store, spark.createDataFrame([("a.zip",)], "object_name string")).blocks(4096)
-    assert blocks.count() > 50
-    numbered = block_records(blocks).selectExpr("record_no", "cells[0]")
-    assert sorted(rows_of(numbered)) == list(enumerate(rides, start=1))
-    assert ingest_archives(spark, store, store, block_bytes=4096).first().num_rows == 3000
+    opened = OpenedArchives(store, spark.createDataFrame([("a.zip",)], "object_name string"), bytes_per_task=4096)
+    assert opened.blocks().count() > 50
+    assert sorted(rows_of(opened.records().selectExpr("record_no", "cells[0]"))) == list(enumerate(rides, start=1))
+    assert ingest_archives(spark, store, store, bytes_per_task=4096).first().num_rows == 3000
     assert _published_rides(spark, store) == sorted(rides)
 
 
+def _members(folder, name):
+    uri = f"file:{folder}"
+    entries = zips.open_nested(uri, zips.list_archives(uri, [{"archive_name": name}]))
+    named = (entry | {"full_name": entry.get("entry_name")} for entry in entries)
+    return [entry for entry in named if entry["error"] or entry["full_name"].endswith(".csv")]
+
+
 @pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
-def test_a_nested_zip_too_large_for_memory_is_read_in_place(tmp_path, monkeypatch, method):
-    monkeypatch.setattr(zips, "IN_MEMORY_ZIP_BYTES", 0)
-    write_files(tmp_path, {"y.zip": zip_bytes(("m.zip", zip_bytes(("d.zip", _archive("A", "B")))), method=method)})
-    uri, archive = f"file:{tmp_path}", {"archive_name": "y.zip", "locator": [], "unopened": True, "error": None}
-    (member,) = zips.open_zips(uri, [archive], recursive=True)
-    assert member["container"] == "m.zip/d.zip/"
-    assert sum(block["num_rows"] for block in zips.read_members(uri, [member], 64)) == 2
+def test_a_nested_zip_is_inflated_once_however_many_tasks_share_its_members(tmp_path, monkeypatch, method):
+    inner = zip_bytes(*((f"{number}.csv", modern_csv(random.randbytes(50_000).hex())) for number in range(20)))
+    outer = zip_bytes(("m.zip", zip_bytes(("d.zip", inner))), method=method)
+    write_files(tmp_path, {"y.zip": outer})
+    reads, read_into = [], zips._StoredFile.readinto
+
+    def counted(file, buffer):
+        reads.append((Path(file._uri).name, read_into(file, buffer)))
+        return reads[-1][1]
+
+    monkeypatch.setattr(zips._StoredFile, "readinto", counted)
+    monkeypatch.setattr(zips, "_BUFFER_BYTES", 4096)
+    members = _members(tmp_path, "y.zip")
+    assert {member["container"] for member in members} == {"m.zip/d.zip/"} and max(size for _, size in reads) <= 8192
+    assert [list(zips.read_members([member], 1000))[-1]["num_rows"] for member in members] == [1] * 20
+    assert sum(size for name, size in reads if name == "y.zip") < 1.02 * len(outer)
 
 
 def test_a_damaged_archive_gives_an_error_or_intact_records_and_never_an_exception(tmp_path):
     intact = zip_bytes(("\xe9.csv", modern_csv("A")), ("m.zip", _archive("A")), method=zipfile.ZIP_STORED)
-    uri, archive = f"file:{tmp_path}", {"archive_name": "a.zip", "locator": [], "unopened": True, "error": None}
     outcomes = set()
     for position, flipped in product(range(len(intact)), (0x01, 0x0C, 0xFF)):
         damaged = bytearray(intact)
         damaged[position] ^= flipped
         write_files(tmp_path, {"a.zip": damaged})
-        entries = (entry | {"full_name": entry.get("entry_name")} for entry in zips.open_zips(uri, [archive], True))
-        members = [entry for entry in entries if entry["error"] or entry["full_name"].endswith(".csv")]
-        for item in zips.read_members(uri, members, 1000):
-            outcomes.add("error" if item["error"] else item["text"].strip())
+        for item in zips.read_members(_members(tmp_path, "a.zip"), 1000):
+            if item["error"] or "text" in item:
+                outcomes.add("error" if item["error"] else item["text"].strip())
     assert {"error", modern_csv("A").split(b"\r\n")[1]} == outcomes
 
 
 def test_a_failing_store_fails_the_task_and_not_the_archive(tmp_path):
     with pytest.raises(zips.StoreUnavailable):
-        list(zips.open_zips(f"file:{tmp_path}", [{"archive_name": "gone.zip", "locator": [], "unopened": True}], True))
+        list(zips.list_archives(f"file:{tmp_path}", [{"archive_name": "gone.zip"}]))
 
 
 def test_an_object_cannot_land_outside_its_folder(spark, tmp_path):

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from spokehouse.operators import ordering
 from spokehouse.operators.selection import Selection, select_slice
 from spokehouse.queries import cleaning, dashboard, ingestion, inputs, quality, rollups, unpacked, warehouse, weather
 from spokehouse.session import using_settings
@@ -39,7 +41,7 @@ def _steps(plan):
         (rollups.station_daily_summary, 1),
         (quality.reconcile_trips, 1),
         (quality.stage_row_counts, 2),
-        (rollups.peak_bikes_in_use, 2),
+        (rollups.peak_bikes_in_use, 3),
     ],
 )
 def test_trips_are_scanned_and_parsed_once_inside_the_jvm(spark, sample, plan_of, query, shuffles):
@@ -64,6 +66,23 @@ def test_records_are_bound_to_their_files_without_a_shuffle(spark, sample, plan_
     assert "Exchange" not in _steps(plan_of(unpacked.uniform_trips(spark, sample)))
 
 
+def test_the_member_list_is_evaluated_in_one_job(spark, sample, monkeypatch):
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: stored.append(writer._df) or write(writer, path))
+    plans = [unpacked.uniform_trips(spark, sample), *stored]
+    assert sum("zip_entries" in str(plan.inputFiles()) for plan in plans) == 1
+
+
+def test_the_manifest_reads_no_content(spark, sample, monkeypatch, plan_of):
+    monkeypatch.setattr(ordering, "materialize", lambda rows: rows)
+    assert "file_bytes" not in plan_of(ingestion.archive_manifest(spark, sample))
+
+
+def test_the_dashboard_scans_the_serving_table_once_and_shuffles_nothing(spark, sample, plan_of):
+    steps = _steps(plan_of(dashboard.dashboard_refresh(spark, sample)))
+    assert steps.count("Scan") == 1 and "Exchange" not in steps
+
+
 @pytest.mark.parametrize("query", [cleaning.trips_unified, unpacked.uniform_trips, ingestion.uniform_csv_sink])
 def test_per_row_code_is_small_enough_to_be_compiled(spark, sample, plan_of, query):
     with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

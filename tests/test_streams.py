@@ -8,6 +8,7 @@ import pytest
 
 from spokehouse import schemas
 from spokehouse.operators.deliveries import file_versions
+from spokehouse.operators.trips import unify_trips
 from spokehouse.queries import inputs, streams_sql
 from spokehouse.sources.dataset import TABLE_SCHEMAS, stream_table
 from spokehouse.sources.objects import watch_objects
@@ -95,9 +96,9 @@ def test_each_uniform_file_is_loaded_once_however_old_or_large(spark, tmp_path,
     many = [str(number**5) for number in range(500)]
 
     def load():
-        loads.load_uniform_files(store.read_stream(1, large_file_bytes=1000), raw, options).awaitTermination()
+        loads.load_uniform_files(store.read_stream(1, bytes_per_task=1000), raw, options).awaitTermination()
 
-    write_files(tmp_path, {"uniform/a.csv.gz": uniform_gzip(raw_trip(), raw_trip(), raw_trip(ended_at="never"))})
+    write_files(tmp_path, {"uniform/_a.csv.gz": uniform_gzip(raw_trip(), raw_trip(), raw_trip(ended_at="never"))})
     with stop_at(StoredTable, "_write", after=True):
         load()
     large = uniform_gzip(*(raw_trip(ride_id=ride) for ride in many))
@@ -105,7 +106,7 @@ def test_each_uniform_file_is_loaded_once_however_old_or_large(spark, tmp_path,
     os.utime(tmp_path / "uniform/old.csv.gz", (1e9, 1e9))
     load()
     assert raw.read().count() == 504
-    assert values_of(spark.table("trips_unified"), "ride_id") == sorted([*many, "R1", "R1", "R1"])
+    assert values_of(unify_trips(raw.read()), "ride_id") == sorted([*many, "R1", "R1", "R1"])
 
 
 def test_the_earliest_archive_wins_an_output_even_if_it_comes_last(spark, tmp_path, options):
@@ -127,7 +128,9 @@ def test_the_earliest_archive_wins_an_output_even_if_it_comes_last(spark, tmp_pa
     arrive("a b/x.zip", zip_bytes(("a.csv", modern_csv("EARLY", "EARLY"))), 2020)
     ingest()
     arrive("a b/x.ZIP", zip_bytes(("a.csv", modern_csv("MIDDLE"))), 2021)
+    scratch = os.listdir(spark.conf.get("spark.checkpoint.dir"))
     ingest()
+    assert sorted(os.listdir(spark.conf.get("spark.checkpoint.dir"))) == sorted(scratch)
 
     assert values_of(store.read(), "ride_id") == ["EARLY", "EARLY"]
     assert_same_rows(archives.published_files(ledger.read()), [("a b/x.zip::a.csv", "uniform/a b/x.csv.gz", "NYC", 2)])

@@ -8,11 +8,15 @@ import pytest
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries import inputs
 from spokehouse.schemas import RAW_TRIPS, UNIFORM_COLUMNS
-from spokehouse.sources.uniform import LARGE_FILE_BYTES, UniformStore
+from spokehouse.sources.gzips import BYTES_PER_TASK
+from spokehouse.sources.uniform import UniformStore
 from tests import brute_force
 from tests.support import assert_same_rows, csv_bytes, frame, raw_trip, uniform_gzip, values_of, write_files
 
+HEADER, RECORD = csv_bytes(UNIFORM_COLUMNS), csv_bytes(raw_trip().values())
 MALFORMED = {
+    "invalid UTF-8": gzip.compress(HEADER + RECORD.replace(b"Mill", b"Caf\xe9")),
+    "bare CR": gzip.compress(HEADER + RECORD.replace(b"Mill", b"Mi\rll")),
     "short record": gzip.compress(csv_bytes(UNIFORM_COLUMNS, ["1"] * 18)),
     "long record": gzip.compress(csv_bytes(UNIFORM_COLUMNS, ["1"] * 20)),
     "word for a number": uniform_gzip(raw_trip(birth_year="unknown")),
@@ -21,12 +25,39 @@ MALFORMED = {
 }
 
 
-@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 0], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("bytes_per_task", [BYTES_PER_TASK, 1], ids=["whole", "in blocks"])
 @pytest.mark.parametrize("fault", MALFORMED)
-def test_a_malformed_file_fails_the_read(spark, tmp_path, fault, large_file_bytes):
+def test_a_malformed_file_fails_the_read(spark, tmp_path, fault, bytes_per_task):
     store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz": MALFORMED[fault]}))
-    with pytest.raises(Exception, match="(?i)malformed|not a number|truncated|unexpected end"):
-        store.read(large_file_bytes).collect()
+    with pytest.raises(Exception, match="(?i)malformed|not a number|truncated|utf-8"):
+        store.read(bytes_per_task).collect()
+
+
+@pytest.mark.parametrize("bytes_per_task", [BYTES_PER_TASK, 1], ids=["whole", "in blocks"])
+def test_blank_lines_are_no_records_and_a_quoted_line_break_stays(spark, tmp_path, bytes_per_task):
+    closing_cr = raw_trip(source_file="a.zip::a\r")
+    files = {
+        "uniform/blank.csv.gz": gzip.compress(HEADER + RECORD + b"\r\n" + RECORD),
+        "uniform/late header.csv.gz": gzip.compress(b"\r\n\n" + HEADER + RECORD),
+        "uniform/cr.csv.gz": uniform_gzip(closing_cr),
+    }
+    expected = [tuple(trip.values()) for trip in (raw_trip(), raw_trip(), raw_trip(), closing_cr)]
+    assert_same_rows(UniformStore(spark, write_files(tmp_path, files)).read(bytes_per_task), expected)
+
+
+def test_exactly_the_listed_outputs_are_loaded(spark, tmp_path):
+    finished = ["_a.csv.gz", ".b/b.csv.gz", "C.CSV.gz"]
+    paths = [*finished, "whole.csv.gz/part-0.csv.gz", "unfinished.csv.gz/part-0.csv.gz", "notes.txt.gz"]
+    files = {f"uniform/{path}": uniform_gzip(raw_trip()) for path in paths} | {"uniform/whole.csv.gz/_SUCCESS": b""}
+    store = UniformStore(spark, write_files(tmp_path, files))
+    expected = sorted(f"uniform/{name}" for name in [*finished, "whole.csv.gz"])
+    assert values_of(store.outputs(), "output_name") == values_of(store.read_text(), "output_name") == expected
+
+
+def test_an_output_whose_parts_are_missing_fails_the_read(spark, tmp_path):
+    store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz.commit": b"uniform-parts/gone"}))
+    with pytest.raises(Exception, match="uniform-parts/gone"):
+        store.read()
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):
@@ -39,11 +70,11 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):
     assert warehouse.raw.read().count() == 1
 
 
-@pytest.mark.parametrize("large_file_bytes", [0, 3000])
-def test_files_read_in_blocks_give_the_same_rows(spark, data_dir, large_file_bytes):
+@pytest.mark.parametrize("bytes_per_task", [1, 3000])
+def test_files_read_in_blocks_give_the_same_rows(spark, data_dir, bytes_per_task):
     store = UniformStore(spark, inputs.output_folder(spark, data_dir))
     expected = [tuple(trip.values()) for trip in brute_force.loaded_trips(data_dir)]
-    assert_same_rows(store.read(large_file_bytes), expected)
+    assert_same_rows(store.read(bytes_per_task), expected)
 
 
 @pytest.fixture(scope="module")
@@ -52,16 +83,15 @@ def scrambled_trips():
     rng = random.Random(11)
 
     def text():
-        return "".join(rng.choices(['"', '"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "a"], k=rng.randint(1, 5)))
+        return "".join(rng.choices('"",\\\n\r \t#\0a\ufffe\uffff', k=rng.randint(1, 5)))
 
     return [raw_trip(ride_id=text(), end_station_name=text(), source_file=f"a.zip::{text()}") for _ in range(3000)]
 
 
-@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 0], ids=["whole", "in blocks"])
-def test_any_text_is_loaded_as_written(spark, tmp_path, scrambled_trips, large_file_bytes):
-    ingested = [trip | {"source_file": f"{trip['source_file']}.csv"} for trip in scrambled_trips]
-    store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz": uniform_gzip(*ingested)}))
-    assert_same_rows(store.read(large_file_bytes), [tuple(trip.values()) for trip in ingested])
+@pytest.mark.parametrize("bytes_per_task", [BYTES_PER_TASK, 1], ids=["whole", "in blocks"])
+def test_any_text_is_loaded_as_written(spark, tmp_path, scrambled_trips, bytes_per_task):
+    store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz": uniform_gzip(*scrambled_trips)}))
+    assert_same_rows(store.read(bytes_per_task), [tuple(trip.values()) for trip in scrambled_trips])
 
 
 def test_any_text_survives_an_export(spark, tmp_path, scrambled_trips):
@@ -71,7 +101,7 @@ def test_any_text_survives_an_export(spark, tmp_path, scrambled_trips):
 
 
 def test_an_export_replaces_only_the_outputs_of_its_archives(spark, tmp_path):
-    store = UniformStore(spark, str(tmp_path)).create()
+    store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz": uniform_gzip(raw_trip(ride_id="a0"))}))
     kept, old, new = (raw_trip(ride_id=ride, source_file=f"{ride[0]}.zip::t.csv") for ride in ("a1", "b1", "b2"))
     store.export(frame(spark, RAW_TRIPS, [kept, old]))
     store.export(frame(spark, RAW_TRIPS, [new, new]))

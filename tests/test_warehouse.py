@@ -1,6 +1,9 @@
 """Stored tables, late deliveries and the incremental refresh, with stops and repeats."""
 
 from datetime import date, datetime
+from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from pyspark.sql.types import StructType
 from spokehouse.plans.refresh import apply_deliveries, refresh_summary
 from spokehouse.plans.warehouse import Warehouse, WeatherMatch
 from spokehouse.schemas import DELIVERIES, RAW_TRIPS, WEATHER_DAILY
+from spokehouse.sources import tables
 from spokehouse.sources.raw_trips import RawTrips
 from spokehouse.sources.tables import StoredTable
 from tests.support import frame, rows_of, stop_at, trip_on, values_of
@@ -88,17 +92,43 @@ def test_a_stopped_refresh_is_finished_by_the_next(spark, warehouse, last_writte
     assert _trips_by_date(warehouse) == REFRESHED
 
 
-@pytest.mark.parametrize("max_named_files", [0, 100])
-def test_successive_refreshes_take_back_what_an_earlier_one_added(spark, warehouse, max_named_files):
+def test_successive_refreshes_take_back_what_an_earlier_one_added(spark, warehouse):
     for deliveries in (SUPERSEDED, NEWEST):
         warehouse.raw.merge(frame(spark, DELIVERIES, deliveries))
-        refresh_summary(warehouse, max_named_files)
+        refresh_summary(warehouse)
     assert _trips_by_date(warehouse) == REFRESHED
 
 
-def test_a_refresh_opens_only_the_files_with_affected_dates(spark, warehouse, monkeypatch):
-    opened, read = [], RawTrips.read
-    monkeypatch.setattr(RawTrips, "read", lambda raw, data_files: opened.extend(data_files) or read(raw, data_files))
+def _damage(data_files):
+    """Make Parquet files unreadable, so that any job that opens one fails."""
+    for uri in data_files:
+        Path(urlparse(uri).path).write_bytes(b"made-up bytes that are no Parquet")
+
+
+def test_a_refresh_opens_only_the_files_with_affected_dates(spark, warehouse):
+    others = warehouse.raw.read().where("started_at > '2021-05-02'").select("_metadata.file_path")
+    _damage(values_of(others, "file_path"))
     apply_deliveries(warehouse, frame(spark, DELIVERIES, _delivery(1, 1, "extra", "2021-05-01")))
-    assert len(opened) == 2
     assert _trips_by_date(warehouse) == {"2021-05-01": 2, "2021-05-31": 2, "2021-06-01": 1}
+
+
+def test_a_late_batch_costs_no_more_than_an_early_one(spark, tmp_path):
+    raw, record_reads = RawTrips(spark, str(tmp_path)), []
+    for number in range(1, 6):
+        earlier = raw.stored.read_or_empty().inputFiles()
+        pieces = frame(spark, DELIVERIES, _delivery(number, 7 - number, "june", "2021-06-01"))
+        with mock.patch.object(tables, "read_bytes", wraps=tables.read_bytes) as reading:
+            raw.merge_batch(pieces, str(number))
+        record_reads.append(reading.call_count)
+        _damage(earlier)
+    assert record_reads[1] == record_reads[-1]
+    assert raw.stored.read_writes(raw.stored.writes()[-1:]).isEmpty()
+
+
+def test_a_torn_record_of_writes_leaves_the_version_before(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), StructType.fromDDL("id long"))
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    (tmp_path / "_writes.even.json").write_text("[[1, ")
+    table.append(spark.range(2, 3))
+    assert values_of(table.read(), "id") == [0, 2]
