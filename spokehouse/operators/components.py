@@ -7,13 +7,16 @@ has more edges than it started with, and needs a polylogarithmic number of passe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import join_lookup
 from spokehouse.scratch import materialize
 
+_BROADCAST_BYTES = 8 << 20
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's own lowest neighbour, if it has a lower one."""
-    lowest = edges.groupBy(F.col("high").alias("middle")).agg(F.min("low").alias("lowest"))
-    moved = edges.join(lowest, F.col("low") == F.col("middle"), "left")
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    moved = join_lookup(edges, lowest, ["low"], "left", _BROADCAST_BYTES)
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
@@ -21,7 +24,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(lowest, "high").select(node.alias("high"), F.col("lowest").alias("low")).distinct()
+    joined = join_lookup(edges, lowest, ["high"], "inner", _BROADCAST_BYTES)
+    return joined.select(node.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
