@@ -16,13 +16,14 @@ from pyspark.sql.types import StructType
 
 from spokehouse.llm.arrays import run_offsets
 from spokehouse.operators.joins import join_lookup
+from spokehouse.session import SMALL_BATCHES, set_defaults
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 T = TypeVar("T")
 
 SLICE_BYTES = 512 << 10
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 DOCUMENTS_PER_TASK = 20_000
 
 
@@ -85,7 +86,8 @@ def _typed(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: StructType | str) -> DataFrame:
-    """`mapInArrow` for a function that yields plain columns."""
+    """`mapInArrow` for a function that yields plain columns, in small batches unless the session has chosen a size."""
+    set_defaults(rows.sparkSession, SMALL_BATCHES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -110,6 +112,11 @@ def annotate(rows: DataFrame, work: Callable[..., Columns], columns: str) -> Dat
     return unpacked(map_batches(rows, run, StructType([rows.schema["row"], *StructType.fromDDL(columns)])))
 
 
+def usual_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle should have at least: the session's shuffle partitions, and one for each core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def map_groups(
     rows: DataFrame,
     key: str,
@@ -121,7 +128,7 @@ def map_groups(
     """Stream the rows of each value of the integer column `key` through `work`, sorted by `order`.
 
     Unlike `applyInArrow`, this orders a group and leaves it to `work` how much of it to hold. The groups
-    are dealt over at least `tasks` tasks and all cores, since their bytes say little about their cost.
+    are dealt in turn over at least `tasks` tasks, so groups that are numbered from 0 never pile up in one.
     """
 
     def pieces(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -134,5 +141,6 @@ def map_groups(
         for _, group in groupby(pieces(batches), lambda piece: piece[0]):
             yield from work(batch for _, batch in group)
 
-    dealt = rows.repartition(max(tasks, 2 * rows.sparkSession.sparkContext.defaultParallelism), key)
+    tasks = max(tasks, usual_tasks(rows.sparkSession))
+    dealt = rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
     return map_batches(dealt.sortWithinPartitions(key, *order), run, schema)

@@ -13,7 +13,7 @@ from spokehouse.llm.bpe import Codec, decode_ids, encode_texts
 from tests.llm.support import documents, odd_rows, prose, tokenizer_path
 from tests.support import assert_same_rows, rows_of, table_rows
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "</w>", "'s", "'LL", " ", "\n", "ΟΔΟΣ", "İ", "é", "aa"]
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "</w>", "'s", "'LL", " ", "\n", "ΟΔΟΣ", "İ", "é", "aa", ".", ",", "\xa0"]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
@@ -33,7 +33,7 @@ def assert_same_as_library(pair, texts):
 @settings(deadline=None, max_examples=300)
 @given(parts=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12))
 def test_any_text_encodes_and_decodes_as_in_the_library(pair, parts):
-    assert_same_as_library(pair, ["".join(parts)])
+    assert_same_as_library(pair, ["".join(parts), *parts, ""])
 
 
 def test_every_character_of_the_fast_path(pair):
