@@ -6,28 +6,32 @@ it is enough to sort the suffixes at anchors, about one in 185 for windows of 40
 
 1. A sample of suffixes gives the splitters of the sorted order.
 2. Each task sorts its suffixes in runs, cuts each run at the splitters, and sends the pieces front-coded.
-3. The pieces of each range are merged with an LCP loser tree (`suffix_runs`).
+3. The pieces of each range are merged with an LCP loser tree (`suffix_runs`). Where the ranges are too many
+   for one pass, runs are first cut coarsely, merged into new runs and cut again.
 4. A window repeats where two suffixes share the part of it after the anchor, by the LCPs of the merge, and
    the part before the anchor, by the bytes that travel with each suffix.
 
 All suffixes with the same core, their first few bytes, must meet in one range. Copies within a run are settled
-there and sent once. Where the sample shows that a core would still flood a range, its windows are anchored anew
-in smaller groups, which have longer cores.
+there and sent on once. Where the sample shows that a core would still flood a range, its windows are anchored
+anew in smaller groups, which have longer cores.
 """
 
 import math
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+import struct
+import zlib
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
-from itertools import islice, pairwise
+from functools import cached_property, partial
+from itertools import compress, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import GOLDEN, integers_at, offsets_of, packed, run_offsets, starts_run
+from spokehouse.llm.arrays import GOLDEN, integers_at, packed, run_offsets, starts_run
 from spokehouse.llm.frames import (
     Batches,
     Columns,
@@ -40,24 +44,34 @@ from spokehouse.llm.frames import (
     text_key,
     text_slices,
 )
-from spokehouse.llm.suffix_runs import adjacent_lcps, front_code, front_decode, merge_runs
+from spokehouse.llm.suffix_runs import Entry, adjacent_lcps, front_code, front_decode, merge_runs
 from spokehouse.scratch import Scratch, materialize, materialize_measured
 
 CORE_BYTES = 32
-SUFFIXES_PER_RUN = 50_000
-SUFFIXES_PER_RANGE = 50_000
 SAMPLES_PER_RANGE = 32
 # This bounds the splitters, and the flooding cores of each level, that are broadcast. Beyond it ranges grow.
-MAX_RANGES = 1 << 20
+MAX_RANGES = 1 << 22
 
 _WINDOWS_AT_A_TIME = 1 << 16
+_WINDOWS_PER_SAMPLE = 2048
 _REFINEMENT = 4
 
-# An anchor is the suffix, led by its level and cut after its last window; the bytes before it, back to its first
-# window; the key of its text; and its position there.
-Anchor = tuple[bytes, bytes, bytes, int]
-_HEADER = np.dtype([("text_key", "V16"), ("position", "<i4"), ("before", "<u2"), ("lcp", "<u2"), ("tail", "<u2")])
-_SPAN = np.dtype([("text_key", "V16"), ("start", "<i4"), ("end", "<i4")])
+# An anchor is a suffix, led by its level and cut after its last window, and an origin. That is the `_PLACE`, the
+# key of its text and its position there, followed by the bytes before it, back to its first window.
+Anchor = tuple[bytes, bytes]
+_PLACE = np.dtype([("text_key", "V16"), ("position", "<i4")])
+_SPANS = np.dtype([("text_key", "V16"), ("start", "<i4"), ("end", "<i4")])
+# A piece is compressed `content` of `size` bytes: part of a run, or spans that a run has settled by itself.
+_PIECES = "range int, is_settled boolean, size int, content binary"
+
+
+@dataclass(frozen=True)
+class SortSizes:
+    """The suffixes in a `run` and in a `range`, and the most pieces that a run is cut into. No result depends on them."""
+
+    run: int = 50_000
+    range: int = 50_000
+    fan_out: int = 8192
 
 
 @dataclass(frozen=True)
@@ -104,7 +118,7 @@ class Anchoring:
                 level, position, first, last = pending.pop()
                 suffix = bytes([level]) + text[position : last + self.min_bytes]
                 if not self.flooding or self.core(suffix) not in self.flooding:
-                    yield suffix, text[first:position], key, position
+                    yield suffix, struct.pack("<16si", key, position) + text[first:position]
                     continue
                 width = self.widths[level + 1]
                 for moved in range(position, first - 1, -width):
@@ -117,59 +131,94 @@ class Anchoring:
                 yield from self.anchors(text, key)
 
 
-def _plan_ranges(texts: DataFrame, min_bytes: int, range_suffixes: int) -> tuple[Anchoring, list[bytes]]:
-    """The anchoring and the splitters. They come from a sample and decide only where a suffix is merged."""
-    sample = materialize(texts.sample(min(1.0, SAMPLES_PER_RANGE / range_suffixes), seed=0).distinct())
-    anchoring = Anchoring(min_bytes)
-    while True:
+def _context(anchor: Anchor) -> tuple[bytes, bytes]:
+    """The bytes after and before an anchor. Anchors with the same context are copies."""
+    return anchor[0], anchor[1][_PLACE.itemsize :]
 
-        def cores(batches: Batches, anchoring: Anchoring = anchoring) -> Iterator[Columns]:
-            anchors = anchoring.all_anchors(batches)
-            while chunk := list(islice(anchors, SUFFIXES_PER_RUN)):
-                yield [anchoring.core(anchor[0]) for anchor in chunk], [anchor[0] + anchor[1] for anchor in chunk]
 
-        sampled = map_batches(sample, cores, "core binary, context binary")
+def _sampled_cores(batches: Batches, anchoring: Anchoring) -> Iterator[Columns]:
+    anchors = anchoring.all_anchors(batches)
+    while chunk := list(islice(anchors, 4096)):
+        yield [anchoring.core(suffix) for suffix, _ in chunk], [b"".join(_context(anchor)) for anchor in chunk]
+
+
+def _plan_ranges(texts: DataFrame, min_bytes: int, range_suffixes: int) -> tuple[Anchoring, list[bytes]]:
+    """The anchoring and the splitters. They come from a sample of stretches and decide only where a suffix is merged."""
+    stretches = texts.selectExpr("text", f"explode(sequence(1, length(text) - {min_bytes - 1}, {_WINDOWS_PER_SAMPLE})) AS at")
+    drawn = stretches.sample(min(1.0, SAMPLES_PER_RANGE / range_suffixes), seed=0)
+    sample = drawn.selectExpr(f"substring(text, at, {_WINDOWS_PER_SAMPLE + min_bytes - 1}) AS text", "X'' AS text_key")
+    sample, anchoring = materialize(sample.distinct()), Anchoring(min_bytes)
+    while True:
+        sampled = map_batches(sample, partial(_sampled_cores, anchoring=anchoring), "core binary, context binary")
         counted = sampled.groupBy("core").agg(F.count_distinct(F.xxhash64("context")).alias("n"))
         counted, measured = materialize_measured(counted, samples=F.sum("n"), most=F.max("n"))
         stride = max(min(SAMPLES_PER_RANGE, range_suffixes), math.ceil((measured["samples"] or 0) / MAX_RANGES))
         if (measured["most"] or 0) <= stride:
-            splitters = counted.orderBy("core").where(F.monotonically_increasing_id() % stride == 0)
-            return anchoring, sorted(bytes(row.core) for row in splitters.collect())
-        flooding = {bytes(row.core) for row in counted.where(F.col("n") > stride).collect()}
-        anchoring = replace(anchoring, flooding=anchoring.flooding | flooding)
-
+            in_order = counted.orderBy("core").selectExpr("core", "explode(sequence(1, n))")
+            splitters = in_order.where(F.monotonically_increasing_id() % stride == 0).toArrow()["core"]
+            return anchoring, sorted(splitters.to_pylist())
+        flooding = counted.where(F.col("n") > stride).toArrow()["core"]
+        anchoring = replace(anchoring, flooding=anchoring.flooding.union(flooding.to_pylist()))
+
+
+def _spans(origins: Iterable[bytes], before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The `_SPANS` of so many bytes `before` and `after` each anchor. Those that touch are joined."""
+    places = np.frombuffer(b"".join(origin[: _PLACE.itemsize] for origin in origins), _PLACE)
+    spans = np.empty(len(places), _SPANS)
+    spans["text_key"], spans["start"], spans["end"] = places["text_key"], places["position"] - before, places["position"] + after
+    spans = spans[np.lexsort((spans["start"], spans["text_key"].view("S16")))]
+    text = np.cumsum(starts_run(spans["text_key"])) << 32
+    reach = np.maximum.accumulate(np.append(-1, text + spans["end"]))
+    firsts = np.flatnonzero(text + spans["start"] > reach[:-1])
+    joined = spans[firsts]
+    joined["end"] = np.maximum.reduceat(spans["end"], firsts)
+    return joined
+
+
+def _cut_run(run: list[Anchor], lcps: np.ndarray, splitters: list[bytes], step: int) -> Columns:
+    """Settle the copies in a sorted run, and cut it into `_PIECES` at every `step`-th splitter.
+
+    A piece that covers several ranges goes to any one of them, so that no task gets more than a range's worth.
+    """
+    first_with: dict[tuple[bytes, bytes], int] = {}
+    firsts = np.array([first_with.setdefault(_context(anchor), number) for number, anchor in enumerate(run)])
+    copies = list(compress(run, np.bincount(firsts)[firsts] > 1))
+    lengths = np.array([(len(origin) - _PLACE.itemsize, len(suffix) - 1) for suffix, origin in copies], int).reshape(-1, 2)
+    contents = [_spans((origin for _, origin in copies), *lengths.T).tobytes()]
+
+    is_sent = firsts == np.arange(len(run))
+    (suffixes, origins), lcps = zip(*compress(run, is_sent)), lcps[is_sent]
+    lowest_range = np.array([bisect_right(splitters, suffix) for suffix in suffixes]) // step * step
+    cuts = run_offsets(lowest_range)
+    lcps[cuts[:-1]] = 0
+    entries = zip(lcps.tolist(), suffixes, origins)
+    contents += [front_code(islice(entries, count)) for count in np.diff(cuts).tolist()]
+
+    salt, n_ranges, lowest = zlib.crc32(lcps.tobytes() + origins[0]), len(splitters) + 1, lowest_range[cuts[:-1]]
+    ranges = np.append(salt % n_ranges, lowest + salt % np.minimum(step, n_ranges - lowest))
+    compressed = [pa.compress(content, "zstd", asbytes=True) for content in contents]
+    return ranges, np.arange(len(ranges)) == 0, list(map(len, contents)), compressed
+
+
+def _sort_runs(batches: Batches, plan: PerWorker, run_suffixes: int, step: int) -> Iterator[Columns]:
+    anchoring, splitters = plan.get()
+    anchors = anchoring.all_anchors(batches)
+    while run := sorted(islice(anchors, run_suffixes)):
+        yield _cut_run(run, adjacent_lcps([suffix for suffix, _ in run]), splitters, step)
 
-def _encode_piece(anchors: Sequence[Anchor]) -> bytes:
-    suffixes, befores, keys, positions = zip(*anchors)
-    headers = np.empty(len(anchors), _HEADER)
-    headers["text_key"], headers["position"] = np.frombuffer(b"".join(keys), "V16"), positions
-    headers["before"] = list(map(len, befores))
-    headers["lcp"], headers["tail"], tails = front_code(suffixes)
-    return b"".join([headers.tobytes(), *befores, tails])
 
+def _contents(pieces: pa.RecordBatch) -> Iterator[bytes]:
+    return (pa.decompress(piece["content"], piece["size"], "zstd", asbytes=True) for piece in pieces.to_pylist())
 
-def _sorted_runs(batches: Batches, anchoring: Anchoring, splitters: list[bytes], run_suffixes: int) -> Iterator[Columns]:
-    """The pieces of each run, as `range`, number of `anchors`, and `size` and `content` of the compressed piece.
 
-    A row with 0 anchors holds the spans that the run has settled by itself.
-    """
-    anchors = anchoring.all_anchors(batches)
-    while run := sorted(islice(anchors, run_suffixes)):
-        is_copy = np.array([False, *(a[0] == b[0] and a[1] == b[1] for a, b in pairwise(run)), False])
-        settled = [run[index] for index in np.flatnonzero(is_copy[:-1] | is_copy[1:])]
-        spans = {(key, at - len(before), at + len(suffix) - 1) for suffix, before, key, at in settled}
-        run = [run[index] for index in np.flatnonzero(~is_copy[:-1])]
-
-        any_range = int.from_bytes(run[len(run) // 2][2], "big") % (len(splitters) + 1)
-        pieces, start = [(any_range, 0, np.array(list(spans), _SPAN).tobytes())], 0
-        while start < len(run):
-            number = bisect_left(splitters, run[start][0] + b"\0")
-            end = bisect_left(run, (splitters[number],), start) if number < len(splitters) else len(run)
-            pieces.append((number, end - start, _encode_piece(run[start:end])))
-            start = end
-        numbers, counts, contents = zip(*pieces)
-        compressed = [pa.compress(content, "zstd", asbytes=True) for content in contents]
-        yield list(numbers), list(counts), list(map(len, contents)), compressed
+def _merge_and_cut(batches: Batches, plan: PerWorker, step: int) -> Iterator[Columns]:
+    """Merge coarse pieces into a new run, and cut that more finely."""
+    runs = []
+    for batch in batches:
+        yield batch.filter(batch["is_settled"]).columns
+        runs += map(front_decode, _contents(batch.filter(pc.invert(batch["is_settled"]))))
+    if merged := list(merge_runs(runs)):
+        yield _cut_run([entry[1:] for entry in merged], np.array([entry[0] for entry in merged]), plan.get()[1], step)
 
 
 def _longest_match(lcps: np.ndarray) -> np.ndarray:
@@ -198,59 +247,52 @@ def _repeated_offsets(lcps: np.ndarray, befores: list[bytes], min_bytes: int) ->
     return most, fewest
 
 
-def _span_columns(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Columns:
-    return packed(keys, np.arange(len(keys) + 1)), starts, ends
+def _repeats(suffix_array: Iterator[Entry], min_bytes: int) -> np.ndarray:
+    """The repeated `_SPANS` around the anchors of a stretch of the suffix array."""
+    lcps, origins = [], []
+    for lcp, _, origin in suffix_array:
+        # The level is no byte of the text.
+        lcps.append(lcp - 1)
+        origins.append(origin)
+    # A suffix that shares its core with neither neighbour is in no repeat.
+    in_company = _longest_match(np.array(lcps)) >= min(CORE_BYTES, min_bytes)
+    origins = list(compress(origins, in_company))
+    most, fewest = _repeated_offsets(np.array(lcps)[in_company], [origin[_PLACE.itemsize :] for origin in origins], min_bytes)
+    return _spans(compress(origins, most >= 0), most[most >= 0], min_bytes - fewest[most >= 0])
 
 
 def _merge_range(batches: Batches, min_bytes: int) -> Iterator[Columns]:
     """Merge the pieces of one range, and give the `text_key`, `start` and `end` of the repeats around its anchors."""
-    headers, befores, runs = [], [], []
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        content = pa.decompress(piece["content"], piece["size"], "zstd", asbytes=True)
-        if not piece["anchors"]:
-            settled = np.frombuffer(content, _SPAN)
-            yield _span_columns(settled["text_key"], settled["start"], settled["end"])
-            continue
-        own = np.frombuffer(content, _HEADER, piece["anchors"]).copy()
-        tails_start = own.nbytes + int(own["before"].sum())
-        headers.append(own)
-        befores.append(content[own.nbytes : tails_start])
-        runs.append(front_decode(own["lcp"], own["tail"], content[tails_start:]))
-    if not runs:
-        return
-
-    run_of, lcps = np.fromiter(merge_runs(runs), np.dtype((np.int64, 2))).T
-    suffix_array = np.argsort(np.argsort(run_of, kind="stable"))
-    headers, befores = np.concatenate(headers), b"".join(befores)
-    # The level is no byte of the text. A suffix that shares its core with neither neighbour is in no repeat.
-    lcps = lcps - 1
-    in_company = _longest_match(lcps) >= min(CORE_BYTES, min_bytes)
-    anchors, offsets = suffix_array[in_company], offsets_of(headers["before"])
-    own_befores = [befores[start:end] for start, end in zip(offsets[anchors].tolist(), offsets[anchors + 1].tolist())]
-    most, fewest = _repeated_offsets(lcps[in_company], own_befores, min_bytes)
-    found, repeats = headers[anchors][most >= 0], most >= 0
-    positions = found["position"]
-    yield _span_columns(found["text_key"], positions - most[repeats], positions - fewest[repeats] + min_bytes)
-
-
-def _texts_as_bytes(docs: DataFrame, *others) -> DataFrame:
+
+    def as_columns(spans: np.ndarray) -> Columns:
+        return packed(spans["text_key"], np.arange(len(spans) + 1)), spans["start"], spans["end"]
+
+    runs = []
+    for batch in batches:
+        yield as_columns(np.frombuffer(b"".join(_contents(batch.filter(batch["is_settled"]))), _SPANS))
+        runs += map(front_decode, _contents(batch.filter(pc.invert(batch["is_settled"]))))
+    if runs:
+        yield as_columns(_repeats(merge_runs(runs), min_bytes))
+
+
+def _texts_as_bytes(docs: DataFrame, *others: Column) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     return docs.select(*others, text).select("*", text_key("text"))
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, run_suffixes: int, range_suffixes: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, min_bytes: int, sizes: SortSizes) -> DataFrame:
     """The `text_key` of each text that holds a repeat, and its maximal repeated `spans` in order."""
     texts = _texts_as_bytes(docs).where(F.octet_length("text") >= min_bytes)
-    anchoring, splitters = _plan_ranges(texts, min_bytes, range_suffixes)
-    plan = PerWorker(docs.sparkSession, lambda: (anchoring, splitters))
-    pieces = map_batches(
-        texts,
-        lambda batches: _sorted_runs(batches, *plan.get(), run_suffixes),
-        "range int, anchors int, size int, content binary",
-    )
+    anchoring, splitters = _plan_ranges(texts, min_bytes, sizes.range)
+    plan, tasks = PerWorker(docs.sparkSession, lambda: (anchoring, splitters)), (len(splitters) + 1) * sizes.range // SortSizes.range
+    step = 1
+    while step * sizes.fan_out <= len(splitters):
+        step *= sizes.fan_out
+    pieces = map_batches(texts, partial(_sort_runs, plan=plan, run_suffixes=sizes.run, step=step), _PIECES)
+    while step := step // sizes.fan_out:
+        pieces = map_groups(pieces, "range", partial(_merge_and_cut, plan=plan, step=step), _PIECES, ["content"], tasks)
     schema = "text_key binary, start int, end int"
-    tasks = len(splitters) * range_suffixes // SUFFIXES_PER_RANGE
-    spans = map_groups(pieces, "range", lambda batches: _merge_range(batches, min_bytes), schema, tasks=tasks)
+    spans = map_groups(pieces, "range", partial(_merge_range, min_bytes=min_bytes), schema, tasks=tasks)
 
     # With starts and ends sorted apart, the spans break exactly where a start lies beyond the end before it.
     gathered = spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -267,8 +309,7 @@ def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 400,
     as_text: bool = False,
-    run_suffixes: int = SUFFIXES_PER_RUN,
-    range_suffixes: int = SUFFIXES_PER_RANGE,
+    sizes: SortSizes = SortSizes(),
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of `min_bytes` bytes that also starts anywhere else.
@@ -279,22 +320,22 @@ def remove_repeats(
     Gives `n_bytes`, `n_removed`, the maximal removed `spans` (`start` from 0, `end` exclusive) and the `kept`
     bytes. With `as_text`, `kept` is a string, without the characters that a span cuts in two.
     """
-    if not 8 <= min_bytes < 65_535:
-        raise ValueError("A repeat must have from 8 to 65,534 bytes.")
+    if not 8 <= min_bytes <= 65_000:
+        raise ValueError("A repeat must have from 8 to 65,000 bytes.")
     with Scratch(docs.sparkSession) as scratch:
-        spans = _repeated_spans(docs, min_bytes, run_suffixes, range_suffixes)
+        spans = _repeated_spans(docs, min_bytes, sizes)
         with scratch.keeping():
             rows = attach(_texts_as_bytes(docs, carried(keep)), spans, "text_key")
 
     def cut(texts: pa.Array, all_spans: pa.Array) -> Columns:
-        sizes, removed, kept = [], [], []
+        lengths, removed, kept = [], [], []
         for text, own in zip(texts.to_pylist(), all_spans.to_pylist()):
             edges = [0, *(edge for span in own for edge in span.values()), len(text)]
             rest = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-            sizes.append(len(text))
+            lengths.append(len(text))
             removed.append(len(text) - sum(map(len, rest)))
             kept.append("".join(part.decode(errors="ignore") for part in rest) if as_text else b"".join(rest))
-        return sizes, removed, all_spans, kept
+        return lengths, removed, all_spans, kept
 
     rows = rows.select("row", "text", F.coalesce("spans", F.array()).alias("spans"))
     kind = "string" if as_text else "binary"

@@ -4,15 +4,16 @@ A run is front-coded: each string is stored as the length of the prefix that it
 LCP) and the rest. The same lengths let a merge decide most games without looking at a single byte.
 """
 
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from spokehouse.llm.arrays import offsets_of
+# The LCP, the string, and whatever bytes travel with it.
+Entry = tuple[int, bytes, bytes]
 
-Run = Iterator[tuple[int, bytes]]
-
-_EXHAUSTED = (-1, b"")
+_EXHAUSTED = (-1, b"", b"")
+_LENGTHS, _LENGTHS_BYTES = "<HHH", 6
 _ROWS_AT_A_TIME = 2048
 
 
@@ -28,19 +29,22 @@ def adjacent_lcps(strings: Sequence[bytes]) -> np.ndarray:
     return np.minimum(lcps, np.minimum(lengths, np.roll(lengths, 1)))
 
 
-def front_code(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """Sorted strings as their LCPs, the lengths of what remains of them, and these remainders."""
-    lcps = adjacent_lcps(strings)
-    tails = [string[lcp:] for string, lcp in zip(strings, lcps.tolist())]
-    return lcps, np.fromiter(map(len, tails), np.int64, len(tails)), b"".join(tails)
+def front_code(run: Iterable[Entry]) -> bytes:
+    """A sorted run, whose first LCP is 0, without the common prefixes."""
+    return b"".join(
+        struct.pack(_LENGTHS, lcp, len(string) - lcp, len(extra)) + extra + string[lcp:] for lcp, string, extra in run
+    )
 
 
-def front_decode(lcps: np.ndarray, lengths: np.ndarray, tails: bytes) -> Run:
-    """The inverse of `front_code`, one (LCP, string) at a time."""
-    string, offsets = b"", offsets_of(lengths).tolist()
-    for lcp, start, end in zip(lcps.tolist(), offsets, offsets[1:]):
-        string = string[:lcp] + tails[start:end]
-        yield lcp, string
+def front_decode(content: bytes) -> Iterator[Entry]:
+    """The inverse of `front_code`."""
+    string, end = b"", 0
+    while end < len(content):
+        lcp, tail_length, extra_length = struct.unpack_from(_LENGTHS, content, end)
+        middle = end + _LENGTHS_BYTES + extra_length
+        end = middle + tail_length
+        string = string[:lcp] + content[middle:end]
+        yield lcp, string, content[middle - extra_length : middle]
 
 
 def _compare(first: bytes, second: bytes, known: int) -> tuple[bool, int]:
@@ -58,8 +62,8 @@ def _compare(first: bytes, second: bytes, known: int) -> tuple[bool, int]:
     return len(first) < len(second), shorter
 
 
-def merge_runs(runs: Iterable[Run]) -> Iterator[tuple[int, int]]:
-    """Merge runs with a loser tree. Gives, in sorted order, the run of each string and its LCP with the one before.
+def merge_runs(runs: Iterable[Iterator[Entry]]) -> Iterator[Entry]:
+    """Merge runs into one with a loser tree.
 
     A node holds the run that lost there and its LCP with the string that beat it. On the path of the last
     winner, that string is the last winner, as it is for the next string of the winner's run. Whichever of two
@@ -68,10 +72,10 @@ def merge_runs(runs: Iterable[Run]) -> Iterator[tuple[int, int]]:
     runs = list(runs)
     leaves = 1 << max(len(runs) - 1, 0).bit_length()
     runs += [iter(())] * (leaves - len(runs))
-    heads, losers, loser_lcps = [b""] * leaves, [-1] * leaves, [0] * leaves
+    heads, extras, losers, loser_lcps = [b""] * leaves, [b""] * leaves, [-1] * leaves, [0] * leaves
 
     def play(run: int) -> tuple[int, int]:
-        lcp, heads[run] = next(runs[run], _EXHAUSTED)
+        lcp, heads[run], extras[run] = next(runs[run], _EXHAUSTED)
         node = (leaves + run) >> 1
         while node:
             rival, rival_lcp = losers[node], loser_lcps[node]
@@ -88,7 +92,7 @@ def merge_runs(runs: Iterable[Run]) -> Iterator[tuple[int, int]]:
             node >>= 1
         return run, lcp
 
-    winner = [play(run) for run in range(leaves)][-1]
-    while winner[1] >= 0:
-        yield winner
-        winner = play(winner[0])
+    winner, lcp = [play(run) for run in range(leaves)][-1]
+    while lcp >= 0:
+        yield lcp, heads[winner], extras[winner]
+        winner, lcp = play(winner)

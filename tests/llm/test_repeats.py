@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from spokehouse.llm import queries
-from spokehouse.llm.repeats import Anchoring, _plan_ranges, _texts_as_bytes, remove_repeats
-from spokehouse.llm.suffix_runs import front_code, front_decode, merge_runs
+from spokehouse.llm.repeats import Anchoring, SortSizes, _context, _plan_ranges, _texts_as_bytes, remove_repeats
+from spokehouse.llm.suffix_runs import adjacent_lcps, front_code, front_decode, merge_runs
 from tests.llm.brute_force import without_repeats
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of, table_rows
@@ -31,17 +31,20 @@ def patchwork(seed, count, width):
 
 @given(st.lists(st.lists(st.text("\0a", max_size=24).map(str.encode), max_size=8).map(sorted), max_size=6))
 def test_the_loser_tree_sorts_and_keeps_the_common_prefixes(runs):
-    merged = list(merge_runs(front_decode(*front_code(run)) for run in runs))
-    cursors = list(map(iter, runs))
-    strings = [next(cursors[run]) for run, _ in merged]
-    assert strings == sorted(string for run in runs for string in run)
-    assert [lcp for _, lcp in merged] == [len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)]
+    def entries(strings):
+        return [(len(os.path.commonprefix(pair)), pair[1], pair[1][::-1]) for pair in zip([b"", *strings], strings)]
 
+    merged = merge_runs(front_decode(front_code(entries(run))) for run in runs)
+    assert list(merged) == entries(sorted(string for run in runs for string in run))
+    assert all(adjacent_lcps(run).tolist() == [lcp for lcp, _, _ in entries(run)] for run in runs)
 
-@pytest.mark.parametrize(("width", "run", "per_range"), [(400, 50_000, 50_000), (400, 40, 4), (60, 100, 8), (12, 500, 200)])
-def test_removed_bytes_equal_those_of_counting_every_window(spark, width, run, per_range):
-    rows = [*enumerate(patchwork(width, 60, width)), *(odd_rows() if run == 50_000 else [])]
-    result = remove_repeats(documents(spark, rows), width, False, run, per_range, keep=["doc_id", "spans", "kept"])
+
+@pytest.mark.parametrize(
+    ("width", "sizes"), [(400, SortSizes()), (400, SortSizes(40, 4)), (60, SortSizes(100, 8, 4)), (12, SortSizes(500, 200))]
+)
+def test_removed_bytes_equal_those_of_counting_every_window(spark, width, sizes):
+    rows = [*enumerate(patchwork(width, 60, width)), *(odd_rows() if sizes == SortSizes() else [])]
+    result = remove_repeats(documents(spark, rows), width, sizes=sizes, keep=["doc_id", "spans", "kept"])
     expected = [(row[0], *cut) for row, cut in zip(rows, without_repeats([row[1] for row in rows], width))]
     assert_same_rows([(row.doc_id, list(map(tuple, row.spans)), bytes(row.kept)) for row in result.collect()], expected)
 
@@ -51,7 +54,7 @@ def test_a_passage_in_every_document_floods_no_range(spark):
     anchoring, _ = _plan_ranges(_texts_as_bytes(documents(spark, texts)), 400, 32)
 
     def most_contexts_of_a_core(used):
-        contexts = {anchor[:2] for text in texts for anchor in used.anchors(text.encode(), b"")}
+        contexts = {_context(anchor) for text in texts for anchor in used.anchors(text.encode(), b"")}
         return max(Counter(used.core(suffix) for suffix, _ in contexts).values())
 
     assert most_contexts_of_a_core(Anchoring(400)) > 100
