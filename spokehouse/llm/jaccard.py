@@ -21,7 +21,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, owners, packed, run_offsets, spans, starts_run
@@ -36,6 +36,7 @@ from spokehouse.llm.frames import (
     text_key,
     text_slices,
     unpacked,
+    usual_tasks,
     whole_text,
 )
 from spokehouse.llm.words import between_spaces, split_words
@@ -43,9 +44,11 @@ from spokehouse.operators.components import component_roots
 from spokehouse.scratch import Scratch, materialize, materialize_measured
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
-SHINGLES_PER_SHARD = 1 << 20
+# A shard holds a task's fair share of the candidates' shingles, within these bounds.
+SHINGLES_PER_SHARD, _SMALLEST_SHARD = 1 << 20, 1 << 15
 
 _SLICES_PER_BLOCK = 16
+_POSTINGS_AT_A_TIME = 1 << 21
 # A text counts as this many more shingles, which bounds the number of texts in a shard.
 _TEXT_OVERHEAD = 256
 # One text in this many is in a second shard of its crowd too, which ties the pieces of a large group together.
@@ -120,6 +123,13 @@ def _blocks(kind: int, values: np.ndarray, routes: np.ndarray, buckets: np.ndarr
     return buckets[order[offsets[:-1]]], np.full(len(offsets) - 1, kind), packed(postings, offsets)
 
 
+def _is_surplus(signatures: np.ndarray) -> np.ndarray:
+    """Marks all but two of each signature's postings, which must be those of distinct texts."""
+    order, surplus = np.argsort(signatures), np.zeros(len(signatures), bool)
+    surplus[order[2:]] = signatures[order[2:]] == signatures[order[:-2]]
+    return surplus
+
+
 def _post(batches: Batches, similarity: Similarity, buckets: int) -> Iterator[Columns]:
     """Blocks of postings. Of a signature, only two go to its bucket, which is enough to show that it is shared."""
     slices = text_slices(batches)
@@ -134,47 +144,63 @@ def _post(batches: Batches, similarity: Similarity, buckets: int) -> Iterator[Co
         sizes, signatures, posted = map(np.concatenate, zip(*parts))
         yield _blocks(_SIZES, sizes, seen, np.full(len(seen), seen.sum() % buckets))
 
-        routes, order = np.repeat(seen, posted), np.argsort(signatures)
-        surplus = np.zeros(len(order), bool)
-        surplus[order[2:]] = signatures[order[2:]] == signatures[order[:-2]]
+        routes, surplus = np.repeat(seen, posted), _is_surplus(signatures)
         yield _blocks(_SHARED, signatures[surplus], routes[surplus], routes[surplus] % buckets)
         yield _blocks(_UNDECIDED, signatures[~surplus], routes[~surplus], signatures[~surplus] % buckets)
 
 
+def _sift(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort postings by signature, and say of each whether another text has its signature too."""
+    postings = postings[np.argsort(postings["value"])]
+    lists, routes = run_offsets(postings["value"]), postings["route"]
+    has_two_texts = np.minimum.reduceat(routes, lists[:-1]) != np.maximum.reduceat(routes, lists[:-1])
+    return postings, np.repeat(has_two_texts, np.diff(lists))
+
+
 def _keep_shared(batches: Batches, similarity: Similarity) -> Iterator[Columns]:
     """Rows for the postings of shared signatures, and rows without a signature for the sizes."""
-    undecided = []
+
+    def as_rows(shared: np.ndarray) -> Columns:
+        return shared["route"], shared["value"], pa.nulls(len(shared)), pa.nulls(len(shared))
+
+    undecided, room = [], _POSTINGS_AT_A_TIME
     for batch in batches:
         content, offsets = flat_bytes(batch["postings"])
         postings, kinds = content.view(_POSTING), batch["kind"].to_numpy()[owners(offsets // _POSTING.itemsize)]
-        sizes, shared = postings[kinds == _SIZES], postings[kinds == _SHARED]
+        sizes = postings[kinds == _SIZES]
         yield sizes["route"], pa.nulls(len(sizes)), sizes["value"], similarity.signatures_needed(sizes["value"])
-        yield shared["route"], shared["value"], pa.nulls(len(shared)), pa.nulls(len(shared))
+        yield as_rows(postings[kinds == _SHARED])
         undecided.append(postings[kinds == _UNDECIDED])
+        # A signature that occurs all over the corpus arrives from every block, and must not pile up.
+        if (room := room - len(undecided[-1])) < 0:
+            held = np.unique(np.concatenate(undecided))
+            surplus = _is_surplus(held["value"])
+            yield as_rows(held[surplus])
+            undecided, room = [held[~surplus]], _POSTINGS_AT_A_TIME
 
-    postings = np.concatenate(undecided)
-    postings = postings[np.argsort(postings["value"])]
-    lists, routes = run_offsets(postings["value"]), postings["route"]
-    has_two_texts = np.minimum.reduceat(routes, lists[:-1]) != np.maximum.reduceat(routes, lists[:-1])
-    shared = postings[np.repeat(has_two_texts, np.diff(lists))]
-    yield shared["route"], shared["value"], pa.nulls(len(shared)), pa.nulls(len(shared))
+    postings, is_shared = _sift(np.concatenate(undecided))
+    yield as_rows(postings[is_shared])
+
+
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _TEXT_OVERHEAD)
 
 
 def _candidates(postings: DataFrame, sizes: DataFrame, shard_shingles: int) -> DataFrame:
     """The `route` of each text that may have a link, the `signatures` that would lead to it, and its `shards`."""
     lists = postings.groupBy("signature").agg(F.count("*").alias("length"), F.min("route").alias("first"))
     longest_first = F.sort_array(F.collect_set(F.struct("length", "signature", "first")), asc=False)
-    texts = postings.join(lists, "signature").groupBy("route").agg(longest_first.alias("lists")).join(sizes, "route")
+    texts = attach(postings, lists, "signature").groupBy("route").agg(longest_first.alias("lists")).join(sizes, "route")
     # If a partner is on `needed` lists, the shortest of these is not among the `needed - 1` longest of either text.
     texts = texts.where("size(lists) >= needed").withColumn("lists", F.expr("slice(lists, needed, size(lists))"))
-    texts = materialize(
-        texts.selectExpr("route", "n_shingles", "array_min(lists.first) AS crowd", "lists.signature AS signatures")
-    )
+    texts = texts.selectExpr("route", "n_shingles", "array_min(lists.first) AS crowd", "lists.signature AS signatures")
+    texts, measured = materialize_measured(texts, weight=_weight())
 
-    parts = F.ceil(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD) / shard_shingles).alias("parts")
+    fair_share = max((measured["weight"] or 0) / usual_tasks(texts.sparkSession), _SMALLEST_SHARD)
+    parts = texts.groupBy("crowd").agg(F.ceil(_weight() / min(shard_shingles, fair_share)).alias("parts"))
     own, second = (F.xxhash64("crowd", F.pmod(F.xxhash64("route", F.lit(draw)), "parts")) for draw in (1, 2))
     shards = F.array_distinct(F.array(own, F.when(F.col("route") % _BRIDGE_RATE == 0, second).otherwise(own)))
-    return texts.join(texts.groupBy("crowd").agg(parts), "crowd").select("route", "signatures", shards.alias("shards"))
+    return attach(texts, parts, "crowd").select("route", "signatures", shards.alias("shards"))
 
 
 def _search(texts: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
@@ -204,22 +230,24 @@ def _visits(candidates: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFr
     """The `route` of each text that has yet to be searched for in some `shard`."""
     grouped = texts.select("route", F.col("text_key").alias("node")).join(roots, "node", "left")
     grouped = grouped.select("route", F.coalesce("root", "node").alias("root"))
-    ranks = grouped.join(grouped.groupBy("root").count(), "root").select("route", F.struct("count", "root").alias("rank"))
-    postings = candidates.join(ranks, "route").select("route", "rank", "shards", F.explode("signatures").alias("signature"))
+    ranks = attach(grouped, grouped.groupBy("root").count(), "root").select("route", F.struct("count", "root").alias("rank"))
+    postings = materialize(candidates.join(ranks, "route")).withColumn("signature", F.explode("signatures")).drop("signatures")
 
-    hosts = postings.groupBy("signature", F.col("shards")[0].alias("shard")).agg(F.max("rank").alias("top"))
-    spread = hosts.groupBy("signature").agg(F.collect_list(F.struct("top", "shard")).alias("hosts"))
-    spread = spread.where("size(hosts) > 1").withColumn("highest", F.array_max("hosts.top"))
-    outranked = postings.join(spread, "signature").where("rank < highest")
-    unseen = F.expr("array_except(filter(hosts, host -> host.top > rank).shard, shards)")
-    return outranked.select("route", F.explode(unseen).alias("shard")).distinct()
+    hosts = materialize(postings.groupBy("signature", F.col("shards")[0].alias("shard")).agg(F.max("rank").alias("top")))
+    spread = hosts.groupBy("signature").agg(
+        F.count("*").alias("n"), F.max("top").alias("highest"), F.bit_xor(F.xxhash64("shard", "top")).alias("hosts")
+    )
+    outranked = attach(postings, spread.where("n > 1"), "signature", "inner").where("rank < highest")
+    # Most signatures of a text in a crowd have the very same hosts, and one of them is enough.
+    leads = outranked.groupBy("route", "rank", "shards", "hosts").agg(F.min("signature").alias("signature"))
+    unseen = leads.join(hosts, "signature").where("top > rank AND NOT array_contains(shards, shard)")
+    return unseen.select("route", "shard").distinct()
 
 
 def _with_visitors(texts: DataFrame, visits: DataFrame, sizes: DataFrame, shard_shingles: int) -> DataFrame:
     """The visited shards, each copied as often as it takes to keep the visitors of a copy within a shard's size."""
-    weight = F.sum(F.col("n_shingles") + _TEXT_OVERHEAD)
-    copies = materialize(visits.join(sizes, "route").groupBy("shard").agg(F.ceil(weight / shard_shingles).alias("n")))
-    visitors = visits.join(copies, "shard").selectExpr("route", "shard", "pmod(route, n) AS copy", "true AS is_query")
+    copies = materialize(visits.join(sizes, "route").groupBy("shard").agg(F.ceil(_weight() / shard_shingles).alias("n")))
+    visitors = attach(visits, copies, "shard").selectExpr("route", "shard", "pmod(route, n) AS copy", "true AS is_query")
     residents = texts.selectExpr("route", "shards[0] AS shard").join(copies, "shard")
     residents = residents.selectExpr("route", "shard", "explode(sequence(0, n - 1)) AS copy", "false AS is_query")
     return residents.union(visitors).withColumn("shard", F.xxhash64("shard", "copy")).join(texts, "route")
@@ -265,7 +293,7 @@ def _groups(docs: DataFrame, similarity: Similarity, shard_shingles: int) -> Dat
     members = copies.join(sizes.where("n_shingles > 0"), "route").join(roots, F.col("text_key") == F.col("node"), "left")
     members = materialize(members.selectExpr("text_key", "n_shingles", "first_id", "copies", "nvl(root, text_key) AS root"))
     groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("group_size"))
-    return members.join(groups, "root").drop("first_id", "copies")
+    return attach(members, groups, "root").drop("first_id", "copies")
 
 
 def near_duplicate_groups(
