@@ -4,6 +4,7 @@ One n-gram model is estimated on a sample of the wanted kind of text and one on
 matched: same vocabulary, same order, same smoothing (interpolated absolute discounting). What makes a text
 hard for any model therefore cancels, and the difference of the losses says which of the two it resembles.
 
+No n-gram is pruned. The losses of the commonest are sent to the texts, and the rare ones are joined.
 An n-gram is one integer, with its word numbers as digits to the base of the vocabulary size.
 """
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import offsets_of, owners, run_offsets, spans, tally
+from spokehouse.llm.arrays import list_array, offsets_of, owners, spans, tally
 from spokehouse.llm.frames import (
     Batches,
     Columns,
@@ -65,14 +66,21 @@ class Vocabulary:
         return grams, offsets_of(lengths + 1)
 
 
+def _commonest(counted: DataFrame, at_most: int) -> pa.Table:
+    """The rows whose count `n` reaches the lowest power of two that leaves no more than `at_most` of them."""
+    magnitude = F.length(F.bin("n")).alias("bits")
+    histogram = counted.groupBy(magnitude).count().toArrow().sort_by([("bits", "descending")])
+    fitting = histogram["bits"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= at_most]
+    return counted.where(magnitude >= int(fitting.min(initial=65))).toArrow()
+
+
 def _vocabulary(target: DataFrame, order: int, min_count: int, max_words: int) -> Vocabulary:
     def hashes(batches: Batches) -> Iterator[np.ndarray]:
         return (split_words(letters_only(batch["text"])).hashes.view(np.int64) for batch in text_slices(batches))
 
     partial = map_batches(target.select(whole_text()), lambda batches: tally(hashes(batches)), "word long, n long")
     frequent = partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    words = frequent.orderBy(F.desc("n"), "word").limit(max_words).toArrow()["word"]
-    vocabulary = Vocabulary(pd.Index(words.to_numpy()), order)
+    vocabulary = Vocabulary(pd.Index(np.sort(_commonest(materialize(frequent), max_words)["word"])), order)
     if order < 1 or vocabulary.size**order >= 1 << 63:
         raise ValueError(f"N-grams of order {order} over {vocabulary.size} words do not fit into 63 bits.")
     return vocabulary
@@ -93,13 +101,14 @@ def _count_ngrams(corpora: Sequence[DataFrame], vocabulary: PerWorker[Vocabulary
 
 
 def _probabilities(counts: DataFrame, size: int, order: int) -> DataFrame:
-    """For each counted `gram`, the probability of its last word given the others, as `p_<model>`."""
+    """For each counted `gram`, the probability of its last word given the others, as `p_<model>`, and its counts."""
     if order == 1:
         grams = counts.withColumns({f"p_{model}": F.lit(1 / size) for model in MODELS})
     else:
         grams = counts.withColumn("shorter", F.col("gram") % size ** (order - 1))
         shorter = grams.groupBy(F.col("shorter").alias("gram")).agg(*(F.sum(model).alias(model) for model in MODELS))
-        grams = grams.join(_probabilities(shorter, size, order - 1).withColumnRenamed("gram", "shorter"), "shorter")
+        handed_down = _probabilities(materialize(shorter), size, order - 1).drop(*MODELS)
+        grams = attach(grams, handed_down.withColumnRenamed("gram", "shorter"), "shorter")
 
     context = F.expr(f"gram div {size}").alias("context")
     contexts = counts.groupBy(context).agg(
@@ -111,49 +120,40 @@ def _probabilities(counts: DataFrame, size: int, order: int) -> DataFrame:
         own = F.greatest(F.col(model) - DISCOUNT, F.lit(0.0))
         handed_down = DISCOUNT * F.col(f"types_{model}") * F.col(f"p_{model}")
         smoothed.append(F.coalesce(F.try_divide(own + handed_down, f"total_{model}"), f"p_{model}").alias(f"p_{model}"))
-    return grams.select("*", context).join(contexts, "context").select("gram", *smoothed)
-
-
-def _sum_in_tasks(rows: DataFrame, losses: DataFrame, vocabulary: PerWorker[Vocabulary]) -> DataFrame:
-    """Send the losses to the texts."""
-    grams, *columns = (column.to_numpy() for column in losses.toArrow().columns)
-    table = PerWorker(rows.sparkSession, lambda: (pd.Index(grams), columns))
+    return attach(grams.select("*", context), contexts, "context").select("gram", *MODELS, *smoothed)
 
-    def total(texts: pa.Array) -> Columns:
-        (index, by_model), (found, offsets) = table.get(), vocabulary.get().ngrams(texts)
-        positions = index.get_indexer(found)
-        return np.diff(offsets), *(np.add.reduceat(loss[positions], offsets[:-1]) for loss in by_model)
 
-    nested = rows.select(F.struct("row").alias("row"), "text")
-    return annotate(nested, total, "n_tokens long, target double, background double")
+def _sum_common(rows: DataFrame, common: pa.Table, vocabulary: PerWorker[Vocabulary]) -> DataFrame:
+    """Give each `row` and `text_key` its `n_tokens`, each model's total loss on common n-grams, and the `rare` ones."""
+    table = PerWorker(rows.sparkSession, lambda: (pd.Index(common["gram"].to_numpy()), [common[m].to_numpy() for m in MODELS]))
 
+    def add_up(texts: pa.Array) -> Columns:
+        (index, by_model), (grams, offsets) = table.get(), vocabulary.get().ngrams(texts)
+        positions = index.get_indexer(grams)
+        is_rare = positions < 0
+        text_of, known = owners(offsets)[~is_rare], positions[~is_rare]
+        totals = (np.bincount(text_of, loss[known], len(texts)) for loss in by_model)
+        return np.diff(offsets), *totals, list_array(grams[is_rare], offsets_of(is_rare)[offsets])
 
-def _sum_by_join(rows: DataFrame, losses: DataFrame, vocabulary: PerWorker[Vocabulary]) -> DataFrame:
-    """Send the distinct n-grams of each distinct text to the losses."""
+    nested = rows.select(F.struct("row", text_key("text")).alias("row"), "text")
+    return annotate(nested, add_up, "n_tokens long, target double, background double, rare array<long>")
 
-    def occurrences(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            grams, offsets = vocabulary.get().ngrams(batch["text"])
-            text_of = owners(offsets)
-            grams = grams[np.lexsort((grams, text_of))]
-            runs = run_offsets(text_of, grams)
-            yield batch["text_key"].take(text_of[runs[:-1]]), grams[runs[:-1]], np.diff(runs)
 
-    texts = rows.select(text_key("text"), "text").dropDuplicates(["text_key"])
-    # The join ends in a partial aggregate, so adaptive execution can split the partitions of frequent n-grams.
-    joined = map_batches(texts, occurrences, "text_key binary, gram long, n long").join(losses.hint("merge"), "gram")
-    sums = (F.sum(F.col("n") * F.col(model)).alias(model) for model in MODELS)
-    totals = joined.groupBy("text_key").agg(F.sum("n").alias("n_tokens"), *sums)
-    return attach(rows.select("row", text_key("text")), totals, "text_key")
+def _add_rare(summed: DataFrame, losses: DataFrame) -> DataFrame:
+    """Complete the totals of `_sum_common`. Being rare, no n-gram is a hot key of this join."""
+    joined = summed.select("text_key", F.explode("rare").alias("gram")).join(losses, "gram")
+    means = joined.groupBy("text_key").agg(*(F.avg(model).alias(f"rare_{model}") for model in MODELS))
+    totals = (f"{model} + size(rare) * nvl(rare_{model}, 0) AS {model}" for model in MODELS)
+    return attach(summed, means, "text_key").selectExpr("row", "n_tokens", *totals)
 
 
 def score_cross_entropy(
     docs: DataFrame,
     target: DataFrame,
-    order: int = 2,
+    order: int = 3,
     min_count: int = 2,
-    max_words: int = 250_000,
-    broadcast_ngrams: int = 1_000_000,
+    max_words: int = 2_000_000,
+    broadcast_ngrams: int = 500_000,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Score every document by how much better a model of `target.text` predicts it than a model of all `docs`.
@@ -162,18 +162,17 @@ def score_cross_entropy(
     `score`. Lower is more like the target. The end of a text is a token, so a null or empty text has one.
 
     The vocabulary is the target's words that occur `min_count` times, at most the `max_words` commonest; all
-    other words are one unknown word. An empty target gives a uniform target model. No n-gram is pruned. If
-    they number at most `broadcast_ngrams` their losses are broadcast, else joined, with the same result.
+    other words are one unknown word. An empty target gives a uniform target model. At most `broadcast_ngrams`
+    losses are broadcast, and the result does not depend on how many.
     """
     spark = docs.sparkSession
-    vocabulary = _vocabulary(target, order, min_count, max_words)
-    shared = PerWorker(spark, lambda: vocabulary)
     with Scratch(spark) as scratch:
+        vocabulary = _vocabulary(target, order, min_count, max_words)
+        shared = PerWorker(spark, lambda: vocabulary)
         smoothed = _probabilities(_count_ngrams([target, docs], shared), vocabulary.size, order)
-        losses = smoothed.select("gram", *((-F.log2(f"p_{model}")).alias(model) for model in MODELS))
-        losses, measured = materialize_measured(losses, ngrams=F.count("*"))
-        add_up = _sum_in_tasks if measured["ngrams"] <= broadcast_ngrams else _sum_by_join
-        with scratch.keeping():
-            totals = add_up(docs.select(carried(keep), whole_text()), losses, shared)
+        in_bits = ((-F.log2(f"p_{model}")).alias(model) for model in MODELS)
+        losses = materialize(smoothed.select("gram", F.col("background").alias("n"), *in_bits))
+        summed = _sum_common(docs.select(carried(keep), whole_text()), _commonest(losses, broadcast_ngrams), shared)
+        totals = scratch.keep(_add_rare(materialize(summed), losses))
     means = (f"{model} / n_tokens AS {model}_loss" for model in MODELS)
     return unpacked(totals.selectExpr("row", "n_tokens", *means, "(target - background) / n_tokens AS score"))

@@ -42,7 +42,7 @@ def plain_scores(rows, target, order):
     return [(*row, row[2] - row[3]) for row in losses]
 
 
-@pytest.mark.parametrize(("order", "broadcast_ngrams"), [(2, 1_000_000), (2, 0), (3, 1_000_000)])
+@pytest.mark.parametrize(("order", "broadcast_ngrams"), [(2, 1_000_000), (2, 0), (3, 500)])
 def test_losses_equal_those_of_plain_models(spark, order, broadcast_ngrams):
     rows = ROWS + odd_rows()
     scores = score_cross_entropy(documents(spark, rows), documents(spark, TARGET), order, broadcast_ngrams=broadcast_ngrams)
@@ -56,4 +56,4 @@ def test_text_from_the_target_scores_lowest(spark):
 
 def test_empty_tables(spark):
     assert score_cross_entropy(documents(spark, []), documents(spark, [])).isEmpty()
-    assert_same_rows(score_cross_entropy(documents(spark, ROWS), documents(spark, [])), plain_scores(ROWS, [], 2))
+    assert_same_rows(score_cross_entropy(documents(spark, ROWS), documents(spark, [])), plain_scores(ROWS, [], 3))
