@@ -19,6 +19,8 @@ from spokehouse.scratch import Scratch, materialize
 from spokehouse.sources.dataset import read_as_stored
 
 MIN_LANGUAGE_SCORE = 0.25
+# The length of fifty short words.
+MIN_REPEAT_BYTES = 240
 
 
 def _nested(docs: DataFrame, *needed: str) -> DataFrame:
@@ -38,19 +40,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a Jaccard similarity of 0.8 on five-word shingles, keep the row with the smallest id."""
+    """Of each group linked by a Jaccard similarity of 0.8 on five-word shingles, keep the row with the smallest id.
+
+    One of several repeated rows stays, and so do all documents whose text is null or has no word.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 400 bytes that occur twice, update `n_chars`, and drop documents that end up blank."""
-    cut = remove_repeats(_nested(docs, "text"), as_text=True, keep=["document"]).where(F.col("kept").rlike(r"\S"))
+    """Cut out all passages of `MIN_REPEAT_BYTES` that occur twice, and update `n_chars`.
+
+    A document goes if its text is null or ends up blank, as a long repeated row does.
+    """
+    cut = remove_repeats(_nested(docs, "text"), MIN_REPEAT_BYTES, as_text=True, keep=["document"])
     updated = F.col("document").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
-    return cut.select(updated.alias("new")).select("new.*")
+    return cut.where(F.col("kept").rlike(r"\S")).select(updated.alias("new")).select("new.*")
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw three fifths of the tokens, so that large sources, languages and topics weigh less. Null is a source too."""
+    """Draw three fifths of the tokens, so that large sources, languages and topics weigh less.
+
+    Null is a source and a language too. Null and empty texts are never drawn, and repeated rows share their fate.
+    """
     nested = _nested(docs, "doc_id", "text", "lang", "source")
     return mix_to_targets(nested, tempered_targets(), keep=["document"]).select("document.*")
 
