@@ -125,7 +125,7 @@ def _place(nodes: DataFrame, threshold: float, search: GraphSearch, tasks: int)
         splits, measured = materialize_measured(splits, shards=F.count("*"))
         if not measured["shards"]:
             return settled.union(pending)
-        settled = settled.union(attach(pending, splits, "shard", "anti"))
+        settled = settled.unionByName(attach(pending, splits, "shard", "anti"))
 
         # A large shard is placed in several parts, each of which fits the same centroids to the same sample.
         crowded = attach(pending, splits, "shard", "inner")
