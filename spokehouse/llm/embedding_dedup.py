@@ -3,7 +3,7 @@
 1. Identical vectors become one node. The nodes of each label are split by k-means, level by level, into shards
    of bounded size. A node is a member of its two nearest shards, and asks in a few more.
 2. Each shard builds a robust-pruned graph (`vamana`), and each node's adjacency lists are united.
-3. In every shard where it asks, a node searches the united graph from the shard's medoid.
+3. In every shard where it asks, a node searches the united graph from the shard's medoids.
 4. Each pair found is verified in double precision, so there is no false link.
 5. A sample of nodes is compared with all others. If too many of their links were missed, the search is repeated
    more widely.
@@ -103,8 +103,10 @@ def _assign(batches: Batches, threshold: float, probes: int) -> Iterator[Columns
         affinities, role = _affinities(block, centroids), block["role"].to_numpy()[:, None]
         place = np.argsort(np.argsort(-affinities, axis=1), axis=1)
         roles = np.where(place == 0, role, np.where((place < OVERLAP) & (role == _HOME), _MEMBER, _ASKING))
+        # Away from its home a node fans out less, so that its copies do not multiply with every level.
+        is_near = place < np.maximum(max(probes, OVERLAP) - (_HOME - role), 1)
         # A clump that fills several shards has all their centroids in range, and its nodes ask in each.
-        rows, clusters = np.nonzero((place < max(probes, OVERLAP)) | (affinities >= threshold))
+        rows, clusters = np.nonzero(is_near | (affinities >= threshold))
         shards = mix(block["shard"].to_numpy().view(np.uint64)[rows] + clusters.view(np.uint64) + 1).view(np.int64)
         yield *block.select(["node", "draw", "copies", "embedding"]).take(rows).columns, shards, roles[rows, clusters]
 
@@ -246,9 +248,10 @@ def _true_links(nodes: DataFrame, threshold: float, audit_size: int) -> DataFram
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """The share of the audited links that were found, or the mean share per node if a clump makes that the lower."""
     both = found.unionByName(truth, allowMissingColumns=True).groupBy("node").sum("links", "true_links")
-    recall = both.toDF("node", "found", "true").where("`true` > 0").selectExpr("sum(nvl(found, 0)) / sum(`true`)")
-    return 1.0 if (value := recall.first()[0]) is None else value
+    audited = both.toDF("node", "found", "all_links").where("all_links > 0").fillna(0)
+    return audited.selectExpr("least(1D, sum(found) / sum(all_links), avg(found / all_links))").first()[0]
 
 
 def link_embeddings(
@@ -298,7 +301,7 @@ def link_embeddings(
         linked = nodes.join(totals, "node", "left").join(component_roots(found.select("node", "other")), "node", "left")
         linked = linked.selectExpr("identity", "first_id", "nvl(links, 0) + copies - 1 AS n_links", "nvl(root, node) AS root")
         linked = materialize(linked.where("n_links > 0"))
-        linked = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+        linked = attach(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
         with scratch.keeping():
             rows = attach(rows, linked.drop("root", "first_id"), "identity")
 

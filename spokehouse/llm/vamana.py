@@ -10,6 +10,12 @@ from spokehouse.llm.arrays import offsets_of, run_offsets, spans
 
 # A kept neighbour hides the candidates that are this many times nearer to it than to the point.
 ALPHA = 1.2
+# Walks start from this many medoids. A single one can lie in a clump whose edges all stay inside it.
+ENTRIES = 8
+# An edge is short if its squared length is below this share of the squared distance that is left to go.
+SHORT_EDGE = 0.15
+# A range search spreads through the points within this many times the squared radius.
+HALO = 1.5
 _PAIRS_AT_A_TIME = 1 << 13
 _POINTS_AT_A_TIME = 256
 
@@ -23,32 +29,43 @@ def paired_dots(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns:
     return dots
 
 
-def medoid(points: np.ndarray) -> int:
-    """The point that is most similar to all others together."""
-    return int(np.argmax(points @ points.sum(axis=0)))
+def medoids(points: np.ndarray) -> np.ndarray:
+    """The most central point of each of up to `ENTRIES` regions that lie far apart."""
+    seeds = [0]
+    while len(seeds) < ENTRIES:
+        seeds.append((points @ points[seeds].T).max(axis=1).argmin())
+    region_of = (points @ points[seeds].T).argmax(axis=1)
+    regions = (np.flatnonzero(region_of == region) for region in np.unique(region_of))
+    return np.array([own[np.argmax(points[own] @ points[own].sum(axis=0))] for own in regions])
 
 
 def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
-    """Walk from the medoid towards each query. Gives the similarity of each point seen, and -inf for the others.
+    """Walk from the medoids towards each query. Gives the similarity of each point seen, and -inf for the others.
 
-    The walk expands the best unexpanded point among the best `beam` seen so far, until there is none.
+    The walk expands the best unexpanded point among the best `beam` seen so far, until there is none. It takes a
+    short edge only if that is the best step forward, or else any clump on the way would fill the beam.
     """
-    entry, everyone = medoid(points), np.arange(len(queries))
+    entries, everyone = medoids(points), np.arange(len(queries))
     # The last column is where the padding -1 points. It counts as seen.
     seen = np.full((len(queries), len(points) + 1), -np.inf, np.float32)
-    seen[:, entry], seen[:, -1] = queries @ points[entry], 0
+    seen[:, entries], seen[:, -1] = queries @ points[entries].T, 0
+    starts = entries[np.argsort(-seen[:, entries], axis=1)[:, :beam]]
     scores, unexpanded = np.full((len(queries), beam), -np.inf, np.float32), np.full((len(queries), beam), -1)
-    scores[:, 0], unexpanded[:, 0] = seen[:, entry], entry
+    scores[:, : len(entries)], unexpanded[:, : len(entries)] = np.take_along_axis(seen, starts, 1), starts
+    edge_lengths = 1 - np.einsum("ijk,ik->ij", points[graph], points)
     while len(everyone):
         places = np.arange(len(everyone)), np.argmax(unexpanded >= 0, axis=1)
-        neighbours = graph[unexpanded[places]]
+        neighbours, reached = graph[unexpanded[places]], scores[places][:, None]
+        is_short = edge_lengths[unexpanded[places]] < SHORT_EDGE * (1 - reached)
         unexpanded[places] = -1
         is_new = seen[everyone[:, None], neighbours] == -np.inf
         rows, columns = everyone[np.nonzero(is_new)[0]], neighbours[is_new]
         new_scores = np.full(neighbours.shape, -np.inf, np.float32)
         new_scores[is_new] = seen[rows, columns] = paired_dots(queries, rows, points, columns)
+        new_scores[is_short & (new_scores < np.maximum(new_scores.max(axis=1, keepdims=True), reached))] = -np.inf
 
-        scores, unexpanded = np.hstack([scores, new_scores]), np.hstack([unexpanded, np.where(is_new, neighbours, -1)])
+        scores = np.hstack([scores, new_scores])
+        unexpanded = np.hstack([unexpanded, np.where(new_scores > -np.inf, neighbours, -1)])
         best = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
         scores, unexpanded = np.take_along_axis(scores, best, 1), np.take_along_axis(unexpanded, best, 1)
         walking = (unexpanded >= 0).any(axis=1)
@@ -88,7 +105,7 @@ def padded(sources: np.ndarray, targets: np.ndarray, size: int, width: int | Non
 
 def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     """Insert the points in growing batches: search for each, prune what was seen, and add the reverse edges."""
-    graph, waiting = np.full((len(points), degree), -1), np.delete(np.arange(len(points)), medoid(points))
+    graph, waiting = np.full((len(points), degree), -1), np.delete(np.arange(len(points)), medoids(points))
     while len(waiting):
         batch, waiting = np.split(waiting, [min(len(points) - len(waiting), _POINTS_AT_A_TIME)])
         seen = greedy_search(points, graph, points[batch], beam)
@@ -112,7 +129,7 @@ def range_search(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The (query, point) pairs found with a similarity of `least` or more.
 
-    After the greedy walk, the search spreads from every point in range, along edges in both directions, for as
+    After the greedy walk, the search spreads from every point in or near range, along edges in both directions, for as
     long as it finds more. So a query with thousands of matches gets them all, whatever the beam. `own` is the
     point that each query is, or -1, and seeds the spread too.
     """
@@ -123,7 +140,8 @@ def range_search(
     degrees, neighbours = np.bincount(edges // len(points), minlength=len(points)), edges % len(points)
     starts = offsets_of(degrees)
 
-    rows, columns = np.nonzero(seen >= least)
+    near = 1 - HALO * (1 - least)
+    rows, columns = np.nonzero(seen >= near)
     while len(rows):
         reached = np.zeros(seen.shape, bool)
         for start in range(0, len(rows), _PAIRS_AT_A_TIME):
@@ -131,5 +149,5 @@ def range_search(
             reached[np.repeat(asking, degrees[at]), neighbours[spans(starts[at], degrees[at])]] = True
         rows, columns = np.nonzero(reached & (seen == -np.inf))
         seen[rows, columns] = similarities = paired_dots(queries, rows, points, columns)
-        rows, columns = rows[similarities >= least], columns[similarities >= least]
+        rows, columns = rows[similarities >= near], columns[similarities >= near]
     return np.nonzero(seen >= least)

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from spokehouse.llm.embedding_dedup import GraphSearch, link_embeddings
-from spokehouse.llm.vamana import build_graph, greedy_search, robust_prune
+from spokehouse.llm.vamana import build_graph, greedy_search, range_search, robust_prune
 from tests.llm.brute_force import cosine_links
 from tests.llm.support import by_id, with_clashes
 from tests.support import assert_same_rows
@@ -40,6 +40,14 @@ def test_the_walk_finds_the_nearest_point_without_seeing_most():
     assert np.isfinite(seen).mean() < 0.15
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_large_clump_does_not_trap_the_walks_to_other_points(seed):
+    rng = np.random.default_rng(seed)
+    points = units(rng.permutation([vector for _, vector, _ in planted(rng, 400, 1000)]))
+    found = range_search(points, build_graph(points, 24, 32), points, np.arange(len(points)), 32, 0.93)
+    assert np.mean(np.bincount(found[0]) == (points @ points.T >= 0.93).sum(axis=1)) >= 0.99
+
+
 def test_recall_across_shards_without_a_false_link(spark):
     rows = planted(np.random.default_rng(1), 1500, 700)
     found = by_id(link_embeddings(embeddings(spark, rows), search=GraphSearch(shard_size=250)), "vec_id")
@@ -51,7 +59,7 @@ def test_recall_across_shards_without_a_false_link(spark):
 
 
 def test_the_audit_widens_a_search_that_misses_links(spark):
-    vectors, narrow = embeddings(spark, planted(np.random.default_rng(2), 400, 0)), GraphSearch(degree=8, beam=16)
+    vectors, narrow = embeddings(spark, planted(np.random.default_rng(2), 400, 0)), GraphSearch(degree=6, beam=6)
     with pytest.raises(RuntimeError, match="audited links"):
         link_embeddings(vectors, search=narrow, min_recall=0.85, attempts=1)
     assert link_embeddings(vectors, search=narrow, min_recall=0.85).first().audited_recall >= 0.85
