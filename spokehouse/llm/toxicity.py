@@ -3,7 +3,8 @@
 A few slurs make a long document toxic, and an average over its words would hide them. So the search is local:
 
 1. Each word scores the log-odds of toxic against clean text, shrunk by a Dirichlet prior (Monroe et al., 2008).
-   Words that give no evidence cost a little, so that ordinary text drifts down.
+   So does its stem, which speaks for forms that were rarely or never seen, and the higher score counts. Words
+   that give no evidence cost a little, so that ordinary text drifts down.
 2. A linear-time scan finds all maximal-scoring segments (Ruzzo and Tompa, 1999).
 3. Extreme-value statistics (Karlin and Altschul, 1993) say how many segments that good a clean text of
    the same length would hold. The passages with fewer than one are significant, and add up to the evidence.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import list_array, offsets_of, owners, run_offsets, starts_run, tally
+from spokehouse.llm.arrays import integers_at, list_array, mix, offsets_of, owners, run_offsets, spans, starts_run, tally
 from spokehouse.llm.frames import (
     Batches,
     Columns,
@@ -34,8 +35,9 @@ from spokehouse.llm.frames import (
     unpacked,
     whole_text,
 )
-from spokehouse.llm.words import Words, letters_only, split_words
-from spokehouse.scratch import Scratch, materialize_measured
+from spokehouse.llm.jaccard import Similarity
+from spokehouse.llm.words import Blanked, Words, letters_only, split_words
+from spokehouse.scratch import Scratch, materialize, materialize_measured
 
 # Each example is calibrated on by a lexicon learned from the other folds.
 FOLDS = 4
@@ -46,12 +48,16 @@ _CELLS = 2 * FOLDS
 MIN_LOG_ODDS, MIN_SURPRISE = 1.0, 6.0
 # What any other word costs, which decides how far apart the toxic words of one passage may be.
 GAP_COST = 0.25
+STEM_BYTES = 6
 
-_SEGMENTS = "n_words long, segments array<struct<first_word: long, n_words: long, log_odds: double, words: string>>"
+# Examples that have one of their lowest so many shingle hashes in common are taken for copies.
+_SKETCH_SIZE = 4
+_SEGMENTS = """n_words long, variety double,
+               segments array<struct<first_word: long, n_words: long, log_odds: double, words: string>>"""
 
 
 class Lexicon(NamedTuple):
-    """The log-odds of the words that point to toxic text, by word hash."""
+    """The log-odds of the words and stems that point to toxic text, by their hash."""
 
     words: pd.Index
     log_odds: np.ndarray
@@ -72,8 +78,9 @@ class Tail:
         return F.filter("segments", lambda segment: self.surprise(segment) > 0)
 
     def evidence(self) -> Column:
+        """The total surprise, discounted by the `variety` of the scoring words: saying one again is no new evidence."""
         total = F.aggregate(self.significant(), F.lit(0.0), lambda so_far, segment: so_far + self.surprise(segment))
-        return F.log1p(total)
+        return F.log1p(total * F.col("variety"))
 
 
 @dataclass(frozen=True)
@@ -108,32 +115,35 @@ def maximal_segments(before: Sequence[float], after: Sequence[float]) -> list[tu
     return [(first, last) for first, last, _ in found]
 
 
-def _word_ids(words: Words) -> np.ndarray:
-    return words.hashes.view(np.int64) // _CELLS
+def _word_ids(blanked: Blanked, words: Words) -> np.ndarray:
+    """Two rows of ids: those of the words, and those of their stems."""
+    stem_bits = 8 * np.minimum(words.ends - words.starts, STEM_BYTES).view(np.uint64)
+    stems = mix(integers_at(blanked.chars, 8)[words.starts] << (64 - stem_bits))
+    return np.stack([words.hashes, stems]).view(np.int64) // _CELLS
 
 
 def _find_segments(texts: pa.Array, lexicon_of_text: np.ndarray, lexicons: Sequence[Lexicon]) -> Columns:
     blanked = letters_only(texts)
     words = split_words(blanked)
-    ids, text_of = _word_ids(words), owners(words.offsets)
-    scores = np.empty(len(ids))
+    ids, text_of = _word_ids(blanked, words), owners(words.offsets)
+    scores = np.empty(len(text_of))
     for number, lexicon in enumerate(lexicons):
-        own = lexicon_of_text[text_of] == number
-        scores[own] = np.append(lexicon.log_odds, -GAP_COST)[lexicon.words.get_indexer(ids[own])]
+        own, log_odds = lexicon_of_text[text_of] == number, np.append(lexicon.log_odds, -GAP_COST)
+        scores[own] = np.maximum(*(log_odds[lexicon.words.get_indexer(kind[own])] for kind in ids))
 
     hits = np.flatnonzero(scores > 0)
-    segments, counts = [], np.zeros(len(texts), int)
+    segments, counts, variety = [], np.zeros(len(texts), int), np.ones(len(texts))
     for start, end in pairwise(run_offsets(text_of[hits])):
         places, text = hits[start:end], text_of[hits[start]]
         after = np.cumsum(scores[places[0] : places[-1] + 1])[places - places[0]]
-        before = after - scores[places]
+        before, variety[text] = after - scores[places], len(set(ids[0, places].tolist())) / len(places)
         for first, last in maximal_segments(before.tolist(), after.tolist()):
             passage = blanked.chars[words.starts[places[first]] : words.ends[places[last]]].tobytes().split()
             position = places[first] - words.offsets[text]
             segments.append((position, len(passage), after[last] - before[first], b" ".join(passage)))
             counts[text] += 1
     fields = {"first_word": pa.int64(), "n_words": pa.int64(), "log_odds": pa.float64(), "words": pa.string()}
-    return np.diff(words.offsets), list_array(pa.array(segments, pa.struct(fields)), offsets_of(counts))
+    return np.diff(words.offsets), variety, list_array(pa.array(segments, pa.struct(fields)), offsets_of(counts))
 
 
 def _segments(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
@@ -142,14 +152,35 @@ def _segments(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
     return annotate(rows, lambda texts, numbers: _find_segments(texts, numbers.to_numpy(), shared.get()), _SEGMENTS)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The `text` and `toxic` of a bounded sample, without the near copies that would pass for independent evidence."""
+    marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
+    marks = marks.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    chosen = marks.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
+    examples = attach(docs.select("doc_id", "text"), chosen, "doc_id", "inner").select("toxic", whole_text())
+    examples = materialize(examples.distinct().withColumn("example", F.xxhash64("text", "toxic")))
+
+    def sketch(texts: pa.Array) -> Columns:
+        hashes, offsets = Similarity().shingles(texts)
+        sizes = np.minimum(np.diff(offsets), _SKETCH_SIZE)
+        return [list_array(hashes[spans(offsets[:-1], sizes)].view(np.int64), offsets_of(sizes))]
+
+    sketched = annotate(examples.select(carried(["example", "toxic"]), "text"), sketch, "lowest array<long>")
+    marked = materialize(sketched.withColumn("low", F.explode("lowest")).select("example", F.xxhash64("low", "toxic").alias("mark")))
+    firsts = marked.groupBy("mark").agg(F.min("example").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = attach(marked, firsts, "mark").where("example > first").select("example").distinct()
+    return attach(examples, copies, "example", "anti")
+
+
 def _cell_keys(batches: Batches) -> Iterator[np.ndarray]:
-    """Each distinct word of each example, with the example's cell. Saying a word again is no new evidence."""
+    """Each distinct word of each example and the stem of each of these, with the example's cell."""
     for batch in text_slices(batches):
-        words = split_words(letters_only(batch["text"]))
-        ids, text_of = _word_ids(words), owners(words.offsets)
-        for start, end in pairwise(words.offsets):
-            ids[start:end].sort()
-        yield (ids * _CELLS + batch["cell"].to_numpy()[text_of])[starts_run(ids, text_of)]
+        blanked = letters_only(batch["text"])
+        words = split_words(blanked)
+        ids, text_of = _word_ids(blanked, words), owners(words.offsets)
+        is_new = ~pd.Index(words.hashes + text_of.view(np.uint64)).duplicated()
+        yield (ids[:, is_new] * _CELLS + batch["cell"].to_numpy()[text_of[is_new]]).ravel()
 
 
 def _lexicon(words: np.ndarray, counts: np.ndarray, totals: np.ndarray, prior: float) -> Lexicon:
@@ -204,12 +235,8 @@ def fit_toxicity(
     `max_words` words. `prior` is the weight of the Dirichlet prior, in sightings of a word. Labels with a
     null are ignored, and a document with both labels is toxic. Without examples every text scores as clean.
     """
-    marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    marks = marks.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with Scratch(docs.sparkSession):
-        examples = attach(docs.select("doc_id", "text"), chosen, "doc_id", "inner")
-        examples = examples.select("toxic", whole_text(), F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
+        examples = _examples(docs, labels, max_examples).withColumn("fold", F.pmod("example", F.lit(FOLDS)))
         lexicon, fold_lexicons = _learn_lexicons(examples, prior, max_words)
 
         scanned = _segments(examples.select(carried(["toxic"]), "text", "fold"), fold_lexicons)
