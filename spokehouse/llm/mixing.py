@@ -27,8 +27,6 @@ TOPIC_MARKERS = {
     "contact": ("@",),
 }
 
-# No target asks for more of a value's tokens than this, which leaves the other dimensions room to move.
-CEILING = 0.9
 SWEEPS_PER_JOB = 4
 # Up to this many cells are raked in one task, without shuffles.
 CELLS_PER_TASK = 200_000
@@ -40,11 +38,13 @@ class Target:
 
     With `weights`, shares are proportional to them, and a value without a weight is left out. Without, they
     are proportional to the tokens on hand raised to `exponent`: 1 keeps the mix, and 0 makes it even.
+    No value is asked for more than the `ceiling` share of its tokens, unless the whole corpus is.
     """
 
     values: Column
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
+    ceiling: float = 1.0
 
     def weight(self, value: Column, tokens: Column) -> Column:
         if self.weights is None:
@@ -74,7 +74,8 @@ def _goals(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFr
     margins = cells.select(F.posexplode("values").alias("dimension", "value"), "tokens")
     margins = margins.groupBy("dimension", "value").agg(F.sum("tokens").alias("tokens"))
     weights = F.array(*(target.weight(F.col("value"), F.col("tokens")) for target in targets))
-    ceiling = F.greatest(F.lit(CEILING), budget / F.sum("tokens").over(Window.partitionBy("dimension")))
+    ceilings = F.lit([float(target.ceiling) for target in targets])
+    ceiling = F.greatest(ceilings[F.col("dimension")], budget / F.sum("tokens").over(Window.partitionBy("dimension")))
     wanted = margins.select("*", weights[F.col("dimension")].alias("weight"), (ceiling * F.col("tokens")).alias("most"))
     wanted = wanted.where("weight > 0")
     reachable = wanted.groupBy("dimension").agg(F.sum("most").alias("most")).agg(F.min("most")).first()[0]
@@ -97,13 +98,18 @@ def _with_goals(cells: DataFrame, goals: DataFrame, dimensions: int) -> DataFram
 
 
 def _sweep(cells: DataFrame, dimensions: int) -> DataFrame:
-    """Scale the probabilities to meet each dimension in turn, and note by how much that `moved` them."""
-    cells = cells.withColumn("moved", F.col("probability"))
+    """Scale the probabilities to meet each dimension in turn, and note the largest share by which a goal was `missed`."""
+    probability, cells = F.col("probability"), cells.withColumn("missed", F.lit(0.0))
     for number in range(dimensions):
-        kept = F.sum(F.col("probability") * F.col("tokens")).over(Window.partitionBy(F.col("values")[number]))
-        factor = F.zeroifnull(F.try_divide(f"goal{number}", kept))
-        cells = cells.withColumn("probability", F.least(F.col("probability") * factor, F.lit(1.0)))
-    return cells.withColumn("moved", F.abs(F.col("probability") - F.col("moved")))
+        same_value, goal = Window.partitionBy(F.col("values")[number]), F.col(f"goal{number}")
+        kept = F.sum(probability * F.col("tokens")).over(same_value)
+        # Cells that are kept whole cannot give more, so a shortfall falls on the others.
+        whole = F.sum(F.when(probability >= 1, F.col("tokens"))).over(same_value)
+        fixed = F.zeroifnull(F.when(goal > kept, whole))
+        factor = F.coalesce(F.try_divide(goal - fixed, kept - fixed), F.lit(1.0))
+        missed = F.greatest("missed", F.try_divide(F.abs(goal - kept), F.greatest(goal, kept)))
+        cells = cells.withColumns({"probability": F.least(probability * factor, F.lit(1.0)), "missed": missed})
+    return cells
 
 
 def _values(targets: Sequence[Target]) -> Column:
@@ -120,8 +126,8 @@ def rake(
 ) -> DataFrame:
     """Fit the mix: one row per cell that has tokens, with its `values`, `tokens` and keep `probability`.
 
-    It stops when a sweep moves no probability by more than `tolerance`. Where the targets contradict
-    each other, as when a source is the only one in its language, the last target is met most closely.
+    It stops when every goal is met to within the share `tolerance`. Where the targets contradict each other,
+    as when a source is the only one in its language, it warns, and the last target is met most closely.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share of tokens to keep must be above 0 and at most 1.")
@@ -137,11 +143,11 @@ def rake(
         cells = gathered(cells)
         for _ in range(SWEEPS_PER_JOB):
             cells = _sweep(cells, len(targets))
-        cells, change = materialize_measured(cells, most=F.max("moved"))
-        if (change["most"] or 0) <= tolerance:
+        cells, missed = materialize_measured(cells, most=F.max("missed"))
+        if (missed["most"] or 0) <= tolerance:
             break
     else:
-        log.warning("The mix has not settled after %d sweeps: the last moved it by %.2g.", max_sweeps, change["most"])
+        log.warning("After %d sweeps, a target is still missed by %.2f%%.", max_sweeps, 100 * missed["most"])
     return cells.select("values", "tokens", "probability")
 
 
@@ -173,6 +179,10 @@ def mix_to_targets(
     return unpacked(drawn.select("row", *named, "n_tokens", "probability"))
 
 
-def tempered_targets() -> dict[str, Target]:
-    """Targets that flatten `source`, `lang` and the marked topic to the square roots of their sizes."""
-    return {"topic": Target(marked_topic(F.col("text"))), "lang": Target(F.col("lang")), "source": Target(F.col("source"))}
+def tempered_targets(ceiling: float = 0.75) -> dict[str, Target]:
+    """Targets that flatten the marked topic, `lang` and `source` to the square roots of their sizes.
+
+    The `ceiling` leaves each dimension room to move. Without it, they would all ask for the same scarce documents.
+    """
+    dimensions = {"topic": marked_topic(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
+    return {name: Target(values, ceiling=ceiling) for name, values in dimensions.items()}

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.llm.mixing import CEILING, Target, marked_topic, mix_to_targets, rake, tempered_targets, word_count
+from spokehouse.llm import queries
+from spokehouse.llm.mixing import Target, marked_topic, mix_to_targets, rake, tempered_targets, word_count
 from tests.llm.support import documents, odd_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -47,10 +48,23 @@ def test_raking_meets_every_marginal_and_so_does_the_sample(corpus):
 
 
 def test_a_scarce_value_gives_what_it_can_and_an_unlisted_one_nothing(corpus):
-    cells = rake(corpus, [Target(F.col("source"), {"hot": 1, "b": 1, "c": 1})], 0.4, word_count(F.col("text"))).collect()
+    target = Target(F.col("source"), {"hot": 1, "b": 1, "c": 1}, ceiling=0.9)
+    cells = rake(corpus, [target], 0.4, word_count(F.col("text"))).collect()
     kept, on_hand = tokens_by(cells, 0), tokens_by(cells, 0, kept=False)
-    rest = (0.4 * on_hand.total() - CEILING * on_hand["c"]) / 2
-    assert kept == pytest.approx({"hot": rest, "b": rest, "c": CEILING * on_hand["c"], None: 0})
+    rest = (0.4 * on_hand.total() - 0.9 * on_hand["c"]) / 2
+    assert kept == pytest.approx({"hot": rest, "b": rest, "c": 0.9 * on_hand["c"], None: 0})
+
+
+def test_the_tempered_targets_can_all_be_met_on_the_sample(spark, datasets, caplog):
+    assert 0.5 < queries.balanced_sample(spark, datasets["sf0.1"]).count() / 10_000 < 0.7
+    assert "missed" not in caplog.text
+
+
+def test_targets_that_contradict_each_other_are_reported(spark, caplog):
+    docs = documents(spark, [(1, "w", "x", "a"), (2, "w", "y", "b")])
+    targets = [Target(F.col("lang"), {"x": 3, "y": 1}), Target(F.col("source"), {"a": 1, "b": 3})]
+    cells = rake(docs, targets, 0.5, word_count(F.col("text")), max_sweeps=4).collect()
+    assert tokens_by(cells, 1) == pytest.approx({"a": 0.25, "b": 0.75}) and "missed by 66.67%" in caplog.text
 
 
 def test_odd_rows_stay_if_they_have_tokens(spark):
