@@ -44,7 +44,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str, r
     # The values separate the rows of one partition, and its id separates identical rows of several.
     # Unlike a random number, both are the same on a retry.
     values = [facts[index] for index, field in enumerate(facts.schema) if "map<" not in field.dataType.simpleString()]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), tasks)
+    salt = F.when(tasks > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *values), tasks)).otherwise(0)
     salted = with_tasks(facts).withColumn("_salt", salt).drop("_tasks")
     copied = with_tasks(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1))).drop("_tasks")
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

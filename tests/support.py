@@ -17,7 +17,6 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from spokehouse.schemas import LEGACY_HEADERS, MODERN_HEADERS, UNIFORM_COLUMNS
-from spokehouse.sources.dataset import TABLE_SCHEMAS
 
 LEGACY_HEADER = list(LEGACY_HEADERS.values())
 MODERN_HEADER = list(MODERN_HEADERS)
@@ -99,9 +98,8 @@ def frame(spark, schema, rows):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            if Path(data_dir, f"{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
