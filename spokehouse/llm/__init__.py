@@ -7,6 +7,8 @@ Rules that all operators on documents share:
   repeated row gets its result twice. An empty table gives an empty result.
 - `keep` names the input columns that go on into the result. One that is named like a result column
   gives way to it. All other input columns are ignored, whatever they are called.
+- The input is read more than once, and again if an executor is lost. It should be a stored table, which gives
+  the same rows in the same order each time.
 """
 
 import sys

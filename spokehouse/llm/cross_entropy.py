@@ -32,7 +32,7 @@ from spokehouse.llm.frames import (
     whole_text,
 )
 from spokehouse.llm.words import letters_only, split_words
-from spokehouse.scratch import Scratch, materialize, materialize_measured
+from spokehouse.scratch import Scratch, materialize
 
 DISCOUNT = 0.75
 MODELS = ("target", "background")
@@ -125,7 +125,8 @@ def _probabilities(counts: DataFrame, size: int, order: int) -> DataFrame:
 
 def _sum_common(rows: DataFrame, common: pa.Table, vocabulary: PerWorker[Vocabulary]) -> DataFrame:
     """Give each `row` and `text_key` its `n_tokens`, each model's total loss on common n-grams, and the `rare` ones."""
-    table = PerWorker(rows.sparkSession, lambda: (pd.Index(common["gram"].to_numpy()), [common[m].to_numpy() for m in MODELS]))
+    keys, *losses = (common[name].to_numpy() for name in ("gram", *MODELS))
+    table = PerWorker(rows.sparkSession, lambda: (pd.Index(keys), losses))
 
     def add_up(texts: pa.Array) -> Columns:
         (index, by_model), (grams, offsets) = table.get(), vocabulary.get().ngrams(texts)

@@ -19,6 +19,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,8 @@ def _head_and_rest(batches: Batches, column: str) -> tuple[list[pa.RecordBatch],
 
 
 def _in_blocks(batches: Batches) -> Batches:
-    return (batch.slice(start, _QUERIES_AT_A_TIME) for batch in batches for start in range(0, len(batch), _QUERIES_AT_A_TIME))
+    for batch in batches:
+        yield from (batch.slice(start, _QUERIES_AT_A_TIME) for start in range(0, len(batch), _QUERIES_AT_A_TIME))
 
 
 def _affinities(rows: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
@@ -165,7 +167,7 @@ class _ShardSearch:
         self._links, self._groups = np.zeros(len(members), np.int64), self._nodes.copy()
 
     def _positions(self, nodes: np.ndarray) -> np.ndarray:
-        return pa.compute.index_in(nodes, self._members["node"]).fill_null(-1).to_numpy()
+        return pc.index_in(nodes, self._members["node"]).fill_null(-1).to_numpy()
 
     def _met_before(self, queries: pa.RecordBatch) -> np.ndarray:
         """Whether each query asks in a lower shard of each member. Such a pair is counted there."""
@@ -179,9 +181,8 @@ class _ShardSearch:
     def ask(self, queries: pa.RecordBatch) -> Columns:
         """Each query's `node`, its `links` here, and the group of the members that it is linked to as `other`."""
         nodes, vectors = queries["node"].to_numpy(), _vectors(queries)
-        rows, columns = range_search(
-            _units(self._vectors), self._graph, _units(vectors), self._positions(nodes), self._beam, self._threshold - _SLACK
-        )
+        own, least = self._positions(nodes), self._threshold - _SLACK
+        rows, columns = range_search(_units(self._vectors), self._graph, _units(vectors), own, self._beam, least)
         # A pair is counted once for both ends: when the end with the higher draw finds the other.
         counts_here = queries["draw"].to_numpy()[rows] > self._members["draw"].to_numpy()[columns]
         counts_here &= ~self._met_before(queries)[rows, columns]
@@ -222,8 +223,8 @@ def _find_links(nodes: DataFrame, threshold: float, search: GraphSearch, tasks:
             yield from map(shard.ask, _in_blocks(chain(members, others)))
             yield shard.totals()
 
-    order = [F.desc("is_member"), "draw"]
-    return map_groups(placed.join(united, "node"), "shard", search_shard, "node long, links long, other long", order, tasks)
+    schema = "node long, links long, other long"
+    return map_groups(placed.join(united, "node"), "shard", search_shard, schema, [F.desc("is_member"), "draw"], tasks)
 
 
 def _true_links(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
@@ -281,7 +282,9 @@ def link_embeddings(
     usable = embeddings.where(is_usable).select(
         identity.alias("identity"), F.xxhash64("label", F.size("embedding")).alias("space"), "embedding", "vec_id"
     )
-    nodes = usable.groupBy("identity", "space", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    nodes = usable.groupBy("identity", "space", "embedding").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
 
     with Scratch(embeddings.sparkSession) as scratch:
         nodes = nodes.select("*", F.monotonically_increasing_id().alias("node"), F.col("identity.h1").alias("draw"))
@@ -299,7 +302,9 @@ def link_embeddings(
 
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         linked = nodes.join(totals, "node", "left").join(component_roots(found.select("node", "other")), "node", "left")
-        linked = linked.selectExpr("identity", "first_id", "nvl(links, 0) + copies - 1 AS n_links", "nvl(root, node) AS root")
+        linked = linked.selectExpr(
+            "identity", "first_id", "nvl(links, 0) + copies - 1 AS n_links", "nvl(root, node) AS root"
+        )
         linked = materialize(linked.where("n_links > 0"))
         linked = attach(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
         with scratch.keeping():

@@ -10,7 +10,7 @@ any two texts that could be linked meet in some shard:
 3. After the search in each shard, a text visits any other shard that holds a text of a larger group with which
    it shares a signature. Texts already in one group never meet again, so a large group costs linear time.
 
-Shingles are compared by 64-bit hash.
+Shingles, and texts on their way to a shard, are told apart by 64-bit hashes.
 """
 
 import math
@@ -230,10 +230,12 @@ def _visits(candidates: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFr
     """The `route` of each text that has yet to be searched for in some `shard`."""
     grouped = texts.select("route", F.col("text_key").alias("node")).join(roots, "node", "left")
     grouped = grouped.select("route", F.coalesce("root", "node").alias("root"))
-    ranks = attach(grouped, grouped.groupBy("root").count(), "root").select("route", F.struct("count", "root").alias("rank"))
-    postings = materialize(candidates.join(ranks, "route")).withColumn("signature", F.explode("signatures")).drop("signatures")
+    counted = attach(grouped, grouped.groupBy("root").count(), "root")
+    ranked = materialize(candidates.join(counted.selectExpr("route", "struct(count, root) AS rank"), "route"))
+    postings = ranked.select("route", "rank", "shards", F.explode("signatures").alias("signature"))
 
-    hosts = materialize(postings.groupBy("signature", F.col("shards")[0].alias("shard")).agg(F.max("rank").alias("top")))
+    home = F.col("shards")[0].alias("shard")
+    hosts = materialize(postings.groupBy("signature", home).agg(F.max("rank").alias("top")))
     spread = hosts.groupBy("signature").agg(
         F.count("*").alias("n"), F.max("top").alias("highest"), F.bit_xor(F.xxhash64("shard", "top")).alias("hosts")
     )
@@ -246,14 +248,18 @@ def _visits(candidates: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFr
 
 def _with_visitors(texts: DataFrame, visits: DataFrame, sizes: DataFrame, shard_shingles: int) -> DataFrame:
     """The visited shards, each copied as often as it takes to keep the visitors of a copy within a shard's size."""
-    copies = materialize(visits.join(sizes, "route").groupBy("shard").agg(F.ceil(_weight() / shard_shingles).alias("n")))
-    visitors = attach(visits, copies, "shard").selectExpr("route", "shard", "pmod(route, n) AS copy", "true AS is_query")
+    n_copies = F.ceil(_weight() / shard_shingles).alias("n")
+    copies = materialize(visits.join(sizes, "route").groupBy("shard").agg(n_copies))
+    visitors = attach(visits, copies, "shard")
+    visitors = visitors.selectExpr("route", "shard", "pmod(route, n) AS copy", "true AS is_query")
     residents = texts.selectExpr("route", "shards[0] AS shard").join(copies, "shard")
     residents = residents.selectExpr("route", "shard", "explode(sequence(0, n - 1)) AS copy", "false AS is_query")
     return residents.union(visitors).withColumn("shard", F.xxhash64("shard", "copy")).join(texts, "route")
 
 
-def _link_texts(texts: DataFrame, size: int, similarity: Similarity, shard_shingles: int) -> tuple[DataFrame, DataFrame]:
+def _link_texts(
+    texts: DataFrame, size: int, similarity: Similarity, shard_shingles: int
+) -> tuple[DataFrame, DataFrame]:
     """`n_shingles` per `route`, and for linked texts the lowest key of their group (`node`, `root`)."""
     buckets = math.ceil(max(size, 1) / TEXT_BYTES_PER_BUCKET)
     blocks = map_batches(
@@ -263,7 +269,7 @@ def _link_texts(texts: DataFrame, size: int, similarity: Similarity, shard_shing
     )
     schema = "route long, signature long, n_shingles long, needed int"
     found = materialize(map_groups(blocks, "bucket", lambda own: _keep_shared(own, similarity), schema, tasks=buckets))
-    sizes = found.where("signature IS NULL").drop("signature").distinct()
+    sizes = found.where("signature IS NULL").drop("signature").dropDuplicates(["route"])
     postings = found.where("signature IS NOT NULL").select("route", "signature")
     candidates = materialize(_candidates(postings, sizes, shard_shingles))
 
@@ -281,8 +287,8 @@ def _link_texts(texts: DataFrame, size: int, similarity: Similarity, shard_shing
 
 
 def _groups(docs: DataFrame, similarity: Similarity, shard_shingles: int) -> DataFrame:
-    """Per distinct text that has words: `text_key`, `n_shingles`, and its group's `root`, `component_id`, `group_size`."""
-    # A route only says where a text is sent, so that two texts may share one without harm.
+    """Per distinct text with words: `text_key`, `n_shingles`, and its group's `root`, `component_id`, `group_size`."""
+    # A route is a short key that says where a text is sent. Links are made between full keys.
     texts = docs.select("doc_id", whole_text()).withColumn("route", F.xxhash64("text"))
     copies = texts.groupBy(text_key("text"), "route").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("size")
@@ -290,8 +296,9 @@ def _groups(docs: DataFrame, similarity: Similarity, shard_shingles: int) -> Dat
     copies, measured = materialize_measured(copies, size=F.sum("size"))
     sizes, roots = _link_texts(texts.drop("doc_id"), measured["size"] or 0, similarity, shard_shingles)
 
-    members = copies.join(sizes.where("n_shingles > 0"), "route").join(roots, F.col("text_key") == F.col("node"), "left")
-    members = materialize(members.selectExpr("text_key", "n_shingles", "first_id", "copies", "nvl(root, text_key) AS root"))
+    members = copies.join(sizes.where("n_shingles > 0"), "route").drop("route", "size", "needed")
+    members = members.join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "text_key")))
     groups = members.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("group_size"))
     return attach(members, groups, "root").drop("first_id", "copies")
 

@@ -98,7 +98,7 @@ def _with_goals(cells: DataFrame, goals: DataFrame, dimensions: int) -> DataFram
 
 
 def _sweep(cells: DataFrame, dimensions: int) -> DataFrame:
-    """Scale the probabilities to meet each dimension in turn, and note the largest share by which a goal was `missed`."""
+    """Scale the probabilities to meet each dimension in turn, and note by what share a goal had been `missed`."""
     probability, cells = F.col("probability"), cells.withColumn("missed", F.lit(0.0))
     for number in range(dimensions):
         same_value, goal = Window.partitionBy(F.col("values")[number]), F.col(f"goal{number}")
@@ -131,7 +131,7 @@ def rake(
     """
     if not 0 < keep_share <= 1:
         raise ValueError("The share of tokens to keep must be above 0 and at most 1.")
-    summed = docs.select(_values(targets), tokens.alias("tokens")).groupBy("values").agg(F.sum("tokens").alias("tokens"))
+    summed = docs.select(_values(targets), tokens.alias("n")).groupBy("values").agg(F.sum("n").alias("tokens"))
     cells, size = materialize_measured(summed.where("tokens > 0"), cells=F.count("*"), tokens=F.sum("tokens"))
 
     def gathered(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import bpe, chat, cross_entropy, embedding_dedup, jaccard, language, maxscore, mixing, repeats, toxicity
+from spokehouse.llm import (
+    bpe,
+    chat,
+    cross_entropy,
+    embedding_dedup,
+    jaccard,
+    language,
+    maxscore,
+    mixing,
+    repeats,
+    toxicity,
+)
 from spokehouse.llm.arrays import flat_lists
 from spokehouse.llm.frames import Batches, Columns, map_batches
 from spokehouse.sources.dataset import read_as_stored
@@ -21,6 +32,9 @@ from spokehouse.sources.dataset import read_as_stored
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
+_CHAT_DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+                   formatted_chars long"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in the folder, by default the one that `TOKENIZER_DIR` names."""
@@ -72,7 +86,8 @@ def _round_trip_digests(codec: bpe.Codec, ids: pa.ListArray) -> Columns:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token count of each document, with digests of its ids and of the text that they decode to."""
     digests = _round_trip_digests, "ids_sha256 string, decoded_sha256 string"
-    return bpe.encode_texts(read_as_stored(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), finish=digests)
+    docs = read_as_stored(spark, data_dir, "documents")
+    return bpe.encode_texts(docs, tokenizer_file(WORD_TOKENIZER), finish=digests)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +120,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     tokenizer = tokenizer_file(BYTE_TOKENIZER)
     pieces = chat.read_chats(chat.format_chats(turns, tokenizer), tokenizer)
     pieces = pieces.withColumn("formatted_chars", F.length("transcript")).drop("transcript")
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     # A digest is sequential, so the pieces of a conversation stream through one task.
-    return map_batches(pieces.repartition("conv_id").sortWithinPartitions(*chat.ORDER), _conversation_digests, schema)
+    in_order = pieces.repartition("conv_id").sortWithinPartitions(*chat.ORDER)
+    return map_batches(in_order, _conversation_digests, _CHAT_DIGESTS)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

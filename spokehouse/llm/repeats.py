@@ -23,7 +23,7 @@ from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import compress, islice, pairwise
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,7 @@ _PIECES = "range int, is_settled boolean, size int, content binary"
 
 @dataclass(frozen=True)
 class SortSizes:
-    """The suffixes in a `run` and in a `range`, and the most pieces that a run is cut into. No result depends on them."""
+    """The suffixes in a `run` and a `range`, and the most pieces that a run is cut into. No result depends on them."""
 
     run: int = 50_000
     range: int = 50_000
@@ -131,9 +131,13 @@ class Anchoring:
                 yield from self.anchors(text, key)
 
 
+def _before(origin: bytes) -> bytes:
+    return origin[_PLACE.itemsize :]
+
+
 def _context(anchor: Anchor) -> tuple[bytes, bytes]:
     """The bytes after and before an anchor. Anchors with the same context are copies."""
-    return anchor[0], anchor[1][_PLACE.itemsize :]
+    return anchor[0], _before(anchor[1])
 
 
 def _sampled_cores(batches: Batches, anchoring: Anchoring) -> Iterator[Columns]:
@@ -143,8 +147,9 @@ def _sampled_cores(batches: Batches, anchoring: Anchoring) -> Iterator[Columns]:
 
 
 def _plan_ranges(texts: DataFrame, min_bytes: int, range_suffixes: int) -> tuple[Anchoring, list[bytes]]:
-    """The anchoring and the splitters. They come from a sample of stretches and decide only where a suffix is merged."""
-    stretches = texts.selectExpr("text", f"explode(sequence(1, length(text) - {min_bytes - 1}, {_WINDOWS_PER_SAMPLE})) AS at")
+    """The anchoring and the splitters. They come from sampled stretches and decide only where a suffix is merged."""
+    starts = F.sequence(F.lit(1), F.length("text") - min_bytes + 1, F.lit(_WINDOWS_PER_SAMPLE))
+    stretches = texts.select("text", F.explode(starts).alias("at"))
     drawn = stretches.sample(min(1.0, SAMPLES_PER_RANGE / range_suffixes), seed=0)
     sample = drawn.selectExpr(f"substring(text, at, {_WINDOWS_PER_SAMPLE + min_bytes - 1}) AS text", "X'' AS text_key")
     sample, anchoring = materialize(sample.distinct()), Anchoring(min_bytes)
@@ -165,7 +170,8 @@ def _spans(origins: Iterable[bytes], before: np.ndarray, after: np.ndarray) -> n
     """The `_SPANS` of so many bytes `before` and `after` each anchor. Those that touch are joined."""
     places = np.frombuffer(b"".join(origin[: _PLACE.itemsize] for origin in origins), _PLACE)
     spans = np.empty(len(places), _SPANS)
-    spans["text_key"], spans["start"], spans["end"] = places["text_key"], places["position"] - before, places["position"] + after
+    spans["text_key"] = places["text_key"]
+    spans["start"], spans["end"] = places["position"] - before, places["position"] + after
     spans = spans[np.lexsort((spans["start"], spans["text_key"].view("S16")))]
     text = np.cumsum(starts_run(spans["text_key"])) << 32
     reach = np.maximum.accumulate(np.append(-1, text + spans["end"]))
@@ -183,7 +189,7 @@ def _cut_run(run: list[Anchor], lcps: np.ndarray, splitters: list[bytes], step:
     first_with: dict[tuple[bytes, bytes], int] = {}
     firsts = np.array([first_with.setdefault(_context(anchor), number) for number, anchor in enumerate(run)])
     copies = list(compress(run, np.bincount(firsts)[firsts] > 1))
-    lengths = np.array([(len(origin) - _PLACE.itemsize, len(suffix) - 1) for suffix, origin in copies], int).reshape(-1, 2)
+    lengths = np.array([(len(_before(origin)), len(suffix) - 1) for suffix, origin in copies], int).reshape(-1, 2)
     contents = [_spans((origin for _, origin in copies), *lengths.T).tobytes()]
 
     is_sent = firsts == np.arange(len(run))
@@ -257,7 +263,7 @@ def _repeats(suffix_array: Iterator[Entry], min_bytes: int) -> np.ndarray:
     # A suffix that shares its core with neither neighbour is in no repeat.
     in_company = _longest_match(np.array(lcps)) >= min(CORE_BYTES, min_bytes)
     origins = list(compress(origins, in_company))
-    most, fewest = _repeated_offsets(np.array(lcps)[in_company], [origin[_PLACE.itemsize :] for origin in origins], min_bytes)
+    most, fewest = _repeated_offsets(np.array(lcps)[in_company], list(map(_before, origins)), min_bytes)
     return _spans(compress(origins, most >= 0), most[most >= 0], min_bytes - fewest[most >= 0])
 
 
@@ -284,7 +290,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, sizes: SortSizes) -> DataFr
     """The `text_key` of each text that holds a repeat, and its maximal repeated `spans` in order."""
     texts = _texts_as_bytes(docs).where(F.octet_length("text") >= min_bytes)
     anchoring, splitters = _plan_ranges(texts, min_bytes, sizes.range)
-    plan, tasks = PerWorker(docs.sparkSession, lambda: (anchoring, splitters)), (len(splitters) + 1) * sizes.range // SortSizes.range
+    plan = PerWorker(docs.sparkSession, lambda: (anchoring, splitters))
+    tasks = (len(splitters) + 1) * sizes.range // SortSizes.range
     step = 1
     while step * sizes.fan_out <= len(splitters):
         step *= sizes.fan_out

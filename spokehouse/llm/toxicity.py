@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import integers_at, list_array, mix, offsets_of, owners, run_offsets, spans, starts_run, tally
+from spokehouse.llm.arrays import integers_at, list_array, mix, offsets_of, owners, run_offsets, spans, tally
 from spokehouse.llm.frames import (
     Batches,
     Columns,
@@ -167,7 +167,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         return [list_array(hashes[spans(offsets[:-1], sizes)].view(np.int64), offsets_of(sizes))]
 
     sketched = annotate(examples.select(carried(["example", "toxic"]), "text"), sketch, "lowest array<long>")
-    marked = materialize(sketched.withColumn("low", F.explode("lowest")).select("example", F.xxhash64("low", "toxic").alias("mark")))
+    marked = sketched.withColumn("low", F.explode("lowest"))
+    marked = materialize(marked.select("example", F.xxhash64("low", "toxic").alias("mark")))
     firsts = marked.groupBy("mark").agg(F.min("example").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = attach(marked, firsts, "mark").where("example > first").select("example").distinct()
     return attach(examples, copies, "example", "anti")

@@ -74,7 +74,8 @@ def cosine_links(rows, threshold):
 def top_k(queries, corpus, k):
     """(query id, rank, id, score) for rows of (id, {term: weight})."""
     for query_id, query in queries:
-        scores = [(-sum(query.get(t, 0) * w for t, w in vector.items()), one) for one, vector in corpus if one != query_id]
+        others = ((one, vector) for one, vector in corpus if one != query_id)
+        scores = [(-sum(query.get(t, 0) * w for t, w in vector.items()), one) for one, vector in others]
         yield from ((query_id, rank, one, -score) for rank, (score, one) in enumerate(sorted(scores)[:k], 1))
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 
 # Names that operators use for their own columns. Every test table carries them as extra columns.
-CLASHING = ("row", "score", "SCORE2", "text_key", "route", "root", "spans", "kept", "n_tokens", "values", "_salt", "a.b")
+CLASHING = "row score SCORE2 text_key route root spans kept n_tokens values document _salt a.b".split()
 
 SYLLABLES = {
     "north": "th an er ing st wh ou ed".split(),

@@ -13,7 +13,8 @@ from spokehouse.llm.bpe import Codec, decode_ids, encode_texts
 from tests.llm.support import documents, odd_rows, prose, tokenizer_path
 from tests.support import assert_same_rows, rows_of, table_rows
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "</w>", "'s", "'LL", " ", "\n", "ΟΔΟΣ", "İ", "é", "aa", ".", ",", "\xa0"]
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "</w>", "'s", "'LL"]
+FRAGMENTS += [" ", "\n", "ΟΔΟΣ", "İ", "é", "aa", ".", ",", "\xa0"]
 
 
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])

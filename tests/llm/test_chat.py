@@ -42,9 +42,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(text):
 def test_ids_and_mask_of_a_short_chat(spark, vocabulary, learn_end):
     chat = conversations(spark, [(7, 1, "assistant", "\nHi there"), (7, 0, "user", "Hello")])
     row = format_chats(chat, vocabulary, learn_end=learn_end).first()
-    user, hello, assistant, answer, feed = (
-        one.ids for one in Tokenizer.from_file(vocabulary).encode_batch(["user\n", "Hello", "assistant\n", "\nHi there", "\n"])
-    )
+    segments = Tokenizer.from_file(vocabulary).encode_batch(["user\n", "Hello", "assistant\n", "\nHi there", "\n"])
+    user, hello, assistant, answer, feed = (one.ids for one in segments)
     prompt = [START, *user, *hello, END, *feed, START, *assistant]
     assert row.token_ids == [*prompt, *answer, END, *feed]
     assert row.loss_mask == [False] * len(prompt) + [True] * len(answer) + [learn_end, False]
@@ -64,7 +63,8 @@ def test_odd_rows_are_read_back(spark):
         2: [("as\nsistant%0A<|", "é😀\x00"), ("assistant", "x<\\"), ("assistant", "|" + prose(1, 30_000))],
         None: [("user", "")],
     }
-    rows = [(1, 1, "user", "tie"), *[(1, 1, "assistant", "a<")] * 2, (1, 0, "assistant", None), (1, None, None, "no turn")]
+    rows = [(1, 1, "user", "tie"), *[(1, 1, "assistant", "a<")] * 2]
+    rows += [(1, 0, "assistant", None), (1, None, None, "no turn")]
     rows += [(2, number - 1, *turn) for number, turn in enumerate(turns[2])] + [(None, 0, "user", None)]
     digests = queries.chat_digests(conversations(spark, rows)).drop("formatted_chars")
     assert_same_rows(digests, [expected_digests(*conversation) for conversation in turns.items()])

@@ -45,12 +45,14 @@ def plain_scores(rows, target, order):
 @pytest.mark.parametrize(("order", "broadcast_ngrams"), [(2, 1_000_000), (2, 0), (3, 500)])
 def test_losses_equal_those_of_plain_models(spark, order, broadcast_ngrams):
     rows = ROWS + odd_rows()
-    scores = score_cross_entropy(documents(spark, rows), documents(spark, TARGET), order, broadcast_ngrams=broadcast_ngrams)
+    docs, target = documents(spark, rows), documents(spark, TARGET)
+    scores = score_cross_entropy(docs, target, order, broadcast_ngrams=broadcast_ngrams)
     assert_same_rows(scores, plain_scores(rows, TARGET, order))
 
 
 def test_text_from_the_target_scores_lowest(spark):
-    scores = by_id(score_cross_entropy(documents(spark, [*ROWS, odd_rows()[4], (99, TARGET[0])]), documents(spark, TARGET)))
+    docs = documents(spark, [*ROWS, odd_rows()[4], (99, TARGET[0])])
+    scores = by_id(score_cross_entropy(docs, documents(spark, TARGET)))
     assert min(scores, key=lambda number: scores[number].score) == 99
 
 

@@ -43,7 +43,8 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
     def sample(letters, count):
         return " ".join("".join(rng.choices(letters, k=6)) for _ in range(count))
 
-    tiny = fit_languages(documents(spark, [(0, sample(own, 2000), lang) for lang, own in alphabets.items()]), slot_bits=13)
+    examples = documents(spark, [(0, sample(own, 2000), lang) for lang, own in alphabets.items()])
+    tiny = fit_languages(examples, slot_bits=13)
     wide = tiny.languages.index("wide")
     assert tiny.false_positive_rates[wide] > 0.5
     assert tiny.shares(pa.array([sample("klmnopqrstuvwxyz", 3000)]))[0, wide] < 0.1
@@ -53,7 +54,8 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
 
 def test_empty_tables(spark, filters):
     assert identify_languages(documents(spark, []), filters).isEmpty()
-    assert rows_of(identify_languages(documents(spark, ["word"]), fit_languages(documents(spark, [])))) == [(0, "und", 0)]
+    untrained = fit_languages(documents(spark, []))
+    assert rows_of(identify_languages(documents(spark, ["word"]), untrained)) == [(0, "und", 0)]
 
 
 def test_held_out_accuracy(spark, datasets):

@@ -34,7 +34,8 @@ def test_a_shard_prunes_nothing_that_belongs_on_the_list(weights):
 
 def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark):
     corpus = sparse_vectors(random.Random(1), 3000, range(-2, 3))
-    found = top_k(vectors(spark, corpus[::60]), vectors(spark, corpus), 7, postings_per_shard=4000, postings_per_block=50)
+    sizes = {"postings_per_shard": 4000, "postings_per_block": 50}
+    found = top_k(vectors(spark, corpus[::60]), vectors(spark, corpus), 7, **sizes)
     assert_same_rows(found, list(brute_force.top_k(corpus[::60], corpus, 7)))
 
 

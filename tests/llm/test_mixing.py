@@ -68,7 +68,8 @@ def test_targets_that_contradict_each_other_are_reported(spark, caplog):
 
 
 def test_odd_rows_stay_if_they_have_tokens(spark):
-    result = mix_to_targets(documents(spark, odd_rows()), tempered_targets(), 1.0, keep=["doc_id", "n_tokens", "values"])
+    docs = documents(spark, odd_rows())
+    result = mix_to_targets(docs, tempered_targets(), 1.0, keep=["doc_id", "n_tokens", "values"])
     assert result.columns == ["doc_id", "values", "topic", "lang", "source", "n_tokens", "probability"]
     expected = [(row[0], len(row[1].split()), 1.0) for row in odd_rows() if (row[1] or "").strip()]
     assert_same_rows(result.select("doc_id", "n_tokens", "probability"), expected)

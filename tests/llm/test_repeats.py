@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, rows_of, table_rows
 
 def patchwork(seed, count, width):
     """Texts sewn from fresh words and from cuts of a few passages, with lengths on both sides of `width`."""
-    rng, passages = random.Random(seed), [prose(number, width, lang) for number, lang in enumerate(["north", "south"] * 2)]
+    rng = random.Random(seed)
+    passages = [prose(number, width, lang) for number, lang in enumerate(["north", "south"] * 2)]
 
     def patch():
         start = rng.randrange(2 * width)
@@ -40,7 +41,8 @@ def test_the_loser_tree_sorts_and_keeps_the_common_prefixes(runs):
 
 
 @pytest.mark.parametrize(
-    ("width", "sizes"), [(400, SortSizes()), (400, SortSizes(40, 4)), (60, SortSizes(100, 8, 4)), (12, SortSizes(500, 200))]
+    ("width", "sizes"),
+    [(400, SortSizes()), (400, SortSizes(40, 4)), (60, SortSizes(100, 8, 4)), (12, SortSizes(500, 200))],
 )
 def test_removed_bytes_equal_those_of_counting_every_window(spark, width, sizes):
     rows = [*enumerate(patchwork(width, 60, width)), *(odd_rows() if sizes == SortSizes() else [])]
@@ -72,9 +74,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample(spark, datasets):
-    docs = table_rows(datasets["sf0.001"], "documents")
-    expected = [
-        (doc["doc_id"], (size := len(doc["text"].encode())), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, (spans, kept) in zip(docs, without_repeats([doc["text"] for doc in docs], 400))
-    ]
-    assert_same_rows(queries.repeated_passages(spark, datasets["sf0.001"]), expected)
+    docs = table_rows(datasets["odd"], "documents")
+    expected = []
+    for doc, (spans, kept) in zip(docs, without_repeats([doc["text"] for doc in docs], 400)):
+        size = len((doc["text"] or "").encode())
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    assert_same_rows(queries.repeated_passages(spark, datasets["odd"]), expected)
