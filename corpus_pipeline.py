@@ -86,7 +86,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the table `documents`. Each result is written to the shared checkpoint folder and reread."""
+    """Apply the `STAGES` to the table `documents`, storing each result in the shared checkpoint folder."""
     docs = read_as_stored(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
