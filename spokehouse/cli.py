@@ -19,6 +19,7 @@ from spokehouse.plans.full_run import run_all
 from spokehouse.plans.ingest import ingest_archives
 from spokehouse.plans.refresh import apply_deliveries, refresh_summary
 from spokehouse.plans.warehouse import Warehouse, publish_views
+from spokehouse.scratch import Scratch
 from spokehouse.session import build_session
 from spokehouse.sources.dataset import file_stream
 from spokehouse.sources.objects import list_objects, watch_objects
@@ -265,8 +266,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Jobs log their reports."""
+    """Run one command. Jobs log their reports, and no scratch folder outlives the command."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("spokehouse").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    with Scratch(spark):
+        args.run(spark, args)

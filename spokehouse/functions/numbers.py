@@ -48,5 +48,5 @@ def total(values: Column | str) -> Column:
 
 
 def varies(values: Column | str) -> Column:
-    """Whether a group has two different values. Its variance cannot tell, as merging partitions leaves rounding noise."""
+    """Whether a group has two different values. Its variance cannot tell, as merged partitions leave rounding noise."""
     return F.min(values) < F.max(values)

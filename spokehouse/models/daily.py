@@ -71,9 +71,9 @@ def fill_calendar(counts: DataFrame, spans: DataFrame, series: Sequence[str]) ->
 
 
 def with_idle_runs(dates: DataFrame, series: Sequence[str], last_date: Column) -> DataFrame:
-    """Add to each `trip_date` of a series the `idle_days` that follow it, up to `last_date`, and whether they are a pause.
+    """Add to each `trip_date` of a series the `idle_days` that follow it, up to `last_date`, and `is_pause`.
 
-    A pause (`is_pause`) is an outage, or the gap beside a misdated trip. It says nothing about demand.
+    A pause is an outage, or the gap beside a misdated trip. It says nothing about demand.
     """
     own = Window.partitionBy(*series)
     next_date = F.coalesce(F.lead("trip_date").over(own.orderBy("trip_date")), F.date_add(last_date, 1))
@@ -111,7 +111,9 @@ def _fit_series(days: pa.Table) -> pa.Table:
     return fitted.append_column("dispersion", pa.array(np.full(len(days), dispersion)))
 
 
-def with_expected_trips(days: DataFrame, series: Sequence[str], weight: Column, clock: Column | None = None) -> DataFrame:
+def with_expected_trips(
+    days: DataFrame, series: Sequence[str], weight: Column, clock: Column | None = None
+) -> DataFrame:
     """Fit each series and add its days' `expected` trips, which are positive, and its `dispersion`.
 
     `days` has `trip_date`, `num_trips` and the columns of `usable_weather`, which may be null. A

@@ -29,7 +29,8 @@ def _expected_days(counts: DataFrame, weather: DataFrame, last_date: Column) ->
         .join(usable_weather(weather), "trip_date", "left")
     )
     in_order = Window.partitionBy("system").orderBy("trip_date")
-    fitted = with_out_of_month_expected(days.where("paused_after IS NULL"), ["system"], clock=F.row_number().over(in_order))
+    in_service = days.where("paused_after IS NULL")
+    fitted = with_out_of_month_expected(in_service, ["system"], clock=F.row_number().over(in_order))
     fitted = fitted.withColumn("usual", F.avg("expected").over(in_order.rowsBetween(-364, 0)))
     usual, dispersion = (F.last(name, ignorenulls=True).over(in_order) for name in ("usual", "dispersion"))
     every_day = fitted.unionByName(days.where("paused_after IS NOT NULL"), allowMissingColumns=True)

@@ -37,9 +37,10 @@ def _calendar(counts: DataFrame, origins: Column, num_days: int) -> DataFrame:
     """
     dates = counts.select("trip_date").distinct().withColumn("origin_date", F.explode(origins))
     known = with_idle_runs(dates.where("trip_date <= origin_date"), ["origin_date"], F.col("origin_date"))
-    past = known.selectExpr("origin_date", "explode(sequence(trip_date, trip_date + IF(is_pause, 0, idle_days))) AS trip_date")
+    in_service = F.expr("sequence(trip_date, trip_date + IF(is_pause, 0, idle_days))")
+    past = known.select("origin_date", F.explode(in_service).alias("trip_date"))
     latest_first = Window.partitionBy("origin_date").orderBy(F.desc("trip_date"))
-    ahead = dates.select("origin_date").distinct().withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(num_days))))
+    ahead = dates.select("origin_date").distinct().selectExpr("*", f"explode(sequence(1, {num_days})) AS horizon")
     ahead = ahead.withColumn("trip_date", F.date_add("origin_date", "horizon"))
     return past.withColumn("horizon", 1 - F.row_number().over(latest_first)).unionByName(ahead)
 
@@ -61,7 +62,7 @@ def _forecast(days: DataFrame, weather: DataFrame, series: Sequence[str]) -> Dat
 
 
 def ridership_forecast(trips: DataFrame, weather: DataFrame, num_days: int = 14) -> DataFrame:
-    """Forecast each system and rider type that occurs, null included, for the days after the last trip, with a 90% range.
+    """Forecast each system and rider type, null included, for the days after the last trip, with a 90% range.
 
     A day without usable weather (`has_weather` is false) is forecast from its season's usual weather.
     """

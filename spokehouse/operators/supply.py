@@ -8,7 +8,7 @@ from spokehouse.functions.times import DAY_SECONDS, month_start, wall_clock_seco
 
 
 def _daily_swings(trips: DataFrame) -> DataFrame:
-    """Per system and date with a start or an end: the `net` change in trips under way, and the highest `rise` and when."""
+    """Per system and day with a start or an end: the `net` change in trips under way, the highest `rise` and when."""
     spans = trips.select(
         "system",
         wall_clock_seconds(F.col("started_at")).alias("start"),

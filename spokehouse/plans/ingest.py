@@ -39,7 +39,9 @@ class StagedArchives:
     `members` has the `object_name`, `full_name`, `num_rows` and any error `message` of each member that was read.
     """
 
-    def __init__(self, source_folder: str, archives: DataFrame, store: UniformStore, bytes_per_task: int = BYTES_PER_TASK):
+    def __init__(
+        self, source_folder: str, archives: DataFrame, store: UniformStore, bytes_per_task: int = BYTES_PER_TASK
+    ):
         spark, self._run = archives.sparkSession, store.new_run()
         with Scratch(spark), using_settings(spark, SMALL_BATCHES):
             self._run.stage(_records_and_notes(OpenedArchives(source_folder, archives, bytes_per_task).blocks()))

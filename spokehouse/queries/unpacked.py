@@ -95,7 +95,7 @@ def uniform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both layouts in the uniform columns, less the archives that are held back, which are logged."""
     headed, measured = materialize_measured(_members(spark, data_dir), unknown=F.count_if(F.col("layout") == UNKNOWN))
     if measured["unknown"]:
-        log.warning("Held back the archives of %(unknown)d files with an unknown header; see held_back_archives", measured)
+        log.warning("%(unknown)d files with an unknown header hold back the archives in held_back_archives", measured)
     return records.uniform_trips(_records(spark, data_dir), headed)
 
 

@@ -30,7 +30,7 @@ def _failed(rows: DataFrame) -> DataFrame:
 class OpenedArchives:
     """The archives named by `archives.object_name` in a folder.
 
-    Creating this lists their entries and copies nested ZIPs to a scratch folder. `bytes_per_task` only divides the work.
+    Creating this lists their entries and copies nested ZIPs to scratch. `bytes_per_task` only divides the work.
     """
 
     def __init__(self, folder: str, archives: DataFrame, bytes_per_task: int = BYTES_PER_TASK):
@@ -46,7 +46,8 @@ class OpenedArchives:
         self._bytes_per_task, self._is_large = bytes_per_task, F.zeroifnull("member_bytes") > bytes_per_task
         # A member is inflated by one task, however large it is.
         task_share = F.least(F.zeroifnull("member_bytes") / bytes_per_task, F.lit(1.0))
-        self._entries, measured = materialize_measured(entries, tasks=total(task_share), large=F.count_if(self._is_large))
+        measures = {"tasks": total(task_share), "large": F.count_if(self._is_large)}
+        self._entries, measured = materialize_measured(entries, **measures)
         self._tasks, self._has_large = spark.sparkContext.defaultParallelism + int(measured["tasks"]), measured["large"]
 
     def _in_tasks(self, members: DataFrame) -> DataFrame:

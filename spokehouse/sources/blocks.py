@@ -141,7 +141,8 @@ class BlockReader:
     def read(self, small: DataFrame, large: DataFrame | None = None) -> DataFrame:
         """The blocks of two tables of streams. Which table names a stream decides only where its blocks are split."""
         described = f"{self.columns}, {BLOCK_COLUMNS}"
-        schema, arrow_schema = f"{described}, records array<{self.record_type}>", to_arrow_schema(StructType.fromDDL(described))
+        schema = f"{described}, records array<{self.record_type}>"
+        arrow_schema = to_arrow_schema(StructType.fromDDL(described))
 
         def with_records(blocks: Iterable[Item]) -> Iterator[pa.RecordBatch]:
             while chunk := list(islice(blocks, BLOCKS_PER_BATCH)):

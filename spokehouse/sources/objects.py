@@ -21,8 +21,9 @@ def _children(files: fs.FileSystem, folder: str, recursive: bool) -> Iterator[tu
     A mounted folder is read page by page. For other stores, Arrow only offers a whole listing.
     """
     if not isinstance(files, fs.LocalFileSystem):
-        listing = files.get_file_info(fs.FileSelector(folder, recursive=recursive))
-        yield from ((info.path, info.size if info.is_file else None) for info in listing if info.is_file or not recursive)
+        for info in files.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+            if info.is_file or not recursive:
+                yield info.path, info.size if info.is_file else None
         return
     with os.scandir(folder) as entries:
         for entry in entries:

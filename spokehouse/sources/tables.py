@@ -56,8 +56,8 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders of replaced or failed writes, which a retention job may delete once readers are done."""
         writes = self.writes()
-        names = {info.base_name for info in self._files.get_file_info(fs.FileSelector(self._root, allow_not_found=True))}
-        unused = names - {write.place for write in writes}
+        listing = self._files.get_file_info(fs.FileSelector(self._root, allow_not_found=True))
+        unused = {info.base_name for info in listing} - {write.place for write in writes}
         return sorted(f"{self._uri}/{name}" for name in unused if writes and name < f"{writes[-1].number + 1:08d}")
 
     def read(self) -> DataFrame:

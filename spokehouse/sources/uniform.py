@@ -202,7 +202,7 @@ class UniformStore:
         return _typed(self._text(self._listed(), bytes_per_task))
 
     def read_stream(self, files_per_batch: int | None = None, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
-        """`read` as a stream of the outputs that appear. Those with a hidden name first get a marker that it can see."""
+        """`read` as a stream of the outputs that appear. Those with a hidden name are first given a marker."""
         hidden = self._listed().where(F.col("path").rlike("/[._]"))
         files, root = open_folder(self._uri)
 
@@ -212,4 +212,5 @@ class UniformStore:
                     write_whole(files, marker, output["path"].encode())
 
         for_each_item(hidden.select("path", _marker()), announce)
-        return _typed(self._text(_finished(watch_objects(self._spark, self._outputs_uri, files_per_batch)), bytes_per_task))
+        arrivals = watch_objects(self._spark, self._outputs_uri, files_per_batch)
+        return _typed(self._text(_finished(arrivals), bytes_per_task))

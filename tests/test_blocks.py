@@ -23,7 +23,8 @@ def _assert_read_like_one_piece(content, block_bytes):
         assert (piece["header_cells"], piece["records_before"]) == (expected[0], len(records))
         records += blocks.split_cells(piece["text"]).to_pylist()
         assert piece["records_before"] + piece["num_rows"] == len(records)
-        apart = [next(csv.reader(io.StringIO(line, newline=""))) for line in blocks.split_records(piece["text"]).to_pylist()]
+        lines = blocks.split_records(piece["text"]).to_pylist()
+        apart = [next(csv.reader(io.StringIO(line, newline=""))) for line in lines]
         assert apart == records[piece["records_before"] :]
     assert bool(pieces) == bool(expected)
     assert records == [record for record in expected[1:] if record]
@@ -53,5 +54,5 @@ def test_invalid_utf8_in_a_late_block_is_noticed():
 
 
 def test_a_record_may_be_of_any_length():
-    (piece,) = (piece for piece in blocks.cut_blocks(io.BytesIO(b'id\n"' + b"x" * (130 << 20) + b'"')) if piece["num_rows"])
+    *_, piece = blocks.cut_blocks(io.BytesIO(b'id\n"' + b"x" * (130 << 20) + b'"'))
     assert piece["num_rows"] == 1 and len(piece["text"]) > 130 << 20

@@ -56,7 +56,8 @@ def test_growth_is_split_into_same_added_dropped_and_unknown_stations(spark, tab
         for year, station, name, count in starts
         for _ in range(count)
     ]
-    assert_same_rows(rollups.same_station_growth(spark, tables(raw_trips=trips)), [("NYC", june(1), 17, 7, 1, 6, 4, 7, 50.0)])
+    growth = rollups.same_station_growth(spark, tables(raw_trips=trips))
+    assert_same_rows(growth, [("NYC", june(1), 17, 7, 1, 6, 4, 7, 50.0)])
 
 
 def test_the_parts_of_growth_add_up_to_the_monthly_change(spark, data_dir):
@@ -70,7 +71,8 @@ def test_the_parts_of_growth_add_up_to_the_monthly_change(spark, data_dir):
 
 
 def test_a_gap_is_explained_by_absent_short_and_surplus_chunks(spark, tables):
-    ours, theirs = {"202106_1": 3, "202106_9": 1, "202106_11": 2, "202107_1": 1}, {"202106_1": 2, "202106_9": 5, "202106_10": 7, "202107_1": 1}
+    ours = {"202106_1": 3, "202106_9": 1, "202106_11": 2, "202107_1": 1}
+    theirs = {"202106_1": 2, "202106_9": 5, "202106_10": 7, "202107_1": 1}
     folder = tables(
         raw_trips=[raw_trip(source_file=f"a.zip::{name}.csv") for name, count in ours.items() for _ in range(count)],
         control_trips=[{"system": "NYC", "source_file": name} for name, count in theirs.items() for _ in range(count)],
@@ -81,14 +83,16 @@ def test_a_gap_is_explained_by_absent_short_and_surplus_chunks(spark, tables):
 def test_gaps_at_either_end_and_in_the_middle_are_found(spark, tables):
     trips = [*(trip_on(june(day)) for day in (1, 2, 5, 6)), trip_on(june(3), system="JC")]
     readings = [reading(1), reading(2, tavg=float("nan")), reading(4), reading(4, tavg=None), reading(5), reading(9)]
-    gaps = [("trips", "NYC", 3, 4), ("trips", "JC", 1, 2), ("trips", "JC", 4, 6), ("temperature", None, 2, 3), ("temperature", None, 6, 6)]
+    gaps = [("trips", "NYC", 3, 4), ("trips", "JC", 1, 2), ("trips", "JC", 4, 6)]
+    gaps += [("temperature", None, 2, 3), ("temperature", None, 6, 6)]
     expected = [(kind, system, june(first), june(last), last - first + 1) for kind, system, first, last in gaps]
     assert_same_rows(quality.coverage_gaps(spark, tables(raw_trips=trips, weather_daily=readings)), expected)
 
 
 def test_each_fault_of_the_weather_is_named(spark, tables):
     trips = [trip_on(june(day)) for day in (1, 2, 2, 3, 4, 5, 6)]
-    readings = [reading(1), reading(3), reading(3), reading(4), reading(4, tavg=999.0), reading(5, tavg=None), reading(6, prcp=None)]
+    readings = [reading(1), reading(3), reading(3), reading(4), reading(4, tavg=999.0)]
+    readings += [reading(5, tavg=None), reading(6, prcp=None)]
     expected = [
         (june(2), "no_reading", 0, 2),
         (june(3), "repeated", 2, 1),
@@ -101,6 +105,11 @@ def test_each_fault_of_the_weather_is_named(spark, tables):
 
 
 def test_trips_in_the_file_of_another_month_are_counted(spark, tables):
-    days = {"2021.zip::202102_1.csv": ["2021-02-28", "2021-01-31", "2020-11-05", "2021-03-01"], "a.zip::202106.csv": ["2021-06-01"], "a.zip::a.csv": ["2021-06-01"]}
+    days = {
+        "2021.zip::202102_1.csv": ["2021-02-28", "2021-01-31", "2020-11-05", "2021-03-01"],
+        "a.zip::202106.csv": ["2021-06-01"],
+        "a.zip::a.csv": ["2021-06-01"],
+    }
     trips = [trip_on(day, source_file=name) for name, own in days.items() for day in own]
-    assert_same_rows(quality.misfiled_trips(spark, tables(raw_trips=trips)), [("2021.zip::202102_1.csv", "202102", 4, 2, 1, 3)])
+    misfiled = quality.misfiled_trips(spark, tables(raw_trips=trips))
+    assert_same_rows(misfiled, [("2021.zip::202102_1.csv", "202102", 4, 2, 1, 3)])

@@ -110,7 +110,10 @@ def test_a_store_that_cannot_move_folders_will_do(spark, tmp_path, monkeypatch):
 
 def test_a_folder_is_listed_with_hidden_names_and_subfolders(spark, tmp_path):
     store = write_files(tmp_path, {"_b.zip": b"1", "x/y z/JC-a.ZIP": b"12", "uniform/c.zip": b"", "index.html": b""})
-    expected = [("_b.zip", "NYC", "uniform/_b.csv.gz", 1, 1), ("x/y z/JC-a.ZIP", "JC", "uniform/x/y z/JC-a.csv.gz", 2, 2)]
+    expected = [
+        ("_b.zip", "NYC", "uniform/_b.csv.gz", 1, 1),
+        ("x/y z/JC-a.ZIP", "JC", "uniform/x/y z/JC-a.csv.gz", 2, 2),
+    ]
     assert sorted(rows_of(archive_manifest(list_objects(spark, store)))) == expected
 
 

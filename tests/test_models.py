@@ -157,10 +157,9 @@ def test_the_forecast_follows_the_coming_weather_despite_a_misdated_trip(spark,
 
 def test_a_trip_dated_decades_ahead_costs_the_forecast_no_series_and_no_history(spark, trips, weather):
     misdated = spark.createDataFrame([(LAST_DAY.replace(year=2091), "NYC", "member")], trips.schema)
-    plain, disturbed = (
-        dict(rows_of(forecast.ridership_forecast(given, weather.limit(0)).groupBy(F.struct(*trips.columns[1:])).sum("forecast")))
-        for given in (trips, trips.union(misdated))
-    )
+    forecasts = (forecast.ridership_forecast(given, weather.limit(0)) for given in (trips, trips.union(misdated)))
+    series = F.struct("system", "member_casual")
+    plain, disturbed = (dict(rows_of(days.groupBy(series).sum("forecast"))) for days in forecasts)
     assert set(plain) == set(SERIES) and disturbed == pytest.approx(plain, rel=0.1)
 
 
@@ -231,5 +230,6 @@ def test_episodes_in_odd_and_empty_input(spark, datasets):
     episodes = models.disruption_episodes(spark, datasets["awkward"]).collect()
     assert idle_runs and all(episode.days_without_trips > 0.9 * episode.num_days for episode in episodes)
     for system, before, after in idle_runs:
-        assert any(e.system == system and e.episode_start <= before + DAY and e.episode_end >= after - DAY for e in episodes)
+        own = (episode for episode in episodes if episode.system == system)
+        assert any(one.episode_start <= before + DAY and one.episode_end >= after - DAY for one in own)
     assert models.disruption_episodes(spark, datasets["empty"]).isEmpty()

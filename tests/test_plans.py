@@ -68,7 +68,7 @@ def test_records_are_bound_to_their_files_without_a_shuffle(spark, sample, plan_
 
 def test_the_member_list_is_evaluated_in_one_job(spark, sample, monkeypatch):
     stored, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: stored.append(writer._df) or write(writer, path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or write(self, path))
     plans = [unpacked.uniform_trips(spark, sample), *stored]
     assert sum("zip_entries" in str(plan.inputFiles()) for plan in plans) == 1
 
