@@ -30,6 +30,8 @@ def merge_skip(
     behind, lowest = [(0, start, end) for start, end in lists], 0
     while (position := bisect_left(wanted, lowest)) < len(wanted):
         target = wanted[position]
+        while heap and heap[0][0] < target:
+            behind.append(heapq.heappop(heap))
         for _, cursor, end in behind:
             if (cursor := bisect_left(postings, target, cursor, end)) < end:
                 heapq.heappush(heap, (postings[cursor], cursor, end))

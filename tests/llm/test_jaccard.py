@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from spokehouse.llm import queries
@@ -34,6 +34,7 @@ def families(seed, count):
 
 
 @given(st.lists(st.sets(st.integers(0, 15)), max_size=7), st.integers(1, 4), st.sets(st.integers(0, 15)))
+@example([{0, 1, 2}, {1}], 1, {0, 2})
 def test_merge_skip_counts_occurrences(lists, needed, wanted):
     postings = [one for members in lists for one in sorted(members)]
     ranges = list(pairwise(offsets_of([len(members) for members in lists]).tolist()))
@@ -41,13 +42,16 @@ def test_merge_skip_counts_occurrences(lists, needed, wanted):
     assert list(merge_skip(postings, ranges, needed, sorted(wanted))) == expected
 
 
-@pytest.mark.parametrize("similarity", [STRICT, Similarity(), Similarity(1, Fraction(3, 5)), Similarity(2, Fraction(1))])
+@pytest.mark.parametrize(
+    "similarity", [STRICT, Similarity(), Similarity(1, Fraction(3, 5)), Similarity(2, Fraction(1))]
+)
 def test_linked_texts_share_enough_signatures_and_one_shard_finds_them(similarity):
     rows = [row for row in families(1, 250) if row[1]]
     hashes, offsets = similarity.shingles(pa.array([text for _, text in rows]))
     signatures, posted = similarity.signatures(hashes, offsets)
     own = [set(signatures[start:end]) for start, end in pairwise(offsets_of(posted))]
-    sets, needed = [shingles(text, similarity.words) for _, text in rows], similarity.signatures_needed(np.diff(offsets))
+    sets = [shingles(text, similarity.words) for _, text in rows]
+    needed = similarity.signatures_needed(np.diff(offsets))
     index = ShardIndex(hashes, offsets, similarity.threshold)
     for a in range(len(rows)):
         index.link(a)
@@ -71,7 +75,8 @@ def test_exactly_one_row_of_a_group_stays(spark):
     docs = documents(spark, [*crowd, *odd_rows()])
     kept = drop_near_duplicates(docs, shard_shingles=30_000)
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1001, 900, 901, 902, 903, 904, 905, 905, None, None])
+    expected = [1001, 900, 901, 902, 903, 904, 905, 905, None, None]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
 def test_an_empty_table(spark):
@@ -79,5 +84,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample(spark, datasets):
-    rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(datasets["sf0.01"], "documents")]
-    assert_same_rows(queries.near_duplicate_documents(spark, datasets["sf0.01"]), jaccard_groups(rows, 3, STRICT.threshold))
+    rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(datasets["odd"], "documents")]
+    found = queries.near_duplicate_documents(spark, datasets["odd"])
+    assert_same_rows(found, jaccard_groups(rows, 3, STRICT.threshold))
