@@ -16,7 +16,7 @@ ENTRIES = 8
 SHORT_EDGE = 0.15
 # A range search spreads through the points within this many times the squared radius.
 HALO = 1.5
-_PAIRS_AT_A_TIME = 1 << 13
+_PAIRS_AT_A_TIME = 1 << 10
 _POINTS_AT_A_TIME = 256
 
 
@@ -25,7 +25,7 @@ def paired_dots(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns:
     dots = np.empty(len(rows), left.dtype)
     for start in range(0, len(rows), _PAIRS_AT_A_TIME):
         part = slice(start, start + _PAIRS_AT_A_TIME)
-        dots[part] = np.einsum("ij,ij->i", left.take(rows[part], axis=0), right.take(columns[part], axis=0))
+        dots[part] = np.vecdot(left.take(rows[part], axis=0), right.take(columns[part], axis=0))
     return dots
 
 
@@ -39,38 +39,42 @@ def medoids(points: np.ndarray) -> np.ndarray:
     return np.array([own[np.argmax(points[own] @ points[own].sum(axis=0))] for own in regions])
 
 
+def _beam_entries(similarities: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Integers that sort by similarity. The low half is the point, and the lowest bit says that it is unexpanded."""
+    return (similarities + np.float32(2)).view(np.int32).astype(np.int64) << 32 | points << 1 | 1
+
+
 def greedy_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
     """Walk from the medoids towards each query. Gives the similarity of each point seen, and -inf for the others.
 
     The walk expands the best unexpanded point among the best `beam` seen so far, until there is none. It takes a
     short edge only if that is the best step forward, or else any clump on the way would fill the beam.
     """
-    entries, everyone = medoids(points), np.arange(len(queries))
-    # The last column is where the padding -1 points. It counts as seen.
-    seen = np.full((len(queries), len(points) + 1), -np.inf, np.float32)
-    seen[:, entries], seen[:, -1] = queries @ points[entries].T, 0
-    starts = entries[np.argsort(-seen[:, entries], axis=1)[:, :beam]]
-    scores, unexpanded = np.full((len(queries), beam), -np.inf, np.float32), np.full((len(queries), beam), -1)
-    scores[:, : len(entries)], unexpanded[:, : len(entries)] = np.take_along_axis(seen, starts, 1), starts
-    edge_lengths = 1 - np.einsum("ijk,ik->ij", points[graph], points)
-    while len(everyone):
-        places = np.arange(len(everyone)), np.argmax(unexpanded >= 0, axis=1)
-        neighbours, reached = graph[unexpanded[places]], scores[places][:, None]
-        is_short = edge_lengths[unexpanded[places]] < SHORT_EDGE * (1 - reached)
-        unexpanded[places] = -1
-        is_new = seen[everyone[:, None], neighbours] == -np.inf
-        rows, columns = everyone[np.nonzero(is_new)[0]], neighbours[is_new]
-        new_scores = np.full(neighbours.shape, -np.inf, np.float32)
-        new_scores[is_new] = seen[rows, columns] = paired_dots(queries, rows, points, columns)
-        new_scores[is_short & (new_scores < np.maximum(new_scores.max(axis=1, keepdims=True), reached))] = -np.inf
-
-        scores = np.hstack([scores, new_scores])
-        unexpanded = np.hstack([unexpanded, np.where(new_scores > -np.inf, neighbours, -1)])
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :beam]
-        scores, unexpanded = np.take_along_axis(scores, best, 1), np.take_along_axis(unexpanded, best, 1)
-        walking = (unexpanded >= 0).any(axis=1)
-        everyone, scores, unexpanded = everyone[walking], scores[walking], unexpanded[walking]
-    return seen[:, :-1]
+    entries, walkers, width = medoids(points), np.arange(len(queries)), len(points) + 1
+    # Column 0 is where the padding -1 points. It counts as seen.
+    seen = np.full((len(queries), width), -np.inf, np.float32)
+    seen[:, entries + 1], seen[:, 0] = queries @ points[entries].T, 0
+    is_unseen, edge_lengths = (seen == -np.inf).ravel(), 1 - np.vecdot(points[graph], points[:, None])
+    beams = np.sort(_beam_entries(seen[:, entries + 1], entries))[:, : -beam - 1 : -1]
+    while len(walkers):
+        best = np.arange(len(walkers)), np.argmax(beams & 1, axis=1)
+        beams[best] -= 1
+        current = (beams[best] & 0xFFFFFFFF) >> 1
+        neighbours = graph[current]
+        cells = neighbours + (walkers * width + 1)[:, None]
+        new = np.flatnonzero(is_unseen.take(cells))
+        cells, found = cells.take(new), neighbours.take(new)
+        similarities = paired_dots(queries, cells // width, points, found)
+        seen.ravel()[cells], is_unseen[cells] = similarities, False
+
+        steps = np.zeros(neighbours.shape, np.int64)
+        steps.ravel()[new] = _beam_entries(similarities, found)
+        is_short = edge_lengths[current] < SHORT_EDGE * (1 - seen[walkers, current + 1, None])
+        steps[is_short & (steps < np.maximum(steps.max(axis=1), beams[best])[:, None])] = 0
+        beams = np.sort(np.hstack([beams, steps]))[:, : -beam - 1 : -1]
+        walking = (beams & 1).any(axis=1)
+        walkers, beams = walkers[walking], beams[walking]
+    return seen[:, 1:]
 
 
 def robust_prune(points: np.ndarray, sources: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
