@@ -49,7 +49,9 @@ class Shard:
         places = np.add.outer(np.arange(len(self._terms)) * len(ids), self._edges)
         self._cuts = np.searchsorted(owners(starts) * len(ids) + self._vectors, places)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, skip_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int, skip_id: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best k vectors, best first, leaving out those with `skip_id`."""
         _, lists, known = np.intersect1d(self._terms, terms, assume_unique=True, return_indices=True)
         factors = weights[known]
@@ -111,16 +113,21 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
         return F.when(F.abs(scaled) < float(1 << 62), F.floor(scaled))
 
     terms = F.transform("embedding", lambda _, position: position)
-    return embeddings.select(F.col("vec_id").alias("id"), terms.alias("terms"), F.transform("embedding", weight).alias("weights"))
+    return embeddings.select("vec_id", terms, F.transform("embedding", weight)).toDF("id", "terms", "weights")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    def is_well_formed(vector: Column) -> Column:
+        terms, weights, size = vector["terms"], vector["weights"], F.size(vector["terms"])
+        lengths = F.array(*map(F.size, (F.array_distinct(F.array_compact(terms)), F.array_compact(weights), weights)))
+        largest = F.greatest(F.array_max(weights).cast("double"), -F.array_min(weights).cast("double"), F.lit(0.0))
+        # Within this bound, neither a score nor a sum of bounds can overflow.
+        return (lengths == F.array(size, size, size)) & (largest * largest * size < float(1 << 62))
+
     rows = vectors.selectExpr("bigint(id)", "CAST(terms AS array<bigint>)", "CAST(weights AS array<bigint>)")
-    # Below this, neither a score nor a sum of bounds can overflow.
-    largest = f"sqrt({float(1 << 62)}D / greatest(size(weights), 1))"
-    well_formed = "size(array_distinct(array_compact(terms))) = size(weights) AND size(terms) = size(weights)"
-    in_range = f"forall(weights, weight -> abs(double(weight)) < {largest})"
-    return rows.toDF("id", "terms", "weights").where(f"id IS NOT NULL AND {well_formed} AND {in_range}")
+    # As the one element of an array, the vector is computed once however often the test refers to it.
+    checked = F.forall(F.array(F.struct("terms", "weights")), is_well_formed)
+    return rows.toDF("id", "terms", "weights").where(F.isnotnull("id") & checked)
 
 
 def top_k(
