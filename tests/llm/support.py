@@ -4,6 +4,7 @@ import os
 import random
 
 import pyarrow as pa
+import pytest
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 
@@ -18,7 +19,7 @@ SYLLABLES = {
 
 
 def tokenizer_path(name):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return os.path.join(os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set."), name)
 
 
 def words(rng, count, lang="north"):

@@ -57,6 +57,7 @@ def test_a_text_cannot_forge_a_turn(spark, vocabulary):
     assert (row.turns, row.loss_text, row.transcript.count("<|")) == ([("user", forgery)], "", 2)
 
 
+@pytest.mark.usefixtures("vocabulary")
 def test_odd_rows_are_read_back(spark):
     turns = {
         1: [("", "no turn"), ("assistant", ""), ("assistant", "a<"), ("assistant", "a<"), ("user", "tie")],

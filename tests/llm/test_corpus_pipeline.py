@@ -1,3 +1,6 @@
+from collections import Counter
+
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -6,15 +9,20 @@ from spokehouse.scratch import materialize
 from tests.llm.support import by_id, documents, odd_rows, prose, tokenizer_path
 
 
-def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
+@pytest.fixture(autouse=True)
+def library():
+    return Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+
+
+def test_each_stage_acts_on_what_the_one_before_it_kept(spark, library):
     langs, passage = ("north", "south"), prose("passage", 120)
-    clean = [(n, prose(n, 100, langs[n % 2]), langs[n % 2], "hot" if n % 10 else "rare") for n in range(300)]
+    clean = [(n, prose(n, 100, langs[n % 2]), langs[n % 2], "hot" if n % 5 else "rare") for n in range(800)]
     planted = [
-        (300, "Qzxv jkkp vvzq", None, "hot"),
-        (301, prose("mislabelled", 100, "south"), "north", "hot"),
-        (302, clean[0][1], "north", "hot"),
-        (303, clean[2][1] + " ed", "north", "hot"),
-        *((number, f"{prose(number, 100)} {number}{passage}", "north", "hot") for number in (304, 305)),
+        (800, "Qzxv jkkp vvzq", None, "hot"),
+        (801, prose("mislabelled", 100, "south"), "north", "hot"),
+        (802, clean[0][1], "north", "hot"),
+        (803, clean[2][1] + " ed", "north", "hot"),
+        *((number, f"{prose(number, 100)} {number}{passage}", "north", "hot") for number in (804, 805)),
     ]
     docs, outputs = documents(spark, [*clean, *planted, *odd_rows()]), []
     columns = docs.dtypes
@@ -24,16 +32,31 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
         outputs.append(by_id(docs))
     known, distinct, trimmed, mixed, tokens = outputs
 
-    assert set(known) == {*range(300), 301, 302, 303, 304, 305, 904, 905, None} and known[301].lang == "south"
-    assert set(known) - set(distinct) == {302, 303}
-    assert {number for number in distinct if trimmed[number] != distinct[number]} - {905} == {304, 305}
-    assert (trimmed[304].text, trimmed[304].n_chars) == (f"{prose(304, 100)} 304", len(prose(304, 100)) + 4)
+    assert set(known) == {*range(800), 801, 802, 803, 804, 805, 904, 905, None} and known[801].lang == "south"
+    assert set(known) - set(distinct) == {802, 803}
+    assert {number for number in distinct if trimmed[number] != distinct[number]} - {905} == {804, 805}
+    assert (trimmed[804].text, trimmed[804].n_chars) == (f"{prose(804, 100)} 804", len(prose(804, 100)) + 4)
     rare, hot = (sum(row[0] in mixed for row in clean if row[3] == source) for source in ("rare", "hot"))
-    assert set(mixed) < set(trimmed) and rare / 30 > hot / 270 > 0
-    library = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
+    assert set(mixed) < set(trimmed) and rare / 160 - 0.1 > hot / 640 > 0.4
     assert all(tokens[n].token_ids == library.encode(mixed[n].text).ids for n in set(mixed) - {905})
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [904, 905, 905, 905, None]),
+        ("near_duplicates", [900, 901, 902, 903, 904, 905, 905, None, None]),
+        ("repeated_passages", [903, 904, 905, None]),
+        ("mixing", [903, 904, 905, 905, 905, None]),
+        ("tokenization", [row[0] for row in odd_rows()]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), "")
+    found = Counter(row.doc_id for row in result.collect())
+    assert found and found <= Counter(kept) if name == "mixing" else found == Counter(kept)
+
+
 def test_a_run_on_an_empty_table_gives_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
