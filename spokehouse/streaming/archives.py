@@ -14,6 +14,9 @@ from spokehouse.sources.tasks import spread
 from spokehouse.sources.uniform import UniformStore
 from spokehouse.streaming.batches import StreamOptions, start_batches
 
+# Every batch reads the ledger, so it is rewritten as one folder when it has this many.
+LEDGER_FOLDERS = 32
+
 _CLAIM = ["output_name", "modified_at", "object_name"]
 
 
@@ -53,7 +56,11 @@ def ingest_arrivals(
 
         source_file = source_file_of(F.col("object_name"), F.col("full_name")).alias("source_file")
         files = staged.members.groupBy("object_name", source_file).agg(F.sum("num_rows").alias("num_rows"))
-        ledger.append(judged.drop("num_rows").join(files, "object_name", "left"), name)
+        entries = judged.drop("num_rows").join(files, "object_name", "left")
+        if len(ledger.writes()) < LEDGER_FOLDERS:
+            ledger.append(entries, name)
+        else:
+            ledger.replace(entries.unionByName(ledger.read()), name)
 
     return start_batches(find_archives(arrivals), ingest, options)
 

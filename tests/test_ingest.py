@@ -52,6 +52,13 @@ def test_a_rerun_skips_what_is_done_and_retries_what_failed(spark, tmp_path):
     assert first_outputs.items() <= _snapshot(tmp_path / "uniform").items()
 
 
+def test_ingestion_takes_few_jobs(spark, tmp_path):
+    store = write_files(tmp_path, {"a.zip": zip_bytes(("m.zip", _archive("A"))), "b.zip": b"broken"})
+    spark.sparkContext.setJobGroup(store, "ingest")
+    ingest_archives(spark, store, store)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(store)) <= 15
+
+
 def test_rows_staged_before_a_stop_are_not_published(spark, tmp_path):
     store = write_files(tmp_path, {"a.zip": _archive("A", "A")})
     with stop_at(uniform, "for_each_item"):

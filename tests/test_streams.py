@@ -109,7 +109,8 @@ def test_each_uniform_file_is_loaded_once_however_old_or_large(spark, tmp_path,
     assert values_of(unify_trips(raw.read()), "ride_id") == sorted([*many, "R1", "R1", "R1"])
 
 
-def test_the_earliest_archive_wins_an_output_even_if_it_comes_last(spark, tmp_path, options):
+def test_the_earliest_archive_wins_an_output_even_if_it_comes_last(spark, tmp_path, options, monkeypatch):
+    monkeypatch.setattr(archives, "LEDGER_FOLDERS", 2)
     landing, store = str(tmp_path / "landing"), UniformStore(spark, str(tmp_path / "outputs")).create()
     ledger = StoredTable(spark, str(tmp_path / "ledger"), schemas.ARCHIVE_LEDGER)
 
