@@ -59,6 +59,14 @@ def attach(documents: DataFrame, lookup: DataFrame, on: str, how: str = "left")
     return join_lookup(documents, lookup, [on], how, BROADCAST_BYTES, DOCUMENTS_PER_TASK)
 
 
+def commonest(counted: DataFrame, at_most: int) -> pa.Table:
+    """The rows whose count `n` reaches the lowest power of two that leaves no more than `at_most` of them."""
+    magnitude = F.length(F.bin("n")).alias("bits")
+    histogram = counted.groupBy(magnitude).count().toArrow().sort_by([("bits", "descending")])
+    fitting = histogram["bits"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= at_most]
+    return counted.where(magnitude >= int(fitting.min(initial=65))).toArrow()
+
+
 class PerWorker(Generic[T]):
     """A model of bounded size that is broadcast once, and made by `build` once in each Python worker."""
 

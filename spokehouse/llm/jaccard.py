@@ -8,7 +8,8 @@ any two texts that could be linked meet in some shard:
    common their words are. Texts with too few shared signatures are alone, and their text goes nowhere.
 2. The rest gather where their signatures point. A crowd is split over several shards.
 3. After the search in each shard, a text visits any other shard that holds a text of a larger group with which
-   it shares a signature. Texts already in one group never meet again, so a large group costs linear time.
+   it shares a rare enough shingle. Texts already in one group never meet again, so a large group costs linear
+   time. A text that has drifted too far from its crowd has only its own edits as rare shingles, and stays home.
 
 Shingles, and texts on their way to a shard, are told apart by 64-bit hashes.
 """
@@ -20,17 +21,32 @@ from fractions import Fraction
 from itertools import islice, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, owners, packed, run_offsets, spans, starts_run
+from spokehouse.functions.numbers import varies
+from spokehouse.llm.arrays import (
+    GOLDEN,
+    flat_bytes,
+    mix,
+    offsets_of,
+    owners,
+    packed,
+    run_offsets,
+    spans,
+    starts_run,
+    tally,
+)
 from spokehouse.llm.divide_skip import ShardIndex
 from spokehouse.llm.frames import (
     Batches,
     Columns,
+    PerWorker,
     attach,
     carried,
+    commonest,
     map_batches,
     map_groups,
     text_key,
@@ -46,6 +62,7 @@ from spokehouse.scratch import Scratch, materialize, materialize_measured
 TEXT_BYTES_PER_BUCKET = 16 << 20
 # A shard holds a task's fair share of the candidates' shingles, within these bounds.
 SHINGLES_PER_SHARD, _SMALLEST_SHARD = 1 << 20, 1 << 15
+BROADCAST_SHINGLES = 1 << 20
 
 _SLICES_PER_BLOCK = 16
 _POSTINGS_AT_A_TIME = 1 << 21
@@ -57,6 +74,7 @@ _BRIDGE_RATE = 8
 _POSTING = np.dtype([("value", "<i8"), ("route", "<i8")])
 # A block holds signatures that may be shared, signatures that are known to be, or the sizes of sets.
 _UNDECIDED, _SHARED, _SIZES = range(3)
+_BLOCKS = "bucket long, kind byte, postings binary"
 
 
 @dataclass(frozen=True)
@@ -226,23 +244,79 @@ def _search(texts: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
     return map_groups(rows, "shard", search, "node binary, root binary", ["is_query", "text_key"], tasks)
 
 
-def _visits(candidates: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """The `route` of each text that has yet to be searched for in some `shard`."""
+def _contested(candidates: DataFrame, texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The `route`, `shards` and `rank` of the texts with a signature that spans several shards and several groups.
+
+    Each group has a rank of its own, and much larger groups have higher ones.
+    """
     grouped = texts.select("route", F.col("text_key").alias("node")).join(roots, "node", "left")
-    grouped = grouped.select("route", F.coalesce("root", "node").alias("root"))
-    counted = attach(grouped, grouped.groupBy("root").count(), "root")
-    ranked = materialize(candidates.join(counted.selectExpr("route", "struct(count, root) AS rank"), "route"))
-    postings = ranked.select("route", "rank", "shards", F.explode("signatures").alias("signature"))
-
-    home = F.col("shards")[0].alias("shard")
-    hosts = materialize(postings.groupBy("signature", home).agg(F.max("rank").alias("top")))
-    spread = hosts.groupBy("signature").agg(
-        F.count("*").alias("n"), F.max("top").alias("highest"), F.bit_xor(F.xxhash64("shard", "top")).alias("hosts")
+    grouped = materialize(grouped.select("route", F.coalesce("root", "node").alias("root")).join(candidates, "route"))
+    rank = F.shiftleft(F.length(F.bin("count")).cast("long"), 56) + F.monotonically_increasing_id()
+    ranked = attach(grouped, grouped.groupBy("root").count().select("root", rank.alias("rank")), "root")
+    postings = ranked.select("route", "shards", "rank", F.explode("signatures").alias("signature"))
+    spans_both = postings.groupBy("signature").agg((varies(F.col("shards")[0]) & varies("rank")).alias("spans"))
+    return attach(postings, spans_both.where("spans"), "signature", "semi").drop("signature").distinct()
+
+
+def _shared_shingles(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
+    """Each `shingle` that several of the texts have, and their number `n`."""
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        hashes = (similarity.shingles(batch["text"])[0].view(np.int64) for batch in text_slices(batches))
+        return (_blocks(_UNDECIDED, shingles, counts, shingles % buckets) for shingles, counts in tally(hashes))
+
+    def add_up(batches: Batches) -> Iterator[Columns]:
+        pairs = np.concatenate([flat_bytes(batch["postings"])[0] for batch in batches]).view(np.int64).reshape(-1, 2)
+        shingles, numbers = np.unique(pairs[:, 0], return_inverse=True)
+        counts = np.bincount(numbers, pairs[:, 1]).astype(np.int64)
+        yield shingles[counts > 1], counts[counts > 1]
+
+    blocks = map_batches(texts.select("text"), count, _BLOCKS)
+    return map_groups(blocks, "bucket", add_up, "shingle long, n long", tasks=buckets)
+
+
+def _prefixes(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
+    """Each `shingle` that can be the rarest which a text of `size` shingles has in common with a partner.
+
+    The two then share at most the shingles that are as common, which allows the partner a `largest` size. Any
+    order of the shingles would be right, so it does no harm that only the counts of the commonest are broadcast.
+    """
+    shared, measured = materialize_measured(_shared_shingles(texts, similarity, buckets), shingles=F.count("*"))
+    known, counts = (column.to_numpy() for column in commonest(shared, BROADCAST_SHINGLES).columns)
+    table = PerWorker(texts.sparkSession, lambda: (pd.Index(known), np.append(counts, 1)))
+    knows_all, (part, whole) = len(known) == measured["shingles"], similarity.threshold.as_integer_ratio()
+
+    def prefixes(batches: Batches) -> Iterator[Columns]:
+        index, frequencies = table.get()
+        for batch in text_slices(batches):
+            hashes, offsets = similarity.shingles(batch["text"])
+            shingles, text_of = hashes.view(np.int64), owners(offsets)
+            frequency = frequencies[index.get_indexer(shingles)]
+            rarest_first = np.lexsort((frequency, text_of))
+            size, overlap = np.diff(offsets)[text_of], offsets[text_of + 1] - np.arange(len(shingles))
+            is_private = knows_all & (frequency[rarest_first] == 1)
+            kept = np.flatnonzero((overlap * whole >= size * part) & ~is_private)
+            largest = overlap * (whole + part) // part - size
+            yield batch["route"].take(text_of[kept]), shingles[rarest_first[kept]], size[kept], largest[kept]
+
+    found = map_batches(texts.select("route", "text"), prefixes, "route long, shingle long, size long, largest long")
+    return found.join(texts.drop("text"), "route")
+
+
+def _visits(prefixes: DataFrame) -> DataFrame:
+    """The `route` of each text that has yet to be searched for in some `shard`."""
+    hosts = prefixes.groupBy("shingle", F.col("shards")[0].alias("shard"))
+    hosts = materialize(hosts.agg(F.max("rank").alias("top"), F.min("size").alias("smallest")))
+    spread = hosts.groupBy("shingle").agg(
+        F.max("top").alias("top"),
+        F.min("smallest").alias("smallest"),
+        F.bit_xor(F.xxhash64("shard", "top", "smallest")).alias("hosts"),
     )
-    outranked = attach(postings, spread.where("n > 1"), "signature", "inner").where("rank < highest")
-    # Most signatures of a text in a crowd have the very same hosts, and one of them is enough.
-    leads = outranked.groupBy("route", "rank", "shards", "hosts").agg(F.min("signature").alias("signature"))
-    unseen = leads.join(hosts, "signature").where("top > rank AND NOT array_contains(shards, shard)")
+    may_link = (F.col("top") > F.col("rank")) & (F.col("smallest") <= F.col("largest"))
+    # Many shingles of a text have the very same hosts, and one of them is enough.
+    leads = attach(prefixes, spread, "shingle").where(may_link).groupBy("route", "rank", "shards", "hosts")
+    leads = leads.agg(F.min("shingle").alias("shingle"), F.max("largest").alias("largest"))
+    unseen = leads.join(hosts, "shingle").where(may_link & ~F.array_contains("shards", F.col("shard")))
     return unseen.select("route", "shard").distinct()
 
 
@@ -262,11 +336,7 @@ def _link_texts(
 ) -> tuple[DataFrame, DataFrame]:
     """`n_shingles` per `route`, and for linked texts the lowest key of their group (`node`, `root`)."""
     buckets = math.ceil(max(size, 1) / TEXT_BYTES_PER_BUCKET)
-    blocks = map_batches(
-        texts.select("route", "text"),
-        lambda batches: _post(batches, similarity, buckets),
-        "bucket long, kind byte, postings binary",
-    )
+    blocks = map_batches(texts.select("route", "text"), lambda batches: _post(batches, similarity, buckets), _BLOCKS)
     schema = "route long, signature long, n_shingles long, needed int"
     found = materialize(map_groups(blocks, "bucket", lambda own: _keep_shared(own, similarity), schema, tasks=buckets))
     sizes = found.where("signature IS NULL").drop("signature").dropDuplicates(["route"])
@@ -279,10 +349,12 @@ def _link_texts(
     residents = placed.select("*", F.explode("shards").alias("shard"), F.lit(True).alias("is_query"))
     roots = component_roots(_search(residents, similarity, tasks))
 
-    visits, measured = materialize_measured(_visits(candidates, placed, roots), visits=F.count("*"))
-    if measured["visits"]:
-        later_links = _search(_with_visitors(placed, visits, sizes, shard_shingles), similarity, tasks)
-        roots = component_roots(roots.union(later_links))
+    contested, measured = materialize_measured(_contested(candidates, placed, roots), texts=F.count("*"))
+    if measured["texts"]:
+        contested = materialize(contested.join(placed.select("route", "text"), "route"))
+        prefixes = materialize(_prefixes(contested, similarity, tasks + 1))
+        visited = _with_visitors(placed, materialize(_visits(prefixes)), sizes, shard_shingles)
+        roots = component_roots(roots.union(_search(visited, similarity, tasks)))
     return sizes, roots
 
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
-from spokehouse.llm import queries
+from spokehouse.llm import jaccard, queries
 from spokehouse.llm.arrays import offsets_of
 from spokehouse.llm.divide_skip import ShardIndex, merge_skip
 from spokehouse.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -63,12 +63,27 @@ def test_linked_texts_share_enough_signatures_and_one_shard_finds_them(similarit
 
 
 @pytest.mark.parametrize(("similarity", "shard_shingles"), [(STRICT, 1500), (Similarity(), 1 << 20)])
-def test_groups_equal_those_of_comparing_all_pairs(spark, similarity, shard_shingles):
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, similarity, shard_shingles):
+    monkeypatch.setattr(jaccard, "BROADCAST_SHINGLES", shard_shingles // 10)
+    monkeypatch.setattr(jaccard, "_POSTINGS_AT_A_TIME", shard_shingles)
     rows = [*families(2, 400), *odd_rows(), (950, "ONE two"), (951, "one\x0btwo"), (952, "É a"), (953, "é a")]
     found = near_duplicate_groups(documents(spark, rows), similarity, shard_shingles)
     assert_same_rows(found, jaccard_groups(rows, similarity.words, similarity.threshold))
 
 
+def test_texts_that_drifted_away_from_a_crowd_do_not_tour_its_shards(spark, monkeypatch):
+    rng, base = random.Random(3), prose("crowd", 150).split()
+    rows = []
+    for number in range(400):
+        edited = set(rng.sample(range(150), number % 12))
+        rows.append((number, " ".join(f"{word}{number}" if at in edited else word for at, word in enumerate(base))))
+    counted, visits = [], jaccard._visits
+    monkeypatch.setattr(jaccard, "_visits", lambda rare: counted.append(visits(rare).count()) or visits(rare))
+    found = near_duplicate_groups(documents(spark, rows), shard_shingles=16_000)
+    assert_same_rows(found, jaccard_groups(rows, 5, Fraction(4, 5)))
+    assert 0 < counted[0] < 2 * len(rows)
+
+
 def test_exactly_one_row_of_a_group_stays(spark):
     base = prose("hot", 100)
     crowd = [(2000 - number, f"{base} {number % 700}") for number in range(1000)] + [(None, base), (1001, base)]
