@@ -232,9 +232,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic` 0 or 1) marks.
 
-    At most `max_examples` labels are used, chosen by a hash of the id, and the lexicon holds at most
-    `max_words` words. `prior` is the weight of the Dirichlet prior, in sightings of a word. Labels with a
-    null are ignored, and a document with both labels is toxic. Without examples every text scores as clean.
+    At most `max_examples` labels are used, chosen by a hash of the id, and repeated rows and near copies count
+    once. The lexicon holds at most `max_words` words and stems. `prior` is the weight of the Dirichlet prior, in
+    sightings of a word. Labels with a null are ignored, and a document with both labels is toxic. Without
+    examples every text scores as clean.
     """
     with Scratch(docs.sparkSession):
         examples = _examples(docs, labels, max_examples).withColumn("fold", F.pmod("example", F.lit(FOLDS)))
