@@ -173,8 +173,8 @@ def test_an_outage_of_over_a_year_is_one_episode(trips, weather):
 
 def test_the_gap_beside_a_misdated_trip_is_reported_and_distorts_nothing_else(spark, trips, weather):
     misdated = spark.createDataFrame([(date(1970, 1, 1), "NYC", "member")], trips.schema)
-    (episode,) = disruptions.disruption_episodes(trips.union(misdated), weather).collect()
-    assert (episode.episode_start.year, episode.episode_end) == (1970, FIRST_DAY - timedelta(1))
+    episodes = disruptions.disruption_episodes(trips.union(misdated), weather).select("episode_start", "episode_end")
+    assert sorted(rows_of(episodes)) == [(date(1970, 1, 1), date(1970, 1, 1)), (date(1970, 1, 2), FIRST_DAY - DAY)]
 
 
 def test_a_slump_without_any_weather_reading_is_reported(trips, weather):
