@@ -25,6 +25,7 @@ from spokehouse.llm.frames import (
     annotate,
     attach,
     carried,
+    commonest,
     map_batches,
     text_key,
     text_slices,
@@ -66,21 +67,13 @@ class Vocabulary:
         return grams, offsets_of(lengths + 1)
 
 
-def _commonest(counted: DataFrame, at_most: int) -> pa.Table:
-    """The rows whose count `n` reaches the lowest power of two that leaves no more than `at_most` of them."""
-    magnitude = F.length(F.bin("n")).alias("bits")
-    histogram = counted.groupBy(magnitude).count().toArrow().sort_by([("bits", "descending")])
-    fitting = histogram["bits"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= at_most]
-    return counted.where(magnitude >= int(fitting.min(initial=65))).toArrow()
-
-
 def _vocabulary(target: DataFrame, order: int, min_count: int, max_words: int) -> Vocabulary:
     def hashes(batches: Batches) -> Iterator[np.ndarray]:
         return (split_words(letters_only(batch["text"])).hashes.view(np.int64) for batch in text_slices(batches))
 
     partial = map_batches(target.select(whole_text()), lambda batches: tally(hashes(batches)), "word long, n long")
     frequent = partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    vocabulary = Vocabulary(pd.Index(np.sort(_commonest(materialize(frequent), max_words)["word"])), order)
+    vocabulary = Vocabulary(pd.Index(np.sort(commonest(materialize(frequent), max_words)["word"])), order)
     if order < 1 or vocabulary.size**order >= 1 << 63:
         raise ValueError(f"N-grams of order {order} over {vocabulary.size} words do not fit into 63 bits.")
     return vocabulary
@@ -101,14 +94,17 @@ def _count_ngrams(corpora: Sequence[DataFrame], vocabulary: PerWorker[Vocabulary
 
 
 def _probabilities(counts: DataFrame, size: int, order: int) -> DataFrame:
-    """For each counted `gram`, the probability of its last word given the others, as `p_<model>`, and its counts."""
+    """For each counted `gram`, the probability of its last word given the others, as `p_<model>`, and its counts.
+
+    No key of these joins is hot: it has at most one row for each word of the vocabulary.
+    """
     if order == 1:
         grams = counts.withColumns({f"p_{model}": F.lit(1 / size) for model in MODELS})
     else:
         grams = counts.withColumn("shorter", F.col("gram") % size ** (order - 1))
         shorter = grams.groupBy(F.col("shorter").alias("gram")).agg(*(F.sum(model).alias(model) for model in MODELS))
-        handed_down = _probabilities(materialize(shorter), size, order - 1).drop(*MODELS)
-        grams = attach(grams, handed_down.withColumnRenamed("gram", "shorter"), "shorter")
+        lower_order = materialize(_probabilities(materialize(shorter), size, order - 1).drop(*MODELS))
+        grams = grams.join(lower_order.withColumnRenamed("gram", "shorter"), "shorter")
 
     context = F.expr(f"gram div {size}").alias("context")
     contexts = counts.groupBy(context).agg(
@@ -120,7 +116,7 @@ def _probabilities(counts: DataFrame, size: int, order: int) -> DataFrame:
         own = F.greatest(F.col(model) - DISCOUNT, F.lit(0.0))
         handed_down = DISCOUNT * F.col(f"types_{model}") * F.col(f"p_{model}")
         smoothed.append(F.coalesce(F.try_divide(own + handed_down, f"total_{model}"), f"p_{model}").alias(f"p_{model}"))
-    return attach(grams.select("*", context), contexts, "context").select("gram", *MODELS, *smoothed)
+    return grams.select("*", context).join(materialize(contexts), "context").select("gram", *MODELS, *smoothed)
 
 
 def _sum_common(rows: DataFrame, common: pa.Table, vocabulary: PerWorker[Vocabulary]) -> DataFrame:
@@ -173,7 +169,7 @@ def score_cross_entropy(
         smoothed = _probabilities(_count_ngrams([target, docs], shared), vocabulary.size, order)
         in_bits = ((-F.log2(f"p_{model}")).alias(model) for model in MODELS)
         losses = materialize(smoothed.select("gram", F.col("background").alias("n"), *in_bits))
-        summed = _sum_common(docs.select(carried(keep), whole_text()), _commonest(losses, broadcast_ngrams), shared)
+        summed = _sum_common(docs.select(carried(keep), whole_text()), commonest(losses, broadcast_ngrams), shared)
         totals = scratch.keep(_add_rare(materialize(summed), losses))
     means = (f"{model} / n_tokens AS {model}_loss" for model in MODELS)
     return unpacked(totals.selectExpr("row", "n_tokens", *means, "(target - background) / n_tokens AS score"))
