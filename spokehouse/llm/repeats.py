@@ -45,6 +45,7 @@ from spokehouse.llm.frames import (
     text_slices,
 )
 from spokehouse.llm.suffix_runs import Entry, adjacent_lcps, front_code, front_decode, merge_runs
+from spokehouse.operators.ordering import with_row_number
 from spokehouse.scratch import Scratch, materialize, materialize_measured
 
 CORE_BYTES = 32
@@ -159,8 +160,8 @@ def _plan_ranges(texts: DataFrame, min_bytes: int, range_suffixes: int) -> tuple
         counted, measured = materialize_measured(counted, samples=F.sum("n"), most=F.max("n"))
         stride = max(min(SAMPLES_PER_RANGE, range_suffixes), math.ceil((measured["samples"] or 0) / MAX_RANGES))
         if (measured["most"] or 0) <= stride:
-            in_order = counted.orderBy("core").selectExpr("core", "explode(sequence(1, n))")
-            splitters = in_order.where(F.monotonically_increasing_id() % stride == 0).toArrow()["core"]
+            numbered = with_row_number(counted.selectExpr("core", "explode(sequence(1, n))"), "core", "number")
+            splitters = numbered.where(F.col("number") % stride == 0).toArrow()["core"]
             return anchoring, sorted(splitters.to_pylist())
         flooding = counted.where(F.col("n") > stride).toArrow()["core"]
         anchoring = replace(anchoring, flooding=anchoring.flooding.union(flooding.to_pylist()))
