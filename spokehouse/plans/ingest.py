@@ -11,7 +11,7 @@ from spokehouse.operators.members import with_layout
 from spokehouse.operators.records import bindings, to_uniform
 from spokehouse.schemas import UNKNOWN
 from spokehouse.scratch import Scratch, materialize, materialize_measured
-from spokehouse.session import SMALL_BATCHES, using_settings
+from spokehouse.session import SHORT_METHODS, SMALL_BATCHES, using_settings
 from spokehouse.sources.archives import BYTES_PER_TASK, OpenedArchives
 from spokehouse.sources.objects import list_objects
 from spokehouse.sources.uniform import UniformStore
@@ -43,7 +43,7 @@ class StagedArchives:
         self, source_folder: str, archives: DataFrame, store: UniformStore, bytes_per_task: int = BYTES_PER_TASK
     ):
         spark, self._run = archives.sparkSession, store.new_run()
-        with Scratch(spark), using_settings(spark, SMALL_BATCHES):
+        with Scratch(spark), using_settings(spark, SMALL_BATCHES | SHORT_METHODS):
             self._run.stage(_records_and_notes(OpenedArchives(source_folder, archives, bytes_per_task).blocks()))
         self.members = self._run.notes().select(F.from_json("note", _OUTCOME).alias("outcome")).select("outcome.*")
 

@@ -48,7 +48,9 @@ class OpenedArchives:
         task_share = F.least(F.zeroifnull("member_bytes") / bytes_per_task, F.lit(1.0))
         measures = {"tasks": total(task_share), "large": F.count_if(self._is_large)}
         self._entries, measured = materialize_measured(entries, **measures)
-        self._tasks, self._has_large = spark.sparkContext.defaultParallelism + int(measured["tasks"]), measured["large"]
+        # Tasks are about equally long, so any other number than a multiple of the cores would leave some idle.
+        cores = spark.sparkContext.defaultParallelism
+        self._tasks, self._has_large = cores * (1 + int(measured["tasks"]) // cores), measured["large"]
 
     def _in_tasks(self, members: DataFrame) -> DataFrame:
         """Keep runs of small members of one ZIP together, and let large members go their own way."""

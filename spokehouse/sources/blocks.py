@@ -42,6 +42,8 @@ def _quote_marks(chars: np.ndarray) -> np.ndarray:
     Quotes amid an unquoted cell are plain text and are left out.
     """
     quotes = np.flatnonzero(chars == _QUOTE)
+    if not len(quotes):
+        return quotes
     starts_run = chars[quotes - 1] != _QUOTE
     run_of_quote = np.cumsum(starts_run) - 1
     # Only a run of odd length changes whether quoted text is open. After a separator it opens or
@@ -145,8 +147,9 @@ class BlockReader:
         arrow_schema = to_arrow_schema(StructType.fromDDL(described))
 
         def with_records(blocks: Iterable[Item]) -> Iterator[pa.RecordBatch]:
+            no_records = self.split(b"")
             while chunk := list(islice(blocks, BLOCKS_PER_BATCH)):
-                records = [self.split(block.get("text") or b"") for block in chunk]
+                records = [self.split(block["text"]) if block.get("text") else no_records for block in chunk]
                 nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)]), pa.concat_arrays(records))
                 yield pa.RecordBatch.from_pylist(chunk, arrow_schema).append_column("records", nested)
 

@@ -66,19 +66,20 @@ def items_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Item]:
     return (item for batch in batches for item in batch.to_pylist())
 
 
+def batches_of(items: Iterable[Item], schema: pa.Schema, batch_size: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The reverse of `items_of`."""
+    remaining = iter(items)
+    while chunk := list(islice(remaining, batch_size)):
+        yield pa.RecordBatch.from_pylist(chunk, schema)
+
+
 def map_items(
     items: DataFrame, work: Callable[[Iterator[Item]], Iterable[Item]], schema: StructType | str, batch_size: int = 1024
 ) -> DataFrame:
     """Stream each partition of work items, such as folders or files, through a generator in Arrow batches."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(work(items_of(batches)))
-        while chunk := list(islice(results, batch_size)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    return items.mapInArrow(run, struct)
+    return items.mapInArrow(lambda batches: batches_of(work(items_of(batches)), arrow_schema, batch_size), struct)
 
 
 def for_each_item(items: DataFrame, work: Callable[[Iterator[Item]], None]) -> None:

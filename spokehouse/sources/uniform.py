@@ -10,25 +10,29 @@ Outputs from elsewhere count too, unless a marker replaces them: single files, a
 import gzip
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
 from spokehouse.functions.numbers import parse_number
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
 from spokehouse.sources.gzips import BYTES_PER_TASK, read_gzips
 from spokehouse.sources.objects import land_objects, list_objects, watch_objects
+from spokehouse.sources.parts import HEADER, cut_parts, reveal_parts, write_part
 from spokehouse.sources.tasks import (
     Item,
+    batches_of,
     exists,
     for_each_item,
     map_items,
     open_folder,
     qualify,
     read_bytes,
-    spread,
     write_bytes,
     write_whole,
 )
@@ -38,14 +42,9 @@ ROWS_PER_PART = 500_000
 
 _MARKER, _SUCCESS = ".commit", "/_SUCCESS"
 _NOTES = "notes"
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_WRITE_OPTIONS = _DIALECT | {
-    "compression": "gzip",
-    "zlib.compress.level": "TWO",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": ROWS_PER_PART,
-}
+_DIALECT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What the tasks of a run report: a `part` that they wrote for a `key`, or a `note`.
+_REPORTS = pa.schema({"key": pa.string(), "part": pa.string(), "note": pa.string()})
 
 # Spark's file streams skip paths with a part that starts with a dot or an underscore. Such a part is
 # stored behind this prefix. So are empty parts and folders named like an output, which would collide.
@@ -105,17 +104,30 @@ class Run:
 
         A row with a `note` is no record. Its note is set aside, so that one pass gives records and a report.
         """
-        key = F.when(F.isnull("note"), F.md5("draft")).otherwise(_NOTES).alias("key")
-        first, *others = UNIFORM_COLUMNS
-        staged = rows.select(key, F.coalesce("note", first).alias(first), *others)
-        staged.write.partitionBy("key").options(**_WRITE_OPTIONS).csv(self._uri)
+        files, folder, rows_per_part = self._files, f"{self._root}/{self._folder}", ROWS_PER_PART
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Item]:
+            for (key, _), pieces in groupby(cut_parts(batches, rows_per_part), lambda piece: piece[:2]):
+                slices = (lines for _, _, lines in pieces)
+                if key == _NOTES:
+                    yield from ({"note": note} for notes in slices for note in notes.to_pylist())
+                else:
+                    yield {"key": key, "part": write_part(files, f"{folder}/key={key}", slices)}
+
+        staged = rows.select(
+            F.when(F.isnull("note"), F.md5("draft")).otherwise(_NOTES).alias("key"),
+            F.coalesce("note", F.to_csv(F.struct(*UNIFORM_COLUMNS), _DIALECT)).alias("line"),
+        ).sortWithinPartitions("key")
+        reports = staged.mapInArrow(lambda batches: batches_of(write(batches), _REPORTS), from_arrow_schema(_REPORTS))
+        # Spark keeps the reports of exactly one attempt of each task.
+        reports.write.parquet(f"{self._uri}/reports")
+
+    def _reports(self) -> DataFrame:
+        return self._spark.read.schema(from_arrow_schema(_REPORTS)).parquet(f"{self._uri}/reports")
 
     def notes(self) -> DataFrame:
         """Each staged `note`."""
-        if not exists(self._files, f"{self._root}/{self._folder}/key={_NOTES}"):
-            return self._spark.range(0).selectExpr("string(NULL) AS note")
-        notes = self._spark.read.schema(UNIFORM_TEXT).options(**_DIALECT).csv(f"{self._uri}/key={_NOTES}")
-        return notes.select(F.col(UNIFORM_COLUMNS[0]).alias("note"))
+        return self._reports().where(F.isnotnull("note")).select("note")
 
     def commit(self, drafts: DataFrame) -> None:
         """Make each `draft` of `num_rows` rows the output `output_name`, or throw it away if that is null.
@@ -123,19 +135,25 @@ class Run:
         An output without rows gets just the header. The parts of an output that is replaced are left in place.
         """
         files, root, folder = self._files, self._root, self._folder
-        header = gzip.compress(",".join(UNIFORM_COLUMNS).encode() + b"\n")
+        header = gzip.compress(HEADER)
 
         def settle(items: Iterator[Item]) -> None:
             for draft in items:
                 parts = f"{folder}/key={draft['key']}"
                 if draft["marker"]:
-                    if not draft["num_rows"]:
+                    if draft["num_rows"]:
+                        reveal_parts(files, f"{root}/{parts}", draft["parts"])
+                    else:
                         write_bytes(files, f"{root}/{parts}/part-00000.csv.gz", header)
                     write_whole(files, f"{root}/{draft['marker']}", parts.encode())
                 elif exists(files, f"{root}/{parts}"):
                     files.delete_dir(f"{root}/{parts}")
 
-        for_each_item(spread(drafts.select(F.md5("draft").alias("key"), _marker(), "num_rows")), settle)
+        written = self._reports().where(F.isnotnull("part")).select("key", "part")
+        stacked = drafts.select(F.md5("draft").alias("key"), _marker(), "num_rows").unionByName(written, True)
+        dealt = stacked.repartition(self._spark.sparkContext.defaultParallelism, "key")
+        with_parts = dealt.withColumn("parts", F.collect_list("part").over(Window.partitionBy("key")))
+        for_each_item(with_parts.where(F.isnull("part")), settle)
 
 
 class UniformStore:

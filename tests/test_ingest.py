@@ -59,6 +59,16 @@ def test_ingestion_takes_few_jobs(spark, tmp_path):
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(store)) <= 15
 
 
+def test_spark_commits_a_file_per_task_and_not_per_archive(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rides = [f"R{number}" for number in range(5 * cores)]
+    store = write_files(tmp_path, {f"{ride}.zip": _archive(ride) for ride in rides})
+    ingest_archives(spark, store, store)
+    (committed,) = (path.parent for path in tmp_path.rglob("_SUCCESS"))
+    assert len(list(committed.rglob("part-*"))) <= cores
+    assert _published_rides(spark, store) == sorted(rides)
+
+
 def test_rows_staged_before_a_stop_are_not_published(spark, tmp_path):
     store = write_files(tmp_path, {"a.zip": _archive("A", "A")})
     with stop_at(uniform, "for_each_item"):
@@ -83,6 +93,7 @@ def test_tasks_that_are_lost_after_doing_their_work_repeat_nothing(spark, tmp_pa
     store = write_files(tmp_path, {"a.zip": _archive("A", "A"), "b/c.zip": _archive("C"), "none.zip": _archive()})
     assert values_of(ingest_archives(spark, store, store), "num_rows") == [0, 1, 2]
     assert _published_rides(spark, store) == ["A", "A", "C"]
+    assert not list(tmp_path.rglob(".part-*.gz"))
 
 
 def test_no_copy_of_the_records_is_left_behind(spark, tmp_path):
@@ -140,6 +151,13 @@ def test_a_member_of_many_blocks_keeps_its_records_and_their_order(spark, tmp_pa
     assert _published_rides(spark, store) == sorted(rides)
 
 
+def test_members_are_read_in_full_waves_of_tasks(spark, tmp_path):
+    store = write_files(tmp_path, {"a.zip": zip_bytes(("a.csv", modern_csv("A")), ("b.csv", modern_csv("B")))})
+    names = spark.createDataFrame([("a.zip",)], "object_name string")
+    blocks = OpenedArchives(store, names, bytes_per_task=len(modern_csv("A")) + 1).blocks()
+    assert blocks.rdd.getNumPartitions() % spark.sparkContext.defaultParallelism == 0
+
+
 def _members(folder, name):
     uri = f"file:{folder}"
     entries = zips.open_nested(uri, zips.list_archives(uri, [{"archive_name": name}]))

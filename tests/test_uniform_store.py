@@ -4,11 +4,15 @@ import gzip
 import random
 
 import pytest
+from pyarrow import fs
 
 from spokehouse.plans.warehouse import Warehouse
 from spokehouse.queries import inputs
 from spokehouse.schemas import RAW_TRIPS, UNIFORM_COLUMNS
+from spokehouse.session import using_settings
+from spokehouse.sources import uniform
 from spokehouse.sources.gzips import BYTES_PER_TASK
+from spokehouse.sources.parts import reveal_parts
 from spokehouse.sources.uniform import UniformStore
 from tests import brute_force
 from tests.support import assert_same_rows, csv_bytes, frame, raw_trip, uniform_gzip, values_of, write_files
@@ -100,6 +104,23 @@ def test_any_text_survives_an_export(spark, tmp_path, scrambled_trips):
     assert_same_rows(store.read(), [tuple(trip.values()) for trip in scrambled_trips])
 
 
+def test_a_large_output_is_cut_into_parts_that_each_have_the_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(uniform, "ROWS_PER_PART", 10)
+    trips = [raw_trip(ride_id=str(number), source_file=f"{number % 2}.zip::t.csv") for number in range(45)]
+    store = UniformStore(spark, str(tmp_path)).create()
+    with using_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        store.export(frame(spark, RAW_TRIPS, trips))
+    parts = [gzip.decompress(path.read_bytes()).splitlines() for path in tmp_path.rglob("part-*.csv.gz")]
+    assert sorted(len(lines) - 1 for lines in parts) == [2, 3, 10, 10, 10, 10]
+    assert {lines[0] for lines in parts} == {HEADER.strip()}
+    assert_same_rows(store.read(), [tuple(trip.values()) for trip in trips])
+
+
+def test_a_part_that_has_vanished_is_not_passed_over(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        reveal_parts(fs.LocalFileSystem(), str(tmp_path), ["part-gone.csv.gz"])
+
+
 def test_an_export_replaces_only_the_outputs_of_its_archives(spark, tmp_path):
     store = UniformStore(spark, write_files(tmp_path, {"uniform/a.csv.gz": uniform_gzip(raw_trip(ride_id="a0"))}))
     kept, old, new = (raw_trip(ride_id=ride, source_file=f"{ride[0]}.zip::t.csv") for ride in ("a1", "b1", "b2"))
