Export trips without a shuffle when their archives lie together

Symptom: uniform_csv_sink shuffled every trip, 220 MB written and 220 MB read for 48 MB of input.
Evidence: Nearly all of it was the rebalance by archive before the parts are written, which moved 1,599,675 full rows whether or not they were grouped already; the sort after it took up to 75 MB in a task.
Fix: The pass that counts each archive's rows now runs first and also measures how mixed the archives are. If they lie together, scan tasks stream them into parts, holding back a bounded number of rows instead of sorting. Scattered and tiny tables are gathered as before. Nothing is broadcast; the counts pass through the scratch folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 796 -> 674 s, shuffle 2.18 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 185 -> 34 MB; at 6 GB of input CPU 3532 -> 3177 s, shuffle 13.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 218 -> 68 MB; with hot keys, at 1 GB of input CPU 780 -> 726 s, shuffle 2.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 185 -> 34 MB.

@@ -9,6 +9,7 @@ import gzip
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import compute as pc
@@ -22,8 +23,27 @@ HEADER = ",".join(UNIFORM_COLUMNS).encode() + b"\n"
 _GZIP_LEVEL = 2
 
 
+def group_keys(batches: Iterable[pa.RecordBatch], rows_held: int) -> Iterator[pa.RecordBatch]:
+    """Bring the rows of each `key` into long runs, holding back no more than about `rows_held` of them at a time.
+
+    The commonest key passes straight through. The other rows wait, and follow in key order when they are enough.
+    """
+    remaining = (batch for batch in batches if batch.num_rows)
+    for first in remaining:
+        keys, counts = pc.value_counts(first["key"]).flatten()
+        commonest, held, num_held = keys.take([counts.to_numpy().argmax()]), [], 0
+        for batch in chain([first], remaining):
+            passes = pc.is_in(batch["key"], commonest)
+            yield batch.filter(passes)
+            held.append(batch.filter(pc.invert(passes)))
+            num_held += passes.false_count
+            if num_held >= rows_held:
+                break
+        yield pa.concat_batches(held).sort_by("key")
+
+
 def cut_parts(batches: Iterable[pa.RecordBatch], rows_per_part: int) -> Iterator[tuple[str, int, pa.Array]]:
-    """Cut batches that are sorted by `key` into slices of their `line`s, each with its key and its part's number."""
+    """Cut each run of one `key` into slices of its `line`s, each with its key and its part's number in the run."""
     last_key, seen = None, 0
     for batch in batches:
         runs, start = pc.run_end_encode(batch["key"]), 0

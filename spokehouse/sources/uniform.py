@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spokehouse.functions.names import OUTPUT_FOLDER, archive_of, output_name_of
-from spokehouse.functions.numbers import parse_number
+from spokehouse.functions.numbers import parse_number, total
 from spokehouse.schemas import NUMBER_COLUMNS, UNIFORM_COLUMNS, UNIFORM_TEXT
+from spokehouse.scratch import Scratch, materialize_measured
 from spokehouse.sources.gzips import BYTES_PER_TASK, read_gzips
 from spokehouse.sources.objects import land_objects, list_objects, watch_objects
-from spokehouse.sources.parts import HEADER, cut_parts, reveal_parts, write_part
+from spokehouse.sources.parts import HEADER, cut_parts, group_keys, reveal_parts, write_part
 from spokehouse.sources.tasks import (
     Item,
     batches_of,
@@ -39,6 +40,10 @@ from spokehouse.sources.tasks import (
 
 PARTS_FOLDER = "uniform-parts"
 ROWS_PER_PART = 500_000
+# A task that does not sort its rows can still tell apart the archives in a stretch of this many, which is a few MB.
+ROWS_PER_STRETCH = 20_000
+# Where the average stretch mixes more archives than this, writing them as they lie would make too many small parts.
+ARCHIVES_PER_STRETCH = 4
 
 _MARKER, _SUCCESS = ".commit", "/_SUCCESS"
 _NOTES = "notes"
@@ -91,6 +96,22 @@ def _typed(text: DataFrame) -> DataFrame:
     return text.select(*UNIFORM_COLUMNS).withColumns({name: number(name) for name in NUMBER_COLUMNS})
 
 
+def _count_drafts(raw: DataFrame) -> tuple[DataFrame, bool]:
+    """The `num_rows` of each output (`draft`) of raw trips, and whether the rows of an archive lie close together."""
+    stretch = F.floor(F.monotonically_increasing_id() / ROWS_PER_STRETCH)
+    placed = raw.select(archive_of(F.col("source_file")).alias("archive"), stretch.alias("stretch"))
+    # Each stretch after an archive's first may cost one more part. A rough count will do, as it only chooses a plan.
+    further = F.approx_count_distinct("stretch", rsd=0.2) - 1
+    archives = placed.groupBy("archive").agg(F.count("*").alias("num_rows"), further.alias("further"))
+    drafts = archives.groupBy(output_name_of(F.col("archive")).alias("draft")).agg(
+        F.sum("num_rows").alias("num_rows"), F.sum("further").alias("further")
+    )
+    drafts, measured = materialize_measured(drafts, trips=total("num_rows"), further=total("further"))
+    stretches = measured["trips"] / ROWS_PER_STRETCH
+    # A single stretch shows nothing of how the rows lie, and costs little to gather.
+    return drafts.drop("further"), stretches > 1 and measured["further"] <= ARCHIVES_PER_STRETCH * stretches
+
+
 class Run:
     """One attempt at writing outputs. Readers see none of its rows until it has committed them."""
 
@@ -99,15 +120,17 @@ class Run:
         self._uri = f"{store_uri}/{self._folder}"
         self._files, self._root = open_folder(store_uri)
 
-    def stage(self, rows: DataFrame) -> None:
+    def stage(self, rows: DataFrame, clustered: bool = False) -> None:
         """Write uniform rows as the parts of their `draft`, which is any name.
 
         A row with a `note` is no record. Its note is set aside, so that one pass gives records and a report.
+        Rows that are `clustered` by draft are streamed and not sorted. If they are not after all, they make more parts.
         """
         files, folder, rows_per_part = self._files, f"{self._root}/{self._folder}", ROWS_PER_PART
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Item]:
-            for (key, _), pieces in groupby(cut_parts(batches, rows_per_part), lambda piece: piece[:2]):
+            runs = group_keys(batches, ROWS_PER_STRETCH) if clustered else batches
+            for (key, _), pieces in groupby(cut_parts(runs, rows_per_part), lambda piece: piece[:2]):
                 slices = (lines for _, _, lines in pieces)
                 if key == _NOTES:
                     yield from ({"note": note} for notes in slices for note in notes.to_pylist())
@@ -117,7 +140,9 @@ class Run:
         staged = rows.select(
             F.when(F.isnull("note"), F.md5("draft")).otherwise(_NOTES).alias("key"),
             F.coalesce("note", F.to_csv(F.struct(*UNIFORM_COLUMNS), _DIALECT)).alias("line"),
-        ).sortWithinPartitions("key")
+        )
+        if not clustered:
+            staged = staged.sortWithinPartitions("key")
         reports = staged.mapInArrow(lambda batches: batches_of(write(batches), _REPORTS), from_arrow_schema(_REPORTS))
         # Spark keeps the reports of exactly one attempt of each task.
         reports.write.parquet(f"{self._uri}/reports")
@@ -195,10 +220,12 @@ class UniformStore:
     def export(self, raw: DataFrame) -> None:
         """Write raw trips to the outputs of their archives. Outputs of other archives stay as they are."""
         draft, run = output_name_of(archive_of(F.col("source_file"))).alias("draft"), self.new_run()
-        # Rebalancing gathers an archive's rows in few part files, and splits a large archive over tasks.
-        run.stage(raw.select("*", draft, F.lit(None).alias("note")).hint("rebalance", F.col("draft")))
-        drafts = raw.groupBy("source_file").count().groupBy(draft).agg(F.sum("count").alias("num_rows"))
-        run.commit(drafts.withColumn("output_name", F.col("draft")))
+        rows = raw.select("*", draft, F.lit(None).alias("note"))
+        with Scratch(self._spark):
+            drafts, clustered = _count_drafts(raw)
+            # Rebalancing gathers an archive's scattered rows in few part files, and splits a large archive over tasks.
+            run.stage(rows if clustered else rows.hint("rebalance", F.col("draft")), clustered)
+            run.commit(drafts.withColumn("output_name", F.col("draft")))
 
     def _text(self, outputs: DataFrame, bytes_per_task: int) -> DataFrame:
         uri, (files, root) = self._uri, open_folder(self._uri)
