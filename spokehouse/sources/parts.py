End gzip parts by size so that they load without a shuffle

Symptom: With large archives, uniform_csv_sink still shuffled trips while reading its own outputs back.
Evidence: Parts ended only at 500,000 rows. That many wide rows exceed the 32 MiB above which the reader deals a file's text over the cluster, as a larger table with one hot archive showed.
Fix: A part also ends once it reaches half of that limit. Ingestion shares the writer, so its parts do too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 796 -> 674 s, shuffle 2.18 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 185 -> 34 MB; at 6 GB of input CPU 3532 -> 3177 s, shuffle 13.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 218 -> 68 MB; with hot keys, at 1 GB of input CPU 780 -> 726 s, shuffle 2.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 185 -> 34 MB.

@@ -56,8 +56,11 @@ def cut_parts(batches: Iterable[pa.RecordBatch], rows_per_part: int) -> Iterator
                 start, seen = start + size, seen + size
 
 
-def write_part(files: fs.FileSystem, folder: str, slices: Iterable[pa.Array]) -> str:
-    """Write the header and the slices of lines as a hidden part, and return the name that it has once revealed."""
+def write_part(files: fs.FileSystem, folder: str, slices: Iterator[pa.Array], full_bytes: int) -> str:
+    """Write the header and slices of lines as a hidden part, and return the name that it has once revealed.
+
+    No further slice is taken once the part has `full_bytes`.
+    """
     name = f"part-{uuid.uuid4().hex}.csv.gz"
     files.create_dir(folder)
     with (
@@ -69,6 +72,8 @@ def write_part(files: fs.FileSystem, folder: str, slices: Iterable[pa.Array]) ->
             text = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("\n", lines.type))
             packed.write(text[0].as_buffer())
             packed.write(b"\n")
+            if stream.tell() >= full_bytes:
+                break
     return name
 
 

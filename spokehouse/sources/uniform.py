@@ -10,7 +10,7 @@ Outputs from elsewhere count too, unless a marker replaces them: single files, a
 import gzip
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyarrow import fs
@@ -40,6 +40,8 @@ from spokehouse.sources.tasks import (
 
 PARTS_FOLDER = "uniform-parts"
 ROWS_PER_PART = 500_000
+# A load shuffles the text of any file above `BYTES_PER_TASK`, so a part ends well below that.
+BYTES_PER_PART = BYTES_PER_TASK // 2
 # A task that does not sort its rows can still tell apart the archives in a stretch of this many, which is a few MB.
 ROWS_PER_STRETCH = 20_000
 # Where the average stretch mixes more archives than this, writing them as they lie would make too many small parts.
@@ -135,7 +137,9 @@ class Run:
                 if key == _NOTES:
                     yield from ({"note": note} for notes in slices for note in notes.to_pylist())
                 else:
-                    yield {"key": key, "part": write_part(files, f"{folder}/key={key}", slices)}
+                    for first in slices:
+                        part = write_part(files, f"{folder}/key={key}", chain([first], slices), BYTES_PER_PART)
+                        yield {"key": key, "part": part}
 
         staged = rows.select(
             F.when(F.isnull("note"), F.md5("draft")).otherwise(_NOTES).alias("key"),

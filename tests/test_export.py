@@ -1,5 +1,6 @@
 """An export moves trips only if their archives are scattered, and writes the same either way. All trips are made up."""
 
+import random
 from itertools import groupby
 from pathlib import Path
 
@@ -109,6 +110,19 @@ def test_unshuffled_parts_are_cut_and_a_lost_task_repeats_none(store, table_of,
     assert_same_rows(store.read(), _rows(trips))
 
 
+def test_wide_rows_make_parts_that_are_loaded_without_shuffling_their_text(store, table_of, capsys, monkeypatch):
+    bytes_per_task, rng = 1 << 20, random.Random(5)
+    monkeypatch.setattr(uniform, "BYTES_PER_PART", bytes_per_task // 2)
+    trips = [raw_trip(ride_id=rng.randbytes(1000).hex()) for _ in range(2000)]
+    raw = table_of(trips)
+    with using_settings(raw.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        store.export(raw)
+    loaded = store.read(bytes_per_task)
+    loaded.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(loaded, _rows(trips))
+
+
 @pytest.mark.parametrize("keys", [["a"], ["a", "b", "a", None], [None, "a", None], list("abcdefg")])
 def test_grouping_keeps_every_row_and_holds_back_few(keys):
     rows = [{"key": keys[number % len(keys)], "line": number} for number in range(1000)]
